@@ -2,8 +2,12 @@
 
 ``from_json`` reads ``83`` as a string, confuses an absent field with a mistyped one and ignores whatever follows
 the first value. These expressions go through the variant type instead, which remembers how each value was written.
+
+Variants are slow, and nearly all text that a program wrote is *plain*: just the schema's fields, in order, without
+escapes. One regular expression proves that, and the values are then cut out directly.
 """
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -25,6 +29,14 @@ from facetide.functions.times import parse_utc
 # JSON types by the first letters of what ``schema_of_variant`` calls them. BIGINT, DECIMAL and DOUBLE are numbers.
 _JSON_TYPES = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
 
+# JSON's grammar for a value of each type, narrowed to what needs no unescaping and cannot overflow.
+_PLAIN_INTEGER = r"-?(?!0\d)\d{1,18}"
+_PLAIN_VALUES = {
+    LongType(): _PLAIN_INTEGER,
+    DoubleType(): _PLAIN_INTEGER + r"(?:\.\d+)?(?:[eE][-+]?\d\d?)?",
+    StringType(): r'"[^"\\\x00-\x1f]*"',
+}
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key count, where Spark would refuse the whole document.
@@ -34,6 +46,45 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _literal_map(entries: dict[str, str]) -> Column:
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+
+
+def _can_be_plain(schema: StructType) -> bool:
+    return all(field.dataType in _PLAIN_VALUES for field in schema)
+
+
+def is_plain(text: Column, schema: StructType) -> Column:
+    """Whether text is a plainly written object of ``schema``. Only numbers and strings can be plain."""
+    if not _can_be_plain(schema):
+        return F.lit(False)
+    members = ", ?".join(f'"{re.escape(field.name)}": ?{_PLAIN_VALUES[field.dataType]}' for field in schema)
+    return text.rlike(rf"\A\{{{members}\}}\z")
+
+
+def plain_layout(schema: StructType) -> Column:
+    """The keys of a plain object with their ``json_type``, as map entries."""
+    kinds = {field.name: "string" if field.dataType == StringType() else "number" for field in schema}
+    return F.map_entries(_literal_map(kinds))
+
+
+def split_plain(text: Column, schema: StructType) -> Column:
+    """The pieces between the quotes of a plain object, for ``plain_value``; null for any other text."""
+    return F.when(is_plain(text, schema), F.split(text, '"'))
+
+
+def plain_value(pieces: Column, schema: StructType, name: str) -> Column:
+    """One field of a plain object. A string is a piece by itself, and a number stands in one like ``: 5, ``."""
+    if not _can_be_plain(schema):
+        return F.lit(None)
+    earlier = schema.fields[: schema.names.index(name)]
+    after_key = 2 + sum(4 if field.dataType == StringType() else 2 for field in earlier)
+    if schema[name].dataType == StringType():
+        return F.get(pieces, after_key + 1)
+    end = "}" if name == schema.names[-1] else ","
+    return F.substring_index(F.substr(F.get(pieces, after_key), F.lit(2)), end, 1).cast(schema[name].dataType)
+
+
 def parse_sealed(text: Column) -> Column:
     """Parse ``[<text>, <hash of text>]``, for ``unseal`` to open.
 
@@ -59,8 +110,8 @@ def _type_prefix(node: Column) -> Column:
 
 def json_type(node: Column) -> Column:
     """One of ``null``, ``boolean``, ``string``, ``array``, ``object`` and ``number``."""
-    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    return F.when(is_absent(node), "null").otherwise(F.coalesce(names[_type_prefix(node)], F.lit("number")))
+    name = F.coalesce(_literal_map(_JSON_TYPES)[_type_prefix(node)], F.lit("number"))
+    return F.when(is_absent(node), "null").otherwise(name)
 
 
 def is_absent(node: Column) -> Column:

@@ -1,0 +1,109 @@
+"""A small trainable face detector for grey pictures: linear models over every square patch of a fixed size.
+
+A logistic regression tells faces from background, and one linear regression per emotion grades them. That suits
+upright faces of one size, such as those of a fixed camera. Photographs in general need a stronger model, which
+``run_detector`` takes just as well.
+"""
+
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
+
+from facetide.operators.detection import Annotation
+from facetide.operators.hooks import flat_map_rows
+from facetide.operators.pictures import decode_picture
+from facetide.schemas import FACE, GRADES, LIKELIHOODS, record, required
+from facetide.sources.scratch import cached
+from facetide.sources.tables import literal_rows
+
+# The side of a face, in pixels.
+FACE_SIZE = 12
+
+# A face that a person has marked in a picture: its top left pixel and its four grades.
+MARKED_FACE = record(
+    required("top", IntegerType()), required("left", IntegerType()), *(FACE[name] for name in LIKELIHOODS)
+)
+
+# One row for finding faces and one for each likelihood.
+FACE_MODEL = record(
+    required("target", StringType()), required("weights", ArrayType(DoubleType())), required("intercept", DoubleType())
+)
+
+_IS_FACE = "is_face"
+_EXAMPLE = record(
+    required("pixels", ArrayType(DoubleType())), required(_IS_FACE, DoubleType()), *(FACE[name] for name in LIKELIHOODS)
+)
+_BACKGROUNDS_PER_PICTURE = 4
+
+
+def _patches(content: bytes | None) -> np.ndarray:
+    """A view of every face-sized patch of a picture, by the row and column of its top left pixel."""
+    pixels = decode_picture(content) / 255
+    if min(pixels.shape) < FACE_SIZE:
+        return np.empty((0, 0, FACE_SIZE, FACE_SIZE))
+    return sliding_window_view(pixels, (FACE_SIZE, FACE_SIZE))
+
+
+def _examples(content: bytes | None, faces: list[dict] | None) -> Iterator[tuple]:
+    """A picture's marked faces, and a few of its other patches as background. An unreadable one teaches nothing."""
+    try:
+        patches = _patches(content)
+    except ValueError:
+        return
+    marked = {(face["top"], face["left"]): [face[name] for name in LIKELIHOODS] for face in faces or []}
+    for corner, grades in marked.items():
+        yield patches[corner].ravel(), 1.0, *grades
+    if patches.size:
+        random = np.random.default_rng(zlib.crc32(content))
+        drawn = random.integers(patches.shape[:2], size=(_BACKGROUNDS_PER_PICTURE, 2))
+        for corner in sorted(set(map(tuple, drawn.tolist())) - marked.keys()):
+            yield patches[corner].ravel(), 0.0, *[None] * len(LIKELIHOODS)
+
+
+def fit_face_model(pictures: DataFrame) -> DataFrame:
+    """Learn the model from pictures' ``content`` and their ``faces``, a list of ``MARKED_FACE`` that omits none."""
+    patches = flat_map_rows(pictures, _examples, ["content", "faces"], _EXAMPLE)
+    with cached(patches.select(array_to_vector("pixels").alias("features"), _IS_FACE, *LIKELIHOODS)) as examples:
+        if examples.select(_IS_FACE).distinct().count() < 2:
+            raise ValueError("training needs pictures with both faces and background")
+        fits = {_IS_FACE: LogisticRegression(labelCol=_IS_FACE, regParam=0.001, maxIter=25).fit(examples)}
+        for name in LIKELIHOODS:
+            graded = examples.where(F.col(name).isin(*GRADES))
+            fits[name] = LinearRegression(labelCol=name, regParam=0.01, solver="normal").fit(graded)
+    rows = [(target, fit.coefficients.toArray().tolist(), fit.intercept) for target, fit in fits.items()]
+    return literal_rows(pictures.sparkSession, rows, FACE_MODEL)
+
+
+@dataclass(frozen=True)
+class FaceFinder:
+    """A detector that applies a fitted model. Of overlapping finds it keeps the most confident."""
+
+    weights: np.ndarray
+    intercepts: np.ndarray
+
+    @classmethod
+    def from_model(cls, model: DataFrame) -> Self:
+        fits = {row["target"]: row for row in model.collect()}
+        ordered = [fits[target] for target in (_IS_FACE, *LIKELIHOODS)]
+        weights = np.array([fit["weights"] for fit in ordered]).reshape(-1, FACE_SIZE, FACE_SIZE)
+        return cls(weights, np.array([fit["intercept"] for fit in ordered]))
+
+    def __call__(self, content: bytes | None) -> Iterator[Annotation]:
+        patches = _patches(content)
+        log_odds = np.einsum("tlij,ij->tl", patches, self.weights[0]) + self.intercepts[0]
+        while log_odds.max(initial=0) > 0:
+            corner = np.unravel_index(log_odds.argmax(), log_odds.shape)
+            scores = np.tensordot(self.weights[1:], patches[corner]) + self.intercepts[1:]
+            grades = scores.round().clip(min(GRADES), max(GRADES)).astype(int)
+            yield Annotation(1 / (1 + np.exp(-log_odds[corner])), *grades.tolist())
+            log_odds[tuple(slice(max(at - FACE_SIZE + 1, 0), at + FACE_SIZE) for at in corner)] = 0

@@ -1,11 +1,12 @@
 """Forecasts of a day's hourly emotion counts from the days before it.
 
-A day is expected to have as many hits as the day before. They are shared out by a blend of two estimates from the
-last week: the share that this very hour and emotion had, and the smoothed daily rhythm of all emotions times the
-emotion's overall share. The second keeps one crowd on an earlier day from being forecast again in full.
+The plain forecast repeats the day before. The smooth one shares that day's hits out by a blend of two estimates from
+the last week: the share that this very hour and emotion had, and the daily rhythm of all emotions times the emotion's
+overall share. That keeps one crowd from being forecast again in full, but blurs a sharp rhythm, so it is used only
+where it would have done better over the last week.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetide.functions.times import DAY, HOUR
@@ -17,34 +18,52 @@ _HOURS_PER_DAY = DAY // HOUR
 _WEIGHT_OF_OWN_SHARE = 0.3
 
 
-def forecast_days(hits: DataFrame, days: DataFrame, history_days: int = 7) -> DataFrame:
-    """The ``forecast`` and ``actual`` hits of every UTC hour and emotion of ``days``, given as days since the epoch."""
-    hour = F.floor(F.col("ts_seconds") / HOUR).alias("hour")
+def _hourly_counts(hits: DataFrame, history_days: int) -> DataFrame:
+    """Per hour since the epoch and emotion: its ``actual`` hits, ``yesterday``'s, and those of its ``history``."""
     age = F.col("age")
     roles = {"actual": age == 0, "yesterday": age == 1, "history": age > 0}
-    counts = (
-        hits.groupBy(hour, "emotion")
+    return (
+        hits.groupBy(F.floor(F.col("ts_seconds") / HOUR).alias("hour"), "emotion")
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
         .groupBy((F.col("hour") + age * _HOURS_PER_DAY).alias("hour"), "emotion")
         .agg(*(F.sum(F.when(holds, F.col("count"))).alias(role) for role, holds in roles.items()))
     )
-    first_hour = F.col("day") * _HOURS_PER_DAY
-    grid = days.withColumn("hour", F.explode(F.sequence(first_hour, first_hour + _HOURS_PER_DAY - 1))).withColumn(
-        "emotion", F.explode(F.lit(list(EMOTIONS)))
-    )
 
-    whole_day = Window.partitionBy("day")
+
+def _smooth_forecast() -> Column:
+    whole_day = Window.partitionBy("target", "day")
     by_hour = whole_day.orderBy("hour")
     history = F.sum("history").over(whole_day)
     rhythm = sum(F.avg("history").over(by_hour.rangeBetween(-reach, reach)) for reach in (0, 1)) / 2 * len(EMOTIONS)
-    pooled = rhythm * F.try_divide(F.sum("history").over(Window.partitionBy("day", "emotion")), history)
+    pooled = rhythm * F.try_divide(F.sum("history").over(Window.partitionBy("target", "day", "emotion")), history)
     blend = _WEIGHT_OF_OWN_SHARE * F.col("history") + (1 - _WEIGHT_OF_OWN_SHARE) * pooled
-    forecast = F.coalesce(F.sum("yesterday").over(whole_day) * F.try_divide(blend, history), F.lit(0.0))
+    return F.coalesce(F.sum("yesterday").over(whole_day) * F.try_divide(blend, history), F.lit(0.0))
+
+
+def _past_error(forecast: str) -> Column:
+    error = F.when(F.col("day") < F.col("target"), F.abs(F.col(forecast) - F.col("actual")))
+    return F.sum(error).over(Window.partitionBy("target"))
+
+
+def forecast_days(hits: DataFrame, days: DataFrame, history_days: int = 7) -> DataFrame:
+    """The ``forecast`` and ``actual`` hits of every UTC hour and emotion of each ``day``, counted from the epoch."""
+    first_hour = F.col("day") * _HOURS_PER_DAY
+    grid = (
+        days.select(F.col("day").alias("target"))
+        .withColumn("day", F.explode(F.sequence(F.col("target") - history_days, "target")))
+        .withColumn("hour", F.explode(F.sequence(first_hour, first_hour + _HOURS_PER_DAY - 1)))
+        .withColumn("emotion", F.explode(F.lit(list(EMOTIONS))))
+    )
+    forecast = F.when(_past_error("smooth") < _past_error("yesterday"), F.col("smooth")).otherwise(F.col("yesterday"))
     return (
-        grid.join(counts, ["hour", "emotion"], "left")
+        grid.join(_hourly_counts(hits, history_days), ["hour", "emotion"], "left")
         .fillna(0)
-        .select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), "emotion", "actual", forecast.alias("forecast"))
+        .repartition("target")
+        .withColumn("smooth", _smooth_forecast())
+        .withColumn("forecast", forecast)
+        .where(F.col("day") == F.col("target"))
+        .select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), "emotion", "actual", "forecast")
     )
 
 

@@ -15,7 +15,9 @@ from facetide.operators.skew import join_side_table
 from facetide.operators.statistics import QUANTILE_ACCURACY
 from facetide.schemas import record, required
 
-LATENCY_MODEL = record(required("cell", StringType()), required("examples", LongType()), required("seconds", DoubleType()))
+LATENCY_MODEL = record(
+    required("cell", StringType()), required("examples", LongType()), required("seconds", DoubleType())
+)
 
 # Both middle values of an even number of examples: the second quantile lies a hair beyond the first.
 _MIDDLE_QUANTILES = [0.5, 0.5 + 1e-12]

@@ -93,7 +93,8 @@ def _fit_short_series(pairs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(point)).alias("points"),
         (F.min("x") < F.max("x")).alias("has_slope"),
     )
-    return series.where("has_slope").withColumn("line", _best_line(F.col("points"))).select("series_id", "pairs", "line.*")
+    fitted = series.where("has_slope").withColumn("line", _best_line(F.col("points")))
+    return fitted.select("series_id", "pairs", "line.*")
 
 
 def _fit_long_series(pairs: DataFrame, heavy: HeavyKeys) -> DataFrame:
@@ -139,13 +140,14 @@ def _try_lines(framed: DataFrame) -> DataFrame:
         return F.floor(F.asinh(F.try_divide(axis, f"frame.{axis}_scale")) * _CELLS_PER_DEVIATION).alias(f"{axis}_cell")
 
     sides = F.aggregate("lines", F.lit(0).cast("long"), lambda bits, line: bits * 2 + (residual(line) > 0).cast("long"))
+    centre = F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").cast("double").alias("weight"))
     series = ["series_id", "frame", "lines"]
     cells = (
         framed.withColumns({axis: F.col(axis) - F.col("frame")[axis] for axis in "xy"})
         .groupBy(*series, grid("x"), grid("y"), sides.alias("sides"))
         .agg(
             F.count("*").alias("pairs"),
-            F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").cast("double").alias("weight")).alias("centre"),
+            centre.alias("centre"),
             F.sum(F.abs(residual(F.get("lines", 0)))).alias("error"),
         )
     )

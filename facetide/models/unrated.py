@@ -26,7 +26,7 @@ EMOTION_MODEL = record(
 # How many faces' worth of evidence the naive Bayes estimate counts for.
 _PRIOR_FACES = 0.1
 
-# Log odds are kept within this, so that a probability never rounds to 0 or 1.
+# Log odds are kept within this, so that a probability is never exactly 0 or 1.
 _MAX_LOG_ODDS = 30.0
 
 _OTHER_GRADES = len(EMOTIONS) - 1
@@ -42,7 +42,8 @@ def fit_emotion_model(images: DataFrame, thresholds: Thresholds = Thresholds())
     grades = (F.when(F.col(name).isin(*GRADES), F.col(name)).otherwise(0).alias(name) for name in LIKELIHOODS)
     combinations = face_events(images).groupBy(*grades).count()
     each_emotion = as_rows(
-        {"emotion": emotion, "others": _others(emotion), "own": F.col(column)} for emotion, column in LIKELIHOOD_OF.items()
+        {"emotion": emotion, "others": _others(emotion), "own": F.col(column)}
+        for emotion, column in LIKELIHOOD_OF.items()
     )
     own = F.col("own")
     outcomes = {"rated": own > 0, "unrated": own == 0, "likely": (own > 0) & (own >= thresholds.min_likelihood)}

@@ -54,6 +54,14 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _as_python(column: pa.Array) -> list:
+    """A column's values. Going through NumPy is many times faster, where that changes none of them."""
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if pa.types.is_string(column.type) or (is_number and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def flat_map_rows(
     rows: DataFrame,
     function: Callable[..., Iterable[tuple]],
@@ -72,7 +80,7 @@ def flat_map_rows(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, given = batch.columns[: len(keep)], batch.columns[len(keep) :]
-            calls = enumerate(zip(*(column.to_pylist() for column in given), strict=True))
+            calls = enumerate(zip(*map(_as_python, given), strict=True))
             produced = ((origin, row) for origin, values in calls for row in function(*values))
             for chunk in batched(produced, _ROWS_PER_OUTPUT_BATCH):
                 origins = pa.array([origin for origin, _ in chunk], pa.int64())
@@ -91,7 +99,7 @@ def map_rows(
     schema: StructType | str,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Call ``function`` with each row's ``arguments``; the tuple that it returns is a row of ``keep`` and ``schema``."""
+    """Call ``function`` with each row's ``arguments``; the tuple it returns is a row of ``keep`` and ``schema``."""
     return flat_map_rows(rows, lambda *values: (function(*values),), arguments, schema, keep)
 
 

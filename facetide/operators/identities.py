@@ -63,7 +63,7 @@ def identity_groups(contacts: Mapping[str, DataFrame]) -> DataFrame:
     ``contacts`` maps each kind of detail to a table of ``name`` and a column called like the kind. Details link only
     within their kind. Null and empty names are ignored, and null and empty details link nothing.
     """
-    kinds = (rows.select("name", F.lit(kind).alias("kind"), F.col(kind).alias("detail")) for kind, rows in contacts.items())
+    kinds = (rows.unpivot("name", kind, "kind", "detail") for kind, rows in contacts.items())
     named = reduce(DataFrame.unionByName, kinds).where(F.col("name") != "")
     details = named.where(F.col("detail") != "")
 
@@ -79,6 +79,8 @@ def identity_groups(contacts: Mapping[str, DataFrame]) -> DataFrame:
         .distinct()
         .join(grouped.withColumnRenamed("high", "name"), "name", "left")
         .select(
-            "name", F.coalesce("low", "name").alias("group_name"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+            "name",
+            F.coalesce("low", "name").alias("group_name"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )

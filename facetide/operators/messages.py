@@ -54,7 +54,14 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         .when(_payload_text().isNull(), "bad_utf8")
         .otherwise("not_object")
     )
-    return judged.withColumn("reason", F.when(F.col("reason") == "not_object", why_no_object).otherwise(F.col("reason")))
+    reason = F.col("reason")
+    return judged.withColumn("reason", F.when(reason == "not_object", why_no_object).otherwise(reason))
+
+
+def raw_only_if_refused(judged: DataFrame) -> DataFrame:
+    """Blank the raw message where it was parsed, so that the rows are cheap to keep between two writes."""
+    raw = ("ordering_key", "attributes", "payload")
+    return judged.withColumns({name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in raw})
 
 
 def parse_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -73,20 +80,26 @@ def distinct_face_events(messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Count, per UTC day, the distinct messages whose payload has each top-level key with each JSON type."""
+    """Count, per UTC day, the distinct messages whose payload has each top-level key with each JSON type.
+
+    Plain payloads all have the declared layout, so only the others are parsed and carry theirs through the shuffle.
+    """
     strict_json.accept_repeated_keys(messages.sparkSession)
-    document = strict_json.unseal(F.col("sealed"), F.col("text"), "map<string,variant>")
+    text = F.col("text")
+    document = strict_json.unseal(F.col("sealed"), text, "map<string,variant>")
     layout = F.map_entries(F.transform_values(document, lambda _, node: strict_json.json_type(node)))
     layouts = (
         messages.withColumn("text", _payload_text())
-        .withColumn("sealed", strict_json.parse_sealed(F.col("text")))
-        .select("message_id", "publish_time", layout.alias("layout"))
+        .withColumn("is_plain", strict_json.is_plain(text, FACE_EVENT))
+        .withColumn("sealed", F.when(~F.col("is_plain"), strict_json.parse_sealed(text)))
+        .select("message_id", "publish_time", "is_plain", layout.alias("layout"))
         .distinct()
-        .groupBy(date_at(F.col("publish_time")).alias("publish_day"), "layout")
+        .groupBy(date_at(F.col("publish_time")).alias("publish_day"), "is_plain", "layout")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))
     )
+    fields = F.when(F.col("is_plain"), strict_json.plain_layout(FACE_EVENT)).otherwise(F.col("layout"))
     return (
-        layouts.select("*", F.inline("layout").alias("field", "json_type"))
+        layouts.select("*", F.inline(fields).alias("field", "json_type"))
         .groupBy("publish_day", "field", "json_type")
         .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

@@ -73,14 +73,16 @@ def detector_health(responses: DataFrame, uploads: DataFrame, percents: Sequence
     A latency runs from an event's first delivery to a successful response.
     """
     first_received = uploads.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
-    answers = join_lookup(responses.select("event_id", "responded_at", "error_code"), first_received, ["event_id"], "left")
+    outcomes = responses.select("event_id", "responded_at", "error_code")
+    answers = join_lookup(outcomes, first_received, ["event_id"], "left")
+    hour_start = floor_time(F.col("responded_at"), HOUR)
     latency = F.when(F.col("error_code").isNull(), micros_between(F.col("received_at"), F.col("responded_at")))
     tallies = {
         "responses": F.count("*"),
         "failures": F.count("error_code"),
         "unmatched": F.count_if(F.col("received_at").isNull()),
     }
-    latencies = answers.groupBy(floor_time(F.col("responded_at"), HOUR).alias("hour_start"), latency.alias("latency")).agg(
+    latencies = answers.groupBy(hour_start.alias("hour_start"), latency.alias("latency")).agg(
         *(tally.alias(name) for name, tally in tallies.items())
     )
     timed = F.when(F.col("latency").isNotNull(), F.col("responses")).otherwise(0)

@@ -20,9 +20,14 @@ _SLICES_PER_SHUFFLE_PARTITION = 4
 
 
 def rank_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | int = 1, carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: Column | int = 1,
+    carry: Sequence[str] = (),
+    heavy: HeavyKeys | None = None,
 ) -> DataFrame:
-    """Place each row in the ascending ``order`` of its group. ``order`` must not have ties.
+    """Place each row in the ascending ``order`` of its group. Only rows that are exact copies may tie.
 
     Adds ``WEIGHT``; ``BEFORE``, the weight of the group's earlier rows; ``TOTAL``, the weight of the group; and
     ``PREVIOUS`` and ``NEXT``, the neighbours' ``order`` and ``carry`` columns. Spark prunes what is not used.
@@ -32,14 +37,13 @@ def rank_within(
     """
     rows = rows.withColumn(WEIGHT, F.lit(weight).cast("long"))
     entry = F.struct(*order, *carry)
-    heavy = HeavyKeys.find(rows, keys)
+    if heavy is None:
+        heavy = HeavyKeys.find(rows, keys)
     if not heavy:
-        return _rank(rows.withColumn(SLICE, F.lit(0)), [*keys, SLICE], order, entry, entry)
+        return _rank(rows, keys, order, entry, entry).withColumn(SLICE, F.lit(0))
 
     ordinary, dense = heavy.split(rows)
-    most_slices = _SLICES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = dense.repartitionByRange(min(math.ceil(heavy.total / heavy.limit), most_slices), *keys, *order)
-    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    sliced = _slice(dense, [*keys, *order], math.ceil(heavy.total / heavy.limit))
     ranked = _rank(sliced.unionByName(ordinary.withColumn(SLICE, F.lit(0))), [*keys, SLICE], order, entry, entry)
 
     slices = sliced.groupBy(*keys, SLICE).agg(
@@ -57,6 +61,13 @@ def rank_within(
     return attach_bounded(ranked, corrections, [*keys, SLICE]).withColumns(corrected).drop(*outer.values())
 
 
+def _slice(rows: DataFrame, order: Sequence[str], wanted: int) -> DataFrame:
+    """Number consecutive ranges of rows in ``SLICE``. Copies are told apart by the partition that they come from."""
+    most = _SLICES_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(min(wanted, most), *order, SLICE)
+    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+
+
 def _rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], first: Column, last: Column) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -111,7 +111,8 @@ def threshold_sweep(
     paths = faces.groupBy("file_path").agg(*(F.bit_or(emotion).alias(emotion) for emotion in EMOTIONS))
 
     def tally(rows: DataFrame, name: str) -> DataFrame:
-        return rows.unpivot([], list(EMOTIONS), "emotion", "bits").groupBy("emotion", "bits").agg(F.count("*").alias(name))
+        by_emotion = rows.unpivot([], list(EMOTIONS), "emotion", "bits")
+        return by_emotion.groupBy("emotion", "bits").agg(F.count("*").alias(name))
 
     every_cell = as_rows(
         {"confidence_percent": percent, "min_likelihood": code, "bit": bit} for bit, (percent, code) in enumerate(cells)

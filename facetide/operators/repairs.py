@@ -46,13 +46,14 @@ def unpublished_faces(images: DataFrame, messages: DataFrame) -> DataFrame:
 
 def unstored_images(images: DataFrame, messages: DataFrame) -> DataFrame:
     """Image rows, rebuilt from their messages, for the images that the table lacks."""
-    faces = materialize(distinct_face_events(messages))
-    stored = images.select(*IMAGE_KEY).distinct().withColumn("is_stored", F.lit(True))
-    orphans = materialize(join_lookup(faces, stored, IMAGE_KEY, "left").where(F.col("is_stored").isNull()))
+    faces = materialize(parse_messages(messages).select("message_id", *FACE_EVENT.names))
+    stored = images.select(*IMAGE_KEY).distinct()
+    orphans = materialize(join_lookup(faces, stored, IMAGE_KEY, "left_anti").distinct())
+    faces_info = F.sort_array(F.collect_list(F.struct(*FACE.names)))
     return (
         in_listable_parts(orphans, IMAGE_KEY)
         .groupBy(*IMAGE_KEY, PART)
-        .agg(F.count("*").alias("faces_number"), F.sort_array(F.collect_list(F.struct(*FACE.names))).alias("faces_info"))
+        .agg(F.count("*").alias("faces_number"), faces_info.alias("faces_info"))
         .select(*IMAGE_TABLE.names)
     )
 

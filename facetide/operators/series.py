@@ -59,7 +59,7 @@ def shifted_pairs(points: DataFrame, max_shift: int = 0) -> DataFrame:
     """
     if not 0 <= 2 * max_shift < _POSITIONS_PER_RUN:
         raise ValueError(f"shifts must stay below {_POSITIONS_PER_RUN // 2}")
-    is_second = F.col("side") == SECOND
+    reading, is_second = F.col("reading"), F.col("side") == SECOND
 
     def partner_pos(shift: Column | int) -> Column:
         return F.try_subtract("pos", F.when(is_second, shift).otherwise(0))
@@ -72,7 +72,7 @@ def shifted_pairs(points: DataFrame, max_shift: int = 0) -> DataFrame:
         .repartition("series_id", "shard")
         .withColumn("shift", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
         .groupBy("series_id", "shard", "shift", partner_pos(F.col("shift")).alias("pos"))
-        .agg(F.max(F.when(~is_second, F.col("reading"))).alias("x"), F.max(F.when(is_second, F.col("reading"))).alias("y"))
+        .agg(F.max(F.when(~is_second, reading)).alias("x"), F.max(F.when(is_second, reading)).alias("y"))
         .dropna(subset=["x", "y"])
     )
 

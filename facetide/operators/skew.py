@@ -4,8 +4,10 @@ Adaptive execution splits a skewed join only if neither side was just aggregated
 it needs the partitioning. Lookups rarely meet that, so they count their keys first and salt the heavy ones.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from facetide.sources.scratch import materialize
 _MAX_LISTED_KEYS = 10_000
 _MAX_SALTS = 4_096
 
+# A key right at the limit is seen this often, which measures it to within a few percent.
+_SAMPLED_ROWS_AT_LIMIT = 2_000
+
 _MAX_BROADCAST_ROWS = 10_000
 _MAX_BROADCAST_BYTES = 8 << 20
 
@@ -54,11 +59,18 @@ class HeavyKeys:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, weight: Column | int = 1
-    ) -> "HeavyKeys":
-        """Count the keys. This runs one pre-aggregated Spark job over the key columns."""
+        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, weight: Column | None = None
+    ) -> Self:
+        """Measure the keys with one Spark job over the key columns.
+
+        Unweighted rows are counted on a sample, which spares a shuffle of every key. The sizes only decide how work
+        is divided, so it does not matter on which side a key close to the limit falls.
+        """
         spark = rows.sparkSession
         limit = limit or HEAVY_KEY_ROWS.of(spark)
+        if weight is None:
+            one_in = math.ceil(limit / _SAMPLED_ROWS_AT_LIMIT)
+            rows, weight = rows.sample(1 / one_in, seed=0), F.lit(one_in)
         found = _oversized(rows, keys, limit, weight).orderBy(F.desc(_SIZE)).limit(_MAX_LISTED_KEYS).toArrow()
         if not found.num_rows:
             return cls(keys, limit)
@@ -91,7 +103,7 @@ class HeavyKeys:
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: HeavyKeys | None = None
 ) -> DataFrame:
-    """Inner- or left-join facts, however skewed, to a table of any size that has one row per key.
+    """Inner-, left- or anti-join facts, however skewed, to a table of any size that has one row, or a few, per key.
 
     Pass ``heavy`` to reuse one count of the facts' keys for several joins.
     """
@@ -110,8 +122,8 @@ def join_side_table(facts: DataFrame, side_table: DataFrame, keys: Sequence[str]
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys), "left")
 
 
-def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | int = 1) -> DataFrame:
-    """Add ``PART``, to group by along with ``keys`` before collecting lists; a row brings ``entries`` entries.
+def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | None = None) -> DataFrame:
+    """Add ``PART``, to group by along with ``keys`` before collecting lists. A row brings ``entries`` entries, or one.
 
     It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. That one is cut into parts.
     """

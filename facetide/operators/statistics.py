@@ -68,7 +68,7 @@ def merge_moments(parts: DataFrame, keys: Sequence[str], summed: Sequence[str] =
 
 
 def with_statistics(moments: DataFrame) -> DataFrame:
-    """Add ``mean``, ``stddev`` and ``kurtosis``. The kurtosis is 3 for a normal distribution and null for a constant."""
+    """Add ``mean``, ``stddev`` and ``kurtosis``, which is 3 for a normal distribution and null for a constant."""
     variance = F.try_divide("m2", "n")
     return moments.withColumns(
         {
@@ -130,7 +130,8 @@ def estimate_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percent
     Nothing is sorted; mergeable summaries of bounded size are shuffled. It works on streams as well.
     """
     quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    groups = rows.where(is_finite(F.col(value))).groupBy(*keys).agg(F.count("*").alias("size"), quantiles.alias("found"))
+    finite = rows.where(is_finite(F.col(value)))
+    groups = finite.groupBy(*keys).agg(F.count("*").alias("size"), quantiles.alias("found"))
     each_percent = as_rows(
         {"percent": percent, "n": F.col("size"), "estimate": F.col("found")[index]}
         for index, percent in enumerate(percents)

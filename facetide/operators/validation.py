@@ -14,6 +14,24 @@ def _first_name(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()), F.lit(None).cast("string"))
 
 
+def _with_values(rows: DataFrame, source: Column, schema: StructType) -> DataFrame:
+    """Read text into ``_pieces`` if it is plain and into a ``_document`` if not, and from there into ``_value_*``."""
+    strict_json.accept_repeated_keys(rows.sparkSession)
+    text, pieces, document = F.col("_text"), F.col("_pieces"), F.col("_document")
+
+    def value(field: StructField) -> Column:
+        plain = strict_json.plain_value(pieces, schema, field.name)
+        return F.coalesce(plain, strict_json.exactly(document[field.name], field.dataType))
+
+    return (
+        rows.withColumn("_text", source)
+        .withColumn("_pieces", strict_json.split_plain(text, schema))
+        .withColumn("_sealed", F.when(pieces.isNull(), strict_json.parse_sealed(text)))
+        .withColumn("_document", strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)))
+        .withColumns({f"_value_{field.name}": value(field) for field in schema})
+    )
+
+
 def parse_json_rows(
     rows: DataFrame,
     text: Column,
@@ -26,46 +44,35 @@ def parse_json_rows(
     is absent or null) and ``bad_value`` (another type, or outside its test in ``ranges``); ``field`` then names the
     first field concerned and the parsed columns are null. Unknown keys are ignored and an absent list is empty.
     """
-    strict_json.accept_repeated_keys(rows.sparkSession)
     ranges = ranges or {}
-    document = F.col("_document")
-    value = {field.name: F.col(f"_value_{field.name}") for field in schema}
-    absent = {field.name: strict_json.is_absent(document[field.name]) for field in schema}
+    document, is_plain = F.col("_document"), F.col("_pieces").isNotNull()
+    is_object = is_plain | document.isNotNull()
+    value = {name: F.col(f"_value_{name}") for name in schema.names}
+    absent = {name: ~is_plain & strict_json.is_absent(document[name]) for name in schema.names}
 
     def is_bad(name: str) -> Column:
         unfit = value[name].isNull() | ~ranges[name](value[name]) if name in ranges else value[name].isNull()
         return unfit & ~absent[name]
 
     def as_stored(field: StructField) -> Column:
-        stored = F.coalesce(value[field.name], F.array()) if isinstance(field.dataType, ArrayType) else value[field.name]
+        is_list = isinstance(field.dataType, ArrayType)
+        stored = F.coalesce(value[field.name], F.array()) if is_list else value[field.name]
         return F.when(F.col("_reason").isNull(), stored).alias(field.name)
 
-    judged = (
-        rows.withColumn("_text", text)
-        .withColumn("_sealed", strict_json.parse_sealed(F.col("_text")))
-        .withColumn("_document", strict_json.unseal(F.col("_sealed"), F.col("_text"), strict_json.untyped(schema)))
-        .withColumns({f"_value_{f.name}": strict_json.exactly(document[f.name], f.dataType) for f in schema})
-        .withColumns(
-            {
-                "_missing": _first_name({field.name: absent[field.name] for field in schema if not field.nullable}),
-                "_bad": _first_name({name: is_bad(name) for name in schema.names}),
-            }
-        )
-        .withColumn(
-            "_reason",
-            _first_name(
-                {
-                    "not_object": document.isNull(),
-                    "missing_field": F.col("_missing").isNotNull(),
-                    "bad_value": F.col("_bad").isNotNull(),
-                }
-            ),
-        )
-    )
+    faults = {
+        "_missing": _first_name({field.name: absent[field.name] for field in schema if not field.nullable}),
+        "_bad": _first_name({name: is_bad(name) for name in schema.names}),
+    }
+    reasons = {
+        "not_object": ~is_object,
+        "missing_field": F.col("_missing").isNotNull(),
+        "bad_value": F.col("_bad").isNotNull(),
+    }
+    judged = _with_values(rows, text, schema).withColumns(faults).withColumn("_reason", _first_name(reasons))
     outcome = F.struct(
         *(as_stored(field) for field in schema),
         F.col("_reason").alias("reason"),
-        F.when(document.isNotNull(), F.coalesce("_missing", "_bad")).alias("field"),
+        F.when(is_object, F.coalesce("_missing", "_bad")).alias("field"),
     )
     # Catalyst would copy the parser into every later filter on these columns. It cannot push one through a generator.
     return judged.select(*rows.columns, F.inline(F.array(outcome)))

@@ -1,6 +1,7 @@
-"""Batch jobs over a topic of face messages. In batch nothing is late."""
+"""Batch jobs over a topic of face messages."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,19 @@ from pyspark.sql.types import StructType
 from facetide.functions.faces import shows
 from facetide.functions.text import format_window_total
 from facetide.operators.emotions import confident_faces, face_hits
-from facetide.operators.messages import judge_messages, message_source, parse_messages
+from facetide.operators.messages import judge_messages, message_source, parse_messages, raw_only_if_refused
+from facetide.operators.panes import assign_panes, fired_panes
 from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import collect_panes, combine_per_window
-from facetide.schemas import EMOTIONS, PARSED_MESSAGE, QUARANTINED_MESSAGE, WINDOW_TABLE
-from facetide.settings import Thresholds, Windowing
+from facetide.operators.windows import collect_panes, combine_per_window, hits_in_time
+from facetide.schemas import EMOTIONS, PANE_TABLE, PARSED_MESSAGE, QUARANTINED_MESSAGE, WINDOW_TABLE
+from facetide.settings import FiringPolicy, Thresholds, Windowing
+from facetide.sources import files
 from facetide.sources.scratch import cached
-from facetide.sources.tables import append_rows
+from facetide.sources.tables import append_rows, append_unless_empty
 from facetide.sources.text import log_rows, read_lines, write_lines
 from facetide.sources.topics import read_topic
 
 _LOG_LABEL = "window_table"
-_RAW_COLUMNS = ("ordering_key", "attributes", "payload")
 
 
 @dataclass(frozen=True)
@@ -32,18 +34,31 @@ class WindowOutputs:
     log: str | None = None
 
     @classmethod
-    def under(cls, folder: str, logged: bool = False) -> "WindowOutputs":
+    def under(cls, folder: str, logged: bool = False) -> Self:
         return cls(f"{folder}/windows", f"{folder}/quarantine", f"{folder}/log" if logged else None)
 
+    def create(self, spark: SparkSession) -> None:
+        """Make both tables readable before they have rows."""
+        for table in (self.window_table, self.quarantine):
+            files.make_folder(spark, table)
+
     def append(self, rows: DataFrame, schema: StructType, load: str | None) -> DataFrame:
         """Append rows to the table and the log, and return them as stored."""
-        stored = append_rows(rows, self.window_table, schema, load)
+        return self._logged(append_rows(rows, self.window_table, schema, load), load)
+
+    def append_batch(self, rows: DataFrame, schema: StructType, load: str) -> DataFrame | None:
+        """Likewise for a micro-batch, which leaves no trace and gives None if it has no rows."""
+        stored = append_unless_empty(rows, self.window_table, schema, load)
+        return None if stored is None else self._logged(stored, load)
+
+    def _logged(self, stored: DataFrame, load: str | None) -> DataFrame:
         return log_rows(stored, _LOG_LABEL, self.log, load) if self.log else stored
 
 
-def _raw_only_if_refused(judged: DataFrame) -> DataFrame:
-    """Blank the raw message where it was parsed, so that the rows are cheap to keep between two writes."""
-    return judged.withColumns({name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in _RAW_COLUMNS})
+def judge_for_windows(messages: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Parse messages once for both outputs of a window job: those with a hit, and the invalid ones."""
+    matters = F.col("reason").isNotNull() | F.greatest(*(shows(emotion, thresholds) for emotion in EMOTIONS))
+    return raw_only_if_refused(judge_messages(messages).where(matters))
 
 
 def count_emotions(
@@ -56,14 +71,32 @@ def count_emotions(
 ) -> DataFrame:
     """Count and list the confident faces that show each emotion in each window.
 
-    Invalid messages are set aside. Returns the rows that were appended to the window table.
+    Nothing is late, and invalid messages are set aside. Returns the rows that were appended to the window table.
     """
-    matters = F.col("reason").isNotNull() | F.greatest(*(shows(emotion, thresholds) for emotion in EMOTIONS))
-    with cached(_raw_only_if_refused(judge_messages(read_topic(spark, topic)).where(matters))) as judged:
+    with cached(judge_for_windows(read_topic(spark, topic), thresholds)) as judged:
         append_rows(refused(judged), outputs.quarantine, QUARANTINED_MESSAGE, load)
         return outputs.append(collect_panes(face_hits(accepted(judged), thresholds), windowing), WINDOW_TABLE, load)
 
 
+def rebuild_panes(
+    spark: SparkSession,
+    topic: str,
+    outputs: WindowOutputs,
+    thresholds: Thresholds = Thresholds(),
+    windowing: Windowing = Windowing(),
+    policy: FiringPolicy = FiringPolicy(),
+    load: str | None = None,
+) -> DataFrame:
+    """Write, in one pass over a complete topic, the panes that the streaming pane job fires by the topic's clock.
+
+    Returns the rows that were appended to the window table.
+    """
+    with cached(judge_for_windows(read_topic(spark, topic), thresholds)) as judged:
+        append_rows(refused(judged), outputs.quarantine, QUARANTINED_MESSAGE, load)
+        hits = hits_in_time(accepted(judged), thresholds, windowing).withColumn("arrival", F.col("publish_time"))
+        return outputs.append(fired_panes(assign_panes(hits, windowing, policy)), PANE_TABLE, load)
+
+
 def screen_messages(
     spark: SparkSession, topic: str, events_table: str, quarantine: str, load: str | None = None
 ) -> DataFrame:
@@ -72,7 +105,7 @@ def screen_messages(
     Returns the quarantined rows.
     """
     sourced = judge_messages(read_topic(spark, topic)).select("*", message_source())
-    with cached(_raw_only_if_refused(sourced)) as judged:
+    with cached(raw_only_if_refused(sourced)) as judged:
         append_rows(accepted(judged), events_table, PARSED_MESSAGE, load)
         return append_rows(refused(judged), quarantine, QUARANTINED_MESSAGE, load)
 

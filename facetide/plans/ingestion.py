@@ -1,7 +1,8 @@
 """Ingestion: each upload becomes one row of the image table and one message per face."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +10,10 @@ from facetide.operators.detection import Detector, failures, image_records, look
 from facetide.operators.emotions import face_events
 from facetide.operators.messages import encode_messages
 from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT
+from facetide.sources import files
 from facetide.sources.image_files import read_image_files
 from facetide.sources.scratch import cached
-from facetide.sources.tables import append_rows, read_table
+from facetide.sources.tables import append_rows, read_table, spread_small_scan
 from facetide.sources.topics import publish
 
 
@@ -24,9 +26,14 @@ class IngestionOutputs:
     failed_uploads: str
 
     @classmethod
-    def under(cls, folder: str) -> "IngestionOutputs":
+    def under(cls, folder: str) -> Self:
         return cls(f"{folder}/images", f"{folder}/topic", f"{folder}/failed_uploads")
 
+    def create(self, spark: SparkSession) -> None:
+        """Make all three readable before they have rows, so that other streams can follow them from the start."""
+        for table in astuple(self):
+            files.make_folder(spark, table)
+
 
 def store_and_publish(detections: DataFrame, outputs: IngestionOutputs, load: str | None = None) -> DataFrame:
     """Append the images, then publish their faces, then record the failures. Returns the images as stored.
@@ -41,16 +48,21 @@ def store_and_publish(detections: DataFrame, outputs: IngestionOutputs, load: st
     return stored
 
 
+def recorded_detections(spark: SparkSession, uploads: str, responses: str) -> DataFrame:
+    """The detections of a table of upload events, from a table of the detector's responses."""
+    events = spread_small_scan(read_table(spark, uploads, UPLOAD_EVENT), uploads)
+    return look_up_detections(events, read_table(spark, responses, DETECTOR_RESPONSE))
+
+
 def ingest_uploads(
     spark: SparkSession, uploads: str, responses: str, outputs: IngestionOutputs, load: str | None = None
 ) -> DataFrame:
     """Ingest a table of upload events with the detector's recorded responses."""
-    detections = look_up_detections(read_table(spark, uploads, UPLOAD_EVENT), read_table(spark, responses, DETECTOR_RESPONSE))
-    return store_and_publish(detections, outputs, load)
+    return store_and_publish(recorded_detections(spark, uploads, responses), outputs, load)
 
 
 def detect_and_ingest(
-    files: DataFrame,
+    uploads: DataFrame,
     make_detector: Callable[[], Detector],
     detections: str,
     outputs: IngestionOutputs,
@@ -61,7 +73,7 @@ def detect_and_ingest(
     Its answers are stored in ``detections`` first. So it is asked once per image, and the table and the topic agree
     even if it would answer differently after a stop.
     """
-    answers = run_detector(files, make_detector, keep=["file_path", "upload_ts"])
+    answers = run_detector(uploads, make_detector, keep=["file_path", "upload_ts"])
     return store_and_publish(append_rows(answers, detections, load=load), outputs, load)
 
 

@@ -6,12 +6,13 @@ from pyspark.sql.types import BinaryType, LongType, StringType, TimestampType
 
 from facetide.functions.faces import list_length
 from facetide.functions.times import DAY, date_at, event_time, format_day
-from facetide.operators.detection import image_records, look_up_detections
+from facetide.operators.detection import image_records
 from facetide.operators.emotions import datable, image_hits
 from facetide.operators.trends import distinct_paths, hourly_path_sketches
 from facetide.operators.versions import CURRENT_IMAGES, latest_images, merge_latest
 from facetide.operators.windows import collect_panes, merge_panes
-from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT, WINDOW_KEY, WINDOW_TABLE, record, required
+from facetide.plans.ingestion import recorded_detections
+from facetide.schemas import IMAGE_TABLE, WINDOW_KEY, WINDOW_TABLE, record, required
 from facetide.settings import Thresholds, Windowing
 from facetide.sources.tables import read_table
 from facetide.sources.versioned import VersionedTable
@@ -101,8 +102,7 @@ def upsert_images(spark: SparkSession, image_table: str, uploads: str, responses
     if not table.exists():
         stored = datable(read_table(spark, image_table, IMAGE_TABLE))
         table.replace(latest_images(stored).withColumn("change", F.lit("kept")))
-    detections = look_up_detections(read_table(spark, uploads, UPLOAD_EVENT), read_table(spark, responses, DETECTOR_RESPONSE))
-    table.merge(image_records(detections), merge_latest)
+    table.merge(image_records(recorded_detections(spark, uploads, responses)), merge_latest)
     return table.read()
 
 

@@ -21,12 +21,12 @@ RETRY_LIST = record(
 
 def list_retries(spark: SparkSession, uploads: str, responses: str, retry_list: str) -> DataFrame:
     """Write the uploads that never got a successful detection to a list that ingestion can read. Returns them."""
-    undetected = undetected_uploads(read_table(spark, uploads, UPLOAD_EVENT), read_table(spark, responses, DETECTOR_RESPONSE))
-    return append_rows(undetected, retry_list, RETRY_LIST)
+    events, answers = read_table(spark, uploads, UPLOAD_EVENT), read_table(spark, responses, DETECTOR_RESPONSE)
+    return append_rows(undetected_uploads(events, answers), retry_list, RETRY_LIST)
 
 
 def republish_faces(spark: SparkSession, image_table: str, topic: str, output: str | None = None) -> DataFrame:
-    """Publish the stored faces whose message was never sent, to ``output`` or else to ``topic``. Returns the messages."""
+    """Publish the stored faces that have no message, to ``output`` or else to ``topic``. Returns the messages."""
     missing = unpublished_faces(read_table(spark, image_table, IMAGE_TABLE), read_topic(spark, topic))
     return publish(encode_messages(missing), output or topic)
 

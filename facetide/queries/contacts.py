@@ -27,7 +27,8 @@ GROUP BY name
 
 def contact_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name with the group of names that it shares an email or a phone with, through any chain."""
-    return identity_groups({"email": load(spark, data_dir, "contact_emails"), "phone": load(spark, data_dir, "contact_phones")})
+    details = {"email": load(spark, data_dir, "contact_emails"), "phone": load(spark, data_dir, "contact_phones")}
+    return identity_groups(details)
 
 
 IDENTITY_GROUPS_SQL = """

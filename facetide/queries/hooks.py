@@ -16,16 +16,11 @@ from facetide.operators.hooks import WindowBounds, flat_map_rows, map_rows, proc
 from facetide.queries import shared_sql as sql
 from facetide.schemas import CONFIDENCE, GRADES
 from facetide.settings import Thresholds
-from facetide.sources.dataset import load, table_path
-from facetide.sources.tables import spread_small_scan
+from facetide.sources.dataset import load, load_spread
 
 _OBJECT_URI = re.compile(rf"{OBJECT_SCHEME}([^/]*)/(.*)", re.DOTALL)
 
 
-def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_small_scan(load(spark, data_dir, "stored_images"), table_path(data_dir, "stored_images"))
-
-
 def split_path(file_path: str) -> tuple[str | None, str | None, str | None]:
     """An object URI's bucket, name and lower-case extension."""
     match = _OBJECT_URI.match(file_path)
@@ -39,7 +34,8 @@ def split_path(file_path: str) -> tuple[str | None, str | None, str | None]:
 def map_rows_split_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored image with the parts of its path."""
     parts = "bucket string, object_name string, extension string"
-    return map_rows(_images(spark, data_dir), split_path, ["file_path"], parts, keep=["file_path", "upload_ts"])
+    images = load_spread(spark, data_dir, "stored_images")
+    return map_rows(images, split_path, ["file_path"], parts, keep=["file_path", "upload_ts"])
 
 
 PATH_PARTS_SQL = r"""
@@ -58,8 +54,9 @@ def enclosing_folders(name: str) -> Iterator[tuple[str, int]]:
 
 def flat_map_rows_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries and bytes in and below every folder."""
-    uploads = load(spark, data_dir, "upload_events")
-    folders = flat_map_rows(uploads, enclosing_folders, ["name"], "folder string, depth int", keep=["bucket", "size_bytes"])
+    uploads = load_spread(spark, data_dir, "upload_events")
+    schema = "folder string, depth int"
+    folders = flat_map_rows(uploads, enclosing_folders, ["name"], schema, keep=["bucket", "size_bytes"])
     return folders.groupBy("bucket", "folder", "depth").agg(
         F.count("*").alias("deliveries"), sum_or_zero("size_bytes").alias("total_bytes")
     )
@@ -67,7 +64,8 @@ def flat_map_rows_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FOLDER_TOTALS_SQL = """
 WITH levels AS (
-    SELECT bucket, size_bytes, string_split(name, '/') AS parts, unnest(range(1, len(parts))) AS level FROM upload_events)
+    SELECT bucket, size_bytes, string_split(name, '/') AS parts, unnest(range(1, len(parts))) AS level
+    FROM upload_events)
 SELECT bucket, array_to_string(parts[:level], '/') || '/' AS folder, level::INT AS depth, count(*) AS deliveries,
     coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
 FROM levels GROUP BY ALL
@@ -81,7 +79,7 @@ class PlaceConfidentFaces:
     min_confidence: float
 
     def process(self, row: dict[str, Any], window: WindowBounds) -> Iterator[tuple]:
-        start, end = (f"{bound:%Y-%m-%d %H:%M:%S} UTC" for bound in window)
+        start, end = (f"{bound.date()} {bound.time()} UTC" for bound in window)
         second = int(row["upload_ts"]) - int(window.start.timestamp())
         for index, confidence in enumerate(row["confidences"]):
             if confidence is not None and confidence >= self.min_confidence:
@@ -90,7 +88,8 @@ class PlaceConfidentFaces:
 
 def process_rows_with_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every confident stored face with its window and its second within it."""
-    rows = _images(spark, data_dir).select("file_path", "upload_ts", F.col("faces_info")[CONFIDENCE].alias("confidences"))
+    confidences = F.col("faces_info")[CONFIDENCE].alias("confidences")
+    rows = load_spread(spark, data_dir, "stored_images").select("file_path", "upload_ts", confidences)
     placed = "window_start string, window_end string, file_path string, face_index int, second_in_window int"
     return process_rows(rows, PlaceConfidentFaces(Thresholds().min_confidence), placed)
 
@@ -109,7 +108,8 @@ def combine_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     confidence, joy = F.col(CONFIDENCE), F.col("joy_likelihood")
     faces = face_events(load(spark, data_dir, "stored_images"))
     rated = faces.where(confidence.between(Thresholds().min_confidence, 1) & joy.isin(*GRADES))
-    return windows.combine_per_window(rated, {"faces": F.count("*"), "weighted_joy": F.sum(confidence * joy) / F.sum(confidence)})
+    combiner = {"faces": F.count("*"), "weighted_joy": F.sum(confidence * joy) / F.sum(confidence)}
+    return windows.combine_per_window(rated, combiner)
 
 
 WEIGHTED_JOY_SQL = f"""

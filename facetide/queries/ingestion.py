@@ -13,7 +13,7 @@ from facetide.plans.ingestion import IngestionOutputs, ingest_uploads
 from facetide.plans.loading import load_requests
 from facetide.queries import shared_sql as sql
 from facetide.schemas import UPLOAD_EVENT, WINDOW_TOTALS
-from facetide.sources.dataset import load, table_path
+from facetide.sources.dataset import load_spread, table_path
 from facetide.sources.scratch import scratch_folder
 from facetide.sources.tables import read_table
 from facetide.sources.topics import read_topic
@@ -84,7 +84,7 @@ FROM hits WHERE publish_time < window_end + INTERVAL 60 SECOND GROUP BY ALL
 
 def annotate_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stand-in detector over the bytes of every image."""
-    detections = run_detector(load(spark, data_dir, "image_objects"), BrightnessDetector, keep=["object_id"])
+    detections = run_detector(load_spread(spark, data_dir, "image_objects"), BrightnessDetector, keep=["object_id"])
     return with_stored_faces(detections).select("object_id", "status", "faces_number", "faces_info")
 
 
@@ -106,14 +106,15 @@ peaks AS (
 SELECT object_id, CASE WHEN ok THEN 'ok' ELSE 'failed' END AS status, len(peaks) AS faces_number,
     list_transform(peaks, lambda v: struct_pack(
         face_detection_confidence := round_even(v / 256 * 10000, 0) / 10000, joy_likelihood := v % 6,
-        surprise_likelihood := (v + 1) % 6, anger_likelihood := (v + 2) % 6, sorrow_likelihood := (v + 3) % 6)) AS faces_info
+        surprise_likelihood := (v + 1) % 6, anger_likelihood := (v + 2) % 6,
+        sorrow_likelihood := (v + 3) % 6)) AS faces_info
 FROM peaks
 """
 
 
 def _load_rows(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    folder = scratch_folder(spark, "load")
-    return load_requests(spark, table_path(data_dir, "insert_requests"), target, f"{folder}/{target}", f"{folder}/rejects")
+    requests, folder = table_path(data_dir, "insert_requests"), scratch_folder(spark, "load")
+    return load_requests(spark, requests, target, f"{folder}/{target}", f"{folder}/rejects")
 
 
 _FieldReaders = Mapping[str, Callable[[str, str], str]]
@@ -126,7 +127,9 @@ def _json_time(document: str, key: str) -> str:
 
 
 def _verdicts_sql(target: str, columns: _FieldReaders, list_name: str, entry: _FieldReaders) -> str:
-    entry_fits = " AND ".join(f"((e ->> '$.{key}') IS NULL OR {read('e', key)} IS NOT NULL)" for key, read in entry.items())
+    entry_fits = " AND ".join(
+        f"((e ->> '$.{key}') IS NULL OR {read('e', key)} IS NOT NULL)" for key, read in entry.items()
+    )
     typed_entry = ", ".join(f"{key} := {read('e', key)}" for key, read in entry.items())
     return f"""
     WITH bodies AS MATERIALIZED (
@@ -137,7 +140,8 @@ def _verdicts_sql(target: str, columns: _FieldReaders, list_name: str, entry: _F
         FROM bodies),
     judged AS (
         SELECT *, coalesce({" AND ".join(f'"{key}" IS NOT NULL' for key in columns)} AND kind IN ('NULL', 'ARRAY')
-            AND len(list_filter(entries, lambda e: json_type(e) = 'OBJECT' AND {entry_fits})) = len(entries), false) AS accepted
+            AND len(list_filter(entries, lambda e: json_type(e) = 'OBJECT' AND {entry_fits}))
+                = len(entries), false) AS accepted
         FROM typed)
     SELECT request_id, accepted, {", ".join(f'CASE WHEN accepted THEN "{key}" END AS "{key}"' for key in columns)},
         CASE WHEN accepted THEN list_transform(entries, lambda e: struct_pack({typed_entry})) END AS {list_name}

@@ -1,5 +1,7 @@
 """The health of uploads, the detector and the topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide.operators import monitoring
@@ -31,7 +33,8 @@ stages AS (
     UNION ALL SELECT publish_time, 2 FROM faces
     UNION ALL SELECT publish_time, 3 FROM faces WHERE {sql.IS_CONFIDENT}
     UNION ALL SELECT publish_time, 4 FROM faces
-        WHERE {sql.IS_CONFIDENT} AND greatest(joy_likelihood, surprise_likelihood, anger_likelihood, sorrow_likelihood) >= 3
+        WHERE {sql.IS_CONFIDENT}
+            AND greatest(joy_likelihood, surprise_likelihood, anger_likelihood, sorrow_likelihood) >= 3
     UNION ALL SELECT publish_time, 5 FROM hits
     UNION ALL SELECT publish_time, 6 FROM hits WHERE publish_time < window_end + INTERVAL 60 SECOND)
 SELECT date_trunc('hour', publish_time) AS hour_start, count(*) FILTER (stage = 1) AS messages,
@@ -70,17 +73,20 @@ def approx_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_health_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's failures and response times per hour."""
-    return monitoring.detector_health(load(spark, data_dir, "detector_responses"), load(spark, data_dir, "upload_events"))
+    responses, uploads = load(spark, data_dir, "detector_responses"), load(spark, data_dir, "upload_events")
+    return monitoring.detector_health(responses, uploads)
 
 
 DETECTOR_HEALTH_SQL = f"""
 WITH {sql.UPLOADS},
 timed AS (
     SELECT *, CASE WHEN error_code IS NULL THEN epoch_us(responded_at) - epoch_us(received_at) END AS latency
-    FROM responses LEFT JOIN (SELECT event_id, min(received_at) AS received_at FROM uploads GROUP BY ALL) USING (event_id)),
+    FROM responses
+    LEFT JOIN (SELECT event_id, min(received_at) AS received_at FROM uploads GROUP BY ALL) USING (event_id)),
 hours AS (
     SELECT date_trunc('hour', responded_at) AS hour_start, count(*) AS responses, count(error_code) AS failures,
-        count(*) - count(received_at) AS unmatched, list(latency ORDER BY latency) FILTER (latency IS NOT NULL) AS sorted
+        count(*) - count(received_at) AS unmatched,
+        list(latency ORDER BY latency) FILTER (latency IS NOT NULL) AS sorted
     FROM timed GROUP BY ALL)
 SELECT * EXCLUDE (sorted), sorted[(50 * len(sorted) + 99) // 100] AS p50_micros,
     sorted[(95 * len(sorted) + 99) // 100] AS p95_micros
@@ -108,7 +114,7 @@ def match_uploads_responses_stream(spark: SparkSession, data_dir: str) -> DataFr
     replay(
         spark,
         folder,
-        lambda run, uploads, responses: start_response_matching(spark, run, uploads, responses, table),
+        partial(start_response_matching, spark, table=table),
         _upload_archive(data_dir),
         Archive(table_path(data_dir, "detector_responses"), DETECTOR_RESPONSE, "responded_at"),
     )
@@ -119,7 +125,8 @@ MATCHED_DELIVERIES_SQL = f"""
 WITH {sql.UPLOADS}
 SELECT d.event_id, received_at, response_id, error_code, epoch_us(responded_at) - epoch_us(received_at) AS wait_micros
 FROM (SELECT DISTINCT event_id, received_at FROM uploads) d
-LEFT JOIN responses r ON r.event_id = d.event_id AND responded_at BETWEEN received_at AND received_at + INTERVAL 60 SECOND
+LEFT JOIN responses r ON r.event_id = d.event_id
+    AND responded_at BETWEEN received_at AND received_at + INTERVAL 60 SECOND
 """
 
 
@@ -127,7 +134,7 @@ def upload_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bucket's sessions of uploads, which end after five quiet minutes."""
     folder = scratch_folder(spark, "sessions")
     table = f"{folder}/table"
-    replay(spark, folder, lambda run, uploads: start_upload_sessions(spark, run, uploads, table), _upload_archive(data_dir))
+    replay(spark, folder, partial(start_upload_sessions, spark, table=table), _upload_archive(data_dir))
     return read_table(spark, table, SESSION)
 
 

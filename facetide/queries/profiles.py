@@ -26,9 +26,11 @@ def emotion_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COOCCURRENCE_SQL = f"""
 WITH {sql.IMAGE_FACES}, {sql.RATED}, {sql.EMOTIONS},
-shown AS (SELECT list(emotion) FILTER (likelihood >= 3) AS seen FROM rated WHERE {sql.IS_CONFIDENT} GROUP BY image, face_index)
+shown AS (SELECT list(emotion) FILTER (likelihood >= 3) AS seen
+    FROM rated WHERE {sql.IS_CONFIDENT} GROUP BY image, face_index)
 SELECT a.emotion AS emotion_a, b.emotion AS emotion_b,
-    count(*) FILTER (list_contains(seen, a.emotion)) AS faces_a, count(*) FILTER (list_contains(seen, b.emotion)) AS faces_b,
+    count(*) FILTER (list_contains(seen, a.emotion)) AS faces_a,
+    count(*) FILTER (list_contains(seen, b.emotion)) AS faces_b,
     count(*) FILTER (list_has_all(seen, [a.emotion, b.emotion])) AS faces_both,
     faces_both * count(*) / nullif(faces_a * faces_b, 0) AS lift
 FROM emotions a JOIN emotions b ON a.emotion < b.emotion LEFT JOIN shown ON true GROUP BY a.emotion, b.emotion
@@ -43,7 +45,8 @@ def bucket_emotion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 BUCKET_PROFILES_SQL = """
 WITH images AS (
     SELECT CASE WHEN file_path LIKE 'gs://%/%' THEN split_part(file_path, '/', 3) ELSE '' END AS bucket, faces_info,
-        list_filter(faces_info, lambda f: f.face_detection_confidence >= 0.7 AND NOT isnan(f.face_detection_confidence)) AS sure
+        list_filter(faces_info, lambda f: f.face_detection_confidence >= 0.7
+            AND NOT isnan(f.face_detection_confidence)) AS sure
     FROM stored_images)
 SELECT bucket, count(*) AS images, count(*) FILTER (len(faces_info) = 0) AS images_without_faces,
     sum(len(faces_info))::BIGINT AS faces, sum(len(sure))::BIGINT AS confident_faces,
@@ -64,7 +67,8 @@ TOP_IMAGES_SQL = f"""
 WITH {sql.IMAGE_HITS},
 per_image AS (SELECT window_start::DATE AS upload_day, emotion, file_path, image, count(*) AS n FROM hits GROUP BY ALL),
 per_path AS (SELECT upload_day, emotion, file_path, max(n) AS hits FROM per_image GROUP BY ALL)
-SELECT upload_day, emotion, (row_number() OVER (PARTITION BY upload_day, emotion ORDER BY hits DESC, file_path))::INT AS place,
+SELECT upload_day, emotion,
+    (row_number() OVER (PARTITION BY upload_day, emotion ORDER BY hits DESC, file_path))::INT AS place,
     file_path, hits
 FROM per_path QUALIFY place <= 10
 """
@@ -88,7 +92,8 @@ GROUP BY ALL
 
 def likelihood_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each emotion gets each likelihood code."""
-    return profiles.likelihood_distribution(load(spark, data_dir, "stored_images"), load(spark, data_dir, "likelihood_labels"))
+    images, labels = load(spark, data_dir, "stored_images"), load(spark, data_dir, "likelihood_labels")
+    return profiles.likelihood_distribution(images, labels)
 
 
 LIKELIHOOD_DISTRIBUTION_SQL = f"""

@@ -48,7 +48,8 @@ WITH {sql.PANES}
 SELECT {sql.local_ctime("window_start")} AS window_start_local, {sql.local_ctime("window_end")} AS window_end_local,
     emotion, count,
     list_transform(faces, lambda f: struct_pack(upload_time := {_FACE_TIME},
-        face_confidence := f.face_detection_confidence, emotion_likelihood := f.likelihood, file_path := f.file_path)) AS faces
+        face_confidence := f.face_detection_confidence, emotion_likelihood := f.likelihood,
+        file_path := f.file_path)) AS faces
 FROM panes ORDER BY window_start DESC
 """
 
@@ -62,7 +63,8 @@ def insert_likelihood_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTENDED_LABELS_SQL = """
 SELECT likelihood_value, likelihood_name FROM likelihood_labels
-UNION ALL VALUES (0, 'UNKNOWN'), (1, 'VERY_UNLIKELY'), (2, 'UNLIKELY'), (3, 'POSSIBLE'), (4, 'LIKELY'), (5, 'VERY_LIKELY')
+UNION ALL VALUES (0, 'UNKNOWN'), (1, 'VERY_UNLIKELY'), (2, 'UNLIKELY'),
+    (3, 'POSSIBLE'), (4, 'LIKELY'), (5, 'VERY_LIKELY')
 """
 
 

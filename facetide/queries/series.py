@@ -99,7 +99,8 @@ def sort_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SORTED_READINGS_SQL = """
-SELECT series_id, side, row_number() OVER (PARTITION BY series_id, side ORDER BY reading, pos) - 1 AS sorted_pos, pos, reading
+SELECT series_id, side, row_number() OVER (PARTITION BY series_id, side ORDER BY reading, pos) - 1 AS sorted_pos,
+    pos, reading
 FROM series_points WHERE NOT isnan(reading)
 """
 

@@ -9,7 +9,8 @@ def strict_object(text: str) -> str:
 
 
 def json_integer(document: str, key: str) -> str:
-    return f"CASE WHEN json_type({document}, '$.{key}') LIKE '%BIGINT' THEN TRY_CAST({document} ->> '$.{key}' AS BIGINT) END"
+    integer = f"TRY_CAST({document} ->> '$.{key}' AS BIGINT)"
+    return f"CASE WHEN json_type({document}, '$.{key}') LIKE '%BIGINT' THEN {integer} END"
 
 
 def json_number(document: str, key: str) -> str:
@@ -48,7 +49,8 @@ NAMES = """names AS (
     SELECT likelihood_value AS likelihood, min(likelihood_name) AS likelihood_name FROM likelihood_labels GROUP BY 1)"""
 
 MESSAGES = f"""messages AS (
-    SELECT * REPLACE (publish_time AT TIME ZONE 'UTC' AS publish_time), try(decode(payload)) AS text FROM face_messages),
+    SELECT * REPLACE (publish_time AT TIME ZONE 'UTC' AS publish_time), try(decode(payload)) AS text
+    FROM face_messages),
 objects AS MATERIALIZED (SELECT *, {strict_object("text")} AS doc FROM messages),
 typed AS MATERIALIZED (
     SELECT *,
@@ -90,7 +92,8 @@ MESSAGE_FACES = f"{MESSAGES}, faces AS MATERIALIZED (SELECT * FROM typed WHERE {
 MESSAGE_HITS = f"{MESSAGE_FACES}, {_HITS}"
 
 ALL_IMAGE_FACES = """entries AS (
-    SELECT image, file_path, upload_ts, generate_subscripts(faces_info, 1)::INT - 1 AS face_index, unnest(faces_info) AS face
+    SELECT image, file_path, upload_ts, generate_subscripts(faces_info, 1)::INT - 1 AS face_index,
+        unnest(faces_info) AS face
     FROM (SELECT *, row_number() OVER () AS image FROM stored_images)),
 all_faces AS (SELECT image, file_path, upload_ts, face_index, face.* FROM entries)"""
 IMAGE_FACES = f"{ALL_IMAGE_FACES}, faces AS (SELECT * FROM all_faces)"

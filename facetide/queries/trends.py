@@ -37,7 +37,8 @@ def emotion_counts_by_window_size(spark: SparkSession, data_dir: str) -> DataFra
 
 COUNTS_BY_WINDOW_SIZE_SQL = f"""
 WITH {sql.IMAGE_HITS},
-sized AS (SELECT emotion, ts_seconds, unnest([20, 300, 86400]) AS size_seconds, unnest([0, 0, 75600]) AS shift FROM hits),
+sized AS (
+    SELECT emotion, ts_seconds, unnest([20, 300, 86400]) AS size_seconds, unnest([0, 0, 75600]) AS shift FROM hits),
 placed AS (SELECT *, floor((ts_seconds - shift) / size_seconds)::BIGINT * size_seconds + shift AS start FROM sized)
 SELECT size_seconds, make_timestamp(start * 1000000) AS window_start,
     make_timestamp((start + size_seconds) * 1000000) AS window_end, emotion, count(*) AS count
@@ -59,7 +60,8 @@ totals AS (
         sum(count) AS total, CASE WHEN total > 0 THEN greatest(joy, surprise, anger, sorrow) END AS most
     FROM panes JOIN emotions USING (emotion) GROUP BY window_start, window_end)
 SELECT * EXCLUDE (total, most),
-    CASE most WHEN joy THEN 'joy' WHEN surprise THEN 'surprise' WHEN anger THEN 'anger' WHEN sorrow THEN 'sorrow' END AS leader,
+    CASE most WHEN joy THEN 'joy' WHEN surprise THEN 'surprise'
+        WHEN anger THEN 'anger' WHEN sorrow THEN 'sorrow' END AS leader,
     most / total AS leader_share
 FROM totals
 """
@@ -99,7 +101,8 @@ marked AS (
     SELECT *, coalesce(window_start > max(window_end) OVER (PARTITION BY emotion ORDER BY window_start, window_end
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
     FROM seen),
-numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY emotion ORDER BY window_start, window_end) AS episode FROM marked)
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY emotion ORDER BY window_start, window_end) AS episode FROM marked)
 SELECT emotion, min(window_start) AS episode_start, max(window_end) AS episode_end, count(*) AS windows,
     sum(n)::BIGINT AS faces, max(n) AS peak
 FROM numbered GROUP BY emotion, episode
@@ -115,7 +118,8 @@ SPIKES_SQL = f"""
 WITH {sql.IMAGE_HITS},
 counts AS (SELECT window_start, emotion, count(*) AS n FROM hits GROUP BY ALL),
 based AS (
-    SELECT *, coalesce(sum(n) OVER hour_before, 0) AS total, coalesce(sum(n * n) OVER hour_before, 0) AS squares FROM counts
+    SELECT *, coalesce(sum(n) OVER hour_before, 0) AS total,
+        coalesce(sum(n * n) OVER hour_before, 0) AS squares FROM counts
     WINDOW hour_before AS (PARTITION BY emotion ORDER BY window_start
         RANGE BETWEEN INTERVAL 3600 SECOND PRECEDING AND INTERVAL 30 SECOND PRECEDING))
 SELECT window_start, emotion, n AS count, total / 120 AS baseline_mean,
@@ -132,7 +136,8 @@ def emotion_count_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNT_CORRELATIONS_SQL = f"""
 WITH {sql.IMAGE_HITS}, {sql.EMOTIONS},
-pairs AS (SELECT a.emotion AS emotion_a, b.emotion AS emotion_b FROM emotions a JOIN emotions b ON a.emotion < b.emotion),
+pairs AS (
+    SELECT a.emotion AS emotion_a, b.emotion AS emotion_b FROM emotions a JOIN emotions b ON a.emotion < b.emotion),
 counts AS (
     SELECT emotion_a, emotion_b, window_start, count(*) FILTER (emotion = emotion_a) AS x,
         count(*) FILTER (emotion = emotion_b) AS y

@@ -74,7 +74,8 @@ def reconcile_images_with_messages(spark: SparkSession, data_dir: str) -> DataFr
 DISAGREEING_IMAGES_SQL = f"""
 WITH {sql.MESSAGE_FACES},
 stored AS (
-    SELECT file_path, upload_ts, max(len(faces_info)) AS table_faces FROM stored_images WHERE {sql.IS_DATABLE} GROUP BY ALL),
+    SELECT file_path, upload_ts, max(len(faces_info)) AS table_faces
+    FROM stored_images WHERE {sql.IS_DATABLE} GROUP BY ALL),
 sent AS (SELECT file_path, upload_ts, count(DISTINCT message_id) AS n FROM faces GROUP BY ALL)
 SELECT file_path, upload_ts, table_faces, coalesce(n, 0) AS messages,
     CASE WHEN table_faces IS NULL THEN 'no_row' WHEN n > table_faces THEN 'extra_messages'
@@ -91,15 +92,18 @@ def republish_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNPUBLISHED_FACES_SQL = f"""
 WITH {sql.MESSAGE_FACES}
-SELECT * FROM (SELECT unnest(faces_info, recursive := true), file_path, upload_ts FROM (SELECT DISTINCT * FROM stored_images))
+SELECT * FROM (
+    SELECT unnest(faces_info, recursive := true), file_path, upload_ts FROM (SELECT DISTINCT * FROM stored_images))
 WHERE {sql.IS_VALID_FACE}
-EXCEPT ALL SELECT * EXCLUDE (message_id) FROM (SELECT DISTINCT message_id, {sql.FACE_FIELDS}, file_path, upload_ts FROM faces)
+EXCEPT ALL SELECT * EXCLUDE (message_id)
+FROM (SELECT DISTINCT message_id, {sql.FACE_FIELDS}, file_path, upload_ts FROM faces)
 """
 
 
 def recover_images_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the images whose messages arrived but whose row was lost."""
-    return repair.recover_images(spark, *_paths(data_dir, "stored_images", "face_messages"), scratch_folder(spark, "images"))
+    inputs = _paths(data_dir, "stored_images", "face_messages")
+    return repair.recover_images(spark, *inputs, scratch_folder(spark, "images"))
 
 
 UNSTORED_IMAGES_SQL = f"""
@@ -113,7 +117,8 @@ ANTI JOIN stored_images USING (file_path, upload_ts) GROUP BY ALL
 
 def uploads_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the uploads that never got a successful detection."""
-    retries = repair.list_retries(spark, *_paths(data_dir, "upload_events", "detector_responses"), scratch_folder(spark, "retry"))
+    inputs = _paths(data_dir, "upload_events", "detector_responses")
+    retries = repair.list_retries(spark, *inputs, scratch_folder(spark, "retry"))
     first_received = F.col("received_at").alias("first_received")
     return retries.select("event_id", "file_path", first_received, "deliveries", "attempts", "last_error_code")
 
@@ -123,7 +128,8 @@ WITH {sql.UPLOADS},
 attempted AS (
     SELECT event_id, count(*) AS n, first(error_code ORDER BY responded_at DESC, response_id DESC) AS last_error_code
     FROM responses GROUP BY ALL)
-SELECT event_id, arg_min('gs://' || bucket || '/' || name, received_at) AS file_path, min(received_at) AS first_received,
+SELECT event_id, arg_min('gs://' || bucket || '/' || name, received_at) AS file_path,
+    min(received_at) AS first_received,
     count(DISTINCT received_at) AS deliveries, coalesce(n, 0) AS attempts, last_error_code
 FROM uploads LEFT JOIN attempted USING (event_id)
 WHERE event_id NOT IN (SELECT event_id FROM responses WHERE error_code IS NULL) GROUP BY ALL
@@ -132,12 +138,14 @@ WHERE event_id NOT IN (SELECT event_id FROM responses WHERE error_code IS NULL)
 
 def compact_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window table with each window's and emotion's panes merged into one row."""
-    return maintenance.compact_window_table(spark, table_path(data_dir, "stored_panes"), scratch_folder(spark, "compact"))
+    window_table = table_path(data_dir, "stored_panes")
+    return maintenance.compact_window_table(spark, window_table, scratch_folder(spark, "compact"))
 
 
 MERGED_PANES_SQL = f"""
 WITH {sql.PANES},
-merged AS (SELECT window_start, window_end, emotion, count(*) AS panes, sum(count)::BIGINT AS count FROM panes GROUP BY ALL),
+merged AS (
+    SELECT window_start, window_end, emotion, count(*) AS panes, sum(count)::BIGINT AS count FROM panes GROUP BY ALL),
 listed AS (
     SELECT window_start, window_end, emotion,
         list(f ORDER BY f IS NOT NULL, f.face_detection_confidence NULLS FIRST, f.emotion NULLS FIRST,
@@ -178,7 +186,8 @@ candidates AS (
 SELECT file_path, upload_ts, faces_number,
     CASE WHEN bool_and(is_new) OVER (PARTITION BY file_path) THEN 'inserted' WHEN is_new THEN 'updated'
         ELSE 'kept' END AS change
-FROM candidates QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY upload_ts DESC, is_new, faces_number DESC) = 1
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY upload_ts DESC, is_new, faces_number DESC) = 1
 """
 
 
@@ -204,6 +213,7 @@ def image_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 IMAGE_VERSIONS_SQL = f"""
 SELECT file_path, row_number() OVER history AS version, upload_ts, lead(upload_ts) OVER history AS replaced_ts,
     faces_number, faces_number - lag(faces_number) OVER history AS faces_change
-FROM (SELECT file_path, upload_ts, max(faces_number) AS faces_number FROM stored_images WHERE {sql.IS_DATABLE} GROUP BY ALL)
+FROM (SELECT file_path, upload_ts, max(faces_number) AS faces_number
+    FROM stored_images WHERE {sql.IS_DATABLE} GROUP BY ALL)
 WINDOW history AS (PARTITION BY file_path ORDER BY upload_ts)
 """

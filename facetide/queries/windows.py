@@ -1,11 +1,11 @@
 """Emotion counts per window from the topic, in batch and as streams."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from facetide.plans.emotion_windows import WindowOutputs, count_emotions, write_window_totals
+from facetide.plans.emotion_windows import WindowOutputs, count_emotions, rebuild_panes, write_window_totals
 from facetide.queries import shared_sql as sql
 from facetide.schemas import MESSAGE, PANE_TABLE, WINDOW_KEY, WINDOW_TABLE
 from facetide.sources.dataset import table_path
@@ -19,6 +19,7 @@ from facetide.streaming.replay import Archive, replay
 from facetide.streaming.windows import (
     EXPIRED_HIT,
     SLIDING_COUNTS,
+    lanes_needed,
     start_emotion_windows,
     start_expired_hits,
     start_sliding_counts,
@@ -29,15 +30,9 @@ def _topic(data_dir: str) -> str:
     return table_path(data_dir, "face_messages")
 
 
-def _replay_topic(
-    spark: SparkSession, data_dir: str, schema: StructType, start: Callable[[StreamRun, str, WindowOutputs], StreamJob]
-) -> DataFrame:
-    """Stream the topic through a job in order of publication, and read the table that it wrote."""
-    folder = scratch_folder(spark, "replay")
-    outputs = WindowOutputs.under(folder, logged=True)
-    archive = Archive(_topic(data_dir), MESSAGE, "publish_time")
-    replay(spark, folder, lambda run, topic: start(run, topic, outputs), archive)
-    return read_table(spark, outputs.window_table, schema)
+def _replay_topic(spark: SparkSession, data_dir: str, start: Callable[[StreamRun, str], StreamJob]) -> None:
+    """Stream the topic through a job in order of publication."""
+    replay(spark, scratch_folder(spark, "replay"), start, Archive(_topic(data_dir), MESSAGE, "publish_time"))
 
 
 def faces_by_emotion_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +48,10 @@ SELECT window_start, window_end, emotion, count(*) AS count, {sql.HIT_LIST} AS f
 
 def faces_by_emotion_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as a stream, which drops the faces published 60 seconds or more after their window's end."""
-    return _replay_topic(spark, data_dir, WINDOW_TABLE, lambda *args: start_emotion_windows(spark, *args))
+    outputs = WindowOutputs.under(scratch_folder(spark, "windows"), logged=True)
+    lanes = lanes_needed(spark, _topic(data_dir))
+    _replay_topic(spark, data_dir, partial(start_emotion_windows, spark, outputs=outputs, lanes=lanes))
+    return read_table(spark, outputs.window_table, WINDOW_TABLE)
 
 
 CLOSED_WINDOWS_SQL = f"""
@@ -64,8 +62,9 @@ FROM hits WHERE publish_time < window_end + INTERVAL 60 SECOND GROUP BY ALL
 
 
 def _panes(spark: SparkSession, data_dir: str, wall_clock: bool) -> DataFrame:
-    panes = _replay_topic(spark, data_dir, PANE_TABLE, lambda *args: start_emotion_panes(spark, *args, wall_clock=wall_clock))
-    return panes.select(*WINDOW_KEY, "pane_index", "timing", "count")
+    outputs = WindowOutputs.under(scratch_folder(spark, "panes"))
+    _replay_topic(spark, data_dir, partial(start_emotion_panes, spark, outputs=outputs, wall_clock=wall_clock))
+    return read_table(spark, outputs.window_table, PANE_TABLE).select(*WINDOW_KEY, "pane_index", "timing", "count")
 
 
 def emotion_panes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +77,23 @@ def emotion_panes_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panes(spark, data_dir, wall_clock=True)
 
 
+def rebuild_emotion_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panes of ``emotion_panes_stream``, with their faces, recomputed from the whole topic in one batch."""
+    return rebuild_panes(spark, _topic(data_dir), WindowOutputs.under(scratch_folder(spark, "panes")))
+
+
 def sliding_emotion_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emotion counts over the last two minutes, every 30 seconds."""
-    return _replay_topic(
-        spark, data_dir, SLIDING_COUNTS, lambda run, topic, out: start_sliding_counts(spark, run, topic, out.window_table)
-    )
+    table = scratch_folder(spark, "sliding")
+    _replay_topic(spark, data_dir, partial(start_sliding_counts, spark, table=table))
+    return read_table(spark, table, SLIDING_COUNTS)
 
 
 SLIDING_COUNTS_SQL = f"""
 WITH {sql.MESSAGE_HITS},
 slid AS (
-    SELECT window_start - to_seconds(unnest([0, 30, 60, 90])) AS window_start, emotion, publish_time, face_detection_confidence
+    SELECT window_start - to_seconds(unnest([0, 30, 60, 90])) AS window_start,
+        emotion, publish_time, face_detection_confidence
     FROM hits)
 SELECT window_start, window_start + INTERVAL 120 SECOND AS window_end, emotion, count(*) AS count,
     avg(face_detection_confidence) AS mean_confidence
@@ -98,7 +103,9 @@ FROM slid WHERE publish_time < window_start + INTERVAL 180 SECOND GROUP BY ALL
 
 def emotion_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on anger and sorrow, at most one per bucket and emotion in ten minutes."""
-    return _replay_topic(spark, data_dir, ALERT, lambda run, topic, out: start_alerts(spark, run, topic, out.window_table))
+    table = scratch_folder(spark, "alerts")
+    _replay_topic(spark, data_dir, partial(start_alerts, spark, table=table))
+    return read_table(spark, table, ALERT)
 
 
 ALERTS_SQL = f"""
@@ -120,13 +127,15 @@ SELECT * FROM alerts JOIN signals USING (ordering_key, emotion, alert_time)
 def expired_faces_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits that came too late for their window."""
     folder = scratch_folder(spark, "expired")
-    start_expired_hits(spark, StreamRun(f"{folder}/checkpoint", Mode.CATCH_UP), _topic(data_dir), f"{folder}/table").wait()
-    return read_table(spark, f"{folder}/table", EXPIRED_HIT)
+    run, table = StreamRun(f"{folder}/checkpoint", Mode.CATCH_UP), f"{folder}/table"
+    start_expired_hits(spark, run, _topic(data_dir), table).wait()
+    return read_table(spark, table, EXPIRED_HIT)
 
 
 EXPIRED_HITS_SQL = f"""
 WITH {sql.MESSAGE_HITS}
-SELECT message_id, file_path, window_start, emotion, epoch_us(publish_time) - epoch_us(window_end) - 60000000 AS overdue_micros
+SELECT message_id, file_path, window_start, emotion,
+    epoch_us(publish_time) - epoch_us(window_end) - 60000000 AS overdue_micros
 FROM hits WHERE overdue_micros >= 0
 """
 

@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetide.operators.words import count_words, frequent_words, top_words
-from facetide.sources.dataset import load, table_path
-from facetide.sources.tables import spread_small_scan
-
-
-def _texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread_small_scan(load(spark, data_dir, table), table_path(data_dir, table))
+from facetide.sources.dataset import load_spread
 
 
 def composite_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One counting step, applied separately to the changelog and to the documents."""
 
     def counted(corpus: str, table: str, column: str) -> DataFrame:
-        return _texts(spark, data_dir, table).transform(count_words, column).select(F.lit(corpus).alias("corpus"), "*")
+        counts = load_spread(spark, data_dir, table).transform(count_words, column)
+        return counts.select(F.lit(corpus).alias("corpus"), "*")
 
     return counted("changelog", "changelog_lines", "line").union(counted("documents", "documents", "text"))
 
@@ -24,14 +20,15 @@ def composite_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 CORPUS_WORD_COUNTS_SQL = """
 SELECT corpus, word, count(*) AS count
 FROM (SELECT corpus, unnest(regexp_extract_all(text, '[A-Za-z'']+')) AS word
-    FROM (SELECT 'changelog' AS corpus, line AS text FROM changelog_lines UNION ALL SELECT 'documents', text FROM documents))
+    FROM (SELECT 'changelog' AS corpus, line AS text FROM changelog_lines
+        UNION ALL SELECT 'documents', text FROM documents))
 GROUP BY ALL
 """
 
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each changelog file."""
-    return top_words(_texts(spark, data_dir, "changelog_lines"), "line", by="file_name")
+    return top_words(load_spread(spark, data_dir, "changelog_lines"), "line", by="file_name")
 
 
 TOP_WORDS_SQL = """
@@ -46,4 +43,4 @@ FROM counts QUALIFY place <= 10
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.2% of the documents, found without counting every word."""
-    return frequent_words(_texts(spark, data_dir, "documents"), "text")
+    return frequent_words(load_spread(spark, data_dir, "documents"), "text")

@@ -19,7 +19,7 @@ class Limit:
 
 
 # A key with more rows than this is spread over several tasks.
-HEAVY_KEY_ROWS = Limit("spark.facetide.heavyKeyRows", 50_000)
+HEAVY_KEY_ROWS = Limit("spark.facetide.heavyKeyRows", 200_000)
 
 # A list that would grow beyond this is written as several rows, since a Spark row cannot exceed 2 GB.
 MAX_LIST_LENGTH = Limit("spark.facetide.maxListLength", 5_000_000)
@@ -30,7 +30,7 @@ BATCH_BYTES_PER_CORE = Limit("spark.facetide.batchBytesPerCore", 64 << 20)
 
 def get_session(app_name: str = "facetide") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

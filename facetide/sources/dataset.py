@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide import schemas
-from facetide.sources.tables import read_table
+from facetide.sources.tables import read_table, spread_small_scan
 
 TABLES = {
     "changelog_lines": schemas.TEXT_LINE,
@@ -29,3 +29,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     return read_table(spark, table_path(data_dir, name), TABLES[name])
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``load``, ahead of costly work on each row: a small table is spread over idle cores."""
+    return spread_small_scan(load(spark, data_dir, name), table_path(data_dir, name))

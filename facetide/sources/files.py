@@ -66,26 +66,27 @@ def write_note(spark: SparkSession, path: str, text: str) -> bool:
     return write_once(spark, path, write)
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+def write_once(spark: SparkSession, path: str, write: Callable[[str], bool | None]) -> bool:
     """Make ``path`` appear whole or not at all, and say whether this call made it.
 
-    ``write`` fills a draft beside it, which readers skip for its leading underscore and which is then renamed.
-    A path that exists is left alone, so repeating a write after a stop is harmless. Like Spark's own streaming
-    checkpoints, this needs a file system with atomic renames.
+    ``write`` fills a draft beside it, which readers skip for its leading underscore. The draft is then renamed,
+    unless ``write`` returns False. A path that exists is left alone, so repeating a write after a stop is harmless.
+    Like Spark's own streaming checkpoints, this needs a file system with atomic renames.
     """
     if exists(spark, path):
         return False
-    parent = _locate(spark, path)[1].getParent().toString() or "."
-    draft = f"{parent}/_draft-{uuid4().hex}"
-    write(draft)
-    if exists(spark, path):
-        return False
-    rename(spark, draft, path)
-    return True
+    draft = OwnPath(spark, _locate(spark, path)[1].getParent().toString() or ".", "_draft")
+    try:
+        if write(draft.path) is False or exists(spark, path):
+            return False
+        rename(spark, draft.path, path)
+        return True
+    finally:
+        draft.remove()
 
 
-class OwnFolder:
-    """A folder with a new, unique name. Only folders made this way, by the running job, are ever removed."""
+class OwnPath:
+    """A file or folder with a new, unique name. Only those made this way, by the running job, are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid4().hex}"
@@ -96,5 +97,4 @@ class OwnFolder:
         self._system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
-        self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

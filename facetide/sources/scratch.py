@@ -2,15 +2,18 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide.session import is_local
-from facetide.sources.files import OwnFolder
+from facetide.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a session on a single machine may do without one."""
@@ -25,12 +28,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared root. It is removed when the application ends."""
-    folder = OwnFolder(spark, shared_root(spark), f"facetide-{label}")
-    folder.remove_on_exit()
+    """A new, empty folder under the shared root. It lasts as long as the ``scratch_scope``, or else the application."""
+    folder = files.OwnPath(spark, shared_root(spark), f"facetide-{label}")
+    files.make_folder(spark, folder.path)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block made at its end, so that a long-running job gathers none."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and return a scan of it.
 

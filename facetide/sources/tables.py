@@ -9,16 +9,19 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from facetide.sources import files
 
-# Spark gives a scan at most one task for this many bytes, however costly its rows are to process.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_SMALLEST_BUSY_TASK_BYTES = 256 << 10
+# Spark cuts a scan into tasks of between these sizes, however costly its rows are to process.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_LARGEST_SPLIT_BYTES = 128 << 20
+
+# Parsing this much compressed text takes longer than starting a task for it.
+_WORTHWHILE_TASK_BYTES = 256 << 10
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -52,20 +55,41 @@ def append_rows(rows: DataFrame, path: str, schema: StructType | None = None, lo
     return read_table(spark, folder, fitted.schema)
 
 
+def append_unless_empty(rows: DataFrame, path: str, schema: StructType, load: str) -> DataFrame | None:
+    """Like ``append_rows``, but no rows give no load and None, so that a quiet stream leaves no empty files."""
+    spark = rows.sparkSession
+    folder = load_folder(path, load)
+
+    def write(draft: str) -> bool:
+        written = Observation()
+        conform(rows, schema).observe(written, F.count("*").alias("rows")).write.parquet(draft)
+        return written.get["rows"] > 0
+
+    files.write_once(spark, folder, write)
+    return read_table(spark, folder, schema) if files.exists(spark, folder) else None
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table, a plain folder of Parquet files or a single such file."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the rows read from ``path`` over idle cores ahead of costly parsing.
+    """Spread the rows read from the table at ``path`` over idle cores, ahead of costly work on each of them.
 
-    An input that is large enough to occupy the cores by itself is not shuffled.
+    A table with enough files and row groups to occupy half the cores by itself is not shuffled.
     """
     spark = rows.sparkSession
-    size = files.total_bytes(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_BUSY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SCAN_BYTES + 1) else rows
+    cores, size = spark.sparkContext.defaultParallelism, files.total_bytes(spark, path)
+    tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
+    if tasks < 2 or size > cores * _LARGEST_SPLIT_BYTES:
+        return rows
+    scan = spark.read.schema(StructType()).parquet(path)
+    busy = len(scan.inputFiles()) + size // _SMALLEST_SPLIT_BYTES
+    if size > _SMALLEST_SPLIT_BYTES and 2 * busy > tasks:
+        # A row group cannot be split, so some of the splits may be empty. No column is read to find out.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if 2 * busy <= tasks else rows
 
 
 def query_tables(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class VersionedTable:
         self._day = day
         self._format = file_format
         self._version = 0
-        self._own_folders: list[files.OwnFolder] = []
+        self._own_folders: list[files.OwnPath] = []
         self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT_FOR_READERS)
 
     def exists(self) -> bool:
@@ -71,9 +71,11 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self._read(self._manifest().folders.values())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._manifest(), self._write(rows))
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make ``rows`` the whole table, unless the named ``load`` did so recently."""
+        manifest = self._manifest()
+        if load not in manifest.recent_loads:
+            self._commit(manifest, self._write(rows), load)
 
     def replace_days(self, rows: DataFrame, days: Iterable[str] = ()) -> None:
         """Replace the days that occur in ``rows``, and empty those of ``days`` that do not. Others keep their files."""
@@ -126,7 +128,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return where each day went."""
-        folder = files.OwnFolder(self.spark, self.path, "data")
+        folder = files.OwnPath(self.spark, self.path, "data")
         self._own_folders.append(folder)
         fitted = conform(rows, self.schema)
         if self._day is None:

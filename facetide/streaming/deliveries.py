@@ -10,8 +10,6 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from facetide.functions.numbers import sum_or_zero
 from facetide.functions.times import micros_between
 from facetide.schemas import DETECTOR_RESPONSE, MESSAGE, UPLOAD_EVENT, optional, record, required
-from facetide.sources import files
-from facetide.sources.tables import append_rows
 from facetide.streaming.job import StreamJob, StreamRun
 
 MATCH = record(
@@ -30,6 +28,9 @@ SESSION = record(
     required("total_bytes", LongType()),
 )
 
+# A response early in a period is also offered to the period before, so longer periods repeat fewer of them.
+_TIMEOUTS_PER_PERIOD = 10
+
 
 def _thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the repeats within each Arrow batch, where the rows are read.
@@ -50,9 +51,8 @@ def start_deduplication(spark: SparkSession, run: StreamRun, topic: str, cleaned
     That takes remembering every id. They are kept on disk in the state store, at a few bytes each.
     """
     job = StreamJob(spark, run)
-    files.make_folder(spark, cleaned_topic)
     messages = _thin_out_copies(job.source(topic, MESSAGE), ["message_id"]).dropDuplicates(["message_id"])
-    return job.start("cleaned", messages, lambda batch, load: append_rows(batch, cleaned_topic, MESSAGE, load))
+    return job.append("cleaned", messages, cleaned_topic, MESSAGE)
 
 
 def start_response_matching(
@@ -60,20 +60,24 @@ def start_response_matching(
 ) -> StreamJob:
     """Pair each distinct delivery with its event's responses within the timeout, or with nulls once that is over.
 
-    Rows are joined on the event and on a period as long as the timeout, so that a much-repeated event is spread
-    over many tasks and each row meets only those close in time. Rows that can no longer match are forgotten.
+    Rows are joined on the event and on a period of a few timeouts, so that a much-repeated event is spread over many
+    tasks and each row meets only those close in time. Rows that can no longer match are forgotten.
     """
+    if timeout_seconds < 1:
+        raise ValueError("the timeout lasts at least one second")
 
-    def period(instant: str) -> Column:
-        return F.floor(F.unix_seconds(instant) / timeout_seconds)
+    def period(instant: str, seconds_before: int = 0) -> Column:
+        return F.floor((F.unix_seconds(instant) - seconds_before) / (timeout_seconds * _TIMEOUTS_PER_PERIOD))
 
     job = StreamJob(spark, run)
     delivery = ["event_id", "received_at"]
     received = _thin_out_copies(job.source(uploads, UPLOAD_EVENT, in_order=True).select(*delivery), delivery)
-    deliveries = job.keep_time(received.withColumn("period", period("received_at")), "received_at").dropDuplicates(delivery)
+    distinct = job.keep_time(received, "received_at").dropDuplicates(delivery)
+    deliveries = distinct.withColumn("period", period("received_at"))
+    periods_answered = F.sequence(period("responded_at", timeout_seconds), period("responded_at"))
     answers = job.source(responses, DETECTOR_RESPONSE, in_order=True).select(
         F.col("event_id").alias("answered_event"),
-        F.explode(F.array(period("responded_at") - 1, period("responded_at"))).alias("answered_period"),
+        F.explode(periods_answered).alias("answered_period"),
         "responded_at",
         "response_id",
         "error_code",

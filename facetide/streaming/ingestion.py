@@ -34,10 +34,13 @@ def start_ingestion(
         # Event ids grow over time, so their range lets the scan skip nearly all older responses.
         lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
         answers = read_table(batch.sparkSession, responses, DETECTOR_RESPONSE)
-        store_and_publish(look_up_detections(batch, answers.where(F.col("event_id").between(lowest, highest))), outputs, load)
+        nearby = answers.where(F.col("event_id").between(lowest, highest))
+        store_and_publish(look_up_detections(batch, nearby), outputs, load)
 
     job = StreamJob(spark, run)
-    return job.start("ingestion", job.source(uploads, UPLOAD_EVENT, in_order=in_order), ingest)
+    events = job.spread_source(uploads, UPLOAD_EVENT, in_order)
+    outputs.create(spark)
+    return job.start("ingestion", events, ingest)
 
 
 def start_folder_ingestion(
@@ -49,9 +52,14 @@ def start_folder_ingestion(
     outputs: IngestionOutputs,
 ) -> StreamJob:
     """Watch a folder and ingest each new file with a live detector."""
+
+    def ingest(batch: DataFrame, load: str) -> None:
+        detect_and_ingest(batch, make_detector, detections, outputs, load)
+
     job = StreamJob(spark, run)
     uploads = as_uploads(job.source(folder, BINARY_FILE, "binaryFile"))
-    return job.start("folder", uploads, lambda batch, load: detect_and_ingest(batch, make_detector, detections, outputs, load))
+    outputs.create(spark)
+    return job.start("folder", uploads, ingest)
 
 
 def start_file_inventory(spark: SparkSession, run: StreamRun, folder: str, table: str) -> StreamJob:

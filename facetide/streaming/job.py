@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,15 @@ from pyspark.sql.types import StructType
 from facetide.schemas import MESSAGE
 from facetide.session import BATCH_BYTES_PER_CORE, is_local, temporary_settings
 from facetide.sources import files
-from facetide.sources.scratch import cached
-from facetide.sources.tables import append_rows, spread_small_scan
+from facetide.sources.scratch import scratch_scope
+from facetide.sources.tables import append_unless_empty, spread_small_scan
 
 # Writes one micro-batch. The second argument names it, and is the same if the batch is replayed after a stop.
 BatchWriter = Callable[[DataFrame, str], object]
 
+# Marks the rows that only say what time it is.
+TICK = "_tick"
+
 # Epoch seconds beyond the year 9999, and so beyond every window, session and timeout.
 _END_OF_TIME = 260_000_000_000
 
@@ -59,7 +63,7 @@ class StreamRun:
     trigger_seconds: int = 1
     disorder_seconds: int = 0
 
-    def stage(self, name: str) -> "StreamRun":
+    def stage(self, name: str) -> Self:
         """The same run for one stage of a larger job, with a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
@@ -85,106 +89,98 @@ class StreamJob:
         self.spark = spark
         self.run = run
         self.queries: list[StreamingQuery] = []
-        self._never_idle: set[str] = set()
         if run.mode != Mode.FINAL and files.exists(spark, f"{run.checkpoint}/clock/{_END_OF_TIME}"):
             raise RuntimeError(f"a final run has closed all windows of {run.checkpoint}; use a new checkpoint")
 
     def source(self, path: str, schema: StructType, file_format: str = "parquet", in_order: bool = False) -> DataFrame:
-        """The files in and below ``path``, each once, however old it is when it appears.
+        """The files in and below ``path``, each once, however old it is when it appears. The path must exist.
 
         A backlog is taken in bounded micro-batches, unless it is needed ``in_order``: files that were written together
         share a time range and must stay together. Use ``replay`` to take a long ordered backlog in steps.
         """
-        files.make_folder(self.spark, path)
         options = {"recursiveFileLookup": "true", "maxFileAge": f"{_END_OF_TIME}s"}
         if not in_order:
             options["maxBytesPerTrigger"] = str(batch_bytes(self.spark))
         return self.spark.readStream.load(path, file_format, schema, **options)
 
+    def spread_source(self, path: str, schema: StructType, in_order: bool = False) -> DataFrame:
+        """A Parquet ``source`` whose rows are costly to process. A small backlog is spread over idle cores."""
+        rows = self.source(path, schema, in_order=in_order)
+        return rows if self.run.mode == Mode.LIVE else spread_small_scan(rows, path)
+
     def topic(self, path: str, in_order: bool = False) -> DataFrame:
         """The messages of a topic."""
-        messages = self.source(path, MESSAGE, in_order=in_order)
-        return messages if self.run.mode == Mode.LIVE else spread_small_scan(messages, path)
+        return self.spread_source(path, MESSAGE, in_order)
+
+    def with_ticks(self, rows: DataFrame, clock: str) -> DataFrame:
+        """Mix in a ``TICK``, with its instant in the column ``clock``, for each ``advance_clock`` and a final run."""
+        folder = f"{self.run.checkpoint}/clock"
+        files.make_folder(self.spark, folder)
+        if self.run.mode == Mode.FINAL:
+            _write_tick(self.spark, self.run.checkpoint, _END_OF_TIME)
+        instant = F.timestamp_seconds(F.col("value").cast("long"))
+        ticks = self.spark.readStream.text(folder).select(instant.alias(clock), F.lit(True).alias(TICK))
+        return rows.withColumn(TICK, F.lit(False)).unionByName(ticks, allowMissingColumns=True)
 
     def keep_time(self, rows: DataFrame, clock: str) -> DataFrame:
-        """Let the watermark follow the column ``clock``, and also the ticks of ``advance_clock`` and of a final run.
+        """Let the watermark follow the column ``clock`` and the ticks.
 
         The watermark stays a millisecond behind, so that rows of one instant may arrive in different batches.
         """
-        if self.run.mode == Mode.FINAL:
-            _write_tick(self.spark, self.run.checkpoint, _END_OF_TIME)
-        ticks = self.source(f"{self.run.checkpoint}/clock", StructType().add("value", "string"), "text", in_order=True)
-        instants = ticks.select(F.timestamp_seconds(F.col("value").cast("long")).alias(clock), F.lit(True).alias("_tick"))
-        merged = rows.withColumn("_tick", F.lit(False)).unionByName(instants, allowMissingColumns=True)
-        timed = merged.withWatermark(clock, f"{self.run.disorder_seconds * 1000 + 1} milliseconds")
+        timed = self.with_ticks(rows, clock).withWatermark(clock, f"{self.run.disorder_seconds}.001 seconds")
         # A generator drops the ticks. A filter, here or later, would be pushed down to before the watermark sees them.
         others = F.struct(*(name for name in rows.columns if name != clock))
-        return timed.select(clock, F.inline(F.when(~F.col("_tick"), F.array(others))))
+        return timed.select(clock, F.inline(F.when(~F.col(TICK), F.array(others))))
 
-    def start(
-        self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append", has_timers: bool = False
-    ) -> "StreamJob":
-        """Start one query of the job. Set ``has_timers`` if it uses processing-time timeouts."""
+    def start(self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> Self:
+        """Start one query of the job."""
         checkpoint = f"{self.run.checkpoint}/{name}"
         # Batch numbers start again with every new checkpoint, so load names also carry a token that is kept in it.
         files.write_note(self.spark, f"{checkpoint}/token", uuid4().hex[:12])
         token = files.read_note(self.spark, f"{checkpoint}/token")
+        begun_before = files.list_names(self.spark, f"{checkpoint}/offsets")
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            write(batch, f"{name}-{token}-{number:09d}")
+            if str(number) in begun_before:
+                # Writers skip a load that they stored before the stop, but Spark's state must still see its rows.
+                batch.write.save(format="noop", mode="append")
+            with scratch_scope():
+                write(batch, f"{name}-{token}-{number:09d}")
 
         live = self.run.mode == Mode.LIVE
         trigger = {"processingTime": f"{self.run.trigger_seconds} seconds"} if live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
         with temporary_settings(self.spark, self._settings()):
-            query = writer.start(checkpointLocation=checkpoint, queryName=f"{name}-{token}")
-        self.queries.append(query)
-        if has_timers and not live:
-            self._never_idle.add(query.id)
+            self.queries.append(writer.start(checkpointLocation=checkpoint, queryName=f"{name}-{token}"))
         return self
 
-    def append(self, name: str, rows: DataFrame, table: str, schema: StructType) -> "StreamJob":
+    def append(self, name: str, rows: DataFrame, table: str, schema: StructType) -> Self:
         """Start a query that appends its rows to a table, which exists from now on."""
         files.make_folder(self.spark, table)
-        write = unless_empty(lambda batch, load: append_rows(batch, table, schema, load))
-        return self.start(name, rows.select(*schema.names), write)
+        columns = rows.select(*schema.names)
+        return self.start(name, columns, lambda batch, load: append_unless_empty(batch, table, schema, load))
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
         with self:
-            pending = list(self.queries)
+            pending = self.queries
             while pending:
-                pending = [query for query in pending if not self._has_ended(query)]
+                pending = [query for query in pending if not query.awaitTermination(1)]
 
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
 
-    def __enter__(self) -> "StreamJob":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def _has_ended(self, query: StreamingQuery) -> bool:
-        # Spark runs a query with timers for ever; it has caught up once it has finished a batch without input.
-        if query.id in self._never_idle and any(not batch.numInputRows for batch in query.recentProgress):
-            query.stop()
-        return query.awaitTermination(0.1)
-
     def _settings(self) -> dict[str, str]:
-        settings = dict(_DEFAULT_SETTINGS)
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        # Spark would look each new file up in a task of its own.
+        settings = _DEFAULT_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         if is_local(self.spark):
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            settings["spark.sql.shuffle.partitions"] = cores
         return {key: value for key, value in settings.items() if self.spark.conf.get(key, None) is None}
-
-
-def unless_empty(write: BatchWriter) -> BatchWriter:
-    """Skip micro-batches without rows, which would leave an empty file every trigger. State is updated either way."""
-
-    def write_rows(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            if batch.count():
-                write(batch, load)
-
-    return write_rows

@@ -1,179 +1,98 @@
-"""Emotion counts with early, on-time and late panes, each holding only the faces since the pane before.
+"""Emotion counts on a live topic with early, on-time and late panes.
 
-Spark's triggers apply to a whole query, so firing per window is done with keyed state. Hits wait there until their
-``FiringPolicy`` lets them out, and a window is forgotten when it expires.
+Spark's triggers apply to a whole query, and its keyed state would give all hits of a window to one task. So the hits
+that have not fired yet are kept in a table beside the checkpoint, and each micro-batch cuts them, together with its
+own, into panes with ordinary joins and aggregations. A window is forgotten when it expires.
 """
 
-import math
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
-
-from facetide.functions.times import MICROS, add_seconds
-from facetide.operators.messages import judge_messages
-from facetide.operators.validation import accepted
-from facetide.plans.emotion_windows import WindowOutputs
-from facetide.schemas import HIT, PANE_TABLE
+from pyspark.sql.types import IntegerType, LongType, TimestampType
+
+from facetide.functions.times import MICROS
+from facetide.operators.panes import Clock, assign_panes, fired_panes
+from facetide.operators.skew import join_side_table
+from facetide.operators.validation import accepted, refused
+from facetide.operators.windows import expiry, hits_in_time
+from facetide.plans.emotion_windows import WindowOutputs, judge_for_windows
+from facetide.schemas import HIT, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY, WINDOW_TABLE, optional, record
 from facetide.settings import FiringPolicy, Thresholds, Windowing
-from facetide.streaming.job import StreamJob, StreamRun
-from facetide.streaming.windows import hits_in_time, lane, start_window_outputs
-
-EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
-
-# Windows take turns on this many state keys per emotion and lane. Those that are open together never share a key,
-# while a backlog of thousands of windows costs a bounded number of calls into Python.
-_SLOTS = 128
-
-
-class _Hit(NamedTuple):
-    """A waiting hit. Times are epoch microseconds, and hits sort in the order in which they fire."""
-
-    window_end: int
-    is_late: bool
-    arrival: int
-    message_id: int
-    face: str
-
-
-_STATE_SCHEMA = (
-    "waiting array<struct<window_end:long,is_late:boolean,arrival:long,message_id:long,face:string>>,"
-    "next_index map<long,int>"
+from facetide.sources.scratch import cached
+from facetide.sources.tables import append_rows
+from facetide.sources.versioned import VersionedTable
+from facetide.streaming.job import TICK, StreamJob, StreamRun
+
+_WAITING_HIT = record(
+    WINDOW_TABLE["window_start"],
+    WINDOW_TABLE["window_end"],
+    *HIT,
+    optional("message_id", LongType()),
+    optional("publish_time", TimestampType()),
+    optional("arrival", TimestampType()),
 )
-_OUTPUT_COLUMNS = {"window_end": "long", "emotion": "string", "pane_index": "int", "timing": "string", "faces": "string"}
 
+# The job's state: its waiting hits, and one row for each open window and emotion that says how many panes it has had.
+_OPEN_WINDOWS = record(*_WAITING_HIT, optional("panes_so_far", IntegerType()))
 
-class Moment(NamedTuple):
-    """Where one window stands. ``now`` and ``ends_at`` are read on the clock that times the delays."""
 
-    now: int
-    ends_at: float
-    has_ended: bool
-    has_expired: bool
+def open_windows_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
+    """What the pane job with this checkpoint still remembers."""
+    return VersionedTable(spark, f"{checkpoint}/open_windows", _OPEN_WINDOWS)
 
 
-def due_panes(
-    early: Sequence[int], late: Sequence[int], moment: Moment, policy: FiringPolicy
-) -> Iterator[tuple[int, str]]:
-    """The size and timing of each pane that has fired by ``moment``, oldest first.
+@dataclass(frozen=True)
+class _PaneWriter:
+    state: VersionedTable
+    outputs: WindowOutputs
+    thresholds: Thresholds
+    windowing: Windowing
+    policy: FiringPolicy
+    disorder_seconds: int
+    wall_clock: bool
 
-    ``early`` and ``late`` are the sorted arrival times, in microseconds, of the hits that wait from before and after
-    the window's end. A delay that runs out fires ahead of a hit that arrives at the same instant.
-    """
-    first = 0
-    while first < len(early):
-        due = early[first] + policy.early_delay_seconds * MICROS
-        stop = bisect_left(early, due, first, min(first + policy.early_count, len(early)))
-        fires_at = early[stop - 1] if stop - first == policy.early_count else due
-        if fires_at <= moment.now and fires_at < moment.ends_at:
-            yield stop - first, EARLY
-        elif moment.has_ended:
-            yield stop - first, ON_TIME
-        else:
+    def write(self, batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            latest = (F.max(F.unix_micros(name)) for name in ("publish_time", "arrival"))
+            published, arrived, invalid = batch.agg(*latest, F.count("reason")).first()
+            if invalid:
+                append_rows(refused(batch), self.outputs.quarantine, QUARANTINED_MESSAGE, load)
+            clock = Clock((published or 0) - self.disorder_seconds * MICROS, arrived if self.wall_clock else None)
+            hits = hits_in_time(accepted(batch), self.thresholds, self.windowing)
+            self._fire(hits.select(*_WAITING_HIT.names), clock, load, is_idle=published is None)
+
+    def _fire(self, new_hits: DataFrame, clock: Clock, load: str, is_idle: bool) -> None:
+        """Append the panes that are due, and then store what is left. A replay skips whichever it did before."""
+        state = self.state.read()
+        waiting = state.where(F.col("panes_so_far").isNull()).drop("panes_so_far")
+        tallies = state.where(F.col("panes_so_far").isNotNull()).select(*WINDOW_KEY, "panes_so_far")
+        if is_idle and waiting.isEmpty():
             return
-        first = stop
+        with cached(assign_panes(new_hits.unionByName(waiting), self.windowing, self.policy, clock)) as assigned:
+            panes = self.outputs.append_batch(_numbered_on(fired_panes(assigned), tallies), PANE_TABLE, load)
+            if panes is not None:
+                tallies = _counted_in(panes, tallies)
+            elif is_idle:
+                return
+            left = assigned.where(F.col("timing").isNull()).unionByName(tallies, allowMissingColumns=True)
+            self.state.replace(left.where(F.unix_micros(expiry(self.windowing.lateness_seconds)) > clock.topic), load)
 
-    first = 0
-    while first + policy.late_count <= len(late):
-        due = late[first] + policy.late_delay_seconds * MICROS
-        stop = bisect_left(late, due, first + policy.late_count)
-        if max(due, late[stop - 1]) > moment.now:
-            break
-        yield stop - first, LATE
-        first = stop
-    if moment.has_expired and first < len(late):
-        yield len(late) - first, LATE
 
+def _numbered_on(panes: DataFrame, tallies: DataFrame) -> DataFrame:
+    index = F.col("pane_index") + F.coalesce("panes_so_far", F.lit(0))
+    return join_side_table(panes, tallies, WINDOW_KEY).withColumn("pane_index", index)
 
-@dataclass(frozen=True)
-class _PaneCutter:
-    """The function that Spark calls for a state key, with its new hits or when time has passed."""
 
-    policy: FiringPolicy
-    lateness: int
-    disorder: int
-    wall_clock: bool
+def _counted_in(panes: DataFrame, tallies: DataFrame) -> DataFrame:
+    both = tallies.union(panes.select(*WINDOW_KEY, F.col("pane_index") + 1))
+    return both.groupBy(*WINDOW_KEY).agg(F.max("panes_so_far").alias("panes_so_far"))
 
-    def fire(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored, next_index = state.get if state.exists else ([], {})
-        hits = list(map(_Hit._make, stored))
-        for chunk in chunks:
-            hits.extend(map(_Hit, *(chunk[name].tolist() for name in _Hit._fields)))
-        hits.sort()
-        now, topic_time = self._clocks(state, hits)
-
-        panes, waiting = [], []
-        for end, group in groupby(hits, attrgetter("window_end")):
-            queue = list(group)
-            early = [hit.arrival for hit in queue if not hit.is_late]
-            late = [hit.arrival for hit in queue[len(early) :]]
-            moment = Moment(now, math.inf if self.wall_clock else end, end <= topic_time, end + self.lateness <= topic_time)
-            fired = 0
-            for size, timing in due_panes(early, late, moment, self.policy):
-                index = next_index.get(end, 0)
-                faces = ",".join(hit.face for hit in queue[fired : fired + size])
-                panes.append((end, key[0], index, timing, f"[{faces}]"))
-                next_index[end] = index + 1
-                fired += size
-            waiting.extend(map(tuple, queue[fired:]))
-
-        self._remember(state, waiting, {end: index for end, index in next_index.items() if end + self.lateness > topic_time})
-        if panes:
-            yield pd.DataFrame(panes, columns=list(_OUTPUT_COLUMNS))
-
-    def _clocks(self, state: GroupState, hits: Sequence[_Hit]) -> tuple[int, int]:
-        """The time that delays are measured against, and the time up to which the topic has been read."""
-        watermark = state.getCurrentWatermarkMs() * 1000
-        if self.wall_clock:
-            return state.getCurrentProcessingTimeMs() * 1000, watermark
-        topic_time = max(watermark, max((hit.arrival for hit in hits), default=0) - self.disorder)
-        return topic_time, topic_time
-
-    def _remember(self, state: GroupState, waiting: list[tuple], next_index: dict[int, int]) -> None:
-        """Keep what is still open and ask to be called as soon as the clock moves, or else forget the key."""
-        if not waiting and not next_index:
-            state.remove()
-            return
-        state.update((waiting, next_index))
-        if self.wall_clock:
-            state.setTimeoutDuration(1)
-        else:
-            state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 1))
-
-
-def _fire_panes(
-    job: StreamJob, hits: DataFrame, windowing: Windowing, policy: FiringPolicy, wall_clock: bool, lanes: int
-) -> DataFrame:
-    keyed = hits.select(
-        "emotion",
-        F.pmod(F.floor(F.unix_seconds("window_end") / windowing.step_seconds), F.lit(_SLOTS)).alias("slot"),
-        lane(lanes),
-        F.greatest("publish_time", F.timestamp_seconds(F.lit(1))).alias("clock"),
-        F.unix_micros("window_end").alias("window_end"),
-        (F.col("publish_time") >= F.col("window_end")).alias("is_late"),
-        F.unix_micros(F.current_timestamp() if wall_clock else F.col("publish_time")).alias("arrival"),
-        "message_id",
-        F.to_json(F.struct(*HIT.names)).alias("face"),
-    )
-    cutter = _PaneCutter(policy, windowing.lateness_seconds * MICROS, job.run.disorder_seconds * MICROS, wall_clock)
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock else GroupStateTimeout.EventTimeTimeout
-    output_schema = ", ".join(f"{name} {kind}" for name, kind in _OUTPUT_COLUMNS.items())
-    groups = job.keep_time(keyed, "clock").groupBy("emotion", "slot", "lane")
-    return (
-        groups.applyInPandasWithState(cutter.fire, output_schema, _STATE_SCHEMA, "append", timeout)
-        .withColumn("window_end", F.timestamp_micros("window_end"))
-        .withColumn("window_start", add_seconds(F.col("window_end"), -windowing.size_seconds))
-        .withColumn("faces", F.sort_array(F.from_json("faces", ArrayType(HIT))))
-        .withColumn("count", F.array_size("faces"))
-    )
+
+def _with_pulse(rows: DataFrame) -> DataFrame:
+    """Add a tick without a time to every trigger, so that batches also run while no message arrives."""
+    pulse = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return rows.unionByName(pulse.select(F.lit(True).alias(TICK)), allowMissingColumns=True)
 
 
 def start_emotion_panes(
@@ -185,15 +104,19 @@ def start_emotion_panes(
     windowing: Windowing = Windowing(),
     policy: FiringPolicy = FiringPolicy(),
     wall_clock: bool = False,
-    lanes: int = 1,
 ) -> StreamJob:
     """Append early, on-time and late panes to the window table. No hit fires twice, and no pane is empty.
 
     Windows always end and expire by the topic's clock. By default the policy's delays follow it too, which makes
     the panes the same in every run. With ``wall_clock`` they are timed from when this job received a hit, and run
-    out while no message arrives. With several ``lanes``, each fires and numbers its share of a window's hits alone.
+    out while no message arrives. A hit that was published in time but is read out of order fires in a further pane.
     """
     job = StreamJob(spark, run)
-    judged = judge_messages(job.topic(topic, in_order=True))
-    panes = _fire_panes(job, hits_in_time(accepted(judged), thresholds, windowing), windowing, policy, wall_clock, lanes)
-    return start_window_outputs(job, judged, panes, PANE_TABLE, outputs, has_timers=wall_clock)
+    rows = job.with_ticks(judge_for_windows(job.topic(topic, in_order=True), thresholds), "publish_time")
+    if wall_clock:
+        rows = _with_pulse(rows)
+    arrival = F.current_timestamp() if wall_clock else F.col("publish_time")
+    state = open_windows_table(spark, run.checkpoint)
+    writer = _PaneWriter(state, outputs, thresholds, windowing, policy, run.disorder_seconds, wall_clock)
+    outputs.create(spark)
+    return job.start("panes", rows.withColumn("arrival", arrival), writer.write)

@@ -82,7 +82,12 @@ def grade_counts_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def start_grade_counts(
-    spark: SparkSession, run: StreamRun, topic: str, lookup_table: str, table: str, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    run: StreamRun,
+    topic: str,
+    lookup_table: str,
+    table: str,
+    thresholds: Thresholds = Thresholds(),
 ) -> StreamJob:
     """Keep the number of hits per UTC hour of upload, emotion and likelihood, with the likelihood's name."""
     counts = grade_counts_table(spark, table)
@@ -90,10 +95,13 @@ def start_grade_counts(
     def add_and_name(stored: DataFrame, new: DataFrame) -> DataFrame:
         return with_likelihood_name(_add_counts(stored, new), read_table(spark, lookup_table, LIKELIHOOD_LABEL))
 
+    def count(batch: DataFrame, load: str) -> None:
+        counts.merge(batch.groupBy(*batch.columns).count(), add_and_name, load)
+
     job = StreamJob(spark, run)
     hour_start = floor_time(event_time(F.col("upload_ts")), HOUR).alias("hour_start")
     hits = face_hits(parse_messages(job.topic(topic)), thresholds).select(hour_start, "emotion", "likelihood")
-    return job.start("grades", hits, lambda batch, load: counts.merge(batch.groupBy(*batch.columns).count(), add_and_name, load))
+    return job.start("grades", hits, count)
 
 
 def delay_quantiles_table(spark: SparkSession, path: str) -> VersionedTable:

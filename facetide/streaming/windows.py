@@ -5,24 +5,35 @@ is a filter on the row itself, and the watermark only decides when a window's st
 The result is the same however the topic is cut into batches, and a face dated in the future closes nothing early.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
-from facetide.functions.times import add_seconds, event_time, micros_between
+from facetide.functions.times import add_seconds, event_time, floor_time, micros_between
 from facetide.operators.emotions import face_hits
 from facetide.operators.messages import judge_messages, parse_messages
 from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import expiry, is_in_time, pane_columns, with_window
+from facetide.operators.windows import expiry, hits_in_time, is_in_time, pane_columns, with_window
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.ingestion import IngestionOutputs
-from facetide.schemas import CONFIDENCE, QUARANTINED_MESSAGE, WINDOW_KEY, WINDOW_TABLE, WINDOW_TOTALS, record, required
+from facetide.schemas import (
+    CONFIDENCE,
+    MESSAGE,
+    QUARANTINED_MESSAGE,
+    WINDOW_KEY,
+    WINDOW_TABLE,
+    WINDOW_TOTALS,
+    record,
+    required,
+)
+from facetide.session import MAX_LIST_LENGTH
 from facetide.settings import Thresholds, Windowing
-from facetide.sources import files
+from facetide.sources.tables import read_table
 from facetide.streaming.ingestion import start_ingestion
-from facetide.streaming.job import Mode, StreamJob, StreamRun, unless_empty
+from facetide.streaming.job import Mode, StreamJob, StreamRun
 
 SLIDING_COUNTS = record(*WINDOW_TOTALS, required("mean_confidence", DoubleType()))
 
@@ -35,26 +46,6 @@ EXPIRED_HIT = record(
 )
 
 
-def hits_in_time(events: DataFrame, thresholds: Thresholds, windowing: Windowing) -> DataFrame:
-    """The hits of parsed messages, with their window, that were published before it expired."""
-    return with_window(face_hits(events, thresholds), windowing).where(is_in_time(windowing.lateness_seconds))
-
-
-def lane(lanes: int) -> Column:
-    """Which of several tasks handles a hit, for topics on which one window is too much for one task."""
-    return F.pmod(F.xxhash64("message_id"), F.lit(lanes)).alias("lane")
-
-
-def start_window_outputs(
-    job: StreamJob, judged: DataFrame, rows: DataFrame, schema: StructType, outputs: WindowOutputs, has_timers: bool = False
-) -> StreamJob:
-    """Start the two queries of a window job: one for its ``rows``, one for the invalid messages in ``judged``."""
-    files.make_folder(job.spark, outputs.window_table)
-    write = unless_empty(lambda batch, load: outputs.append(batch, schema, load))
-    job.start("windows", rows, write, has_timers=has_timers)
-    return job.append("quarantine", refused(judged), outputs.quarantine, QUARANTINED_MESSAGE)
-
-
 def _aggregate_until_expiry(
     job: StreamJob, hits: DataFrame, windowing: Windowing, aggregates: Sequence[Column], lanes: int = 1
 ) -> DataFrame:
@@ -67,10 +58,17 @@ def _aggregate_until_expiry(
     timed = job.keep_time(hits.withColumn("clock", F.least("publish_time", upload_limit)), "clock")
     # A group is emitted when the watermark passes its event-time key. Here that role goes to the expiry.
     expires_at = expiry(windowing.lateness_seconds).alias("expires_at", metadata=timed.schema["clock"].metadata)
-    keyed = timed.select(*hits.columns, expires_at, lane(lanes))
+    keyed = timed.select(*hits.columns, expires_at, F.pmod(F.xxhash64("message_id"), F.lit(lanes)).alias("lane"))
     return keyed.groupBy("expires_at", *WINDOW_KEY, "lane").agg(*aggregates)
 
 
+def lanes_needed(spark: SparkSession, topic: str, windowing: Windowing = Windowing()) -> int:
+    """The ``lanes`` that keep a window's lists within ``MAX_LIST_LENGTH`` at the topic's highest rate so far."""
+    period = floor_time(F.col("publish_time"), windowing.size_seconds)
+    (busiest,) = read_table(spark, topic, MESSAGE).groupBy(period).count().agg(F.max("count")).first()
+    return math.ceil((busiest or 1) / MAX_LIST_LENGTH.of(spark))
+
+
 def start_emotion_windows(
     spark: SparkSession,
     run: StreamRun,
@@ -89,7 +87,9 @@ def start_emotion_windows(
     judged = judge_messages(job.topic(topic, in_order=True))
     hits = hits_in_time(accepted(judged), thresholds, windowing)
     windows = _aggregate_until_expiry(job, hits, windowing, pane_columns(), lanes)
-    return start_window_outputs(job, judged, windows, WINDOW_TABLE, outputs)
+    outputs.create(spark)
+    job.start("windows", windows, lambda batch, load: outputs.append_batch(batch, WINDOW_TABLE, load))
+    return job.append("quarantine", refused(judged), outputs.quarantine, QUARANTINED_MESSAGE)
 
 
 def start_sliding_counts(

@@ -41,7 +41,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def _is_same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, tuple) and isinstance(expected, tuple):
-        return len(actual) == len(expected) and all(_is_same(a, e, tolerance) for a, e in zip(actual, expected, strict=True))
+        pairs = zip(actual, expected, strict=True)
+        return len(actual) == len(expected) and all(_is_same(*pair, tolerance) for pair in pairs)
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=tolerance / 1000, abs_tol=tolerance)

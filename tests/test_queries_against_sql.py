@@ -94,6 +94,16 @@ QUERIES = {
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
+def _compare(spark, query, data_dir):
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(QUERIES[query], data_dir))
+
+
 @each_query
 def test_on_sample_data(spark, sample_data, query):
-    assert_same_table(query(spark, sample_data).toArrow(), run_sql(QUERIES[query], sample_data))
+    _compare(spark, query, sample_data)
+
+
+@each_query
+@pytest.mark.usefixtures("heavy_keys")
+def test_on_odd_rows_with_heavy_keys(spark, odd_data, query):
+    _compare(spark, query, odd_data)
