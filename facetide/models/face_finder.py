@@ -78,8 +78,9 @@ def fit_face_model(pictures: DataFrame) -> DataFrame:
             raise ValueError("training needs pictures with both faces and background")
         fits = {_IS_FACE: LogisticRegression(labelCol=_IS_FACE, regParam=0.001, maxIter=25).fit(examples)}
         for name in LIKELIHOODS:
-            graded = examples.where(F.col(name).isin(*GRADES))
-            fits[name] = LinearRegression(labelCol=name, regParam=0.01, solver="normal").fit(graded)
+            # An emotion shows in a few pixels, and the lasso finds them even among fewer faces than there are pixels.
+            lasso = LinearRegression(labelCol=name, regParam=0.01, elasticNetParam=1.0, solver="normal")
+            fits[name] = lasso.fit(examples.where(F.col(name).isin(*GRADES)))
     rows = [(target, fit.coefficients.toArray().tolist(), fit.intercept) for target, fit in fits.items()]
     return literal_rows(pictures.sparkSession, rows, FACE_MODEL)
 

@@ -43,7 +43,7 @@ def _oversized(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column
 
 
 def _scatter(rows: DataFrame, ways: Column) -> Column:
-    """A number below ``ways`` that is the same when a task is retried, and that separates even exact copies."""
+    """A number below ``ways`` that is the same when a task is retried. Copies differ by their partition."""
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     return F.when(ways > 1, F.pmod(F.xxhash64("_origin", *scalars), ways)).otherwise(0).cast("int")
 
@@ -128,7 +128,11 @@ def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | No
     It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. That one is cut into parts.
     """
     too_long = HeavyKeys.find(rows, keys, MAX_LIST_LENGTH.of(rows.sparkSession), entries)
-    return too_long.salt(rows, PART) if too_long else rows.withColumn(PART, F.lit(0))
+    if not too_long:
+        return rows.withColumn(PART, F.lit(0))
+    # Row numbers part the copies within one partition too. Sorting makes them the same when a task is retried.
+    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_row", F.monotonically_increasing_id())
+    return too_long.salt(numbered, PART).drop("_row")
 
 
 def split_by_group_size(rows: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:

@@ -78,12 +78,6 @@ def parse_json_rows(
     return judged.select(*rows.columns, F.inline(F.array(outcome)))
 
 
-def check_required(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give typed rows the verdict of ``parse_json_rows``: ``missing_field`` if a required field is null."""
-    missing = _first_name({field.name: F.col(field.name).isNull() for field in schema if not field.nullable})
-    return rows.withColumns({"reason": F.when(missing.isNotNull(), "missing_field"), "field": missing})
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNull()).drop("reason", "field")
 

@@ -70,8 +70,11 @@ def append_unless_empty(rows: DataFrame, path: str, schema: StructType, load: st
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table, a plain folder of Parquet files or a single such file."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Read a single Parquet file, or all of them in and below a folder.
+
+    Folder names give no columns. If they did, Spark would ignore the files that other writers put beside the loads.
+    """
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
@@ -84,7 +87,7 @@ def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
     tasks = min(cores, size // _WORTHWHILE_TASK_BYTES)
     if tasks < 2 or size > cores * _LARGEST_SPLIT_BYTES:
         return rows
-    scan = spark.read.schema(StructType()).parquet(path)
+    scan = read_table(spark, path, StructType())
     busy = len(scan.inputFiles()) + size // _SMALLEST_SPLIT_BYTES
     if size > _SMALLEST_SPLIT_BYTES and 2 * busy > tasks:
         # A row group cannot be split, so some of the splits may be empty. No column is read to find out.

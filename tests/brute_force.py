@@ -97,7 +97,8 @@ def standard_panes(messages):
     for message in messages:
         event = judge_payload(message["payload"])[0]
         for emotion in emotions_of(event):
-            arrivals[datetime.fromtimestamp(event["upload_ts"] // 30 * 30, UTC), emotion].append(message["publish_time"])
+            start = datetime.fromtimestamp(event["upload_ts"] // 30 * 30, UTC)
+            arrivals[start, emotion].append(message["publish_time"])
     return [
         (start, start + 30 * second, emotion, index, timing, size)
         for (start, emotion), times in arrivals.items()

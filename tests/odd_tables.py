@@ -111,8 +111,8 @@ def _messages(random):
 
 def _uploads_and_responses(random):
     edges = [annotation(score) for score in (0.7, 0.69996, 0.69994, 0.78125, 0.84375, nan, inf, None, 3e38)]
-    uploads = [upload(1, 29.999999), upload(1, 3_600, "again.jpg"), upload(2, 60), upload(3, 360), upload(4, 660.000001)]
-    uploads += [upload(5, 120)] * COPIES + [upload(LARGEST, 3 * DAY, created=-40 * DAY)]
+    uploads = [upload(1, 29.999999), upload(1, 3_600, "again.jpg"), upload(2, 60), upload(3, 360)]
+    uploads += [upload(5, 120)] * COPIES + [upload(4, 660.000001), upload(LARGEST, 3 * DAY, created=-40 * DAY)]
     responses = [
         response(2, 1, 31, [annotation(0.2)]),
         response(1, 1, 31, [*edges, None, annotation(joy=None)]),
@@ -206,7 +206,7 @@ def odd_tables():
     random = Random(0)
     uploads, responses = _uploads_and_responses(random)
     emails, phones = _contacts()
-    texts = ["Don't stop, don't STOP 'tis café über x2y a_b ''", "", "it’s\t123", "la " * 900, "a b c d e f g h i j k l"]
+    texts = ["Don't stop, don't STOP 'tis café über x2y a_b ''", "", "it’s\t123", "la " * 900, "a b c d e f g h i j k"]
     files = [None, b"", b"hello", picture(2, 2, [0, 127, 5, 9]), picture(3, 2, [128, 159, 160, 200, 232, 255])]
     files += [picture(0, 0, []), picture(2, 2, [200] * 3), picture(1, 1, [200, 10]), picture(1, 1, [10])]
     labels = [(3, "POSSIBLE"), (3, " possible"), (4, None), (None, "NONE"), (5, "VERY_LIKELY"), (77, "UNUSED")] * 2

@@ -1,7 +1,9 @@
 """Running SQL in DuckDB and comparing tables."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value):
     """A value as nested tuples, with instants in UTC and without a zone."""
     if isinstance(value, dict):
