@@ -13,3 +13,12 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """
     structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
     return F.inline(F.array(*structs))
+
+
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Emit costly columns through a generator of one row, which is a barrier to the optimizer.
+
+    Behind a plain projection, Catalyst would copy their expressions into every later filter, and compile them with
+    their neighbours into one method that is too long for the JVM to optimize.
+    """
+    return as_rows([columns])

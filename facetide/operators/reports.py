@@ -15,17 +15,22 @@ def _local_upload_time(face: Column, offset: str) -> Column:
     return format_with_offset(event_time(face["ts_seconds"]), offset)
 
 
+def _newest_first(rows: DataFrame, time: Column) -> DataFrame:
+    """Sort by time. Ties go by the partition they come from, so that a crowded instant is shared among tasks."""
+    return rows.orderBy(time.desc_nulls_last(), F.spark_partition_id())
+
+
 def recent_images(images: DataFrame, offset: str = REPORT_OFFSET) -> DataFrame:
     """Every image with its local ``upload_time``, to the nearest second. Images whose time is NaN come last."""
     upload_time = format_with_offset(F.timestamp_seconds(round_epoch(F.col("upload_ts"))), offset)
-    newest_first = F.nanvl("upload_ts", F.lit(None)).desc_nulls_last()
-    return images.orderBy(newest_first).select(upload_time.alias("upload_time"), *IMAGE_TABLE.names)
+    ordered = _newest_first(images, F.nanvl("upload_ts", F.lit(None)))
+    return ordered.select(upload_time.alias("upload_time"), *IMAGE_TABLE.names)
 
 
 def window_times(panes: DataFrame, offset: str = REPORT_OFFSET) -> DataFrame:
     """Every pane with the local upload times of its faces."""
     times = F.transform("faces", lambda face: _local_upload_time(face, offset))
-    return panes.orderBy(F.desc("window_start")).select(*WINDOW_TOTALS.names, times.alias("faces_formatted"))
+    return _newest_first(panes, F.col("window_start")).select(*WINDOW_TOTALS.names, times.alias("faces_formatted"))
 
 
 def window_details(panes: DataFrame, offset: str = REPORT_OFFSET) -> DataFrame:
@@ -39,7 +44,7 @@ def window_details(panes: DataFrame, offset: str = REPORT_OFFSET) -> DataFrame:
             face["file_path"].alias("file_path"),
         )
 
-    return panes.orderBy(F.desc("window_start")).select(
+    return _newest_first(panes, F.col("window_start")).select(
         format_ctime(F.col("window_start"), offset).alias("window_start_local"),
         format_ctime(F.col("window_end"), offset).alias("window_end_local"),
         "emotion",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from facetide.functions import strict_json
+from facetide.functions.reshape import computed_once
 
 
 def _first_name(conditions: Mapping[str, Column]) -> Column:
@@ -14,21 +15,20 @@ def _first_name(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()), F.lit(None).cast("string"))
 
 
-def _with_values(rows: DataFrame, source: Column, schema: StructType) -> DataFrame:
-    """Read text into ``_pieces`` if it is plain and into a ``_document`` if not, and from there into ``_value_*``."""
+def _read_object(rows: DataFrame, source: Column, schema: StructType) -> DataFrame:
+    """Add ``_is_object``, the schema's fields where they have their type, and the names of the ``_absent`` ones."""
     strict_json.accept_repeated_keys(rows.sparkSession)
     text, pieces, document = F.col("_text"), F.col("_pieces"), F.col("_document")
-
-    def value(field: StructField) -> Column:
-        plain = strict_json.plain_value(pieces, schema, field.name)
-        return F.coalesce(plain, strict_json.exactly(document[field.name], field.dataType))
-
+    absent = F.array(*(F.when(strict_json.is_absent(document[name]), name) for name in schema.names))
     return (
         rows.withColumn("_text", source)
         .withColumn("_pieces", strict_json.split_plain(text, schema))
         .withColumn("_sealed", F.when(pieces.isNull(), strict_json.parse_sealed(text)))
         .withColumn("_document", strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)))
-        .withColumns({f"_value_{field.name}": value(field) for field in schema})
+        .withColumns({field.name: strict_json.exactly(document[field.name], field.dataType) for field in schema})
+        .withColumn("_is_object", pieces.isNotNull() | document.isNotNull())
+        .select("*", computed_once({"_absent": F.when(document.isNotNull(), absent)}))
+        .withColumns({name: F.coalesce(strict_json.plain_value(pieces, schema, name), name) for name in schema.names})
     )
 
 
@@ -44,38 +44,35 @@ def parse_json_rows(
     is absent or null) and ``bad_value`` (another type, or outside its test in ``ranges``); ``field`` then names the
     first field concerned and the parsed columns are null. Unknown keys are ignored and an absent list is empty.
     """
-    ranges = ranges or {}
-    document, is_plain = F.col("_document"), F.col("_pieces").isNotNull()
-    is_object = is_plain | document.isNotNull()
-    value = {name: F.col(f"_value_{name}") for name in schema.names}
-    absent = {name: ~is_plain & strict_json.is_absent(document[name]) for name in schema.names}
 
-    def is_bad(name: str) -> Column:
-        unfit = value[name].isNull() | ~ranges[name](value[name]) if name in ranges else value[name].isNull()
-        return unfit & ~absent[name]
+    def is_absent(field: StructField) -> Column:
+        return F.array_contains("_absent", field.name).eqNullSafe(True)
+
+    def is_bad(field: StructField) -> Column:
+        value, is_in_range = F.col(field.name), (ranges or {}).get(field.name)
+        unfit = value.isNull() | ~is_in_range(value) if is_in_range else value.isNull()
+        return unfit & ~is_absent(field) if field.nullable else unfit
 
     def as_stored(field: StructField) -> Column:
-        is_list = isinstance(field.dataType, ArrayType)
-        stored = F.coalesce(value[field.name], F.array()) if is_list else value[field.name]
-        return F.when(F.col("_reason").isNull(), stored).alias(field.name)
+        stored = F.coalesce(field.name, F.array()) if isinstance(field.dataType, ArrayType) else F.col(field.name)
+        return F.when(F.col("_reason").isNull(), stored)
 
     faults = {
-        "_missing": _first_name({field.name: absent[field.name] for field in schema if not field.nullable}),
-        "_bad": _first_name({name: is_bad(name) for name in schema.names}),
+        "_missing": _first_name({field.name: is_absent(field) for field in schema if not field.nullable}),
+        "_bad": _first_name({field.name: is_bad(field) for field in schema}),
     }
     reasons = {
-        "not_object": ~is_object,
+        "not_object": ~F.col("_is_object"),
         "missing_field": F.col("_missing").isNotNull(),
         "bad_value": F.col("_bad").isNotNull(),
     }
-    judged = _with_values(rows, text, schema).withColumns(faults).withColumn("_reason", _first_name(reasons))
-    outcome = F.struct(
-        *(as_stored(field) for field in schema),
-        F.col("_reason").alias("reason"),
-        F.when(is_object, F.coalesce("_missing", "_bad")).alias("field"),
-    )
-    # Catalyst would copy the parser into every later filter on these columns. It cannot push one through a generator.
-    return judged.select(*rows.columns, F.inline(F.array(outcome)))
+    outcome = {
+        **{field.name: as_stored(field) for field in schema},
+        "reason": F.col("_reason"),
+        "field": F.when(F.col("_is_object"), F.coalesce("_missing", "_bad")),
+    }
+    judged = _read_object(rows, text, schema).withColumns(faults).withColumn("_reason", _first_name(reasons))
+    return judged.select(*rows.columns, computed_once(outcome))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

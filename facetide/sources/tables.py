@@ -80,7 +80,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
     """Spread the rows read from the table at ``path`` over idle cores, ahead of costly work on each of them.
 
-    A table with enough files and row groups to occupy half the cores by itself is not shuffled.
+    A table whose files and row groups occupy more than half the cores by themselves is not shuffled.
     """
     spark = rows.sparkSession
     cores, size = spark.sparkContext.defaultParallelism, files.total_bytes(spark, path)
@@ -90,8 +90,9 @@ def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
     scan = read_table(spark, path, StructType())
     busy = len(scan.inputFiles()) + size // _SMALLEST_SPLIT_BYTES
     if size > _SMALLEST_SPLIT_BYTES and 2 * busy > tasks:
-        # A row group cannot be split, so some of the splits may be empty. No column is read to find out.
-        busy = scan.select(F.spark_partition_id()).distinct().count()
+        # Splits differ, since a row group cannot be cut and repeated rows take no space. Counting reads no column.
+        splits = scan.groupBy(F.spark_partition_id()).count()
+        (busy,) = splits.agg(F.coalesce(F.sum("count") / F.max("count"), F.lit(tasks))).first()
     return rows.repartition(tasks) if 2 * busy <= tasks else rows
 
 
