@@ -1,7 +1,7 @@
 """Keeping one very frequent key from landing on one task.
 
 Adaptive execution splits a skewed join only if neither side was just aggregated on the join key and nothing after
-it needs the partitioning. Lookups rarely meet that, so they count their keys first and salt the heavy ones.
+it needs the partitioning. Lookups rarely meet that, so they measure their keys first and salt the heavy ones.
 """
 
 import math
@@ -28,24 +28,24 @@ _MAX_BROADCAST_BYTES = 8 << 20
 
 _SIZE = "_key_size"
 _SALT = "_salt"
+_GROUP_SIZE = "_group_size"
 PART = "_part"
 
 
-def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table whose size the caller has bounded, by broadcast. Null keys match each other."""
+def _attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(aliases)), same_key, "left").drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), same_key, "left").drop(*aliases.values())
 
 
-def _oversized(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | int = 1) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(F.lit(weight)).alias(_SIZE)).where(F.col(_SIZE) > limit)
+def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table whose size the caller has bounded, by broadcast. Null keys match each other."""
+    return _attach(rows, F.broadcast(bounded), keys)
 
 
-def _scatter(rows: DataFrame, ways: Column) -> Column:
-    """A number below ``ways`` that is the same when a task is retried. Copies differ by their partition."""
-    scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return F.when(ways > 1, F.pmod(F.xxhash64("_origin", *scalars), ways)).otherwise(0).cast("int")
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | None) -> DataFrame:
+    size = F.count("*") if weight is None else F.sum(weight)
+    return rows.groupBy(*keys).agg(size.alias(_SIZE)).where(F.col(_SIZE) > limit)
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,7 @@ class HeavyKeys:
     total: int = 0
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, weight: Column | None = None
-    ) -> Self:
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None, weight: Column | None = None) -> Self:
         """Measure the keys with one Spark job over the key columns.
 
         Unweighted rows are counted on a sample, which spares a shuffle of every key. The sizes only decide how work
@@ -86,9 +84,15 @@ class HeavyKeys:
         return sized.where(~is_heavy).drop(_SIZE), sized.where(is_heavy).drop(_SIZE)
 
     def salt(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add a column that cuts each heavy key into pieces of about ``limit`` rows. Other keys get 0."""
+        """Add a column that cuts each heavy key into pieces of about ``limit`` rows. Other keys get 0.
+
+        It is the same when a task is retried. Exact copies differ by the partition that they come from.
+        """
+        scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        pieces = self._pieces()
+        piece = F.when(pieces > 1, F.pmod(F.xxhash64("_origin", *scalars), pieces)).otherwise(0)
         sized = attach_bounded(rows.withColumn("_origin", F.spark_partition_id()), self.sizes, self.keys)
-        return sized.select(*rows.columns, _scatter(rows, self._pieces()).alias(column))
+        return sized.select(*rows.columns, piece.cast("int").alias(column))
 
     def replicate(self, rows: DataFrame, column: str) -> DataFrame:
         """Repeat each row once for every value that ``salt`` can give its key."""
@@ -122,22 +126,30 @@ def join_side_table(facts: DataFrame, side_table: DataFrame, keys: Sequence[str]
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys), "left")
 
 
+def _with_group_size(rows: DataFrame, heavy: HeavyKeys, weight: Column | None = None) -> DataFrame:
+    """Add the exact size of every group beyond the limit, however many there are. Other groups get null."""
+    sizes = materialize(_oversized(rows, heavy.keys, heavy.limit, weight).withColumnRenamed(_SIZE, _GROUP_SIZE))
+    return _attach(heavy.salt(rows, _SALT), heavy.replicate(sizes, _SALT), [*heavy.keys, _SALT]).drop(_SALT)
+
+
+def split_by_group_size(rows: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that are certain to fit one task, and the rest."""
+    sized = _with_group_size(rows, heavy)
+    fits = F.col(_GROUP_SIZE).isNull()
+    return sized.where(fits).drop(_GROUP_SIZE), sized.where(~fits).drop(_GROUP_SIZE)
+
+
 def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | None = None) -> DataFrame:
     """Add ``PART``, to group by along with ``keys`` before collecting lists. A row brings ``entries`` entries, or one.
 
-    It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. That one is cut into parts.
+    It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. Since that cannot be one row
+    anyway, it is cut into parts that are light work for a task.
     """
-    too_long = HeavyKeys.find(rows, keys, MAX_LIST_LENGTH.of(rows.sparkSession), entries)
+    spark = rows.sparkSession
+    too_long = HeavyKeys.find(rows, keys, MAX_LIST_LENGTH.of(spark), entries)
     if not too_long:
         return rows.withColumn(PART, F.lit(0))
+    parts = F.ceil(F.coalesce(F.col(_GROUP_SIZE), F.lit(1)) / min(too_long.limit, HEAVY_KEY_ROWS.of(spark)))
     # Row numbers part the copies within one partition too. Sorting makes them the same when a task is retried.
-    numbered = rows.sortWithinPartitions(*rows.columns).withColumn("_row", F.monotonically_increasing_id())
-    return too_long.salt(numbered, PART).drop("_row")
-
-
-def split_by_group_size(rows: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
-    """The rows of groups that are certain to fit one task, and the rest, however many large groups there are."""
-    sizes = materialize(_oversized(rows, heavy.keys, heavy.limit).withColumnRenamed(_SIZE, "_group_size"))
-    sized = join_lookup(rows, sizes, heavy.keys, "left", heavy)
-    fits = F.col("_group_size").isNull()
-    return sized.where(fits).select(*rows.columns), sized.where(~fits).select(*rows.columns)
+    ordered = _with_group_size(rows, too_long, entries).sortWithinPartitions(*rows.columns)
+    return ordered.select(*rows.columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).alias(PART))

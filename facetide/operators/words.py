@@ -48,7 +48,8 @@ def frequent_words(texts: DataFrame, column: str, min_share: float = 0.002, erro
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("words"))
     )
-    merged = sketches.agg(
+    # Without a key, even a partition that has no sketch would be merged, which Spark fails on.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("words").alias("total_words")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("word", "estimate")

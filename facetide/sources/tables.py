@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -23,6 +23,14 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 # Parsing this much compressed text takes longer than starting a task for it.
 _WORTHWHILE_TASK_BYTES = 256 << 10
 
+# Parquet writers check their size only every hundred rows or more, and readers decode thousands of a row group's rows
+# at once. With long lists, either would run out of memory.
+_LIST_TABLE_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows a table's columns, order and types.
@@ -41,6 +49,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(fitted(field).alias(field.name) for field in schema))
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, with small row groups if the rows hold lists."""
+    has_lists = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+    return rows.write.options(**_LIST_TABLE_OPTIONS) if has_lists else rows.write
+
+
 def load_folder(path: str, load: str | None) -> str:
     """The folder of a named load, or of a new one if no name is given."""
     return f"{path}/load={load or uuid4().hex}"
@@ -51,7 +65,7 @@ def append_rows(rows: DataFrame, path: str, schema: StructType | None = None, lo
     spark = rows.sparkSession
     fitted = rows if schema is None else conform(rows, schema)
     folder = load_folder(path, load)
-    files.write_once(spark, folder, fitted.write.parquet)
+    files.write_once(spark, folder, table_writer(fitted).parquet)
     return read_table(spark, folder, fitted.schema)
 
 
@@ -62,7 +76,7 @@ def append_unless_empty(rows: DataFrame, path: str, schema: StructType, load: st
 
     def write(draft: str) -> bool:
         written = Observation()
-        conform(rows, schema).observe(written, F.count("*").alias("rows")).write.parquet(draft)
+        table_writer(conform(rows, schema).observe(written, F.count("*").alias("rows"))).parquet(draft)
         return written.get["rows"] > 0
 
     files.write_once(spark, folder, write)

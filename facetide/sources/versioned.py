@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from facetide.sources import files
 from facetide.sources.scratch import cached
-from facetide.sources.tables import conform, literal_rows
+from facetide.sources.tables import conform, literal_rows, table_writer
 
 _DAY = "day"
 _WHOLE_TABLE = "all"
@@ -132,10 +132,10 @@ class VersionedTable:
         self._own_folders.append(folder)
         fitted = conform(rows, self.schema)
         if self._day is None:
-            fitted.write.save(folder.path, self._format)
+            table_writer(fitted).save(folder.path, self._format)
             return {_WHOLE_TABLE: folder.name}
         by_day = fitted.withColumn(_DAY, self._day).hint("rebalance", _DAY)
-        by_day.write.partitionBy(_DAY).save(folder.path, self._format)
+        table_writer(by_day).partitionBy(_DAY).save(folder.path, self._format)
         names = (name for name in files.list_names(self.spark, folder.path) if name.startswith(f"{_DAY}="))
         return {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
 

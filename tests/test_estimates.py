@@ -10,6 +10,7 @@ import pytest
 from facetide.operators.profiles import sample_hits
 from facetide.queries import monitoring, profiles, series, trends, words
 from facetide.schemas import IMAGE_TABLE
+from facetide.session import temporary_settings
 from tests.brute_force import EMOTIONS, finite_sides, image_hits, is_near_quantile, judge_payload, table
 from tests.made_up import face, frame, image
 from tests.support import rows_of
@@ -59,6 +60,12 @@ def test_frequent_words(spark, any_data):
         assert total_words == total and counts[word] >= 0.001 * total >= abs(estimate - counts[word])
 
 
+def test_frequent_words_with_empty_partitions_or_no_words_at_all(spark, odd_data, empty_data):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert ("la", 901) in rows_of(words.approx_frequent_words(spark, odd_data).drop("total_words"))
+    assert rows_of(words.approx_frequent_words(spark, empty_data)) == []
+
+
 def test_a_sample_holds_real_hits_from_all_times(spark, any_data):
     hits, sample = image_hits(any_data), rows_of(profiles.sample_faces_for_review(spark, any_data))
     for emotion in EMOTIONS:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from facetide.operators import skew
 from facetide.operators.identities import connected_components
 from facetide.operators.joins import cogroup, collect_side_input, name_likelihoods
 from facetide.operators.ordering import BEFORE, SLICE, TOTAL, rank_within
@@ -63,11 +64,12 @@ def test_a_heavy_group_is_ranked_in_slices(skewed):
         assert sorted(row[2:] for row in ranked if row[0] == key) == expected
 
 
-def test_a_list_too_long_for_one_row_continues_on_others(spark):
-    panes = [pane(0, [hit(n % 2)] * 2) for n in range(30)] + [pane(30, [hit(30)])] * 2
+def test_every_list_too_long_for_one_row_continues_on_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", 1)
+    panes = [pane(start, [hit(n % 2)] * 2) for start in (0, 60) for n in range(30)] + [pane(30, [hit(30)])] * 2
     with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
         merged = rows_of(merge_panes(frame(spark, panes, WINDOW_TABLE)))
-    assert sorted(Counter(row[0] for row in merged).values()) == [1, 3]
+    assert sorted(Counter(row[0] for row in merged).values()) == [1, 3, 3]
     faces = sorted(tuple(face.values()) for row in panes for face in row["faces"])
     assert sorted(face for row in merged for face in row[-1]) == faces
 
@@ -82,6 +84,13 @@ def test_a_cogroup_takes_any_number_of_inputs_and_pairs_nothing(spark):
     assert_same_rows(cogroup(inputs, "id"), expected)
 
 
+def test_a_cogroup_divides_a_crowded_null_key_as_well(spark, skewed):
+    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "500"}):
+        lists = rows_of(cogroup({"values": skewed}, "key"))
+    assert max(len(values) for _, values in lists) < 500
+    assert Counter((key, value) for key, values in lists for value in values) == Counter(rows_of(skewed))
+
+
 def test_a_side_input_that_is_too_long_fails_rather_than_being_cut(spark):
     assert_same_rows(collect_side_input(spark.range(2), "ids", max_rows=2), [([(0,), (1,)],)])
     with pytest.raises(SparkRuntimeException, match="more than 2 rows"):

@@ -107,3 +107,20 @@ def test_on_sample_data(spark, sample_data, query):
 @pytest.mark.usefixtures("heavy_keys")
 def test_on_odd_rows_with_heavy_keys(spark, odd_data, query):
     _compare(spark, query, odd_data)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingestion.uploads_to_emotion_windows_stream,
+        monitoring.allowed_lateness_sweep,
+        profiles.emotion_cooccurrence,
+        profiles.threshold_sweep,
+        reports.collect_likelihood_names,
+        trends.emotion_count_correlation,
+        upkeep.backfill_window_table,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_on_empty_tables(spark, empty_data, query):
+    _compare(spark, query, empty_data)
