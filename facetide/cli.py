@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from facetide import queries
 from facetide.plans import emotion_windows, end_to_end, ingestion, loading, maintenance, repair, training, word_count
 from facetide.session import get_session
-from facetide.streaming import alerts, deliveries, panes, totals, windows
+from facetide.sources.dataset import register_views
+from facetide.streaming import alerts, deliveries, kafka, panes, totals, windows
 from facetide.streaming import ingestion as live_ingestion
 from facetide.streaming.job import StreamJob
 
@@ -32,6 +33,13 @@ def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
+    if output:
+        result.write.save(output, file_format)
+    else:
+        result.show(truncate=80)
+
+
 def run_query(
     spark: SparkSession, name: str, data_dir: str, output: str | None = None, file_format: str = "parquet"
 ) -> None:
@@ -39,15 +47,20 @@ def run_query(
     known = standard_queries()
     if name not in known:
         raise SystemExit(f"no query is called {name}; choose from: {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
-    if output:
-        result.write.save(output, file_format)
-    else:
-        result.show(truncate=80)
+    _deliver(known[name](spark, data_dir), output, file_format)
+
+
+def run_statement(
+    spark: SparkSession, statement: str, data_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> None:
+    """Run Spark SQL over the tables of a data folder, and write its result to a new folder or show its first rows."""
+    register_views(spark, data_dir)
+    _deliver(spark.sql(statement), output, file_format)
 
 
 COMMANDS = {
     "query": run_query,
+    "sql": run_statement,
     "ingest": ingestion.ingest_uploads,
     "ingest-folder": ingestion.ingest_folder,
     "count-emotions": emotion_windows.count_emotions,
@@ -86,6 +99,8 @@ COMMANDS = {
     "stream-delays": totals.start_delay_quantiles,
     "stream-words": totals.start_word_counts,
     "stream-series": totals.start_series_statistics,
+    "kafka-import": kafka.start_kafka_import,
+    "kafka-export": kafka.start_kafka_export,
 }
 
 

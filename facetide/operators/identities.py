@@ -14,43 +14,44 @@ from facetide.operators.skew import HeavyKeys, join_lookup
 from facetide.session import HEAVY_KEY_ROWS
 from facetide.sources.scratch import materialize
 
+_ENDS = ("low", "high")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Rewire links from a ``high`` node to a ``low`` one until each leads to the smallest node of its component.
 
     That smallest node itself has no row in the result.
     """
-    link_count = None
+    limit, may_be_skewed = HEAVY_KEY_ROWS.of(links.sparkSession), True
     while True:
+        lows, highs = (HeavyKeys.find(links, [end]) if may_be_skewed else HeavyKeys([end], limit) for end in _ENDS)
+        rewired = _join_parents_of_high(_lift_to_parent_of_low(links, lows), highs)
+        merged = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         progress = Observation()
-        lifted = _lift_to_parent_of_low(links, link_count)
-        merged = _join_parents_of_high(lifted, link_count).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         watched = merged.observe(progress, F.count("*").alias("links"), F.count_if("moved").alias("moved"))
         links = materialize(watched.select("high", "low"))
-        link_count = progress.get["links"]
         if not progress.get["moved"]:
             return links
+        may_be_skewed = progress.get["links"] > limit
 
 
-def _with_parent(links: DataFrame, end: str, link_count: int | None) -> DataFrame:
+def _with_parent(links: DataFrame, end: str, heavy: HeavyKeys) -> DataFrame:
     """Add the ``parent`` of one end of each link: its smallest neighbour, if that is smaller than itself."""
     parents = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
-    limit = HEAVY_KEY_ROWS.of(links.sparkSession)
-    too_few_to_be_heavy = link_count is not None and link_count <= limit
-    return join_lookup(links, parents, [end], "left", HeavyKeys([end], limit) if too_few_to_be_heavy else None)
+    return join_lookup(links, parents, [end], "left", heavy)
 
 
-def _lift_to_parent_of_low(links: DataFrame, link_count: int | None) -> DataFrame:
+def _lift_to_parent_of_low(links: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Large star: a node's larger neighbours move to its parent."""
-    return _with_parent(links, "low", link_count).select(
+    return _with_parent(links, "low", heavy).select(
         "high", F.coalesce("parent", "low").alias("low"), F.col("parent").isNotNull().alias("moved")
     )
 
 
-def _join_parents_of_high(links: DataFrame, link_count: int | None) -> DataFrame:
+def _join_parents_of_high(links: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """Small star: a node keeps the link to its parent, and its other smaller neighbours move there too."""
     moves = F.col("low") != F.col("parent")
-    return _with_parent(links, "high", link_count).select(
+    return _with_parent(links, "high", heavy).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("parent").alias("low"),
         (F.col("moved") | moves).alias("moved"),

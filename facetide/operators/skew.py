@@ -143,13 +143,18 @@ def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | No
     """Add ``PART``, to group by along with ``keys`` before collecting lists. A row brings ``entries`` entries, or one.
 
     It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. Since that cannot be one row
-    anyway, it is cut into parts that are light work for a task.
+    anyway, it is cut into parts that are light work for a task. A row that fills such a part by itself stays alone.
     """
     spark = rows.sparkSession
     too_long = HeavyKeys.find(rows, keys, MAX_LIST_LENGTH.of(spark), entries)
     if not too_long:
         return rows.withColumn(PART, F.lit(0))
-    parts = F.ceil(F.coalesce(F.col(_GROUP_SIZE), F.lit(1)) / min(too_long.limit, HEAVY_KEY_ROWS.of(spark)))
+    part_size, size, row = min(too_long.limit, HEAVY_KEY_ROWS.of(spark)), F.col(_GROUP_SIZE), F.col("_row")
+    part = (
+        F.when(size.isNull(), 0)
+        .when(F.lit(1 if entries is None else entries) >= part_size, -1 - row)
+        .otherwise(F.pmod(F.xxhash64(row), F.ceil(size / part_size)))
+    )
     # Row numbers part the copies within one partition too. Sorting makes them the same when a task is retried.
     ordered = _with_group_size(rows, too_long, entries).sortWithinPartitions(*rows.columns)
-    return ordered.select(*rows.columns, F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).alias(PART))
+    return ordered.withColumn("_row", F.monotonically_increasing_id()).select(*rows.columns, part.alias(PART))

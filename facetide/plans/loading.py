@@ -16,7 +16,7 @@ from facetide.schemas import (
     required,
 )
 from facetide.sources.scratch import materialize
-from facetide.sources.tables import append_rows, literal_rows, query_tables, read_table, spread_small_scan
+from facetide.sources.tables import append_rows, literal_rows, read_table, spread_small_scan
 
 # The tables that a request can name, with their schemas.
 TARGETS = {"images": IMAGE_TABLE, "windows": WINDOW_TABLE}
@@ -43,7 +43,7 @@ def load_requests(
 def query_labels(spark: SparkSession, lookup_table: str) -> DataFrame:
     """The codes and names of a lookup table, read through SQL."""
     labels = read_table(spark, lookup_table, LIKELIHOOD_LABEL)
-    return query_tables(spark, "SELECT likelihood_value, likelihood_name FROM {labels}", labels=labels)
+    return spark.sql("SELECT likelihood_value, likelihood_name FROM {labels}", labels=labels)
 
 
 def insert_standard_names(spark: SparkSession, lookup_table: str) -> DataFrame:

@@ -57,12 +57,15 @@ def backfill_windows(
     if DAY % windowing.size_seconds or windowing.offset_seconds % windowing.size_seconds:
         raise ValueError("days can be rebuilt only if no window crosses midnight")
     windowing.require_tumbling()
-    table = VersionedTable(spark, daily_table, DAILY_WINDOWS, day=format_day(F.col("window_start")))
+    window_day = format_day(F.col("window_start"))
+    table = VersionedTable(spark, daily_table, DAILY_WINDOWS, day=window_day)
     if not table.exists():
         table.replace(read_table(spark, window_table, WINDOW_TABLE).withColumn("origin", F.lit("kept")))
     images = datable(read_table(spark, image_table, IMAGE_TABLE))
     days = images.select(date_at(event_time(F.col("upload_ts")))).distinct().collect()
-    rebuilt = collect_panes(image_hits(images, thresholds), windowing).withColumn("origin", F.lit("rebuilt"))
+    panes = collect_panes(image_hits(images, thresholds), windowing)
+    # The aggregation scatters each day over all tasks, which would each write a small file for it.
+    rebuilt = panes.withColumns({"origin": F.lit("rebuilt"), "day": window_day}).hint("rebalance", "day")
     table.replace_days(rebuilt, [day.isoformat() for (day,) in days])
     return table.read()
 

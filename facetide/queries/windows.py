@@ -19,7 +19,6 @@ from facetide.streaming.replay import Archive, replay
 from facetide.streaming.windows import (
     EXPIRED_HIT,
     SLIDING_COUNTS,
-    lanes_needed,
     start_emotion_windows,
     start_expired_hits,
     start_sliding_counts,
@@ -49,8 +48,7 @@ SELECT window_start, window_end, emotion, count(*) AS count, {sql.HIT_LIST} AS f
 def faces_by_emotion_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same as a stream, which drops the faces published 60 seconds or more after their window's end."""
     outputs = WindowOutputs.under(scratch_folder(spark, "windows"), logged=True)
-    lanes = lanes_needed(spark, _topic(data_dir))
-    _replay_topic(spark, data_dir, partial(start_emotion_windows, spark, outputs=outputs, lanes=lanes))
+    _replay_topic(spark, data_dir, partial(start_emotion_windows, spark, outputs=outputs))
     return read_table(spark, outputs.window_table, WINDOW_TABLE)
 
 

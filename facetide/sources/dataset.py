@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide import schemas
+from facetide.sources import files
 from facetide.sources.tables import read_table, spread_small_scan
 
 TABLES = {
@@ -34,3 +35,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``load``, ahead of costly work on each row: a small table is spread over idle cores."""
     return spread_small_scan(load(spark, data_dir, name), table_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that a data folder has known to ``spark.sql`` under its name."""
+    for name in TABLES:
+        if files.exists(spark, table_path(data_dir, name)):
+            load(spark, data_dir, name).createOrReplaceTempView(name)

@@ -110,11 +110,6 @@ def spread_small_scan(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(tasks) if 2 * busy <= tasks else rows
 
 
-def query_tables(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:
-    """Run a SQL query in which ``{name}`` stands for the DataFrame passed as ``name``."""
-    return spark.sql(statement, **tables)
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows that are written out in code. It is part of the plan and starts no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -134,8 +134,7 @@ class VersionedTable:
         if self._day is None:
             table_writer(fitted).save(folder.path, self._format)
             return {_WHOLE_TABLE: folder.name}
-        by_day = fitted.withColumn(_DAY, self._day).hint("rebalance", _DAY)
-        table_writer(by_day).partitionBy(_DAY).save(folder.path, self._format)
+        table_writer(fitted.withColumn(_DAY, self._day)).partitionBy(_DAY).save(folder.path, self._format)
         names = (name for name in files.list_names(self.spark, folder.path) if name.startswith(f"{_DAY}="))
         return {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
 

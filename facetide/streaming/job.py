@@ -120,7 +120,8 @@ class StreamJob:
             _write_tick(self.spark, self.run.checkpoint, _END_OF_TIME)
         instant = F.timestamp_seconds(F.col("value").cast("long"))
         ticks = self.spark.readStream.text(folder).select(instant.alias(clock), F.lit(True).alias(TICK))
-        return rows.withColumn(TICK, F.lit(False)).unionByName(ticks, allowMissingColumns=True)
+        # Ticks are looked for first, so that none is seen without the files that were written before it.
+        return ticks.unionByName(rows.withColumn(TICK, F.lit(False)), allowMissingColumns=True)
 
     def keep_time(self, rows: DataFrame, clock: str) -> DataFrame:
         """Let the watermark follow the column ``clock`` and the ticks.

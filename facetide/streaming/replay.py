@@ -3,7 +3,9 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +42,7 @@ def replay(spark: SparkSession, workspace: str, start: Callable[..., StreamJob],
     queues = [f"{workspace}/queue-{index}" for index in range(len(archives))]
     inboxes = [f"{workspace}/inbox-{index}" for index in range(len(archives))]
     for archive, queue, inbox in zip(archives, queues, inboxes, strict=True):
-        _cut_into_steps(spark, archive, steps, queue)
+        files.write_once(spark, queue, partial(_cut_into_steps, spark, archive, steps))
         files.make_folder(spark, inbox)
     for step in range(steps):
         moves = [(f"{queue}/step={step}", f"{inbox}/step={step}") for queue, inbox in zip(queues, inboxes, strict=True)]
@@ -53,8 +55,10 @@ def replay(spark: SparkSession, workspace: str, start: Callable[..., StreamJob],
             start(StreamRun(checkpoint, Mode.CATCH_UP), *inboxes).wait()
 
 
-def _cut_into_steps(spark: SparkSession, archive: Archive, steps: int, queue: str) -> None:
-    files_per_step = spark.sparkContext.defaultParallelism
-    ranges = read_table(spark, archive.path, archive.schema).repartitionByRange(steps * files_per_step, archive.arrival)
-    stepped = ranges.withColumn("step", F.floor(F.spark_partition_id() / files_per_step))
-    files.write_once(spark, queue, stepped.write.partitionBy("step").parquet)
+def _cut_into_steps(spark: SparkSession, archive: Archive, steps: int, folder: str) -> None:
+    """Write an archive as consecutive time ranges with about equally many rows, one folder for each."""
+    rows = read_table(spark, archive.path, archive.schema).withColumn("_arrival", F.unix_micros(archive.arrival))
+    bounds = rows.approxQuantile("_arrival", [step / steps for step in range(1, steps)], 0.05 / steps) or [0]
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="_arrival", outputCol="step")
+    stepped = ranges.transform(rows).select(*archive.schema.names, F.col("step").cast("int"))
+    stepped.hint("rebalance", "step").write.partitionBy("step").parquet(folder)

@@ -5,23 +5,20 @@ is a filter on the row itself, and the watermark only decides when a window's st
 The result is the same however the topic is cut into batches, and a face dated in the future closes nothing early.
 """
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from facetide.functions.times import add_seconds, event_time, floor_time, micros_between
+from facetide.functions.times import add_seconds, event_time, micros_between
 from facetide.operators.emotions import face_hits
 from facetide.operators.messages import judge_messages, parse_messages
 from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import expiry, hits_in_time, is_in_time, pane_columns, with_window
+from facetide.operators.windows import expiry, hits_in_time, is_in_time, merge_panes, with_window
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.ingestion import IngestionOutputs
 from facetide.schemas import (
     CONFIDENCE,
-    MESSAGE,
+    HIT,
     QUARANTINED_MESSAGE,
     WINDOW_KEY,
     WINDOW_TABLE,
@@ -29,9 +26,8 @@ from facetide.schemas import (
     record,
     required,
 )
-from facetide.session import MAX_LIST_LENGTH
 from facetide.settings import Thresholds, Windowing
-from facetide.sources.tables import read_table
+from facetide.sources.scratch import cached
 from facetide.streaming.ingestion import start_ingestion
 from facetide.streaming.job import Mode, StreamJob, StreamRun
 
@@ -46,10 +42,8 @@ EXPIRED_HIT = record(
 )
 
 
-def _aggregate_until_expiry(
-    job: StreamJob, hits: DataFrame, windowing: Windowing, aggregates: Sequence[Column], lanes: int = 1
-) -> DataFrame:
-    """Aggregate hits per window and emotion, and emit each result when its window expires.
+def _with_expiry(job: StreamJob, hits: DataFrame, windowing: Windowing) -> DataFrame:
+    """Add ``expires_at``. An aggregation that groups by it emits each result when its window expires.
 
     The clock never runs more than the allowed lateness ahead of the newest upload. That covers a producer that
     publishes in upload order, where a slow detection's ``publish_time`` is ahead of its neighbours'.
@@ -58,15 +52,7 @@ def _aggregate_until_expiry(
     timed = job.keep_time(hits.withColumn("clock", F.least("publish_time", upload_limit)), "clock")
     # A group is emitted when the watermark passes its event-time key. Here that role goes to the expiry.
     expires_at = expiry(windowing.lateness_seconds).alias("expires_at", metadata=timed.schema["clock"].metadata)
-    keyed = timed.select(*hits.columns, expires_at, F.pmod(F.xxhash64("message_id"), F.lit(lanes)).alias("lane"))
-    return keyed.groupBy("expires_at", *WINDOW_KEY, "lane").agg(*aggregates)
-
-
-def lanes_needed(spark: SparkSession, topic: str, windowing: Windowing = Windowing()) -> int:
-    """The ``lanes`` that keep a window's lists within ``MAX_LIST_LENGTH`` at the topic's highest rate so far."""
-    period = floor_time(F.col("publish_time"), windowing.size_seconds)
-    (busiest,) = read_table(spark, topic, MESSAGE).groupBy(period).count().agg(F.max("count")).first()
-    return math.ceil((busiest or 1) / MAX_LIST_LENGTH.of(spark))
+    return timed.select(*hits.columns, expires_at)
 
 
 def start_emotion_windows(
@@ -76,19 +62,28 @@ def start_emotion_windows(
     outputs: WindowOutputs,
     thresholds: Thresholds = Thresholds(),
     windowing: Windowing = Windowing(),
-    lanes: int = 1,
 ) -> StreamJob:
-    """Append one final row, with its faces, per window and emotion.
+    """Append one final row, with its faces, per window and emotion, and set invalid messages aside.
 
-    Only a few windows are open at a time. If one holds more faces than a task should, raise ``lanes``: each window
-    and emotion is then collected by that many tasks and written as that many panes, whose counts add up.
+    Only a few windows are open at a time, so their faces are kept apart by the input partition that they came from.
+    The pieces are put together when the window expires, as far as one row can hold them.
     """
+
+    def write_expired(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            if batch.count():
+                outputs.append(merge_panes(batch), WINDOW_TABLE, load)
+
     job = StreamJob(spark, run)
     judged = judge_messages(job.topic(topic, in_order=True))
-    hits = hits_in_time(accepted(judged), thresholds, windowing)
-    windows = _aggregate_until_expiry(job, hits, windowing, pane_columns(), lanes)
+    pieces = (
+        _with_expiry(job, hits_in_time(accepted(judged), thresholds, windowing), windowing)
+        .withColumn("origin", F.spark_partition_id())
+        .groupBy("expires_at", *WINDOW_KEY, "origin")
+        .agg(F.count("*").alias("count"), F.collect_list(F.struct(*HIT.names)).alias("faces"))
+    )
     outputs.create(spark)
-    job.start("windows", windows, lambda batch, load: outputs.append_batch(batch, WINDOW_TABLE, load))
+    job.start("windows", pieces, write_expired)
     return job.append("quarantine", refused(judged), outputs.quarantine, QUARANTINED_MESSAGE)
 
 
@@ -103,8 +98,12 @@ def start_sliding_counts(
     """Append the count and mean confidence per window and emotion. Without faces, any volume pre-aggregates."""
     job = StreamJob(spark, run)
     hits = hits_in_time(parse_messages(job.topic(topic, in_order=True)), thresholds, windowing)
-    aggregates = [F.count("*").alias("count"), F.avg(CONFIDENCE).alias("mean_confidence")]
-    return job.append("sliding", _aggregate_until_expiry(job, hits, windowing, aggregates), table, SLIDING_COUNTS)
+    counts = (
+        _with_expiry(job, hits, windowing)
+        .groupBy("expires_at", *WINDOW_KEY)
+        .agg(F.count("*").alias("count"), F.avg(CONFIDENCE).alias("mean_confidence"))
+    )
+    return job.append("sliding", counts, table, SLIDING_COUNTS)
 
 
 def start_expired_hits(
@@ -131,7 +130,6 @@ def start_uploads_to_windows(
     folder: str,
     thresholds: Thresholds = Thresholds(),
     windowing: Windowing = Windowing(),
-    lanes: int = 1,
 ) -> StreamJob:
     """Run the whole system: ingestion and the window job, joined only by the topic. All tables lie under ``folder``.
 
@@ -143,6 +141,6 @@ def start_uploads_to_windows(
     if run.mode != Mode.LIVE:
         ingestion.wait()
     counted = WindowOutputs.under(folder)
-    job = start_emotion_windows(spark, run.stage("count"), ingested.topic, counted, thresholds, windowing, lanes)
+    job = start_emotion_windows(spark, run.stage("count"), ingested.topic, counted, thresholds, windowing)
     job.queries[:0] = ingestion.queries
     return job

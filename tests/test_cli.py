@@ -62,3 +62,9 @@ def test_a_standard_query_is_run_by_name(spark, tmp_path, sample_data):
     assert read_lines(spark, f"{tmp_path}/out").count() == 6
     with pytest.raises(SystemExit, match="choose from: .*upload_gaps"):
         run(f"query --name unheard_of --data-dir {sample_data}")
+
+
+def test_sql_sees_the_tables_that_a_data_folder_has(spark, tmp_path, capsys):
+    write_rows(tmp_path / "face_messages.parquet", [message(41, 0), message(1, 0)], MESSAGE)
+    cli.main(["sql", "--data-dir", str(tmp_path), "--statement", "SELECT sum(message_id) AS n FROM face_messages"])
+    assert "42|" in capsys.readouterr().out

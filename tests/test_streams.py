@@ -29,7 +29,6 @@ from facetide.streaming.replay import Archive, replay
 from facetide.streaming.windows import (
     EXPIRED_HIT,
     SLIDING_COUNTS,
-    lanes_needed,
     start_emotion_windows,
     start_expired_hits,
     start_sliding_counts,
@@ -196,16 +195,16 @@ def test_a_window_stays_open_until_the_clock_passes_its_expiry(spark, tmp_path):
     assert_same_rows(closed_after_catching_up(), [(at(0), at(30), "joy", 2)])
 
 
-def test_lanes_divide_a_crowded_window_without_losing_faces(spark, tmp_path):
+def test_a_window_is_one_row_unless_that_cannot_hold_its_faces(spark, tmp_path):
     outputs = WindowOutputs.under(tmp_path)
-    inbox = write_rows(tmp_path / "topic", [message(n, 1) for n in range(60)], MESSAGE)
-    assert lanes_needed(spark, inbox) == 1
+    for part in range(3):
+        crowd = [message(20 * part + n, 1) for n in range(20)]
+        inbox = write_rows(tmp_path / "topic", [*crowd, message(100 + part, 31)], MESSAGE)
     with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
-        lanes = lanes_needed(spark, inbox)
-    start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL), inbox, outputs, lanes=lanes).wait()
+        start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL), inbox, outputs).wait()
 
-    sizes = [len(row["faces"]) for row in read_table(spark, outputs.window_table, WINDOW_TABLE).collect()]
-    assert (len(sizes), sum(sizes)) == (3, 60)
+    *crowded, quiet = [len(row[-1]) for row in rows_of(read_table(spark, outputs.window_table, WINDOW_TABLE))]
+    assert (len(crowded), sum(crowded), quiet) == (3, 60, 3)
     with pytest.raises(RuntimeError, match="final run"):
         start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint"), inbox, outputs)
 
