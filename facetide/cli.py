@@ -141,6 +141,7 @@ def _arguments(target: Callable, options: Namespace) -> dict[str, Any]:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with one subcommand per job, described by the job's docstring."""
     parser = ArgumentParser(prog="facetide", description="Face and emotion analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
@@ -152,6 +153,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
+    """Run one command, and wait for it if it is a stream."""
     options = build_parser().parse_args(command_line)
     job = COMMANDS[options.command]
     arguments = _arguments(job, options)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def is_finite(number: Column) -> Column:
+    """Whether a number is neither NaN nor infinite."""
     return F.abs(number) < math.inf
 
 
 def finite_or_null(number: Column) -> Column:
+    """The number, with null in place of NaN and the infinities."""
     return F.when(is_finite(number), number)
 
 

@@ -10,6 +10,7 @@ WORD_PATTERN = "[A-Za-z']+"
 
 
 def words(text: Column) -> Column:
+    """The list of a text's words, in order."""
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 

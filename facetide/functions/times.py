@@ -49,10 +49,12 @@ def event_time(seconds: Column) -> Column:
 
 
 def add_seconds(instant: Column, seconds: Column | int) -> Column:
+    """The instant that many seconds later."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * MICROS)
 
 
 def micros_between(earlier: Column, later: Column) -> Column:
+    """The microseconds from one instant to another, negative if the second is earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
@@ -85,6 +87,7 @@ def _clock_reading(instant: Column, offset: str) -> Column:
 
 
 def date_at(instant: Column, offset: str = UTC) -> Column:
+    """The calendar date of an instant at a fixed offset."""
     return _clock_reading(instant, offset).cast("date")
 
 

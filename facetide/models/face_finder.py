@@ -94,6 +94,7 @@ class FaceFinder:
 
     @classmethod
     def from_model(cls, model: DataFrame) -> Self:
+        """Read the five rows of a ``FACE_MODEL``."""
         fits = {row["target"]: row for row in model.collect()}
         ordered = [fits[target] for target in (_IS_FACE, *LIKELIHOODS)]
         weights = np.array([fit["weights"] for fit in ordered]).reshape(-1, FACE_SIZE, FACE_SIZE)

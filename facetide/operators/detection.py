@@ -109,4 +109,5 @@ def image_records(detections: DataFrame) -> DataFrame:
 
 
 def failures(detections: DataFrame) -> DataFrame:
+    """The uploads whose detection failed, with their own columns."""
     return detections.where(F.col("status") == FAILED).drop("face_annotations", "responded_at", "publish_time")

@@ -27,6 +27,7 @@ def face_events(images: DataFrame) -> DataFrame:
 
 
 def confident_faces(faces: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The faces that were detected confidently enough."""
     return faces.where(is_confident(thresholds))
 
 
@@ -38,6 +39,7 @@ def unpivot_emotions(faces: DataFrame) -> DataFrame:
 
 
 def likely_emotions(rated: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The rows of ``unpivot_emotions`` whose likelihood is high enough."""
     return rated.where(F.col("likelihood") >= thresholds.min_likelihood)
 
 

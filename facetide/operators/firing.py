@@ -24,9 +24,11 @@ class Arrivals:
         self.total = int(self._through[-1])
 
     def time_of(self, rank: int) -> int:
+        """When the hit of this rank arrived."""
         return int(self._instants[self._through.searchsorted(rank, "right")])
 
     def count_before(self, instant: int) -> int:
+        """How many hits arrived strictly before an instant."""
         position = self._instants.searchsorted(instant)
         return int(self._through[position - 1]) if position else 0
 
@@ -41,8 +43,17 @@ class Cut(NamedTuple):
 
     @property
     def stop(self) -> int:
+        """The rank after the last hit."""
         return self.first + self.size * self.panes
 
+    def no_larger_than(self, size: int) -> Iterator["Cut"]:
+        """The same hits in panes of at most ``size``."""
+        size = min(size, self.size)
+        full, rest = divmod(self.stop - self.first, size)
+        yield Cut(self.first, size, self.timing, full)
+        if rest:
+            yield Cut(self.stop - rest, rest, self.timing)
+
 
 def early_cuts(hits: Arrivals, policy: FiringPolicy, now: int, has_ended: bool) -> Iterator[Cut]:
     """Cut the hits from before the window's end. ``now`` is the last instant at which a pane can be early so far."""

@@ -33,6 +33,8 @@ class WindowBounds(NamedTuple):
 
 
 class RowProcessor(Protocol):
+    """An object that holds its own configuration and is sent to every task."""
+
     def process(self, row: dict[str, Any], window: WindowBounds) -> Iterable[tuple]:
         """Yield any number of output rows for one input row."""
 

@@ -1,12 +1,14 @@
 """Face events on their way into and out of a topic."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetide.functions import strict_json
 from facetide.functions.faces import bucket_of
 from facetide.functions.times import date_at, is_plausible_epoch
-from facetide.operators.validation import accepted, parse_json_rows
+from facetide.operators.validation import JsonValidator, accepted
 from facetide.schemas import FACE_EVENT
 
 # What messages about stored uploads carry in their "source" attribute.
@@ -18,11 +20,18 @@ def _payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+@cache
+def _payload_validator() -> JsonValidator:
+    return JsonValidator(FACE_EVENT, {"upload_ts": is_plausible_epoch})
+
+
 def message_source() -> Column:
+    """The attribute that says where a message came from; null if it has none."""
     return F.col("attributes")["source"].alias("source")
 
 
 def payload_bytes() -> Column:
+    """The length of the payload; null for a null one."""
     return F.octet_length("payload").cast("long")
 
 
@@ -48,7 +57,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
     The reasons are ``empty``, ``bad_utf8``, ``not_object``, ``missing_field`` and ``bad_value``, in this order.
     """
-    judged = parse_json_rows(messages, _payload_text(), FACE_EVENT, {"upload_ts": is_plausible_epoch})
+    judged = _payload_validator().judge(messages, _payload_text())
     why_no_object = (
         F.when(F.coalesce(payload_bytes(), F.lit(0)) == 0, "empty")
         .when(_payload_text().isNull(), "bad_utf8")

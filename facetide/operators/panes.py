@@ -21,13 +21,14 @@ from facetide.operators.ordering import BEFORE, rank_within
 from facetide.operators.skew import HeavyKeys, join_lookup
 from facetide.operators.windows import pane_columns
 from facetide.schemas import WINDOW_KEY
+from facetide.session import MAX_LIST_LENGTH
 from facetide.settings import FiringPolicy, Windowing
 
 _SECOND_KEY = ("ends_at", "emotion", "is_late", "second")
 
-# A second's hits from rank ``first`` to before ``stop`` fill panes of ``size``, numbered from ``pane_index``.
-# ``first`` is negative where a cut began in an earlier second.
-_PLAN = {
+# A cut as it applies to one second: the hits from rank ``first`` to before ``stop`` fill panes of ``size``, numbered
+# from ``pane_index``. Ranks count within the second, so ``first`` is negative where the cut began earlier.
+_CUT_COLUMNS = {
     "ends_at": "long",
     "emotion": "string",
     "is_late": "boolean",
@@ -39,7 +40,7 @@ _PLAN = {
     "timing": "string",
 }
 
-_PLAN_ROWS_PER_BATCH = 10_000
+_CUTS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,45 +54,89 @@ class Clock:
     wall: int | None = None
 
 
-def _by_second(hits: DataFrame) -> DataFrame:
-    return hits.withColumns(
+def assign_panes(
+    hits: DataFrame, windowing: Windowing = Windowing(), policy: FiringPolicy = FiringPolicy(), clock: Clock = Clock()
+) -> DataFrame:
+    """Add each hit's ``pane_index``, from 0, and its pane's ``timing``, which is null while the hit still waits.
+
+    The hits need their window, ``message_id`` and ``publish_time``, and an ``arrival`` on the clock of the delays.
+    A delay that runs out fires ahead of a hit that arrives at the same instant. A pane with more hits than a row
+    can hold fires as several.
+    """
+    keyed = hits.withColumns(
         {
             "ends_at": F.unix_micros("window_end"),
             "is_late": F.col("publish_time") >= F.col("window_end"),
             "second": F.unix_seconds("arrival"),
         }
     )
+    cutter = _Cutter(policy, windowing.lateness_seconds * MICROS, clock, MAX_LIST_LENGTH.of(hits.sparkSession))
+    cuts = _arrivals_by_second(keyed).mapInPandas(cutter.cut, ", ".join(map(" ".join, _CUT_COLUMNS.items())))
+    heavy = HeavyKeys.find(keyed, _SECOND_KEY)
+    ranked = rank_within(keyed, _SECOND_KEY, ["arrival", "message_id"], heavy=heavy)
+    earlier_panes = F.call_function("div", F.col(BEFORE) - F.col("first"), F.col("size"))
+    return (
+        join_lookup(ranked, cuts, _SECOND_KEY, heavy=heavy)
+        .where((F.col("first") <= F.col(BEFORE)) & (F.col(BEFORE) < F.col("stop")))
+        .select(*hits.columns, (F.col("pane_index") + earlier_panes).cast("int").alias("pane_index"), "timing")
+    )
+
+
+def fired_panes(assigned: DataFrame) -> DataFrame:
+    """One row, with its faces, for each pane of ``assign_panes`` that has fired."""
+    fired = assigned.where(F.col("timing").isNotNull())
+    return fired.groupBy(*WINDOW_KEY, "pane_index", "timing").agg(*pane_columns())
+
+
+def _arrivals_by_second(keyed: DataFrame) -> DataFrame:
+    """Each second's distinct ``instants`` with their ``counts`` of hits. A window's seconds follow each other."""
+    # Partitions that are small in bytes are still slow in Python, so their number is fixed rather than adaptive.
+    tasks = keyed.sparkSession.sparkContext.defaultParallelism
+    return (
+        keyed.groupBy(*_SECOND_KEY, F.unix_micros("arrival").alias("instant"))
+        .count()
+        .groupBy(*_SECOND_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("instant", "count"))).alias("arrivals"))
+        .select(*_SECOND_KEY, F.col("arrivals.instant").alias("instants"), F.col("arrivals.count").alias("counts"))
+        .repartition(tasks, "ends_at", "emotion")
+        .sortWithinPartitions(*_SECOND_KEY)
+    )
 
 
 @dataclass(frozen=True)
-class _Planner:
+class _Cutter:
+    """Applies the policy to the rows of ``_arrivals_by_second``, one window and emotion at a time."""
+
     policy: FiringPolicy
     lateness: int
     clock: Clock
+    max_size: int
 
-    def plan(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seconds = (second for batch in batches for second in batch.itertuples(index=False))
         windows = groupby(seconds, attrgetter("ends_at", "emotion"))
-        rows = ((*window, *row) for window, own in windows for row in self._plan_window(window[0], own))
-        for chunk in batched(rows, _PLAN_ROWS_PER_BATCH):
-            yield pd.DataFrame(chunk, columns=list(_PLAN))
+        rows = ((end, emotion, *row) for (end, emotion), own in windows for row in self._cut_window(end, own))
+        for chunk in batched(rows, _CUTS_PER_BATCH):
+            yield pd.DataFrame(chunk, columns=list(_CUT_COLUMNS))
 
-    def _plan_window(self, ends_at: int, seconds: Iterable[tuple]) -> Iterator[tuple]:
+    def _cut_window(self, ends_at: int, seconds: Iterable[tuple]) -> Iterator[tuple]:
         index, is_waiting = 0, False
         for is_late, phase in groupby(seconds, attrgetter("is_late")):
             instants, counts = zip(*map(attrgetter("instants", "counts"), phase), strict=True)
             hits = Arrivals(np.concatenate(instants), np.concatenate(counts))
             # Late hits never overtake early ones.
-            for cut in [Cut(0, hits.total, None)] if is_waiting else self._cuts(hits, ends_at, is_late):
+            for cut in [Cut(0, hits.total, None)] if is_waiting else self._cut_phase(hits, ends_at, is_late):
                 for second, earlier in _seconds_of(cut, hits):
                     yield is_late, second, cut.first - earlier, cut.stop - earlier, cut.size, index, cut.timing
                 index, is_waiting = index + cut.panes, cut.timing is None
 
-    def _cuts(self, hits: Arrivals, ends_at: int, is_late: bool) -> Iterator[Cut]:
+    def _cut_phase(self, hits: Arrivals, ends_at: int, is_late: bool) -> Iterator[Cut]:
         topic, wall = self.clock.topic, self.clock.wall
         if is_late:
-            return late_cuts(hits, self.policy, wall or topic, has_expired=ends_at + self.lateness <= topic)
-        return early_cuts(hits, self.policy, wall or min(topic, ends_at - 1), has_ended=ends_at <= topic)
+            cuts = late_cuts(hits, self.policy, wall or topic, has_expired=ends_at + self.lateness <= topic)
+        else:
+            cuts = early_cuts(hits, self.policy, wall or min(topic, ends_at - 1), has_ended=ends_at <= topic)
+        return (piece for cut in cuts for piece in cut.no_larger_than(self.max_size))
 
 
 def _seconds_of(cut: Cut, hits: Arrivals) -> Iterator[tuple[int, int]]:
@@ -101,42 +146,3 @@ def _seconds_of(cut: Cut, hits: Arrivals) -> Iterator[tuple[int, int]]:
         second = hits.time_of(rank) // MICROS
         yield second, hits.count_before(second * MICROS)
         rank = hits.count_before((second + 1) * MICROS)
-
-
-def assign_panes(
-    hits: DataFrame, windowing: Windowing = Windowing(), policy: FiringPolicy = FiringPolicy(), clock: Clock = Clock()
-) -> DataFrame:
-    """Add each hit's ``pane_index``, from 0, and its pane's ``timing``, which is null while the hit still waits.
-
-    The hits need their window, ``message_id`` and ``publish_time``, and an ``arrival`` on the clock of the delays.
-    A delay that runs out fires ahead of a hit that arrives at the same instant.
-    """
-    keyed = _by_second(hits)
-    arrivals = F.sort_array(F.collect_list(F.struct("instant", "count"))).alias("arrivals")
-    plan = (
-        keyed.groupBy(*_SECOND_KEY, F.unix_micros("arrival").alias("instant"))
-        .count()
-        .groupBy(*_SECOND_KEY)
-        .agg(arrivals)
-        .select(*_SECOND_KEY, F.col("arrivals.instant").alias("instants"), F.col("arrivals.count").alias("counts"))
-        .repartition("ends_at", "emotion")
-        .sortWithinPartitions(*_SECOND_KEY)
-        .mapInPandas(
-            _Planner(policy, windowing.lateness_seconds * MICROS, clock).plan,
-            ", ".join(f"{name} {kind}" for name, kind in _PLAN.items()),
-        )
-    )
-    heavy = HeavyKeys.find(keyed, _SECOND_KEY)
-    ranked = rank_within(keyed, _SECOND_KEY, ["arrival", "message_id"], heavy=heavy)
-    earlier_panes = F.call_function("div", F.col(BEFORE) - F.col("first"), F.col("size"))
-    return (
-        join_lookup(ranked, plan, _SECOND_KEY, heavy=heavy)
-        .where((F.col("first") <= F.col(BEFORE)) & (F.col(BEFORE) < F.col("stop")))
-        .select(*hits.columns, (F.col("pane_index") + earlier_panes).cast("int").alias("pane_index"), "timing")
-    )
-
-
-def fired_panes(assigned: DataFrame) -> DataFrame:
-    """One row, with its faces, for each pane of ``assign_panes`` that has fired."""
-    fired = assigned.where(F.col("timing").isNotNull())
-    return fired.groupBy(*WINDOW_KEY, "pane_index", "timing").agg(*pane_columns())

@@ -21,6 +21,7 @@ def _shard(pos: Column) -> Column:
 
 
 def finite_points(points: DataFrame) -> DataFrame:
+    """The points whose reading is a finite number."""
     return points.where(is_finite(F.col("reading")))
 
 

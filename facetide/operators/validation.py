@@ -1,4 +1,4 @@
-"""Checking untrusted rows against a declared schema."""
+"""Checking untrusted JSON rows against a declared schema."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,75 +9,96 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from facetide.functions import strict_json
 from facetide.functions.reshape import computed_once
 
+# Further tests, by field name, that a value of the right type has to pass.
+Ranges = Mapping[str, Callable[[Column], Column]]
 
-def _first_name(conditions: Mapping[str, Column]) -> Column:
-    """The first name whose condition holds, or null."""
-    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()), F.lit(None).cast("string"))
 
-
-def _read_object(rows: DataFrame, source: Column, schema: StructType) -> DataFrame:
-    """Add ``_is_object``, the schema's fields where they have their type, and the names of the ``_absent`` ones."""
-    strict_json.accept_repeated_keys(rows.sparkSession)
-    text, pieces, document = F.col("_text"), F.col("_pieces"), F.col("_document")
-    absent = F.array(*(F.when(strict_json.is_absent(document[name]), name) for name in schema.names))
-    return (
-        rows.withColumn("_text", source)
-        .withColumn("_pieces", strict_json.split_plain(text, schema))
-        .withColumn("_sealed", F.when(pieces.isNull(), strict_json.parse_sealed(text)))
-        .withColumn("_document", strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)))
-        .withColumns({field.name: strict_json.exactly(document[field.name], field.dataType) for field in schema})
-        .withColumn("_is_object", pieces.isNotNull() | document.isNotNull())
-        .select("*", computed_once({"_absent": F.when(document.isNotNull(), absent)}))
-        .withColumns({name: F.coalesce(strict_json.plain_value(pieces, schema, name), name) for name in schema.names})
-    )
-
-
-def parse_json_rows(
-    rows: DataFrame,
-    text: Column,
-    schema: StructType,
-    ranges: Mapping[str, Callable[[Column], Column]] | None = None,
-) -> DataFrame:
-    """Add the fields of ``schema``, read from the JSON object in ``text``, and a verdict in ``reason`` and ``field``.
+class JsonValidator:
+    """Adds the fields of ``schema``, read from a JSON object, and a verdict in ``reason`` and ``field``.
 
     ``reason`` is null for a good row. Otherwise it is the first of ``not_object``, ``missing_field`` (a required one
     is absent or null) and ``bad_value`` (another type, or outside its test in ``ranges``); ``field`` then names the
     first field concerned and the parsed columns are null. Unknown keys are ignored and an absent list is empty.
+
+    Its hundreds of expressions take a moment to build, so it is worth keeping for several DataFrames.
     """
 
-    def is_absent(field: StructField) -> Column:
-        return F.array_contains("_absent", field.name).eqNullSafe(True)
+    def __init__(self, schema: StructType, ranges: Ranges | None = None) -> None:
+        self._steps = _reading_steps(schema) + _judging_steps(schema, ranges or {})
+        self._added = [*schema.names, "reason", "field"]
+
+    def judge(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Parse and judge the ``text`` of every row. No row is dropped."""
+        strict_json.accept_repeated_keys(rows.sparkSession)
+        judged = rows.withColumn("_text", text)
+        for columns in self._steps:
+            judged = judged.select("*", *columns)
+        return judged.select(*rows.columns, *self._added)
+
+
+def _reading_steps(schema: StructType) -> list[list[Column]]:
+    """From ``_text`` to ``_is_object``, the names of ``_absent`` fields and the ``_value_*`` of well-typed ones."""
+    text, pieces, document = F.col("_text"), F.col("_pieces"), F.col("_document")
+    absent = F.array(*(F.when(strict_json.is_absent(document[name]), name) for name in schema.names))
+
+    def value(name: str) -> Column:
+        return F.coalesce(strict_json.plain_value(pieces, schema, name), f"_parsed_{name}")
+
+    return [
+        [strict_json.split_plain(text, schema).alias("_pieces")],
+        [F.when(pieces.isNull(), strict_json.parse_sealed(text)).alias("_sealed")],
+        [strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)).alias("_document")],
+        [strict_json.exactly(document[field.name], field.dataType).alias(f"_parsed_{field.name}") for field in schema],
+        [(pieces.isNotNull() | document.isNotNull()).alias("_is_object")],
+        [computed_once({"_absent": F.when(document.isNotNull(), absent)})],
+        [value(name).alias(f"_value_{name}") for name in schema.names],
+    ]
+
+
+def _judging_steps(schema: StructType, ranges: Ranges) -> list[list[Column]]:
+    """From what was read to the final columns."""
+    value = {name: F.col(f"_value_{name}") for name in schema.names}
+    is_absent = {name: F.array_contains("_absent", name).eqNullSafe(True) for name in schema.names}
 
     def is_bad(field: StructField) -> Column:
-        value, is_in_range = F.col(field.name), (ranges or {}).get(field.name)
-        unfit = value.isNull() | ~is_in_range(value) if is_in_range else value.isNull()
-        return unfit & ~is_absent(field) if field.nullable else unfit
+        unfit = value[field.name].isNull()
+        if field.name in ranges:
+            unfit |= ~ranges[field.name](value[field.name])
+        return unfit & ~is_absent[field.name] if field.nullable else unfit
 
     def as_stored(field: StructField) -> Column:
-        stored = F.coalesce(field.name, F.array()) if isinstance(field.dataType, ArrayType) else F.col(field.name)
-        return F.when(F.col("_reason").isNull(), stored)
+        is_list = isinstance(field.dataType, ArrayType)
+        return F.coalesce(value[field.name], F.array()) if is_list else value[field.name]
 
-    faults = {
-        "_missing": _first_name({field.name: is_absent(field) for field in schema if not field.nullable}),
-        "_bad": _first_name({field.name: is_bad(field) for field in schema}),
-    }
+    missing = _first_name({field.name: is_absent[field.name] for field in schema if not field.nullable})
+    bad = _first_name({field.name: is_bad(field) for field in schema})
     reasons = {
         "not_object": ~F.col("_is_object"),
         "missing_field": F.col("_missing").isNotNull(),
         "bad_value": F.col("_bad").isNotNull(),
     }
     outcome = {
-        **{field.name: as_stored(field) for field in schema},
+        **{field.name: F.when(F.col("_reason").isNull(), as_stored(field)) for field in schema},
         "reason": F.col("_reason"),
         "field": F.when(F.col("_is_object"), F.coalesce("_missing", "_bad")),
     }
-    judged = _read_object(rows, text, schema).withColumns(faults).withColumn("_reason", _first_name(reasons))
-    return judged.select(*rows.columns, computed_once(outcome))
+    return [
+        [missing.alias("_missing"), bad.alias("_bad")],
+        [_first_name(reasons).alias("_reason")],
+        [computed_once(outcome)],
+    ]
+
+
+def _first_name(conditions: Mapping[str, Column]) -> Column:
+    """The first name whose condition holds, or null."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()), F.lit(None).cast("string"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The good rows, without their verdict."""
     return judged.where(F.col("reason").isNull()).drop("reason", "field")
 
 
 def refused(judged: DataFrame) -> DataFrame:
+    """The bad rows, with their verdict."""
     return judged.where(F.col("reason").isNotNull())

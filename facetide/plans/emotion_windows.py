@@ -35,6 +35,7 @@ class WindowOutputs:
 
     @classmethod
     def under(cls, folder: str, logged: bool = False) -> Self:
+        """The standard locations inside one folder."""
         return cls(f"{folder}/windows", f"{folder}/quarantine", f"{folder}/log" if logged else None)
 
     def create(self, spark: SparkSession) -> None:

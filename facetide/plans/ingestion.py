@@ -27,6 +27,7 @@ class IngestionOutputs:
 
     @classmethod
     def under(cls, folder: str) -> Self:
+        """The standard locations inside one folder."""
         return cls(f"{folder}/images", f"{folder}/topic", f"{folder}/failed_uploads")
 
     def create(self, spark: SparkSession) -> None:

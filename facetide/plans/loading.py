@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from facetide.operators.validation import accepted, parse_json_rows, refused
+from facetide.operators.validation import JsonValidator, accepted, refused
 from facetide.schemas import (
     IMAGE_TABLE,
     INSERT_REQUEST,
@@ -31,9 +31,11 @@ def load_requests(
 
     Returns the verdict on each request: ``accepted``, and the row as stored or nulls.
     """
+    if target not in TARGETS:
+        raise ValueError(f"the target must be one of {', '.join(TARGETS)}, not {target!r}")
     schema = TARGETS[target]
     offered = read_table(spark, requests, INSERT_REQUEST).where(F.col("target_table") == target)
-    parsed = parse_json_rows(spread_small_scan(offered, requests), F.col("body"), schema)
+    parsed = JsonValidator(schema).judge(spread_small_scan(offered, requests), F.col("body"))
     judged = materialize(parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
     append_rows(accepted(judged), table, schema, load)
     append_rows(refused(judged), rejects, REJECTED_REQUEST, load)

@@ -27,6 +27,7 @@ def save_model(model: DataFrame, path: str, schema: StructType) -> DataFrame:
 
 
 def load_model(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The model that was stored last."""
     table = VersionedTable(spark, path, schema)
     if not table.exists():
         raise FileNotFoundError(f"no model is stored at {path}")

@@ -9,17 +9,20 @@ def strict_object(text: str) -> str:
 
 
 def json_integer(document: str, key: str) -> str:
+    """SQL for a field if it is a 64-bit integer."""
     integer = f"TRY_CAST({document} ->> '$.{key}' AS BIGINT)"
     return f"CASE WHEN json_type({document}, '$.{key}') LIKE '%BIGINT' THEN {integer} END"
 
 
 def json_number(document: str, key: str) -> str:
+    """SQL for a field if it is a finite number."""
     number = f"TRY_CAST({document} ->> '$.{key}' AS DOUBLE)"
     is_number = f"json_type({document}, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     return f"CASE WHEN {is_number} AND isfinite({number}) THEN {number} END"
 
 
 def json_string(document: str, key: str) -> str:
+    """SQL for a field if it is a string."""
     return f"CASE WHEN json_type({document}, '$.{key}') = 'VARCHAR' THEN {document} ->> '$.{key}' END"
 
 

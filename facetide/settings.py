@@ -39,6 +39,7 @@ class Windowing:
         return self.size_seconds if self.slide_seconds is None else self.slide_seconds
 
     def require_tumbling(self) -> None:
+        """Refuse windows that overlap."""
         if self.step_seconds != self.size_seconds:
             raise ValueError("this needs windows that do not overlap")
 

@@ -24,6 +24,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps one of ``TABLES``."""
     return f"{data_dir}/{name}.parquet"
 
 

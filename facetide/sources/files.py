@@ -18,6 +18,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it is there."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         system.mkdirs(location)
@@ -32,11 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in and below a folder."""
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a name that is not taken."""
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")

@@ -56,6 +56,7 @@ class VersionedTable:
         self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT_FOR_READERS)
 
     def exists(self) -> bool:
+        """Whether anything has been stored yet."""
         return self._manifest().version > 0
 
     def folders(self) -> dict[str, str]:
@@ -69,6 +70,7 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
     def read(self) -> DataFrame:
+        """The table as it is now; empty if nothing has been stored yet."""
         return self._read(self._manifest().folders.values())
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:

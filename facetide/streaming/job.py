@@ -169,6 +169,7 @@ class StreamJob:
                 pending = [query for query in pending if not query.awaitTermination(1)]
 
     def stop(self) -> None:
+        """Stop all queries at once. An unfinished batch is done again by the next run."""
         for query in self.queries:
             query.stop()
 

@@ -56,6 +56,7 @@ def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def window_totals_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_window_totals`` keeps."""
     return VersionedTable(spark, path, WINDOW_TOTALS, day=format_day(F.col("window_start")))
 
 
@@ -78,6 +79,7 @@ def start_window_totals(
 
 
 def grade_counts_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_grade_counts`` keeps."""
     return VersionedTable(spark, path, GRADE_COUNTS, day=format_day(F.col("hour_start")))
 
 
@@ -105,6 +107,7 @@ def start_grade_counts(
 
 
 def delay_quantiles_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_delay_quantiles`` keeps."""
     return VersionedTable(spark, path, DELAY_QUANTILES, day=format_day(F.col("hour_start")))
 
 
@@ -130,6 +133,7 @@ def start_delay_quantiles(
 
 
 def word_counts_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``start_word_counts`` keeps."""
     return VersionedTable(spark, path, WORD_COUNT)
 
 

@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from facetide.functions.times import MICROS
 from facetide.operators.firing import Arrivals, early_cuts, late_cuts
 from facetide.operators.windows import merge_panes
-from facetide.plans.emotion_windows import WindowOutputs
+from facetide.plans.emotion_windows import WindowOutputs, rebuild_panes
 from facetide.queries import windows
 from facetide.schemas import MESSAGE, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY
+from facetide.session import MAX_LIST_LENGTH, temporary_settings
 from facetide.settings import FiringPolicy
 from facetide.sources.tables import read_table
 from facetide.streaming.job import Mode, StreamRun, advance_clock
@@ -64,6 +65,14 @@ def test_batch_panes(spark, odd_data):
     assert_same_table(merge_panes(panes).drop("panes").toArrow(), run_sql(windows.CLOSED_WINDOWS_SQL, odd_data))
 
 
+def test_a_late_pane_too_large_for_one_row_fires_as_several(spark, tmp_path):
+    outputs = WindowOutputs.under(tmp_path)
+    topic = write_rows(tmp_path / "topic", [message(n, 40 + n % 3, uploaded=1) for n in range(45)], MESSAGE)
+    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
+        rebuild_panes(spark, topic, outputs)
+    assert _fired(spark, outputs) == [(0, "LATE", 20), (1, "LATE", 20), (2, "LATE", 5)]
+
+
 def test_streamed_panes(spark, larger_data):
     expected = standard_panes(table(larger_data, "face_messages"))
     assert_same_rows(windows.emotion_panes_stream(spark, larger_data), expected)
