@@ -2,8 +2,9 @@
 
 The plain forecast repeats the day before. The smooth one shares that day's hits out by a blend of two estimates from
 the last week: the share that this very hour and emotion had, and the daily rhythm of all emotions times the emotion's
-overall share. That keeps one crowd from being forecast again in full, but blurs a sharp rhythm, so it is used only
-where it would have done better over the last week.
+overall share. That keeps one crowd from being forecast again in full, but blurs a sharp rhythm. If it would have done
+better over the last week, the two are averaged, which hedges against a crowd that does return. Otherwise the plain
+forecast stands.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -55,7 +56,8 @@ def forecast_days(hits: DataFrame, days: DataFrame, history_days: int = 7) -> Da
         .withColumn("hour", F.explode(F.sequence(first_hour, first_hour + _HOURS_PER_DAY - 1)))
         .withColumn("emotion", F.explode(F.lit(list(EMOTIONS))))
     )
-    forecast = F.when(_past_error("smooth") < _past_error("yesterday"), F.col("smooth")).otherwise(F.col("yesterday"))
+    hedged = (F.col("smooth") + F.col("yesterday")) / 2
+    forecast = F.when(_past_error("smooth") < _past_error("yesterday"), hedged).otherwise(F.col("yesterday"))
     return (
         grid.join(_hourly_counts(hits, history_days), ["hour", "emotion"], "left")
         .fillna(0)

@@ -74,7 +74,8 @@ def detect_and_ingest(
     Its answers are stored in ``detections`` first. So it is asked once per image, and the table and the topic agree
     even if it would answer differently after a stop.
     """
-    answers = run_detector(uploads, make_detector, keep=["file_path", "upload_ts"])
+    # A task reads only a few images, and would write tiny files for their answers.
+    answers = run_detector(uploads, make_detector, keep=["file_path", "upload_ts"]).hint("rebalance")
     return store_and_publish(append_rows(answers, detections, load=load), outputs, load)
 
 

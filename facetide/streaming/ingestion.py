@@ -68,4 +68,5 @@ def start_file_inventory(spark: SparkSession, run: StreamRun, folder: str, table
     records = as_uploads(job.source(folder, BINARY_FILE, "binaryFile")).withColumns(
         {"file_name": F.substring_index("file_path", "/", -1), "sha256": F.sha2("content", 256)}
     )
-    return job.append("files", records, table, FILE_RECORD)
+    # A task reads only a few files, and would write a tiny one for their records.
+    return job.append("files", records.hint("rebalance"), table, FILE_RECORD)

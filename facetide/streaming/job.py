@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they read folders, keep time, write once and are started and stopped."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
@@ -36,6 +37,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Spark would look each new file up in a task of its own. A file source reads this anew for every batch.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Mode(StrEnum):
     """How long a job runs. The same checkpoint can be used in any mode, until it is used in ``FINAL``."""
@@ -89,6 +93,7 @@ class StreamJob:
         self.spark = spark
         self.run = run
         self.queries: list[StreamingQuery] = []
+        self._while_running = ExitStack()
         if run.mode != Mode.FINAL and files.exists(spark, f"{run.checkpoint}/clock/{_END_OF_TIME}"):
             raise RuntimeError(f"a final run has closed all windows of {run.checkpoint}; use a new checkpoint")
 
@@ -151,7 +156,10 @@ class StreamJob:
         live = self.run.mode == Mode.LIVE
         trigger = {"processingTime": f"{self.run.trigger_seconds} seconds"} if live else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-        with temporary_settings(self.spark, self._settings()):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        partitions = {"spark.sql.shuffle.partitions": cores} if is_local(self.spark) else {}
+        self._while_running.enter_context(self._unless_chosen({_LISTING_TASKS: cores}))
+        with self._unless_chosen(_DEFAULT_SETTINGS | partitions):
             self.queries.append(writer.start(checkpointLocation=checkpoint, queryName=f"{name}-{token}"))
         return self
 
@@ -161,6 +169,12 @@ class StreamJob:
         columns = rows.select(*schema.names)
         return self.start(name, columns, lambda batch, load: append_unless_empty(batch, table, schema, load))
 
+    def adopt(self, other: "StreamJob") -> Self:
+        """Make another job's queries part of this one, to be waited for and stopped together."""
+        self.queries += other.queries
+        self._while_running.push(other)
+        return self
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, the others are stopped and its error is raised."""
         with self:
@@ -172,6 +186,7 @@ class StreamJob:
         """Stop all queries at once. An unfinished batch is done again by the next run."""
         for query in self.queries:
             query.stop()
+        self._while_running.close()
 
     def __enter__(self) -> Self:
         return self
@@ -179,10 +194,7 @@ class StreamJob:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
-    def _settings(self) -> dict[str, str]:
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        # Spark would look each new file up in a task of its own.
-        settings = _DEFAULT_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        if is_local(self.spark):
-            settings["spark.sql.shuffle.partitions"] = cores
-        return {key: value for key, value in settings.items() if self.spark.conf.get(key, None) is None}
+    def _unless_chosen(self, settings: dict[str, str]) -> AbstractContextManager[None]:
+        """Apply those of the settings for which the session has no value of its own."""
+        unset = {key: value for key, value in settings.items() if self.spark.conf.get(key, None) is None}
+        return temporary_settings(self.spark, unset)

@@ -141,6 +141,5 @@ def start_uploads_to_windows(
     if run.mode != Mode.LIVE:
         ingestion.wait()
     counted = WindowOutputs.under(folder)
-    job = start_emotion_windows(spark, run.stage("count"), ingested.topic, counted, thresholds, windowing)
-    job.queries[:0] = ingestion.queries
-    return job
+    counting = start_emotion_windows(spark, run.stage("count"), ingested.topic, counted, thresholds, windowing)
+    return counting.adopt(ingestion)

@@ -1,5 +1,6 @@
 """Feeding a streaming job in several deliveries, with the worst kind of stop between them."""
 
+import time
 from pathlib import Path
 
 from facetide.sources.dataset import TABLES
@@ -43,3 +44,12 @@ def run_with_restarts(folder, start, *inputs):
 
 def rows_in_state(job):
     return sum(operator.numRowsTotal for query in job.queries for operator in query.lastProgress.stateOperators)
+
+
+def wait_until(condition, job, seconds=120):
+    """Let a live job run until the condition holds. Its failure is raised."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "the job did not get there in time"
+        for query in job.queries:
+            query.awaitTermination(0.2)

@@ -1,6 +1,5 @@
 """Early, on-time and late panes, against a version that takes one event at a time."""
 
-import time
 from collections import Counter
 from dataclasses import astuple
 from functools import partial
@@ -23,7 +22,7 @@ from facetide.streaming.job import Mode, StreamRun, advance_clock
 from facetide.streaming.panes import open_windows_table, start_emotion_panes
 from tests.brute_force import fire_one_by_one, judge_payload, standard_panes, table
 from tests.made_up import at, message, write_rows
-from tests.restarts import deliveries, run_with_restarts
+from tests.restarts import deliveries, run_with_restarts, wait_until
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 SUMMARY = (*WINDOW_KEY, "pane_index", "timing", "count")
@@ -111,9 +110,7 @@ def test_wall_clock_delays_run_out_while_no_message_arrives(spark, tmp_path):
     topic = write_rows(tmp_path / "topic", [*late_pair, message(3, 41)], MESSAGE)
 
     with start_emotion_panes(spark, run, topic, outputs, policy=policy, wall_clock=True) as job:
-        deadline = time.monotonic() + 120
-        while job.queries[0].isActive and time.monotonic() < deadline and not _fired(spark, outputs):
-            time.sleep(0.5)
+        wait_until(lambda: _fired(spark, outputs), job)
     assert _fired(spark, outputs) == [(0, "EARLY", 1), (0, "LATE", 2)]
 
 

@@ -9,7 +9,15 @@ from facetide.operators.messages import decode_messages
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.ingestion import IngestionOutputs
 from facetide.queries import ingestion, messages, monitoring, series, windows, words
-from facetide.schemas import IMAGE_TABLE, MESSAGE, QUARANTINED_MESSAGE, WINDOW_TABLE, WINDOW_TOTALS
+from facetide.schemas import (
+    DETECTOR_RESPONSE,
+    IMAGE_TABLE,
+    MESSAGE,
+    QUARANTINED_MESSAGE,
+    UPLOAD_EVENT,
+    WINDOW_TABLE,
+    WINDOW_TOTALS,
+)
 from facetide.session import BATCH_BYTES_PER_CORE, MAX_LIST_LENGTH, temporary_settings
 from facetide.sources import files
 from facetide.sources.dataset import table_path
@@ -34,8 +42,8 @@ from facetide.streaming.windows import (
     start_sliding_counts,
     start_uploads_to_windows,
 )
-from tests.made_up import at, message, write_rows
-from tests.restarts import deliveries, forget_last_commit, rows_in_state, run_with_restarts
+from tests.made_up import annotation, at, message, response, upload, write_rows
+from tests.restarts import deliveries, forget_last_commit, rows_in_state, run_with_restarts, wait_until
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 
@@ -122,6 +130,21 @@ def test_ingestion_and_windows_joined_by_the_topic(spark, tmp_path, odd_data, up
     expect(read_table(spark, WindowOutputs.under(tmp_path).window_table, WINDOW_TOTALS), ingestion.UPLOAD_WINDOWS_SQL)
 
 
+def test_the_live_system_closes_windows_as_later_uploads_arrive(spark, tmp_path):
+    answers = [response(event, event, responded, [annotation()]) for event, responded in ((1, 2), (2, 95), (3, 99))]
+    responses = write_rows(tmp_path / "responses", answers, DETECTOR_RESPONSE)
+    inbox = write_rows(tmp_path / "uploads", [upload(1, 1), upload(2, 2, "slow.jpg")], UPLOAD_EVENT)
+
+    def closed_windows():
+        return rows_of(read_table(spark, WindowOutputs.under(tmp_path).window_table, WINDOW_TOTALS))
+
+    with start_uploads_to_windows(spark, StreamRun(f"{tmp_path}/checkpoint"), inbox, responses, tmp_path) as job:
+        write_rows(inbox, [upload(3, 98)], UPLOAD_EVENT)
+        wait_until(closed_windows, job)
+    assert [row[2:] for row in closed_windows()] == [("joy", 1)]
+    assert not spark.streams.active
+
+
 def test_window_totals(spark, tmp_path, odd_data, shuffled_topic, table, expect):
     start = partial(totals.start_window_totals, spark, table=table, earlier_panes=table_path(odd_data, "stored_panes"))
     run_with_restarts(tmp_path, start, shuffled_topic)
