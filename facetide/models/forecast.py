@@ -10,7 +10,7 @@ forecast stands.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetide.functions.times import DAY, HOUR
+from facetide.functions.times import DAY, HOUR, truncate_epoch
 from facetide.operators.emotions import datable, image_hits
 from facetide.schemas import EMOTIONS
 from facetide.settings import Thresholds
@@ -71,5 +71,5 @@ def forecast_days(hits: DataFrame, days: DataFrame, history_days: int = 7) -> Da
 
 def backtest_last_day(images: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Forecast the last day of the image table from the earlier ones, next to what happened."""
-    last_day = datable(images).agg(F.floor(F.max("upload_ts") / DAY).alias("day"))
+    last_day = datable(images).agg(F.floor(truncate_epoch(F.max("upload_ts")) / DAY).alias("day"))
     return forecast_days(image_hits(images, thresholds), last_day)

@@ -69,7 +69,7 @@ def _clip_long_sides(readings: DataFrame, heavy: HeavyKeys, reach: float, max_pa
     stays = reading.between(F.col("lowest"), F.col("highest")) & (is_near | (F.col("stddev") == 0))
 
     # An infinite deviation removes nothing, so the first pass only measures.
-    unsettled = readings.groupBy(*SIDE_KEY).agg(
+    unclipped = readings.groupBy(*SIDE_KEY).agg(
         F.count("*").alias("size"),
         F.lit(None).cast("long").alias("kept"),
         F.min(reading).alias("lowest"),
@@ -78,7 +78,8 @@ def _clip_long_sides(readings: DataFrame, heavy: HeavyKeys, reach: float, max_pa
         F.lit(0.0).alias("excess"),
         F.lit(math.inf).alias("stddev"),
     )
-    results = None
+    # A retried task could round an average differently, so every state is stored before it is used.
+    unsettled, results = materialize(unclipped), None
     for passes in range(max_passes + 1):
         state = materialize(
             join_lookup(readings, unsettled, SIDE_KEY, heavy=heavy)

@@ -26,7 +26,7 @@ HEAVY_KEY_ROWS = Limit("spark.facetide.heavyKeyRows", 200_000)
 MAX_LIST_LENGTH = Limit("spark.facetide.maxListLength", 5_000_000)
 
 # How much input a stream takes into one micro-batch, for each core of the cluster.
-BATCH_BYTES_PER_CORE = Limit("spark.facetide.batchBytesPerCore", 64 << 20)
+BATCH_BYTES_PER_CORE = Limit("spark.facetide.batchBytesPerCore", 128 << 20)
 
 
 def get_session(app_name: str = "facetide") -> SparkSession:

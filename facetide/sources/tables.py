@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from facetide.schemas import HIT
 from facetide.sources import files
 
 # Spark cuts a scan into tasks of between these sizes, however costly its rows are to process.
@@ -23,10 +24,10 @@ _LARGEST_SPLIT_BYTES = 128 << 20
 # Parsing this much compressed text takes longer than starting a task for it.
 _WORTHWHILE_TASK_BYTES = 256 << 10
 
-# Parquet writers check their size only every hundred rows or more, and readers decode thousands of a row group's rows
-# at once. With long lists, either would run out of memory.
-_LIST_TABLE_OPTIONS = {
-    "parquet.block.size": str(16 << 20),
+# Parquet writers check their size only every hundred rows or more, and Spark decodes up to 4,096 rows of a row group
+# at once, into a hundred times their stored size. With long lists of hits, either would run out of memory.
+_LONG_LIST_OPTIONS = {
+    "parquet.block.size": str(2 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "100",
 }
@@ -50,9 +51,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def table_writer(rows: DataFrame) -> DataFrameWriter:
-    """``rows.write``, with small row groups if the rows hold lists."""
-    has_lists = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
-    return rows.write.options(**_LIST_TABLE_OPTIONS) if has_lists else rows.write
+    """``rows.write``, with small row groups if the rows hold lists of hits, which grow with the traffic."""
+    has_long_lists = any(field.dataType == ArrayType(HIT) for field in rows.schema.toNullable())
+    return rows.write.options(**_LONG_LIST_OPTIONS) if has_long_lists else rows.write
 
 
 def load_folder(path: str, load: str | None) -> str:

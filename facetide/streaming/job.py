@@ -59,7 +59,8 @@ class StreamRun:
     """One run of a streaming job.
 
     Jobs that keep time expect their input in time order between micro-batches; within one, any order will do.
-    ``disorder_seconds`` makes them wait that much longer for rows that break this.
+    ``disorder_seconds`` makes them wait that much longer for rows that break this. Spark's watermarks start in 1970,
+    so earlier times are always out of order.
     """
 
     checkpoint: str

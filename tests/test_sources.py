@@ -2,11 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from facetide.schemas import IMAGE_TABLE, WORD_COUNT
+from facetide.schemas import IMAGE_TABLE, WINDOW_TABLE, WORD_COUNT
 from facetide.sources import scratch, versioned
 from facetide.sources.tables import append_rows, append_unless_empty, literal_rows, read_table, spread_small_scan
 from facetide.sources.text import log_rows, read_lines, write_lines
@@ -43,6 +44,14 @@ def test_a_named_load_is_added_once_beside_the_files_of_other_writers(spark, tmp
     assert rows_of(read_table(spark, table, WORD_COUNT)) == [("monday", 1), ("old", 1), ("tuesday", 1)]
 
 
+def test_long_lists_are_stored_in_row_groups_that_a_reader_can_decode_at_once(spark, tmp_path):
+    faces = "transform(sequence(1, 2000), n -> struct(0.9D, 'joy', 5L, sha1(concat(id, '/', n)), id)) AS faces"
+    bounds = ("now() AS window_start", "now() AS window_end")
+    panes = spark.range(0, 200, 1, 1).selectExpr(*bounds, "'joy' AS emotion", "2000 AS count", faces)
+    (file,) = append_rows(panes, str(tmp_path), WINDOW_TABLE).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups >= 4
+
+
 def test_an_empty_batch_leaves_no_files(tmp_path, counts):
     assert append_unless_empty(counts(), str(tmp_path), WORD_COUNT, "quiet") is None
     assert not list(tmp_path.iterdir())
