@@ -3,8 +3,8 @@
 ``from_json`` reads ``83`` as a string, confuses an absent field with a mistyped one and ignores whatever follows
 the first value. These expressions go through the variant type instead, which remembers how each value was written.
 
-Variants are slow, and nearly all text that a program wrote is *plain*: just the schema's fields, in order, without
-escapes. One regular expression proves that, and the values are then cut out directly.
+Variants are slow, and nearly all text that a program wrote is *plain*: just the schema's fields, in order, in ASCII
+and without escapes. One regular expression proves that and cuts the values out.
 """
 
 import re
@@ -29,12 +29,14 @@ from facetide.functions.times import parse_utc
 # JSON types by the first letters of what ``schema_of_variant`` calls them. BIGINT, DECIMAL and DOUBLE are numbers.
 _JSON_TYPES = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
 
-# JSON's grammar for a value of each type, narrowed to what needs no unescaping and cannot overflow.
-_PLAIN_INTEGER = r"-?(?!0\d)\d{1,18}"
+# Listed one by one, characters are looked up in a table. Ranges can make Java's matcher many times slower.
+_PLAIN_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+
+# JSON's grammar for a value of each type, narrowed to what a cast from text reads exactly and without overflow.
 _PLAIN_VALUES = {
-    LongType(): _PLAIN_INTEGER,
-    DoubleType(): _PLAIN_INTEGER + r"(?:\.\d+)?(?:[eE][-+]?\d\d?)?",
-    StringType(): r'"[^"\\\x00-\x1f]*"',
+    LongType(): r"((?!0\d)\d{1,18})",
+    DoubleType(): r"((?!0\d)\d{1,18}(?:\.\d+)?(?:E\d)?)",
+    StringType(): f'"([{_PLAIN_CHARACTERS}]*)"',
 }
 
 
@@ -50,16 +52,19 @@ def _literal_map(entries: dict[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
 
 
-def _can_be_plain(schema: StructType) -> bool:
+def has_plain_form(schema: StructType) -> bool:
+    """Whether objects of a schema can be plain, which takes one of only numbers and strings."""
     return all(field.dataType in _PLAIN_VALUES for field in schema)
 
 
+def _plain_pattern(schema: StructType) -> str:
+    members = ", *".join(f'"{re.escape(field.name)}": *{_PLAIN_VALUES[field.dataType]}' for field in schema)
+    return rf"\A\{{{members}\}}\z"
+
+
 def is_plain(text: Column, schema: StructType) -> Column:
-    """Whether text is a plainly written object of ``schema``. Only numbers and strings can be plain."""
-    if not _can_be_plain(schema):
-        return F.lit(False)
-    members = ", ?".join(f'"{re.escape(field.name)}": ?{_PLAIN_VALUES[field.dataType]}' for field in schema)
-    return text.rlike(rf"\A\{{{members}\}}\z")
+    """Whether text is a plainly written object of ``schema``."""
+    return text.rlike(_plain_pattern(schema))
 
 
 def plain_layout(schema: StructType) -> Column:
@@ -68,29 +73,23 @@ def plain_layout(schema: StructType) -> Column:
     return F.map_entries(_literal_map(kinds))
 
 
-def split_plain(text: Column, schema: StructType) -> Column:
-    """The pieces between the quotes of a plain object, for ``plain_value``; null for any other text."""
-    return F.when(is_plain(text, schema), F.split(text, '"'))
+def strip_plain(text: Column, schema: StructType) -> Column:
+    """Reduce a plain object to its values with quotes between them, for ``plain_values``. Other text stays whole."""
+    return F.regexp_replace(text, _plain_pattern(schema), '"'.join(f"${n + 1}" for n in range(len(schema))))
 
 
-def plain_value(pieces: Column, schema: StructType, name: str) -> Column:
-    """One field of a plain object. A string is a piece by itself, and a number stands in one like ``: 5, ``."""
-    if not _can_be_plain(schema):
-        return F.lit(None)
-    earlier = schema.fields[: schema.names.index(name)]
-    after_key = 2 + sum(4 if field.dataType == StringType() else 2 for field in earlier)
-    if schema[name].dataType == StringType():
-        return F.get(pieces, after_key + 1)
-    end = "}" if name == schema.names[-1] else ","
-    return F.substring_index(F.substr(F.get(pieces, after_key), F.lit(2)), end, 1).cast(schema[name].dataType)
+def plain_values(stripped: Column, text: Column) -> Column:
+    """The values of ``text`` as a list of strings; null if it was not plain."""
+    return F.when(F.octet_length(stripped) < F.octet_length(text), F.split(stripped, '"'))
 
 
 def parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>, <hash of text>]``, for ``unseal`` to open.
+    """Parse ``[<text>, <hash of text>]``, for ``unseal`` to open. Text that is not well-formed UTF-8 gives null.
 
     The parser stops after one value. Finding the hash in second place proves that the text held exactly one.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]")))
 
 
 def unseal(sealed: Column, text: Column, as_type: str) -> Column:

@@ -16,8 +16,8 @@ STORAGE_SOURCE = "storage"
 
 
 def _payload_text() -> Column:
-    """The payload as text; null if it is not well-formed UTF-8."""
-    return F.try_validate_utf8(F.col("payload").cast("string"))
+    """The payload's bytes as text, whether or not they are well-formed UTF-8."""
+    return F.col("payload").cast("string")
 
 
 @cache
@@ -60,7 +60,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     judged = _payload_validator().judge(messages, _payload_text())
     why_no_object = (
         F.when(F.coalesce(payload_bytes(), F.lit(0)) == 0, "empty")
-        .when(_payload_text().isNull(), "bad_utf8")
+        .when(~F.is_valid_utf8(_payload_text()), "bad_utf8")
         .otherwise("not_object")
     )
     reason = F.col("reason")

@@ -38,20 +38,23 @@ class JsonValidator:
 
 def _reading_steps(schema: StructType) -> list[list[Column]]:
     """From ``_text`` to ``_is_object``, the names of ``_absent`` fields and the ``_value_*`` of well-typed ones."""
-    text, pieces, document = F.col("_text"), F.col("_pieces"), F.col("_document")
+    text, plain, document = F.col("_text"), F.col("_plain"), F.col("_document")
+    has_plain_form = strict_json.has_plain_form(schema)
     absent = F.array(*(F.when(strict_json.is_absent(document[name]), name) for name in schema.names))
 
-    def value(name: str) -> Column:
-        return F.coalesce(strict_json.plain_value(pieces, schema, name), f"_parsed_{name}")
+    def value(index: int, field: StructField) -> Column:
+        parsed = F.col(f"_parsed_{field.name}")
+        return F.coalesce(plain[index].cast(field.dataType), parsed) if has_plain_form else parsed
 
     return [
-        [strict_json.split_plain(text, schema).alias("_pieces")],
-        [F.when(pieces.isNull(), strict_json.parse_sealed(text)).alias("_sealed")],
+        [(strict_json.strip_plain(text, schema) if has_plain_form else text).alias("_stripped")],
+        [strict_json.plain_values(F.col("_stripped"), text).alias("_plain")],
+        [F.when(plain.isNull(), strict_json.parse_sealed(text)).alias("_sealed")],
         [strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)).alias("_document")],
         [strict_json.exactly(document[field.name], field.dataType).alias(f"_parsed_{field.name}") for field in schema],
-        [(pieces.isNotNull() | document.isNotNull()).alias("_is_object")],
+        [(plain.isNotNull() | document.isNotNull()).alias("_is_object")],
         [computed_once({"_absent": F.when(document.isNotNull(), absent)})],
-        [value(name).alias(f"_value_{name}") for name in schema.names],
+        [value(index, field).alias(f"_value_{field.name}") for index, field in enumerate(schema)],
     ]
 
 

@@ -50,7 +50,7 @@ def test_few_shuffles_no_python_and_no_cross_join(plan_of, query):
 
 def test_filters_do_not_repeat_the_parser(plan_of):
     plan = plan_of(monitoring.allowed_lateness_sweep)
-    assert plan.count("parseJson") == plan.count("RLIKE") == 1
+    assert plan.count("parseJson") == plan.count("regexp_replace") == 1
     assert "ReadSchema: struct<publish_time:timestamp,payload:binary>" in plan
 
 
