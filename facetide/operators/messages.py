@@ -1,6 +1,6 @@
 """Face events on their way into and out of a topic."""
 
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ def _payload_text() -> Column:
     return F.col("payload").cast("string")
 
 
-@cache
-def _payload_validator() -> JsonValidator:
+@lru_cache(maxsize=1)
+def _payload_validator(application_id: str) -> JsonValidator:
+    """Built once for each application, since its expressions live in that application's JVM."""
     return JsonValidator(FACE_EVENT, {"upload_ts": is_plausible_epoch})
 
 
@@ -57,7 +58,8 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
     The reasons are ``empty``, ``bad_utf8``, ``not_object``, ``missing_field`` and ``bad_value``, in this order.
     """
-    judged = _payload_validator().judge(messages, _payload_text())
+    validator = _payload_validator(messages.sparkSession.sparkContext.applicationId)
+    judged = validator.judge(messages, _payload_text())
     why_no_object = (
         F.when(F.coalesce(payload_bytes(), F.lit(0)) == 0, "empty")
         .when(~F.is_valid_utf8(_payload_text()), "bad_utf8")

@@ -28,10 +28,20 @@ MAX_LIST_LENGTH = Limit("spark.facetide.maxListLength", 5_000_000)
 # How much input a stream takes into one micro-batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = Limit("spark.facetide.batchBytesPerCore", 128 << 20)
 
+# Settings for a new session that shorten small jobs and micro-batches. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # A micro-batch can generate more than the hundred classes that Spark keeps, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # Compiled classes are shared between queries only if their sessions share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "facetide") -> SparkSession:
-    """A session for the command line. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    """A session with the recommended settings. Master, memory and partitions come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

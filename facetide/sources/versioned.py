@@ -59,6 +59,10 @@ class VersionedTable:
         """Whether anything has been stored yet."""
         return self._manifest().version > 0
 
+    def has_load(self, load: str) -> bool:
+        """Whether a named load was stored recently."""
+        return load in self._manifest().recent_loads
+
     def folders(self) -> dict[str, str]:
         """The current folder of each day, for readers that do not use this class."""
         return {day: f"{self.path}/{folder}" for day, folder in self._manifest().folders.items()}
@@ -99,8 +103,9 @@ class VersionedTable:
             return
         with cached(changes):
             days = {row[0] for row in changes.select(self._day).distinct().collect()}
-            stored = self._read(folder for day, folder in manifest.folders.items() if day in days)
-            self._replace_days(manifest, combine(stored, changes), days, load)
+            if days:
+                stored = self._read(folder for day, folder in manifest.folders.items() if day in days)
+                self._replace_days(manifest, combine(stored, changes), days, load)
 
     def _replace_days(self, manifest: _Manifest, rows: DataFrame, days: set[str], load: str | None = None) -> None:
         if self._day is None or _WHOLE_TABLE in manifest.folders:

@@ -19,7 +19,7 @@ from facetide.schemas import record, required
 from facetide.settings import Thresholds
 from facetide.sources import files
 from facetide.sources.scratch import cached
-from facetide.sources.tables import append_rows
+from facetide.sources.tables import append_unless_empty
 from facetide.sources.versioned import VersionedTable
 from facetide.streaming.job import StreamJob, StreamRun
 
@@ -100,7 +100,9 @@ def start_alerts(
     def raise_alerts(batch: DataFrame, load: str) -> None:
         with cached(_first_signals(batch)) as signals:
             alerts = signals.join(_alert_times(signals, last_alerts.read(), pause_seconds), LAST_ALERT.names)
-            last_alerts.merge(append_rows(alerts, table, ALERT, load), _latest_alerts, load)
+            raised = append_unless_empty(alerts, table, ALERT, load)
+        if raised is not None:
+            last_alerts.merge(raised, _latest_alerts, load)
 
     keyed = job.topic(topic, in_order=True).where(F.col("ordering_key").isNotNull())
     hits = face_hits(parse_messages(keyed), thresholds).where(F.col("emotion").isin(*emotions))

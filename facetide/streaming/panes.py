@@ -44,6 +44,8 @@ def open_windows_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
 
 @dataclass(frozen=True)
 class _PaneWriter:
+    """Handles one micro-batch of judged messages and ticks."""
+
     state: VersionedTable
     outputs: WindowOutputs
     thresholds: Thresholds
@@ -53,6 +55,9 @@ class _PaneWriter:
     wall_clock: bool
 
     def write(self, batch: DataFrame, load: str) -> None:
+        # The state is stored last. If it has this batch already, the batch's own hits are among those that wait.
+        if self.state.has_load(load):
+            return
         with cached(batch):
             latest = (F.max(F.unix_micros(name)) for name in ("publish_time", "arrival"))
             published, arrived, invalid = batch.agg(*latest, F.count("reason")).first()
@@ -63,7 +68,7 @@ class _PaneWriter:
             self._fire(hits.select(*_WAITING_HIT.names), clock, load, is_idle=published is None)
 
     def _fire(self, new_hits: DataFrame, clock: Clock, load: str, is_idle: bool) -> None:
-        """Append the panes that are due, and then store what is left. A replay skips whichever it did before."""
+        """Append the panes that are due, and then store what is left. An idle batch that fires none writes nothing."""
         state = self.state.read()
         waiting = state.where(F.col("panes_so_far").isNull()).drop("panes_so_far")
         tallies = state.where(F.col("panes_so_far").isNotNull()).select(*WINDOW_KEY, "panes_so_far")

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from facetide.session import HEAVY_KEY_ROWS, temporary_settings
+from facetide.session import HEAVY_KEY_ROWS, RECOMMENDED_SETTINGS, temporary_settings
 from facetide.sources.dataset import TABLES, table_path
 from tests.made_up import write_rows
 from tests.odd_tables import odd_tables
@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -22,7 +22,7 @@ from facetide.streaming.job import Mode, StreamRun, advance_clock
 from facetide.streaming.panes import open_windows_table, start_emotion_panes
 from tests.brute_force import fire_one_by_one, judge_payload, standard_panes, table
 from tests.made_up import at, message, write_rows
-from tests.restarts import deliveries, run_with_restarts, wait_until
+from tests.restarts import deliveries, forget_last_commit, run_with_restarts, wait_until
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
 SUMMARY = (*WINDOW_KEY, "pane_index", "timing", "count")
@@ -90,6 +90,15 @@ def test_waiting_hits_survive_restarts_and_expired_windows_are_forgotten(spark,
     assert open_windows_table(spark, job.run.checkpoint).read().isEmpty()
 
 
+def test_a_replayed_batch_that_fired_nothing_does_not_double_its_waiting_hits(spark, tmp_path):
+    outputs, checkpoint = WindowOutputs.under(tmp_path), f"{tmp_path}/checkpoint"
+    topic = write_rows(tmp_path / "topic", [message(n, n) for n in range(3)], MESSAGE)
+    start_emotion_panes(spark, StreamRun(checkpoint, Mode.CATCH_UP), topic, outputs).wait()
+    forget_last_commit(checkpoint)
+    start_emotion_panes(spark, StreamRun(checkpoint, Mode.FINAL), topic, outputs).wait()
+    assert _fired(spark, outputs) == [(0, "EARLY", 3)]
+
+
 def test_disorder_is_waited_for(spark, tmp_path):
     outputs = WindowOutputs.under(tmp_path)
     run = StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP, disorder_seconds=15)
