@@ -1,4 +1,4 @@
-"""Every job and report with its standard parameters, as a function of ``(spark, data_dir)``.
+"""The jobs and reports over tables with their standard parameters, each as a function of ``(spark, data_dir)``.
 
 ``data_dir`` is a data folder (see ``facetide.sources.dataset``) and is only read. What a job writes goes to a scratch
 folder that lasts as long as the application; call the job in ``facetide.plans`` or ``facetide.streaming`` to keep it.

@@ -23,7 +23,7 @@ from facetide.sources.tables import append_unless_empty, spread_small_scan
 BatchWriter = Callable[[DataFrame, str], object]
 
 # Marks the rows that only say what time it is.
-TICK = "_tick"
+_TICK = "_tick"
 
 # Epoch seconds beyond the year 9999, and so beyond every window, session and timeout.
 _END_OF_TIME = 260_000_000_000
@@ -61,12 +61,16 @@ class StreamRun:
     Jobs that keep time expect their input in time order between micro-batches; within one, any order will do.
     ``disorder_seconds`` makes them wait that much longer for rows that break this. Spark's watermarks start in 1970,
     so earlier times are always out of order.
+
+    Their time stands still while no input arrives, unless ``max_lag_seconds`` promises that no row takes longer than
+    that to reach them. It cannot be added to or removed from an existing checkpoint.
     """
 
     checkpoint: str
     mode: Mode = Mode.LIVE
     trigger_seconds: int = 1
     disorder_seconds: int = 0
+    max_lag_seconds: int | None = None
 
     def stage(self, name: str) -> Self:
         """The same run for one stage of a larger job, with a checkpoint of its own."""
@@ -118,16 +122,23 @@ class StreamJob:
         """The messages of a topic."""
         return self.spread_source(path, MESSAGE, in_order)
 
-    def with_ticks(self, rows: DataFrame, clock: str) -> DataFrame:
-        """Mix in a ``TICK``, with its instant in the column ``clock``, for each ``advance_clock`` and a final run."""
-        folder = f"{self.run.checkpoint}/clock"
+    def with_ticks(self, rows: DataFrame, clock: str, never_idle: bool = False) -> DataFrame:
+        """Mix in a tick, with its instant in the column ``clock``, for each ``advance_clock`` and a final run.
+
+        With a known lag, every trigger brings one as well. ``never_idle`` asks for those even without, when they have
+        no instant and only make batches run.
+        """
+        folder, lag = f"{self.run.checkpoint}/clock", self.run.max_lag_seconds
         files.make_folder(self.spark, folder)
         if self.run.mode == Mode.FINAL:
             _write_tick(self.spark, self.run.checkpoint, _END_OF_TIME)
-        instant = F.timestamp_seconds(F.col("value").cast("long"))
-        ticks = self.spark.readStream.text(folder).select(instant.alias(clock), F.lit(True).alias(TICK))
+        seconds = self.spark.readStream.text(folder).select(F.col("value").cast("long"))
+        if never_idle or lag is not None:
+            triggers = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            seconds = seconds.union(triggers.select(F.unix_seconds(F.current_timestamp()) - F.lit(lag)))
+        ticks = seconds.select(F.timestamp_seconds("value").alias(clock), F.lit(True).alias(_TICK))
         # Ticks are looked for first, so that none is seen without the files that were written before it.
-        return ticks.unionByName(rows.withColumn(TICK, F.lit(False)), allowMissingColumns=True)
+        return ticks.unionByName(rows.withColumn(_TICK, F.lit(False)), allowMissingColumns=True)
 
     def keep_time(self, rows: DataFrame, clock: str) -> DataFrame:
         """Let the watermark follow the column ``clock`` and the ticks.
@@ -137,7 +148,7 @@ class StreamJob:
         timed = self.with_ticks(rows, clock).withWatermark(clock, f"{self.run.disorder_seconds}.001 seconds")
         # A generator drops the ticks. A filter, here or later, would be pushed down to before the watermark sees them.
         others = F.struct(*(name for name in rows.columns if name != clock))
-        return timed.select(clock, F.inline(F.when(~F.col(TICK), F.array(others))))
+        return timed.select(clock, F.inline(F.when(~F.col(_TICK), F.array(others))))
 
     def start(self, name: str, rows: DataFrame, write: BatchWriter, output_mode: str = "append") -> Self:
         """Start one query of the job."""

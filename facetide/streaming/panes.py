@@ -22,7 +22,7 @@ from facetide.settings import FiringPolicy, Thresholds, Windowing
 from facetide.sources.scratch import cached
 from facetide.sources.tables import append_rows
 from facetide.sources.versioned import VersionedTable
-from facetide.streaming.job import TICK, StreamJob, StreamRun
+from facetide.streaming.job import StreamJob, StreamRun
 
 _WAITING_HIT = record(
     WINDOW_TABLE["window_start"],
@@ -60,28 +60,30 @@ class _PaneWriter:
             return
         with cached(batch):
             latest = (F.max(F.unix_micros(name)) for name in ("publish_time", "arrival"))
-            published, arrived, invalid = batch.agg(*latest, F.count("reason")).first()
+            published, arrived, messages, invalid = batch.agg(*latest, F.count("message_id"), F.count("reason")).first()
             if invalid:
                 append_rows(refused(batch), self.outputs.quarantine, QUARANTINED_MESSAGE, load)
             clock = Clock((published or 0) - self.disorder_seconds * MICROS, arrived if self.wall_clock else None)
             hits = hits_in_time(accepted(batch), self.thresholds, self.windowing)
-            self._fire(hits.select(*_WAITING_HIT.names), clock, load, is_idle=published is None)
+            self._fire(hits.select(*_WAITING_HIT.names), clock, load, is_idle=not messages)
 
     def _fire(self, new_hits: DataFrame, clock: Clock, load: str, is_idle: bool) -> None:
-        """Append the panes that are due, and then store what is left. An idle batch that fires none writes nothing."""
+        """Append the panes that are due, and then store what is left. A batch that changes nothing writes nothing."""
+        is_hit = F.col("panes_so_far").isNull()
+        has_expired = F.unix_micros(expiry(self.windowing.lateness_seconds)) <= clock.topic
         state = self.state.read()
-        waiting = state.where(F.col("panes_so_far").isNull()).drop("panes_so_far")
-        tallies = state.where(F.col("panes_so_far").isNotNull()).select(*WINDOW_KEY, "panes_so_far")
-        if is_idle and waiting.isEmpty():
+        if is_idle and state.where(is_hit | has_expired).isEmpty():
             return
-        with cached(assign_panes(new_hits.unionByName(waiting), self.windowing, self.policy, clock)) as assigned:
+        hits = new_hits.unionByName(state.where(is_hit).drop("panes_so_far"))
+        tallies = state.where(~is_hit).select(*WINDOW_KEY, "panes_so_far")
+        with cached(assign_panes(hits, self.windowing, self.policy, clock)) as assigned:
             panes = self.outputs.append_batch(_numbered_on(fired_panes(assigned), tallies), PANE_TABLE, load)
             if panes is not None:
                 tallies = _counted_in(panes, tallies)
-            elif is_idle:
+            elif is_idle and state.where(has_expired).isEmpty():
                 return
             left = assigned.where(F.col("timing").isNull()).unionByName(tallies, allowMissingColumns=True)
-            self.state.replace(left.where(F.unix_micros(expiry(self.windowing.lateness_seconds)) > clock.topic), load)
+            self.state.replace(left.where(~has_expired), load)
 
 
 def _numbered_on(panes: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -94,12 +96,6 @@ def _counted_in(panes: DataFrame, tallies: DataFrame) -> DataFrame:
     return both.groupBy(*WINDOW_KEY).agg(F.max("panes_so_far").alias("panes_so_far"))
 
 
-def _with_pulse(rows: DataFrame) -> DataFrame:
-    """Add a tick without a time to every trigger, so that batches also run while no message arrives."""
-    pulse = rows.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return rows.unionByName(pulse.select(F.lit(True).alias(TICK)), allowMissingColumns=True)
-
-
 def start_emotion_panes(
     spark: SparkSession,
     run: StreamRun,
@@ -117,9 +113,8 @@ def start_emotion_panes(
     out while no message arrives. A hit that was published in time but is read out of order fires in a further pane.
     """
     job = StreamJob(spark, run)
-    rows = job.with_ticks(judge_for_windows(job.topic(topic, in_order=True), thresholds), "publish_time")
-    if wall_clock:
-        rows = _with_pulse(rows)
+    judged = judge_for_windows(job.topic(topic, in_order=True), thresholds)
+    rows = job.with_ticks(judged, "publish_time", never_idle=wall_clock)
     arrival = F.current_timestamp() if wall_clock else F.col("publish_time")
     state = open_windows_table(spark, run.checkpoint)
     writer = _PaneWriter(state, outputs, thresholds, windowing, policy, run.disorder_seconds, wall_clock)

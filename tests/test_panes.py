@@ -1,6 +1,5 @@
 """Early, on-time and late panes, against a version that takes one event at a time."""
 
-from collections import Counter
 from dataclasses import astuple
 from functools import partial
 
@@ -11,7 +10,7 @@ from hypothesis import strategies as st
 
 from facetide.functions.times import MICROS
 from facetide.operators.firing import Arrivals, early_cuts, late_cuts
-from facetide.operators.windows import merge_panes
+from facetide.operators.windows import merge_panes, window_totals
 from facetide.plans.emotion_windows import WindowOutputs, rebuild_panes
 from facetide.queries import windows
 from facetide.schemas import MESSAGE, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY
@@ -123,8 +122,18 @@ def test_wall_clock_delays_run_out_while_no_message_arrives(spark, tmp_path):
     assert _fired(spark, outputs) == [(0, "EARLY", 1), (0, "LATE", 2)]
 
 
-def test_wall_clock_panes_add_up_to_the_final_windows(spark, odd_data):
-    totals = Counter()
-    for *window, _, _, count in rows_of(windows.emotion_panes_wall_clock(spark, odd_data)):
-        totals[*window] += count
-    assert totals == {row[:3]: row[3] for row in rows_of(run_sql(windows.CLOSED_WINDOWS_SQL, odd_data))}
+def _assert_panes_add_up(panes, data_dir):
+    final_counts = f"SELECT * EXCLUDE (faces) FROM ({windows.CLOSED_WINDOWS_SQL})"
+    assert_same_table(window_totals(panes).toArrow(), run_sql(final_counts, data_dir))
+    assert panes.select(*WINDOW_KEY, "pane_index").distinct().count() == panes.count()
+
+
+def test_wall_clock_panes_add_up_to_the_final_windows(spark, sample_data):
+    _assert_panes_add_up(windows.emotion_panes_wall_clock(spark, sample_data), sample_data)
+
+
+def test_wall_clock_panes_survive_restarts(spark, tmp_path, odd_data):
+    outputs = WindowOutputs.under(tmp_path)
+    start = partial(start_emotion_panes, spark, outputs=outputs, wall_clock=True)
+    run_with_restarts(tmp_path, start, deliveries(odd_data, "face_messages", "publish_time"))
+    _assert_panes_add_up(read_table(spark, outputs.window_table, PANE_TABLE), odd_data)

@@ -1,5 +1,6 @@
 """However a stream is cut into batches, stopped and resumed, it gives the result that SQL states for all its input."""
 
+import time
 from functools import partial
 
 import pytest
@@ -42,7 +43,7 @@ from facetide.streaming.windows import (
     start_sliding_counts,
     start_uploads_to_windows,
 )
-from tests.made_up import annotation, at, message, response, upload, write_rows
+from tests.made_up import START, annotation, at, message, response, upload, write_rows
 from tests.restarts import deliveries, forget_last_commit, rows_in_state, run_with_restarts, wait_until
 from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
 
@@ -218,6 +219,19 @@ def test_a_window_stays_open_until_the_clock_passes_its_expiry(spark, tmp_path):
     assert_same_rows(closed_after_catching_up(), [(at(0), at(30), "joy", 2)])
 
 
+def test_with_a_known_lag_windows_close_although_the_topic_is_idle(spark, tmp_path):
+    outputs, run = WindowOutputs.under(tmp_path), StreamRun(f"{tmp_path}/checkpoint", max_lag_seconds=600)
+    now = time.time() - START
+    inbox = write_rows(tmp_path / "topic", [message(1, now - 700), message(2, now - 699, uploaded=now)], MESSAGE)
+
+    def closed_windows():
+        return rows_of(read_table(spark, outputs.window_table, WINDOW_TOTALS).select("count"))
+
+    with start_emotion_windows(spark, run, inbox, outputs) as job:
+        wait_until(closed_windows, job)
+    assert closed_windows() == [(1,)]
+
+
 def test_a_window_is_one_row_unless_that_cannot_hold_its_faces(spark, tmp_path):
     outputs = WindowOutputs.under(tmp_path)
     for part in range(3):
