@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from facetide.llm.arrays import binary_column, bounds_of, flat_bytes
 
@@ -18,14 +18,14 @@ _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
-# Classes of bytes. The last holds the first bytes of the white-space characters outside ASCII, and ASCII's separators.
-_OTHER, _LETTER, _PUNCTUATION, _SPACE, _LINE_BREAK, _MAYBE_SPACE = range(6)
+# Classes of bytes. The last holds those that may begin a special token, or white space of a rarer kind.
+_OTHER, _LETTER, _PUNCTUATION, _SPACE, _LINE_BREAK, _DOUBTFUL = range(6)
 _CLASS_MEMBERS = {
     _LETTER: string.ascii_letters.encode(),
     _PUNCTUATION: b".,;:!?",
     _SPACE: b" ",
     _LINE_BREAK: b"\t\n\v\f\r",
-    _MAYBE_SPACE: b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3\xef",
+    _DOUBTFUL: b"<\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3\xef",
 }
 _CLASS_OF_BYTE = bytes(next((k for k, members in _CLASS_MEMBERS.items() if b in members), _OTHER) for b in range(256))
 
@@ -71,9 +71,7 @@ class Encoder:
             lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of([len(ids) for ids in lists])
         data, bounds = flat_bytes(texts)
-        is_cut = _word_cuts(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(data, bounds)
         words = binary_column(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
@@ -99,20 +97,27 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    """For each place before, between and after bytes, whether the byte-level split pattern is sure to cut there.
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of some texts, and the places inside them where the byte-level split pattern is sure to cut.
 
     It cuts ahead of the last white space before a word, also behind it unless it is a blank, and between a letter
     and punctuation.
     """
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[bounds] = True
     classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     this, following = classes[:-1], classes[1:]
-    word_follows = following < _SPACE
+    word_follows = (following < _SPACE) & ~cuts[1:-1]
     last_break = (this == _LINE_BREAK) & word_follows
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = last_break | ((this == _SPACE) & word_follows)
+    cuts[:-2] |= last_break | ((this == _SPACE) & word_follows)
     cuts[1:-1] |= last_break | ((this == _LETTER) & (following == _PUNCTUATION))
-    return cuts
+    return np.flatnonzero(cuts)
+
+
+def _stays_whole(token: AddedToken) -> bool:
+    """Whether no cut falls in a special token, or in the white space before it."""
+    cuts = _word_cuts(*flat_bytes(pa.array([f"_ {token.content}_"])))
+    return len(cuts) == 2 and not token.lstrip and not token.rstrip
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
@@ -125,10 +130,7 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
         and not getattr(model, "continuing_subword_prefix", None)
         and not getattr(model, "end_of_word_suffix", None)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(
-            token.lstrip or token.rstrip or _word_cuts(np.frombuffer(f"{token.content}_".encode(), np.uint8)).any()
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and all(map(_stays_whole, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
