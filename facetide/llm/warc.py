@@ -67,7 +67,7 @@ def response_records(fetches: DataFrame) -> DataFrame:
     or payload is empty, and a null address or time leaves its field out.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
-    block = F.concat(F.concat_ws("", "http_head", F.lit(2 * LINE_END)).cast("binary"), payload)
+    block = F.concat(F.coalesce(F.concat("http_head", F.lit(2 * LINE_END)), F.lit("")).cast("binary"), payload)
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("fetched_at").cast("timestamp_ntz"))
     hashed = fetches.select(
         "origin",

@@ -34,7 +34,8 @@ def expected_digest(turns):
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
     learned = "".join(text or "" for _, role, text in turns if role == "assistant")
     formatted, _ = TEMPLATE.render((role or "", text or "") for _, role, text in turns)
-    return len(turns), sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest(), len(formatted)
+    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, learned))
+    return len(turns), of_turns, len(learned), of_loss, len(formatted)
 
 
 @given(st.lists(st.tuples(HOSTILE_TEXT, HOSTILE_TEXT), max_size=4))

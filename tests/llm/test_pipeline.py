@@ -40,5 +40,5 @@ def test_an_empty_table_passes_through(spark):
 
 
 def test_run_packs_most_of_a_data_folder(spark, sample_data):
-    packed = corpus_pipeline.run(spark, sample_data)
-    assert packed.select("doc_id").distinct().count() > spark.read.parquet(f"{sample_data}/documents.parquet").count() / 2
+    packed_ids = corpus_pipeline.run(spark, sample_data).select("doc_id").distinct()
+    assert packed_ids.count() > spark.read.parquet(f"{sample_data}/documents.parquet").count() / 2

@@ -93,8 +93,8 @@ def test_scores_equal_those_of_reading_bit_by_bit(spark, model):
 def test_unseen_prose_is_cheaper_than_its_shuffled_letters_and_learning_helps(spark, model):
     text = prose(60, 400_000)
     shuffled = "".join(random.Random(0).sample(text[:5_000], 5_000))
-    fluent, garbled = (row.bits_per_byte for row in score_texts(documents(spark, enumerate([text, shuffled])), model).collect())
-    assert fluent < 2 < 5 < garbled
+    fluent, garbled = sorted(score_texts(documents(spark, enumerate([text, shuffled])), model).collect())
+    assert fluent.bits_per_byte < 2 < 5 < garbled.bits_per_byte
     assert not np.allclose(model.weights, model.weights[0])
 
 

@@ -79,8 +79,9 @@ def test_query_matches_brute_force(spark, larger_data, sample_documents):
 @pytest.mark.parametrize("sizes", [WorkSizes(), FINELY_DIVIDED], ids=["standard", "finely divided"])
 def test_odd_rows(spark, sizes):
     passage, other, long = prose(1, 30), prose(2, 30), prose(3, 20_000)
-    rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (-5, passage + passage), (6, passage[:49]), (7, passage[:50])]
-    rows += [(8, other), (8, other), (None, other), (9, passage[:50] + other[:50]), (10, "é" * 40), (11, "x" + "é" * 30)]
+    rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (-5, passage + passage)]
+    rows += [(6, passage[:49]), (7, passage[:50]), (8, other), (8, other), (None, other)]
+    rows += [(9, passage[:50] + other[:50]), (10, "é" * 40), (11, "x" + "é" * 30)]
     rows += [(12, long), (13, long[-60:]), (14, "a" * 3_000), (15, "a" * 70), (16, "\0" * 55), (17, "\0" * 50)]
     rows += [(100 + n, f"{prose(n, 5)} {passage[: 30 + n]} {prose(n + 50, 5)}") for n in range(40)]
     assert removed_by_spark(spark, rows, 50, sizes) == bag(brute_force(rows, 50))

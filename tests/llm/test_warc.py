@@ -121,7 +121,8 @@ def test_an_address_cannot_add_a_field(spark):
 def test_files_round_trip(spark, responses, tmp_path):
     records = responses.union(derive_records(responses))
     write_warc(records, f"{tmp_path}/archive", records_per_file=4)
-    assert bag(read_warc(spark, f"{tmp_path}/archive").drop("origin").collect()) == bag(records.drop("origin").collect())
+    restored = read_warc(spark, f"{tmp_path}/archive")
+    assert bag(restored.drop("origin").collect()) == bag(records.drop("origin").collect())
 
 
 def test_records_gzipped_one_by_one_are_read_and_a_cut_off_file_fails(spark, tmp_path):
