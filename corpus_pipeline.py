@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. All but the last return the co
 those are called, and an empty table passes through them all. Texts of any length are read whole.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide.llm import queries
@@ -11,10 +13,13 @@ from facetide.llm.exact_dedup import drop_copies
 from facetide.llm.frames import store
 from facetide.llm.language import keep_identified
 from facetide.llm.mixing import mix
+from facetide.llm.packing import assemble_sequences, cut_pieces, pack
 from facetide.llm.simhash import drop_near_copies
+from facetide.llm.tokens import default_tokenizer_path
+from facetide.session import get_session
 
 # A text goes unless some language contains this share of its n-grams. Single letters alone give a quarter.
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +74,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each result is written as Parquet and read again."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but return the sequences themselves, with their token ids, in place of their layout."""
+    mixed, capacity = _apply(STAGES[:-1], spark, sf_dir), queries.SEQUENCE_TOKENS
+    pieces = cut_pieces(mixed, default_tokenizer_path(), capacity, queries.END_OF_DOCUMENT_ID)
+    return assemble_sequences(pack(pieces, capacity))
+
+
+def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    training_sequences(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
