@@ -40,5 +40,9 @@ def test_an_empty_table_passes_through(spark):
 
 
 def test_run_packs_most_of_a_data_folder(spark, sample_data):
-    packed_ids = corpus_pipeline.run(spark, sample_data).select("doc_id").distinct()
-    assert packed_ids.count() > spark.read.parquet(f"{sample_data}/documents.parquet").count() / 2
+    pieces = Counter((row.doc_id, row.length) for row in corpus_pipeline.run(spark, sample_data).collect())
+    assert len({doc_id for doc_id, _ in pieces}) > spark.read.parquet(f"{sample_data}/documents.parquet").count() / 2
+
+    sequences = corpus_pipeline.training_sequences(spark, sample_data).collect()
+    assert Counter(piece for row in sequences for piece in zip(row.doc_ids, row.lengths)) == pieces
+    assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 1_024 for row in sequences)
