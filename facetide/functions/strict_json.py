@@ -5,13 +5,17 @@ the first value. These expressions go through the variant type instead, which re
 
 Variants are slow, and nearly all text that a program wrote is *plain*: just the schema's fields, in order, in ASCII
 and without escapes. One regular expression proves that and cuts the values out.
+
+The variant parser refuses some valid JSON. Only text that it refused goes to Python, for a second opinion.
 """
 
 import re
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,6 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from facetide.functions.json_text import simplify_json
 from facetide.functions.numbers import is_finite
 from facetide.functions.times import parse_utc
 
@@ -40,14 +45,6 @@ _PLAIN_VALUES = {
 }
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count, where Spark would refuse the whole document.
-
-    Spark has no option for this on the expression and reads the setting when the plan runs, so it stays set.
-    """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _literal_map(entries: dict[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
 
@@ -83,19 +80,31 @@ def plain_values(stripped: Column, text: Column) -> Column:
     return F.when(F.octet_length(stripped) < F.octet_length(text), F.split(stripped, '"'))
 
 
-def parse_sealed(text: Column) -> Column:
-    """Parse ``[<text>, <hash of text>]``, for ``unseal`` to open. Text that is not well-formed UTF-8 gives null.
+def parsing_steps(text: Column, wanted: Column, as_type: str) -> list[Column]:
+    """Columns to add one after the other, so that each is computed once. The last is called ``_document``.
 
-    The parser stops after one value. Finding the hash in second place proves that the text held exactly one.
+    Where ``wanted``, that is the single JSON value of ``text`` as ``as_type``. It is null if there is none, or it has
+    another shape, or the text is not well-formed UTF-8.
     """
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal, F.lit("]")))
-
 
-def unseal(sealed: Column, text: Column, as_type: str) -> Column:
-    """The single JSON value of ``text`` as ``as_type``; null if there is none, or it has another shape."""
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", as_type))
+    @F.arrow_udf("string")
+    def second_opinion(texts: pa.Array) -> pa.Array:
+        simpler = pa.array([simplify_json(text) for text in texts.drop_null().to_pylist()], texts.type)
+        return pc.replace_with_mask(texts, texts.is_valid(), simpler)
+
+    # The parser stops after one value. Finding a hash of the text behind that proves that the text held exactly one.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), F.try_validate_utf8(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    is_doubtful = wanted & F.when(F.col("_sealed").isNull(), text.contains("}")).otherwise(text.contains("-0.0"))
+    document = F.when(F.col("_simpler").isNotNull(), F.try_parse_json("_simpler").try_cast(as_type)).when(
+        is_whole, F.try_variant_get("_sealed", "$[0]", as_type)
+    )
+    return [
+        F.when(wanted, F.try_parse_json(sealed)).alias("_sealed"),
+        second_opinion(F.when(is_doubtful, F.try_validate_utf8(text))).alias("_simpler"),
+        document.alias("_document"),
+    ]
 
 
 def untyped(schema: StructType) -> str:

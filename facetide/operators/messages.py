@@ -95,15 +95,12 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     Plain payloads all have the declared layout, so only the others are parsed and carry theirs through the shuffle.
     """
-    strict_json.accept_repeated_keys(messages.sparkSession)
-    text = F.col("text")
-    document = strict_json.unseal(F.col("sealed"), text, "map<string,variant>")
-    layout = F.map_entries(F.transform_values(document, lambda _, node: strict_json.json_type(node)))
+    parsed = messages.withColumn("is_plain", strict_json.is_plain(_payload_text(), FACE_EVENT))
+    for step in strict_json.parsing_steps(_payload_text(), ~F.col("is_plain"), "map<string,variant>"):
+        parsed = parsed.select("*", step)
+    layout = F.map_entries(F.transform_values("_document", lambda _, node: strict_json.json_type(node)))
     layouts = (
-        messages.withColumn("text", _payload_text())
-        .withColumn("is_plain", strict_json.is_plain(text, FACE_EVENT))
-        .withColumn("sealed", F.when(~F.col("is_plain"), strict_json.parse_sealed(text)))
-        .select("message_id", "publish_time", "is_plain", layout.alias("layout"))
+        parsed.select("message_id", "publish_time", "is_plain", layout.alias("layout"))
         .distinct()
         .groupBy(date_at(F.col("publish_time")).alias("publish_day"), "is_plain", "layout")
         .agg(F.count("*").alias("messages"), F.min("publish_time").alias("first"), F.max("publish_time").alias("last"))

@@ -29,7 +29,6 @@ class JsonValidator:
 
     def judge(self, rows: DataFrame, text: Column) -> DataFrame:
         """Parse and judge the ``text`` of every row. No row is dropped."""
-        strict_json.accept_repeated_keys(rows.sparkSession)
         judged = rows.withColumn("_text", text)
         for columns in self._steps:
             judged = judged.select("*", *columns)
@@ -49,8 +48,7 @@ def _reading_steps(schema: StructType) -> list[list[Column]]:
     return [
         [(strict_json.strip_plain(text, schema) if has_plain_form else text).alias("_stripped")],
         [strict_json.plain_values(F.col("_stripped"), text).alias("_plain")],
-        [F.when(plain.isNull(), strict_json.parse_sealed(text)).alias("_sealed")],
-        [strict_json.unseal(F.col("_sealed"), text, strict_json.untyped(schema)).alias("_document")],
+        *([step] for step in strict_json.parsing_steps(text, plain.isNull(), strict_json.untyped(schema))),
         [strict_json.exactly(document[field.name], field.dataType).alias(f"_parsed_{field.name}") for field in schema],
         [(plain.isNotNull() | document.isNotNull()).alias("_is_object")],
         [computed_once({"_absent": F.when(document.isNotNull(), absent)})],

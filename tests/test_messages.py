@@ -62,6 +62,24 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     assert rows_of(kinds) == [("null", 1), ("number", 1)]
 
 
+def test_valid_payloads_beyond_the_limits_of_the_usual_parser(spark):
+    extras = [b'"x":' + b"[" * depth + b"]" * depth for depth in (1_200, 100_000)]
+    extras += [b'"x":' + b"7" * 1_200, b'"' + b"k" * 60_000 + b'":1']
+    flawed = [extra.replace(b"[]", b"[1,]").replace(b":7", b":07").replace(b'k":', b'\\q":') for extra in extras]
+    judged = judge_messages(_messages(spark, [payload()[:-1] + b"," + extra + b"}" for extra in extras + flawed]))
+    expected = [(number, 5, None) if number < len(extras) else (number, None, "not_object") for number in range(8)]
+    assert_same_rows(judged.select("message_id", "joy_likelihood", "reason"), expected)
+
+    long_confidence = payload().replace(b"0.9", b"0." + b"3" * 1_200)
+    _assert_judged_like_python(spark, [long_confidence, long_confidence.replace(b"}", b',"x":1}')])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_negative_zero_keeps_its_sign(spark):
+    (event,) = parse_messages(_messages(spark, [payload(confidence=-0.0)])).collect()
+    assert repr(event["face_detection_confidence"]) == "-0.0"
+
+
 def test_strict_mode_names_the_invalid_message(spark):
     assert parse_messages(_messages(spark, [payload()]), strict=True).count() == 1
     with pytest.raises(SparkRuntimeException, match="invalid message 1 bad_value joy_likelihood"):
