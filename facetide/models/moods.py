@@ -21,8 +21,6 @@ MOOD_CENTRES = record(required("mood", IntegerType()), *(required(name, DoubleTy
 # Where the search starts, as joy, surprise, anger and sorrow: calm, glad, surprised, angry, sad and delighted.
 STARTING_CENTRES = ((1, 1, 1, 1), (5, 1, 1, 1), (1, 5, 1, 1), (1, 1, 5, 1), (1, 1, 1, 5), (5, 5, 1, 1))
 
-_MAX_ITERATIONS = 1_000
-
 
 def grade_combinations(images: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The number of confident, fully rated ``faces`` with each combination of grades."""
@@ -37,7 +35,7 @@ def fit_centres(combinations: DataFrame, starts: Sequence[Sequence[float]] = STA
     table = np.array(sorted(combinations.select(*LIKELIHOODS, "faces").collect()), float)
     points, weights = np.hsplit(table.reshape(-1, len(LIKELIHOODS) + 1), [len(LIKELIHOODS)])
     centres = np.array(starts, float)
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         nearest = np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
         members = (np.eye(len(centres))[nearest] * weights).T
         sizes = members.sum(axis=1, keepdims=True)

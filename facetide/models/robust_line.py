@@ -1,9 +1,9 @@
 """For each series, the line with the least mean absolute error, which stray values sway less than least squares.
 
-A series that is known to be short is solved exactly inside a task. A longer one stays spread over the cluster and is
-solved by aggregation and disaggregation (Park and Klabjan, Machine Learning 105, 2016): its points are grouped into
-cells, and the best line through the cells' centres has an error that no line can beat on the points themselves.
-Each pass splits the cells along the last line, until that line's true error is close to this bound.
+Series of any length stay spread over the cluster, and are solved by aggregation and disaggregation (Park and Klabjan,
+Machine Learning 105, 2016). Points are grouped into cells, and the best line through the cells' centres has an error
+that no line can beat on the points themselves. Each pass splits the cells along the last line, until that line's true
+error is close to this bound.
 """
 
 from typing import NamedTuple
@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetide.operators.series import shifted_pairs
-from facetide.operators.skew import HeavyKeys, join_lookup, split_by_group_size
-from facetide.sources.scratch import materialize
+from facetide.operators.skew import HeavyKeys, join_lookup
+from facetide.sources.scratch import materialize, materialize_measured
 
-# A long series is done once its line's error is within this share of the bound, plus this absolute amount.
+# A series is done once its line's error is within this share of the bound, plus this absolute amount.
 _RELATIVE_GAP = 0.002
 _ABSOLUTE_GAP = 1e-5
 
 _CELLS_PER_DEVIATION = 8
-_MAX_PASSES = 40
-_MAX_TANGENTS = 200
+
+# A point's side of each line so far is one bit of a 64-bit number.
+_MAX_PASSES = 62
 
 
 class _Tangent(NamedTuple):
@@ -53,11 +54,14 @@ def least_absolute_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tu
         return _Tangent(signed @ up[order], signed @ across[order]), residuals[order[through.searchsorted(half)]]
 
     left, right = halve(across)[0], halve(-across)[0]
-    for _ in range(_MAX_TANGENTS):
+    tried = set()
+    while True:
         slope = (left.height - right.height) / (left.fall - right.fall)
         tangent, level = halve(up - slope * across)
-        if tangent.fall == 0 or tangent.at(slope) <= max(left.at(slope), right.at(slope)) * (1 + 1e-12):
+        # A slope comes up again only if nothing but rounding parts the curve from its tangents there.
+        if slope in tried or tangent.fall == 0 or tangent.at(slope) <= max(left.at(slope), right.at(slope)):
             break
+        tried.add(slope)
         left, right = (tangent, right) if tangent.fall > 0 else (left, tangent)
     intercept = y_pivot + level - slope * x_pivot
     return slope, intercept, np.average(np.abs(y - (intercept + slope * x)), weights=weights)
@@ -76,29 +80,13 @@ def _best_line(points: Column) -> Column:
 def fit_robust_lines(points: DataFrame) -> DataFrame:
     """Predict each series' second side from its first: ``pairs``, ``slope``, ``intercept`` and ``mean_abs_error``.
 
-    A series needs at least two different readings on its first side.
+    A series needs at least two different readings on its first side. Only lines that are proved to be nearly the best
+    are returned; if one cannot be, the job fails.
     """
-    pairs = shifted_pairs(points).select("series_id", "x", "y")
-    heavy = HeavyKeys.find(points, ["series_id"])
-    if not heavy:
-        return _fit_short_series(pairs)
-    short, long = split_by_group_size(materialize(pairs), heavy)
-    return _fit_short_series(short).unionByName(_fit_long_series(materialize(long), heavy))
-
-
-def _fit_short_series(pairs: DataFrame) -> DataFrame:
-    point = F.struct("x", "y", F.lit(1.0).alias("weight"))
-    series = pairs.groupBy("series_id").agg(
-        F.count("*").alias("pairs"),
-        F.sort_array(F.collect_list(point)).alias("points"),
-        (F.min("x") < F.max("x")).alias("has_slope"),
-    )
-    fitted = series.where("has_slope").withColumn("line", _best_line(F.col("points")))
-    return fitted.select("series_id", "pairs", "line.*")
+    pairs = materialize(shifted_pairs(points).select("series_id", "x", "y"))
+    heavy = HeavyKeys.find(pairs, ["series_id"])
 
-
-def _fit_long_series(pairs: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Each series' state is a ``frame`` around its mean and the ``lines`` tried so far, newest first, in that frame."""
+    # Each series' state is a frame around its mean, and the lines tried so far in that frame, newest first.
     frame = F.struct(
         *(F.avg(axis).alias(axis) for axis in "xy"), *(F.stddev_pop(axis).alias(f"{axis}_scale") for axis in "xy")
     )
@@ -109,11 +97,12 @@ def _fit_long_series(pairs: DataFrame, heavy: HeavyKeys) -> DataFrame:
         .select("series_id", "frame", F.array().cast("array<struct<slope:double,intercept:double>>").alias("lines"))
     )
     tried = F.get("lines", 0)
+    is_close = F.col("error") <= F.col("proposal.mean_abs_error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
+    is_done = F.coalesce(is_close, F.lit(False))
     results = None
-    for passes in range(1, _MAX_PASSES + 1):
-        state = materialize(_try_lines(join_lookup(pairs, materialize(unsettled), ["series_id"], heavy=heavy)))
-        is_close = F.col("error") <= F.col("proposal.mean_abs_error") * (1 + _RELATIVE_GAP) + _ABSOLUTE_GAP
-        is_done = F.coalesce(is_close, F.lit(False)) | F.lit(passes == _MAX_PASSES)
+    for _ in range(_MAX_PASSES):
+        framed = join_lookup(pairs, unsettled, ["series_id"], heavy=heavy)
+        state, left = materialize_measured(_try_lines(framed), series=F.count_if(~is_done))
         settled = state.where(is_done).select(
             "series_id",
             "pairs",
@@ -122,11 +111,11 @@ def _fit_long_series(pairs: DataFrame, heavy: HeavyKeys) -> DataFrame:
             F.col("error").alias("mean_abs_error"),
         )
         results = settled if results is None else results.union(settled)
+        if not left["series"]:
+            return results
         lines = F.array_prepend("lines", F.struct("proposal.slope", "proposal.intercept"))
         unsettled = state.where(~is_done).select("series_id", "frame", lines.alias("lines"))
-        if unsettled.isEmpty():
-            break
-    return results
+    raise ArithmeticError(f"the lines of {left['series']} series are not settled after {_MAX_PASSES} passes")
 
 
 def _try_lines(framed: DataFrame) -> DataFrame:

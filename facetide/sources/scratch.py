@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from facetide.session import is_local
 from facetide.sources import files
+from facetide.sources.tables import table_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,10 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    table_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also take some aggregates of all rows while they are written."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return stored, seen.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of a ``with`` block. Lost partitions are recomputed from their lineage."""

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+from facetide.models import robust_line
 from facetide.models.robust_line import fit_robust_lines, least_absolute_line
 from facetide.operators.clipping import sigma_clip
 from facetide.operators.series import correlate_sides, summarize_sides
@@ -88,3 +89,9 @@ def test_robust_lines_of_odd_series(spark, odd_data):
 
 def test_robust_lines_of_sample_data(spark, larger_data):
     _assert_nearly_best(series.series_robust_line_fit(spark, larger_data), table(larger_data, "series_points"))
+
+
+def test_a_line_that_is_not_proved_good_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(robust_line, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="1 series are not settled"):
+        fit_robust_lines(frame(spark, side(1, "first", [1, 2, 3]) + side(1, "second", [5, 1, 4]), SERIES_POINT))
