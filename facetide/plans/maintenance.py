@@ -14,6 +14,7 @@ from facetide.operators.windows import collect_panes, merge_panes
 from facetide.plans.ingestion import recorded_detections
 from facetide.schemas import IMAGE_TABLE, WINDOW_KEY, WINDOW_TABLE, record, required
 from facetide.settings import Thresholds, Windowing
+from facetide.sources import files
 from facetide.sources.tables import read_table
 from facetide.sources.versioned import VersionedTable
 
@@ -74,18 +75,33 @@ def _upload_day() -> Column:
     return F.coalesce(format_day(event_time(F.col("upload_ts"))), F.lit("unknown"))
 
 
-def image_export(spark: SparkSession, export: str) -> VersionedTable:
-    """An export of the image table: a folder of JSON lines per UTC day, and one for rows without a plausible time."""
-    return VersionedTable(spark, export, IMAGE_TABLE, day=_upload_day(), file_format="json")
+def read_export(spark: SparkSession, export: str) -> DataFrame:
+    """The images in an export."""
+    return spark.read.json(export, IMAGE_TABLE, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def export_images(spark: SparkSession, image_table: str, export: str) -> DataFrame:
-    """Export the image table, replacing the days it has. Returns a manifest made from the exported files."""
-    table = image_export(spark, export)
-    table.replace_days(read_table(spark, image_table, IMAGE_TABLE))
+    """Export the image table as a folder of JSON lines per UTC day, and return a manifest made from those files.
+
+    Rows without a plausible time go to ``day=unknown``. Any reader sees each row once: a day that was exported before
+    is swapped for its new folder, and the old one is kept outside the export, in ``<export>-replaced``.
+    """
+    draft = files.OwnPath(spark, export, "_draft")
+    try:
+        images = read_table(spark, image_table, IMAGE_TABLE)
+        images.withColumn("day", _upload_day()).write.partitionBy("day").json(draft.path)
+        days = [name for name in files.list_names(spark, draft.path) if name.startswith("day=")]
+        exported_before = set(days) & set(files.list_names(spark, export))
+        kept = files.folder_for_replaced(spark, export) if exported_before else None
+        for day in days:
+            if day in exported_before:
+                files.rename(spark, f"{export}/{day}", f"{kept}/{day}")
+            files.rename(spark, f"{draft.path}/{day}", f"{export}/{day}")
+    finally:
+        draft.remove()
     faces = list_length(F.col("faces_info"))
     return (
-        table.read()
+        read_export(spark, export)
         .groupBy(_upload_day().alias("upload_day"))
         .agg(
             F.count("*").alias("images"),

@@ -45,6 +45,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A location with the scheme and host that the session would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
+def set_modification_time(spark: SparkSession, path: str, epoch_seconds: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_seconds * 1_000, -1)
+
+
+def folder_for_replaced(spark: SparkSession, table: str) -> str:
+    """A new folder in ``<table>-replaced``, which keeps what a job takes out of the table. No job ever empties it."""
+    folder = f"{table.rstrip('/')}-replaced/{uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

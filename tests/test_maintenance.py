@@ -56,11 +56,13 @@ def test_a_backfill_replaces_its_days_and_leaves_the_files_of_others(spark, tmp_
 
 
 def test_an_export_reads_back_exactly_and_is_not_doubled(spark, tmp_path, odd_data):
+    export, images = tmp_path / "export", rows_of(load(spark, odd_data, "stored_images"))
     for _ in range(2):
-        maintenance.export_images(spark, table_path(odd_data, "stored_images"), str(tmp_path))
-    export = maintenance.image_export(spark, str(tmp_path))
-    assert_same_rows(export.read(), rows_of(load(spark, odd_data, "stored_images")), tolerance=0)
-    assert {"2025-03-09", "unknown"} < export.folders().keys()
+        manifest = maintenance.export_images(spark, table_path(odd_data, "stored_images"), str(export))
+    assert_same_rows(maintenance.read_export(spark, str(export)), images, tolerance=0)
+    assert sum(len(file.read_bytes().splitlines()) for file in export.rglob("*.json")) == len(images)
+    days = {f"day={day}" for day, *_ in rows_of(manifest)}
+    assert {folder.name for folder in export.iterdir()} == days > {"day=2025-03-09", "day=unknown"}
 
 
 def test_merging_the_same_uploads_again_keeps_every_image(spark, tmp_path, odd_data):
