@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from facetide.functions.numbers import at_least
-from facetide.schemas import CONFIDENCE, LIKELIHOOD_OF, LIKELIHOODS
+from facetide.schemas import CONFIDENCE, EMOTIONS, LIKELIHOOD_OF, LIKELIHOODS
 from facetide.settings import Thresholds
 
 OBJECT_SCHEME = "gs://"
@@ -55,3 +55,8 @@ def shows(emotion: str, thresholds: Thresholds) -> Column:
     """Whether the row's face is confident and likely enough to show an emotion. Never null."""
     likely = F.col(LIKELIHOOD_OF[emotion]) >= thresholds.min_likelihood
     return F.coalesce(is_confident(thresholds) & likely, F.lit(False))
+
+
+def shows_any(thresholds: Thresholds) -> Column:
+    """Whether the row's face gives at least one hit. Never null."""
+    return F.greatest(*(shows(emotion, thresholds) for emotion in EMOTIONS))

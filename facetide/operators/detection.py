@@ -81,12 +81,12 @@ def first_deliveries(uploads: DataFrame, details: Sequence[str]) -> DataFrame:
     return events.select("event_id", "first.*", "deliveries")
 
 
-def look_up_detections(uploads: DataFrame, responses: DataFrame) -> DataFrame:
-    """Detections of upload events from the detector's recorded responses. Every delivery gives one row.
+def look_up_detections(uploads: DataFrame, answers: DataFrame) -> DataFrame:
+    """Detections of upload events from the ``first_successes`` of the detector. Every delivery gives one row.
 
     ``upload_ts`` is when processing began, and ``publish_time`` when the faces were known.
     """
-    return join_lookup(uploads, first_successes(responses), ["event_id"], "left").withColumns(
+    return join_lookup(uploads, answers, ["event_id"], "left").withColumns(
         {
             "file_path": object_uri(F.col("bucket"), F.col("name")),
             "upload_ts": to_epoch(F.col("received_at")),

@@ -16,19 +16,39 @@ EARLY, ON_TIME, LATE = "EARLY", "ON_TIME", "LATE"
 
 
 class Arrivals:
-    """When hits arrived, given as distinct, ascending ``instants`` and the number of hits at each."""
+    """When hits arrived, given as distinct, ascending ``instants`` and the number of hits at each.
+
+    ``seconds_asked`` gathers the seconds on whose exact instants some answer depended.
+    """
 
     def __init__(self, instants: np.ndarray, counts: np.ndarray) -> None:
         self._instants = instants
         self._through = counts.cumsum()
         self.total = int(self._through[-1])
+        self.seconds_asked: set[int] = set()
 
     def time_of(self, rank: int) -> int:
         """When the hit of this rank arrived."""
-        return int(self._instants[self._through.searchsorted(rank, "right")])
+        instant = self._instant_at(rank)
+        self.seconds_asked.add(instant // MICROS)
+        return instant
 
     def count_before(self, instant: int) -> int:
         """How many hits arrived strictly before an instant."""
+        self.seconds_asked.add(instant // MICROS)
+        return self._rank_at(instant)
+
+    def seconds_of(self, first: int, stop: int) -> Iterator[tuple[int, int, int]]:
+        """Each second in which hits of these ranks arrived, with the number of hits before it and in it."""
+        while first < stop:
+            second = self._instant_at(first) // MICROS
+            earlier, first = self._rank_at(second * MICROS), self._rank_at((second + 1) * MICROS)
+            yield second, earlier, first - earlier
+
+    def _instant_at(self, rank: int) -> int:
+        return int(self._instants[self._through.searchsorted(rank, "right")])
+
+    def _rank_at(self, instant: int) -> int:
         position = self._instants.searchsorted(instant)
         return int(self._through[position - 1]) if position else 0
 
@@ -46,14 +66,6 @@ class Cut(NamedTuple):
         """The rank after the last hit."""
         return self.first + self.size * self.panes
 
-    def no_larger_than(self, size: int) -> Iterator["Cut"]:
-        """The same hits in panes of at most ``size``."""
-        size = min(size, self.size)
-        full, rest = divmod(self.stop - self.first, size)
-        yield Cut(self.first, size, self.timing, full)
-        if rest:
-            yield Cut(self.stop - rest, rest, self.timing)
-
 
 def early_cuts(hits: Arrivals, policy: FiringPolicy, now: int, has_ended: bool) -> Iterator[Cut]:
     """Cut the hits from before the window's end. ``now`` is the last instant at which a pane can be early so far."""

@@ -3,15 +3,15 @@
 Rows reach Python in Arrow batches, and only the columns that are asked for.
 """
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
-import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -39,17 +39,20 @@ class RowProcessor(Protocol):
         """Yield any number of output rows for one input row."""
 
 
-class Combiner(Protocol):
-    """An aggregate written in Python. The order and grouping in which rows are combined must not matter to it."""
+class Accumulator(Protocol):
+    """An aggregate written in Python, whose state is any picklable object. Order and grouping must not matter to it."""
 
-    def summarize(self, rows: pd.DataFrame) -> Any:
-        """Reduce some of a window's rows to a small, picklable summary."""
+    def start(self) -> Any:
+        """The state of no rows."""
+
+    def add(self, state: Any, row: dict[str, Any]) -> Any:
+        """The state with one more row. It may be changed in place."""
 
     def merge(self, left: Any, right: Any) -> Any:
-        """Join two summaries."""
+        """Join two states."""
 
-    def finish(self, summary: Any) -> tuple:
-        """Turn the summary of a whole window into its result."""
+    def finish(self, state: Any) -> tuple:
+        """Turn the state of a whole window into its result."""
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -120,41 +123,42 @@ def process_rows(
 
 
 def fold_per_window(
-    rows: DataFrame, combiner: Combiner, schema: StructType | str, windowing: Windowing = Windowing()
+    rows: DataFrame, accumulator: Accumulator, schema: StructType | str, windowing: Windowing = Windowing()
 ) -> DataFrame:
-    """Fold each window's rows with a Python combiner into one row of its bounds and ``schema``.
+    """Fold each window's rows with a Python accumulator into one row of its bounds and ``schema``.
 
-    Rows are summarized where they are read and the summaries are merged in two stages, so no task sees a whole window.
+    Rows are added up where they are read and the states are merged in two stages, so no task sees a whole window.
     """
-    names = rows.columns
-    result = _as_struct(schema)
+    names, states = rows.columns, "start long, state binary"
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def as_batches(windows: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
+        pickled = ({"start": start, "state": cloudpickle.dumps(state)} for start, state in windows)
+        return (pa.RecordBatch.from_pylist(list(chunk)) for chunk in batched(pickled, _ROWS_PER_OUTPUT_BATCH))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [(start, pickle.dumps(combiner.summarize(part[names]))) for start, part in batch.groupby("_start")]
-            yield pd.DataFrame(parts, columns=["start", "summary"])
-
-    @F.pandas_udf("binary")
-    def merge(summaries: pd.Series) -> bytes:
-        return pickle.dumps(reduce(combiner.merge, map(pickle.loads, summaries)))
-
-    @F.pandas_udf(result)
-    def finish(summaries: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([combiner.finish(pickle.loads(summary)) for summary in summaries], columns=result.names)
-
-    return (
-        with_window(rows, windowing)
-        .select(*names, F.unix_seconds("window_start").alias("_start"))
-        .mapInPandas(summarize, "start long, summary binary")
-        .withColumn("merge_group", F.spark_partition_id() % _FOLD_MERGE_GROUPS)
-        .groupBy("start", "merge_group")
-        .agg(merge("summary").alias("summary"))
-        .groupBy("start")
-        .agg(merge("summary").alias("summary"))
-        .select(
-            F.timestamp_seconds("start").alias("window_start"),
-            F.timestamp_seconds(F.col("start") + windowing.size_seconds).alias("window_end"),
-            finish("summary").alias("result"),
+            windows = {}
+            for start, *values in zip(*map(_as_python, batch.columns), strict=True):
+                state = windows[start] if start in windows else accumulator.start()
+                windows[start] = accumulator.add(state, dict(zip(names, values, strict=True)))
+            yield from as_batches(windows.items())
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in zip(*map(_as_python, batch.columns), strict=True))
+        return as_batches(
+            (start, reduce(accumulator.merge, (cloudpickle.loads(state) for _, state in own)))
+            for start, own in groupby(parts, itemgetter(0))
         )
-        .select("window_start", "window_end", "result.*")
-    )
+
+    def finish(state: bytes) -> tuple:
+        return accumulator.finish(cloudpickle.loads(state))
+
+    merged = with_window(rows, windowing).select(F.unix_seconds("window_start"), *names).mapInArrow(add, states)
+    for groups in (_FOLD_MERGE_GROUPS, 1):
+        grouped = merged.withColumn("group", F.spark_partition_id() % groups).repartition("start", "group")
+        merged = grouped.drop("group").sortWithinPartitions("start").mapInArrow(merge, states)
+    bounds = {
+        "window_start": F.timestamp_seconds("start"),
+        "window_end": F.timestamp_seconds(F.col("start") + windowing.size_seconds),
+    }
+    return map_rows(merged.withColumns(bounds), finish, ["state"], schema, keep=list(bounds))

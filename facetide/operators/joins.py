@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetide.operators.skew import PART, in_listable_parts, join_side_table
+from facetide.operators.skew import join_side_table
 
 # The most rows that may be folded into a side input, which has to fit in one row.
 MAX_SIDE_INPUT_ROWS = 100_000
@@ -16,8 +16,7 @@ def cogroup(inputs: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row per key found in any input, with one sorted list per input, named by its tag.
 
     An entry is the input's one other column, or a struct if it has several. Repeats and nulls stay, null keys form a
-    group, and an input without the key gives an empty list. No rows are paired, so nothing multiplies. A key with
-    more entries than a row can hold continues on further rows.
+    group, and an input without the key gives an empty list. No rows are paired, so nothing multiplies.
     """
 
     def tagged(tag: str, rows: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def cogroup(inputs: Mapping[str, DataFrame], key: str) -> DataFrame:
         (tagged(tag, rows) for tag, rows in inputs.items()),
     )
     lists = (F.sort_array(F.collect_list(tag)["entry"]).alias(tag) for tag in inputs)
-    return in_listable_parts(stacked, [key]).groupBy(key, PART).agg(*lists).drop(PART)
+    return stacked.groupBy(key).agg(*lists)
 
 
 def collect_side_input(rows: DataFrame, name: str, max_rows: int = MAX_SIDE_INPUT_ROWS) -> DataFrame:

@@ -2,16 +2,15 @@
 
 Where a pane begins depends on all earlier hits of its window, and a busy topic has just a few windows open. Handing
 each window to one task would not scale, so its hits are divided by their second of arrival. The cuts are found from
-the distinct arrival instants alone, and joined back to the hits, which are ranked within their second.
+a summary of each second (see ``timelines``), and joined back to the hits, which are ranked within their second.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,28 +18,18 @@ from facetide.functions.times import MICROS
 from facetide.operators.firing import Arrivals, Cut, early_cuts, late_cuts
 from facetide.operators.ordering import BEFORE, rank_within
 from facetide.operators.skew import HeavyKeys, join_lookup
+from facetide.operators.timelines import walk_seconds
 from facetide.operators.windows import pane_columns
 from facetide.schemas import WINDOW_KEY
-from facetide.session import MAX_LIST_LENGTH
+from facetide.session import HEAVY_KEY_ROWS
 from facetide.settings import FiringPolicy, Windowing
 
-_SECOND_KEY = ("ends_at", "emotion", "is_late", "second")
+# The ``phase`` of a hit is whether it is late.
+_SECOND_KEY = ("ends_at", "emotion", "phase", "second")
 
-# A cut as it applies to one second: the hits from rank ``first`` to before ``stop`` fill panes of ``size``, numbered
-# from ``pane_index``. Ranks count within the second, so ``first`` is negative where the cut began earlier.
-_CUT_COLUMNS = {
-    "ends_at": "long",
-    "emotion": "string",
-    "is_late": "boolean",
-    "second": "long",
-    "first": "long",
-    "stop": "long",
-    "size": "long",
-    "pane_index": "int",
-    "timing": "string",
-}
-
-_CUTS_PER_BATCH = 10_000
+# A cut as it applies to one second with so many ``hits``: those from rank ``first`` to before ``stop`` fill panes of
+# ``size``, numbered from ``pane_index``. Ranks count within the second, so ``first`` may be negative.
+_CUT_COLUMNS = "phase boolean, hits long, first long, stop long, size long, pane_index int, timing string"
 
 
 @dataclass(frozen=True)
@@ -60,19 +49,21 @@ def assign_panes(
     """Add each hit's ``pane_index``, from 0, and its pane's ``timing``, which is null while the hit still waits.
 
     The hits need their window, ``message_id`` and ``publish_time``, and an ``arrival`` on the clock of the delays.
-    A delay that runs out fires ahead of a hit that arrives at the same instant. A pane with more hits than a row
-    can hold fires as several.
+    A delay that runs out fires ahead of a hit that arrives at the same instant.
     """
     keyed = hits.withColumns(
         {
             "ends_at": F.unix_micros("window_end"),
-            "is_late": F.col("publish_time") >= F.col("window_end"),
+            "phase": F.col("publish_time") >= F.col("window_end"),
             "second": F.unix_seconds("arrival"),
         }
     )
-    cutter = _Cutter(policy, windowing.lateness_seconds * MICROS, clock, MAX_LIST_LENGTH.of(hits.sparkSession))
-    cuts = _arrivals_by_second(keyed).mapInPandas(cutter.cut, ", ".join(map(" ".join, _CUT_COLUMNS.items())))
-    heavy = HeavyKeys.find(keyed, _SECOND_KEY)
+    cutter = _Cutter(policy, windowing.lateness_seconds * MICROS, clock)
+    arrivals = keyed.withColumn("instant", F.col("arrival"))
+    cuts, measured = walk_seconds(arrivals, ["ends_at", "emotion"], cutter.cut, _CUT_COLUMNS, busiest=F.max("hits"))
+    heavy = HeavyKeys(_SECOND_KEY, HEAVY_KEY_ROWS.of(hits.sparkSession))
+    if (measured["busiest"] or 0) > heavy.limit:
+        heavy = HeavyKeys.find(cuts.where(F.col("first") <= 0), _SECOND_KEY, weight=F.col("hits"))
     ranked = rank_within(keyed, _SECOND_KEY, ["arrival", "message_id"], heavy=heavy)
     earlier_panes = F.call_function("div", F.col(BEFORE) - F.col("first"), F.col("size"))
     return (
@@ -88,61 +79,28 @@ def fired_panes(assigned: DataFrame) -> DataFrame:
     return fired.groupBy(*WINDOW_KEY, "pane_index", "timing").agg(*pane_columns())
 
 
-def _arrivals_by_second(keyed: DataFrame) -> DataFrame:
-    """Each second's distinct ``instants`` with their ``counts`` of hits. A window's seconds follow each other."""
-    # Partitions that are small in bytes are still slow in Python, so their number is fixed rather than adaptive.
-    tasks = keyed.sparkSession.sparkContext.defaultParallelism
-    return (
-        keyed.groupBy(*_SECOND_KEY, F.unix_micros("arrival").alias("instant"))
-        .count()
-        .groupBy(*_SECOND_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("instant", "count"))).alias("arrivals"))
-        .select(*_SECOND_KEY, F.col("arrivals.instant").alias("instants"), F.col("arrivals.count").alias("counts"))
-        .repartition(tasks, "ends_at", "emotion")
-        .sortWithinPartitions(*_SECOND_KEY)
-    )
-
-
 @dataclass(frozen=True)
 class _Cutter:
-    """Applies the policy to the rows of ``_arrivals_by_second``, one window and emotion at a time."""
+    """Applies the policy to the seconds of one window and emotion."""
 
     policy: FiringPolicy
     lateness: int
     clock: Clock
-    max_size: int
-
-    def cut(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seconds = (second for batch in batches for second in batch.itertuples(index=False))
-        windows = groupby(seconds, attrgetter("ends_at", "emotion"))
-        rows = ((end, emotion, *row) for (end, emotion), own in windows for row in self._cut_window(end, own))
-        for chunk in batched(rows, _CUTS_PER_BATCH):
-            yield pd.DataFrame(chunk, columns=list(_CUT_COLUMNS))
-
-    def _cut_window(self, ends_at: int, seconds: Iterable[tuple]) -> Iterator[tuple]:
-        index, is_waiting = 0, False
-        for is_late, phase in groupby(seconds, attrgetter("is_late")):
+
+    def cut(self, window: tuple, seconds: Iterator[tuple], relied_on: set[int]) -> Iterator[tuple]:
+        ends_at, index, is_waiting = window[0], 0, False
+        for is_late, phase in groupby(seconds, attrgetter("phase")):
             instants, counts = zip(*map(attrgetter("instants", "counts"), phase), strict=True)
             hits = Arrivals(np.concatenate(instants), np.concatenate(counts))
             # Late hits never overtake early ones.
             for cut in [Cut(0, hits.total, None)] if is_waiting else self._cut_phase(hits, ends_at, is_late):
-                for second, earlier in _seconds_of(cut, hits):
-                    yield is_late, second, cut.first - earlier, cut.stop - earlier, cut.size, index, cut.timing
+                for second, earlier, own in hits.seconds_of(cut.first, cut.stop):
+                    yield second, is_late, own, cut.first - earlier, cut.stop - earlier, cut.size, index, cut.timing
                 index, is_waiting = index + cut.panes, cut.timing is None
+            relied_on |= hits.seconds_asked
 
     def _cut_phase(self, hits: Arrivals, ends_at: int, is_late: bool) -> Iterator[Cut]:
         topic, wall = self.clock.topic, self.clock.wall
         if is_late:
-            cuts = late_cuts(hits, self.policy, wall or topic, has_expired=ends_at + self.lateness <= topic)
-        else:
-            cuts = early_cuts(hits, self.policy, wall or min(topic, ends_at - 1), has_ended=ends_at <= topic)
-        return (piece for cut in cuts for piece in cut.no_larger_than(self.max_size))
-
-
-def _seconds_of(cut: Cut, hits: Arrivals) -> Iterator[tuple[int, int]]:
-    """Each second in which some of a cut's hits arrived, with the number of hits before it."""
-    rank = cut.first
-    while rank < cut.stop:
-        second = hits.time_of(rank) // MICROS
-        yield second, hits.count_before(second * MICROS)
-        rank = hits.count_before((second + 1) * MICROS)
+            return late_cuts(hits, self.policy, wall or topic, has_expired=ends_at + self.lateness <= topic)
+        return early_cuts(hits, self.policy, wall or min(topic, ends_at - 1), has_ended=ends_at <= topic)

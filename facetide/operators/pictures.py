@@ -1,6 +1,8 @@
-"""Grey pictures, and a stand-in detector with which a deployment can be tried before it has a real one."""
+"""Grey pictures, and stand-in detectors with which a deployment can be tried before it has a real one."""
 
 import re
+from hashlib import sha256
+from itertools import batched, islice
 
 import numpy as np
 
@@ -33,3 +35,14 @@ class BrightnessDetector:
         in_bands = (levels[(low <= levels) & (levels <= high)] for low, high in self.BANDS)
         peaks = (int(found[-1]) for found in in_bands if found.size)
         return [Annotation(peak / 256, *((peak + step) % 6 for step in range(4))) for peak in peaks]
+
+
+class DigestDetector:
+    """Makes up to four "faces" from the SHA-256 of an object's URI, and fails for one URI in 32. It fetches nothing."""
+
+    def __call__(self, uri: str) -> list[Annotation]:
+        failure, number, *values = sha256(uri.encode()).digest()
+        if failure < 8:
+            raise OSError(f"could not fetch {uri}")
+        faces = islice(batched(values, 5), number % 5)
+        return [Annotation((256 + score) / 512, *(code % 6 for code in codes)) for score, *codes in faces]

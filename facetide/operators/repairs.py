@@ -8,7 +8,7 @@ from facetide.functions.numbers import is_finite
 from facetide.operators.detection import first_deliveries
 from facetide.operators.emotions import datable, face_events
 from facetide.operators.messages import distinct_face_events, parse_messages
-from facetide.operators.skew import PART, in_listable_parts, join_lookup
+from facetide.operators.skew import join_lookup
 from facetide.schemas import CONFIDENCE, FACE, FACE_EVENT, IMAGE_TABLE
 from facetide.sources.scratch import materialize
 
@@ -48,11 +48,10 @@ def unstored_images(images: DataFrame, messages: DataFrame) -> DataFrame:
     """Image rows, rebuilt from their messages, for the images that the table lacks."""
     faces = materialize(parse_messages(messages).select("message_id", *FACE_EVENT.names))
     stored = images.select(*IMAGE_KEY).distinct()
-    orphans = materialize(join_lookup(faces, stored, IMAGE_KEY, "left_anti").distinct())
+    orphans = join_lookup(faces, stored, IMAGE_KEY, "left_anti").distinct()
     faces_info = F.sort_array(F.collect_list(F.struct(*FACE.names)))
     return (
-        in_listable_parts(orphans, IMAGE_KEY)
-        .groupBy(*IMAGE_KEY, PART)
+        orphans.groupBy(*IMAGE_KEY)
         .agg(F.count("*").alias("faces_number"), faces_info.alias("faces_info"))
         .select(*IMAGE_TABLE.names)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from facetide.session import HEAVY_KEY_ROWS, MAX_LIST_LENGTH
+from facetide.session import HEAVY_KEY_ROWS
 from facetide.sources.scratch import materialize
 
 # Only the heaviest keys are listed. A key beyond them holds less than 1/10,000 of the rows and takes the plain way.
@@ -29,7 +29,6 @@ _MAX_BROADCAST_BYTES = 8 << 20
 _SIZE = "_key_size"
 _SALT = "_salt"
 _GROUP_SIZE = "_group_size"
-PART = "_part"
 
 
 def _attach(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +42,8 @@ def attach_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) ->
     return _attach(rows, F.broadcast(bounded), keys)
 
 
-def _oversized(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column | None) -> DataFrame:
-    size = F.count("*") if weight is None else F.sum(weight)
-    return rows.groupBy(*keys).agg(size.alias(_SIZE)).where(F.col(_SIZE) > limit)
+def _oversized(rows: DataFrame, keys: Sequence[str], limit: int, weight: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(weight).alias(_SIZE)).where(F.col(_SIZE) > limit)
 
 
 @dataclass(frozen=True)
@@ -126,35 +124,9 @@ def join_side_table(facts: DataFrame, side_table: DataFrame, keys: Sequence[str]
     return facts.join(F.broadcast(facts.sparkSession.createDataFrame(head)), list(keys), "left")
 
 
-def _with_group_size(rows: DataFrame, heavy: HeavyKeys, weight: Column | None = None) -> DataFrame:
-    """Add the exact size of every group beyond the limit, however many there are. Other groups get null."""
-    sizes = materialize(_oversized(rows, heavy.keys, heavy.limit, weight).withColumnRenamed(_SIZE, _GROUP_SIZE))
-    return _attach(heavy.salt(rows, _SALT), heavy.replicate(sizes, _SALT), [*heavy.keys, _SALT]).drop(_SALT)
-
-
 def split_by_group_size(rows: DataFrame, heavy: HeavyKeys) -> tuple[DataFrame, DataFrame]:
-    """The rows of groups that are certain to fit one task, and the rest."""
-    sized = _with_group_size(rows, heavy)
+    """The rows of groups that are certain to fit one task, and the rest. Here all groups are counted exactly."""
+    sizes = materialize(_oversized(rows, heavy.keys, heavy.limit, F.lit(1)).withColumnRenamed(_SIZE, _GROUP_SIZE))
+    sized = _attach(heavy.salt(rows, _SALT), heavy.replicate(sizes, _SALT), [*heavy.keys, _SALT]).drop(_SALT)
     fits = F.col(_GROUP_SIZE).isNull()
     return sized.where(fits).drop(_GROUP_SIZE), sized.where(~fits).drop(_GROUP_SIZE)
-
-
-def in_listable_parts(rows: DataFrame, keys: Sequence[str], entries: Column | None = None) -> DataFrame:
-    """Add ``PART``, to group by along with ``keys`` before collecting lists. A row brings ``entries`` entries, or one.
-
-    It is 0 throughout, except in a group whose list would exceed ``MAX_LIST_LENGTH``. Since that cannot be one row
-    anyway, it is cut into parts that are light work for a task. A row that fills such a part by itself stays alone.
-    """
-    spark = rows.sparkSession
-    too_long = HeavyKeys.find(rows, keys, MAX_LIST_LENGTH.of(spark), entries)
-    if not too_long:
-        return rows.withColumn(PART, F.lit(0))
-    part_size, size, row = min(too_long.limit, HEAVY_KEY_ROWS.of(spark)), F.col(_GROUP_SIZE), F.col("_row")
-    part = (
-        F.when(size.isNull(), 0)
-        .when(F.lit(1 if entries is None else entries) >= part_size, -1 - row)
-        .otherwise(F.pmod(F.xxhash64(row), F.ceil(size / part_size)))
-    )
-    # Row numbers part the copies within one partition too. Sorting makes them the same when a task is retried.
-    ordered = _with_group_size(rows, too_long, entries).sortWithinPartitions(*rows.columns)
-    return ordered.withColumn("_row", F.monotonically_increasing_id()).select(*rows.columns, part.alias(PART))

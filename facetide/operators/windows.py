@@ -5,10 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetide.functions.faces import list_length
 from facetide.functions.times import add_seconds, event_time, time_window
 from facetide.operators.emotions import face_hits
-from facetide.operators.skew import PART, in_listable_parts
 from facetide.schemas import HIT, WINDOW_KEY
 from facetide.settings import Thresholds, Windowing
 
@@ -25,6 +23,11 @@ def expiry(lateness_seconds: int) -> Column:
     return add_seconds(F.col("window_end"), lateness_seconds)
 
 
+def has_expired(windowing: Windowing, clock_micros: int) -> Column:
+    """Whether the row's window has expired at a time on the topic's clock."""
+    return F.unix_micros(expiry(windowing.lateness_seconds)) <= clock_micros
+
+
 def is_in_time(lateness_seconds: int) -> Column:
     """Whether the row was published before its window expired. This depends on the row alone, never on batching."""
     return F.col("publish_time") < expiry(lateness_seconds)
@@ -46,9 +49,11 @@ def count_hits(hits: DataFrame, windowing: Windowing = Windowing()) -> DataFrame
 
 
 def collect_panes(hits: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """One window-table row per window and emotion. One with more faces than a row can hold gets several panes."""
-    windowed = with_window(hits, windowing).select("window_start", "window_end", *HIT.names)
-    return in_listable_parts(windowed, WINDOW_KEY).groupBy(*WINDOW_KEY, PART).agg(*pane_columns()).drop(PART)
+    """One window-table row per window and emotion.
+
+    The job fails if a row's faces exceed the 2 GB that Spark allows. Counts and flat hits have no such limit.
+    """
+    return with_window(hits, windowing).groupBy(*WINDOW_KEY).agg(*pane_columns())
 
 
 def window_totals(panes: DataFrame) -> DataFrame:
@@ -57,16 +62,11 @@ def window_totals(panes: DataFrame) -> DataFrame:
 
 
 def merge_panes(panes: DataFrame) -> DataFrame:
-    """Merge the panes of each window and emotion, as far as one row can hold their faces, and count them."""
-    return (
-        in_listable_parts(panes, WINDOW_KEY, list_length(F.col("faces")))
-        .groupBy(*WINDOW_KEY, PART)
-        .agg(
-            F.count("*").alias("panes"),
-            F.sum("count").alias("count"),
-            F.sort_array(F.flatten(F.collect_list("faces"))).alias("faces"),
-        )
-        .drop(PART)
+    """Merge the panes of each window and emotion into one row, and count them."""
+    return panes.groupBy(*WINDOW_KEY).agg(
+        F.count("*").alias("panes"),
+        F.sum("count").alias("count"),
+        F.sort_array(F.flatten(F.collect_list("faces"))).alias("faces"),
     )
 
 

@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from facetide.functions.faces import shows
+from facetide.functions.faces import shows_any
 from facetide.functions.text import format_window_total
 from facetide.operators.emotions import confident_faces, face_hits
 from facetide.operators.messages import judge_messages, message_source, parse_messages, raw_only_if_refused
 from facetide.operators.panes import assign_panes, fired_panes
 from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import collect_panes, combine_per_window, hits_in_time
-from facetide.schemas import EMOTIONS, PANE_TABLE, PARSED_MESSAGE, QUARANTINED_MESSAGE, WINDOW_TABLE
+from facetide.operators.windows import collect_panes, combine_per_window, hits_in_time, with_window
+from facetide.schemas import (
+    HIT_TABLE,
+    PANE_TABLE,
+    PARSED_MESSAGE,
+    QUARANTINED_MESSAGE,
+    WINDOW_KEY,
+    WINDOW_TABLE,
+    WINDOW_TOTALS,
+)
 from facetide.settings import FiringPolicy, Thresholds, Windowing
 from facetide.sources import files
 from facetide.sources.scratch import cached
@@ -38,6 +46,11 @@ class WindowOutputs:
         """The standard locations inside one folder."""
         return cls(f"{folder}/windows", f"{folder}/quarantine", f"{folder}/log" if logged else None)
 
+    @property
+    def stragglers(self) -> str:
+        """Where a stream keeps hits that were published in time, but reached it after it had closed their window."""
+        return f"{self.window_table.rstrip('/')}-stragglers"
+
     def create(self, spark: SparkSession) -> None:
         """Make both tables readable before they have rows."""
         for table in (self.window_table, self.quarantine):
@@ -58,7 +71,7 @@ class WindowOutputs:
 
 def judge_for_windows(messages: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Parse messages once for both outputs of a window job: those with a hit, and the invalid ones."""
-    matters = F.col("reason").isNotNull() | F.greatest(*(shows(emotion, thresholds) for emotion in EMOTIONS))
+    matters = F.col("reason").isNotNull() | shows_any(thresholds)
     return raw_only_if_refused(judge_messages(messages).where(matters))
 
 
@@ -79,6 +92,27 @@ def count_emotions(
         return outputs.append(collect_panes(face_hits(accepted(judged), thresholds), windowing), WINDOW_TABLE, load)
 
 
+def count_and_list_hits(
+    spark: SparkSession,
+    topic: str,
+    count_table: str,
+    hit_table: str,
+    quarantine: str,
+    thresholds: Thresholds = Thresholds(),
+    windowing: Windowing = Windowing(),
+    load: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Write a count per window and emotion, and a flat row per hit: the window job for windows of any size.
+
+    Hits are written where they are parsed and only partial counts are shuffled, so no task ever holds a window.
+    Nothing is late, and invalid messages are set aside. Returns the counts and the hits that were appended.
+    """
+    with cached(judge_for_windows(read_topic(spark, topic), thresholds)) as judged:
+        append_rows(refused(judged), quarantine, QUARANTINED_MESSAGE, load)
+        hits = append_rows(with_window(face_hits(accepted(judged), thresholds), windowing), hit_table, HIT_TABLE, load)
+    return append_rows(hits.groupBy(*WINDOW_KEY).count(), count_table, WINDOW_TOTALS, load), hits
+
+
 def rebuild_panes(
     spark: SparkSession,
     topic: str,

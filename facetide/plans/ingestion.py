@@ -6,7 +6,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetide.operators.detection import Detector, failures, image_records, look_up_detections, run_detector
+from facetide.operators.detection import (
+    Detector,
+    failures,
+    first_successes,
+    image_records,
+    look_up_detections,
+    run_detector,
+)
 from facetide.operators.emotions import face_events
 from facetide.operators.messages import encode_messages
 from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT
@@ -52,7 +59,7 @@ def store_and_publish(detections: DataFrame, outputs: IngestionOutputs, load: st
 def recorded_detections(spark: SparkSession, uploads: str, responses: str) -> DataFrame:
     """The detections of a table of upload events, from a table of the detector's responses."""
     events = spread_small_scan(read_table(spark, uploads, UPLOAD_EVENT), uploads)
-    return look_up_detections(events, read_table(spark, responses, DETECTOR_RESPONSE))
+    return look_up_detections(events, first_successes(read_table(spark, responses, DETECTOR_RESPONSE)))
 
 
 def ingest_uploads(
@@ -68,14 +75,15 @@ def detect_and_ingest(
     detections: str,
     outputs: IngestionOutputs,
     load: str | None = None,
+    image: str = "content",
 ) -> DataFrame:
-    """Ingest image files with a live detector.
+    """Ingest uploads with a live detector, which is given their column ``image``: the bytes, or the URI.
 
     Its answers are stored in ``detections`` first. So it is asked once per image, and the table and the topic agree
     even if it would answer differently after a stop.
     """
     # A task reads only a few images, and would write tiny files for their answers.
-    answers = run_detector(uploads, make_detector, keep=["file_path", "upload_ts"]).hint("rebalance")
+    answers = run_detector(uploads, make_detector, ["file_path", "upload_ts"], image).hint("rebalance")
     return store_and_publish(append_rows(answers, detections, load=load), outputs, load)
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from facetide.operators.identities import identity_groups
 from facetide.operators.joins import cogroup
 from facetide.sources.dataset import load
-from facetide.sources.scratch import scratch_folder
+from facetide.sources.scratch import materialize, scratch_folder
 from facetide.sources.text import log_rows
 
 
 def cogroup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name with all its emails and all its phones. The rows are logged as well."""
     inputs = {"emails": load(spark, data_dir, "contact_emails"), "phones": load(spark, data_dir, "contact_phones")}
-    return log_rows(cogroup(inputs, "name"), "contacts", scratch_folder(spark, "log"))
+    return log_rows(materialize(cogroup(inputs, "name")), "contacts", scratch_folder(spark, "log"))
 
 
 CONTACT_LISTS_SQL = """

@@ -3,23 +3,24 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from facetide.operators.detection import run_detector, with_stored_faces
+from facetide.operators.detection import FAILED, OK, run_detector, with_stored_faces
 from facetide.operators.messages import decode_messages
-from facetide.operators.pictures import BrightnessDetector
+from facetide.operators.pictures import BrightnessDetector, DigestDetector
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.end_to_end import uploads_to_report
 from facetide.plans.ingestion import IngestionOutputs, ingest_uploads
 from facetide.plans.loading import load_requests
 from facetide.queries import shared_sql as sql
-from facetide.schemas import UPLOAD_EVENT, WINDOW_TOTALS
+from facetide.schemas import IMAGE_TABLE, UPLOAD_EVENT, WINDOW_TOTALS
 from facetide.sources.dataset import load_spread, table_path
 from facetide.sources.scratch import scratch_folder
 from facetide.sources.tables import read_table
 from facetide.sources.topics import read_topic
-from facetide.streaming.ingestion import start_ingestion
+from facetide.streaming.ingestion import start_ingestion, start_uri_ingestion
 from facetide.streaming.job import Mode, StreamRun
-from facetide.streaming.replay import Archive, replay
+from facetide.streaming.replay import Archive, in_arrival_order, replay
 from facetide.streaming.windows import start_uploads_to_windows
 
 
@@ -39,13 +40,43 @@ def ingest_images_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all uploads as a stream and return the faces that reached the topic."""
     folder = scratch_folder(spark, "ingest")
     outputs = IngestionOutputs.under(folder)
-    start_ingestion(spark, StreamRun(f"{folder}/checkpoint", Mode.CATCH_UP), *_inputs(data_dir), outputs).wait()
+    uploads, responses = _inputs(data_dir)
+    ordered = in_arrival_order(spark, Archive(uploads, UPLOAD_EVENT, "received_at"), f"{folder}/uploads")
+    start_ingestion(spark, StreamRun(f"{folder}/checkpoint", Mode.CATCH_UP), ordered, responses, outputs).wait()
     return decode_messages(read_topic(spark, outputs.topic))
 
 
 PUBLISHED_FACES_SQL = f"WITH {sql.INGESTED} SELECT * EXCLUDE (publish_time), 'storage' AS source FROM published"
 
 
+def ingest_uploads_by_uri_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all uploads past a stand-in detector that is called by URI, and return the images and the failures."""
+    folder = scratch_folder(spark, "ingest")
+    run, outputs = StreamRun(f"{folder}/checkpoint", Mode.CATCH_UP), IngestionOutputs.under(folder)
+    uploads = table_path(data_dir, "upload_events")
+    start_uri_ingestion(spark, run, uploads, DigestDetector, f"{folder}/detections", outputs).wait()
+    images, failed = (
+        read_table(spark, table, IMAGE_TABLE).withColumn("status", F.lit(status))
+        for table, status in ((outputs.image_table, OK), (outputs.failed_uploads, FAILED))
+    )
+    return images.union(failed).select("file_path", "upload_ts", "status", "faces_number", "faces_info")
+
+
+DIGEST_DETECTIONS_SQL = """
+WITH hashed AS (
+    SELECT 'gs://' || bucket || '/' || name AS file_path, epoch_us(received_at) / 1e6 AS upload_ts,
+        list_transform(regexp_extract_all(sha256(file_path), '..'), lambda h: ('0x' || h)::BIGINT) AS b
+    FROM upload_events)
+SELECT file_path, upload_ts, CASE WHEN b[1] < 8 THEN 'failed' ELSE 'ok' END AS status,
+    CASE WHEN status = 'ok' THEN b[2] % 5 END AS faces_number,
+    list_transform(range(faces_number), lambda i: struct_pack(
+        face_detection_confidence := round_even((256 + b[5 * i + 3]) / 512 * 10000, 0) / 10000,
+        joy_likelihood := b[5 * i + 4] % 6, surprise_likelihood := b[5 * i + 5] % 6,
+        anger_likelihood := b[5 * i + 6] % 6, sorrow_likelihood := b[5 * i + 7] % 6)) AS faces_info
+FROM hashed
+"""
+
+
 def uploads_to_emotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system in batch and return its detailed local-time report."""
     return uploads_to_report(spark, *_inputs(data_dir), scratch_folder(spark, "system"), load="all")

@@ -5,9 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetide.plans.emotion_windows import WindowOutputs, count_emotions, rebuild_panes, write_window_totals
+from facetide.functions.times import DAY
+from facetide.operators.skew import join_lookup
+from facetide.plans.emotion_windows import (
+    WindowOutputs,
+    count_and_list_hits,
+    count_emotions,
+    rebuild_panes,
+    write_window_totals,
+)
 from facetide.queries import shared_sql as sql
 from facetide.schemas import MESSAGE, PANE_TABLE, WINDOW_KEY, WINDOW_TABLE
+from facetide.settings import FiringPolicy
 from facetide.sources.dataset import table_path
 from facetide.sources.scratch import scratch_folder
 from facetide.sources.tables import read_table
@@ -45,8 +54,24 @@ SELECT window_start, window_end, emotion, count(*) AS count, {sql.HIT_LIST} AS f
 """
 
 
+def emotion_counts_and_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a table of counts and a flat table of hits. Returns each stored hit with its stored count."""
+    folder = scratch_folder(spark, "hits")
+    tables = (f"{folder}/{name}" for name in ("counts", "hits", "quarantine"))
+    counts, hits = count_and_list_hits(spark, _topic(data_dir), *tables)
+    return join_lookup(hits, counts, WINDOW_KEY).select(*counts.columns, *hits.drop(*WINDOW_KEY).columns)
+
+
+COUNTED_HITS_SQL = f"""
+WITH {sql.MESSAGE_HITS}
+SELECT window_start, window_end, emotion, count(*) OVER (PARTITION BY window_start, emotion) AS count, message_id,
+    face_detection_confidence, likelihood, file_path, ts_seconds
+FROM hits
+"""
+
+
 def faces_by_emotion_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same as a stream, which drops the faces published 60 seconds or more after their window's end."""
+    """Count and list the faces as a stream, dropping those published 60 seconds or more after their window's end."""
     outputs = WindowOutputs.under(scratch_folder(spark, "windows"), logged=True)
     _replay_topic(spark, data_dir, partial(start_emotion_windows, spark, outputs=outputs))
     return read_table(spark, outputs.window_table, WINDOW_TABLE)
@@ -59,20 +84,30 @@ FROM hits WHERE publish_time < window_end + INTERVAL 60 SECOND GROUP BY ALL
 """
 
 
-def _panes(spark: SparkSession, data_dir: str, wall_clock: bool) -> DataFrame:
-    outputs = WindowOutputs.under(scratch_folder(spark, "panes"))
-    _replay_topic(spark, data_dir, partial(start_emotion_panes, spark, outputs=outputs, wall_clock=wall_clock))
+def _pane_counts(spark: SparkSession, outputs: WindowOutputs) -> DataFrame:
     return read_table(spark, outputs.window_table, PANE_TABLE).select(*WINDOW_KEY, "pane_index", "timing", "count")
 
 
 def emotion_panes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The early, on-time and late panes that the standard firing policy gives on the topic's own clock."""
-    return _panes(spark, data_dir, wall_clock=False)
+    outputs = WindowOutputs.under(scratch_folder(spark, "panes"))
+    _replay_topic(spark, data_dir, partial(start_emotion_panes, spark, outputs=outputs))
+    return _pane_counts(spark, outputs)
 
 
 def emotion_panes_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panes when delays follow the wall clock. Their sizes vary between runs; each window's total does not."""
-    return _panes(spark, data_dir, wall_clock=True)
+    """The panes of a live job whose delays follow the wall clock. Their sizes vary; each window's total does not.
+
+    The job takes in the topic, holding the windows of its last day open. It then runs on, with no message arriving,
+    until the 10- and 20-second delays of those windows have run out. A final run fires the hits that are left.
+    """
+    folder, policy = scratch_folder(spark, "panes"), FiringPolicy()
+    outputs, checkpoint = WindowOutputs.under(folder), f"{folder}/checkpoint"
+    start = partial(start_emotion_panes, spark, topic=_topic(data_dir), outputs=outputs, policy=policy, wall_clock=True)
+    with start(StreamRun(checkpoint, Mode.LIVE, disorder_seconds=DAY)) as job:
+        job.run_on(max(policy.early_delay_seconds, policy.late_delay_seconds))
+    start(StreamRun(checkpoint, Mode.FINAL)).wait()
+    return _pane_counts(spark, outputs)
 
 
 def rebuild_emotion_panes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,13 @@ WINDOW_TABLE = record(*WINDOW_TOTALS, optional("faces", ArrayType(HIT)))
 # The window table as the pane job writes it. Readers of WINDOW_TABLE do not see the two extra columns.
 PANE_TABLE = record(*WINDOW_TABLE, required("pane_index", IntegerType()), required("timing", StringType()))
 
+# One row per hit, for windows whose faces are too many for one row.
+HIT_TABLE = record(
+    *(WINDOW_TOTALS[name] for name in WINDOW_KEY),
+    required("message_id", LongType()),
+    *(required(field.name, field.dataType) for field in HIT if field.name != "emotion"),
+)
+
 MESSAGE = record(
     required("message_id", LongType()),
     required("publish_time", TimestampType()),

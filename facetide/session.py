@@ -22,9 +22,6 @@ class Limit:
 # A key with more rows than this is spread over several tasks.
 HEAVY_KEY_ROWS = Limit("spark.facetide.heavyKeyRows", 200_000)
 
-# A list that would grow beyond this is written as several rows, since a Spark row cannot exceed 2 GB.
-MAX_LIST_LENGTH = Limit("spark.facetide.maxListLength", 5_000_000)
-
 # How much input a stream takes into one micro-batch, for each core of the cluster.
 BATCH_BYTES_PER_CORE = Limit("spark.facetide.batchBytesPerCore", 128 << 20)
 

@@ -38,6 +38,10 @@ class Windowing:
         """The time from one window's start to the next one's."""
         return self.size_seconds if self.slide_seconds is None else self.slide_seconds
 
+    def expiries_until(self, epoch_seconds: int) -> int:
+        """A count that goes up by one whenever a window expires."""
+        return (epoch_seconds - self.offset_seconds - self.size_seconds - self.lateness_seconds) // self.step_seconds
+
     def require_tumbling(self) -> None:
         """Refuse windows that overlap."""
         if self.step_seconds != self.size_seconds:

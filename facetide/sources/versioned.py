@@ -1,4 +1,4 @@
-"""Tables whose content is replaced atomically, as a whole or day by day.
+"""Tables whose content is replaced atomically, as a whole, day by day or part by part.
 
 Spark's overwrite modes delete before they write, so a stopped job can leave a table half gone, and a table cannot
 be rewritten from itself. Here new rows go to a new folder, and a small manifest that names the current folders is
@@ -8,7 +8,7 @@ added last. A reader sees the old table or the new one. A table has one writer a
 import json
 from collections import deque
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from facetide.sources.tables import conform, literal_rows, table_writer
 _DAY = "day"
 _WHOLE_TABLE = "all"
 _REMEMBERED_LOADS = 100
+_PARTS_PER_MERGE = 8
+_BEFORE_ALL_TIME = -(2**62)
 
 # A long-running writer clears away its own folders once this many newer versions have done without them.
 _VERSIONS_KEPT_FOR_READERS = 50
@@ -30,6 +32,7 @@ class _Manifest:
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     recent_loads: list[str] = field(default_factory=list)
+    clock: tuple[str | None, int, int] = (None, _BEFORE_ALL_TIME, _BEFORE_ALL_TIME)
 
     def data_folders(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self.folders.values()}
@@ -38,19 +41,11 @@ class _Manifest:
 class VersionedTable:
     """A table at ``path``. Given ``day``, a text expression over its columns, it keeps one folder per day."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        day: Column | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column | None = None) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._day = day
-        self._format = file_format
         self._version = 0
         self._own_folders: list[files.OwnPath] = []
         self._recently_used: deque[set[str]] = deque(maxlen=_VERSIONS_KEPT_FOR_READERS)
@@ -107,6 +102,39 @@ class VersionedTable:
                 stored = self._read(folder for day, folder in manifest.folders.items() if day in days)
                 self._replace_days(manifest, combine(stored, changes), days, load)
 
+    def add(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], load: str) -> None:
+        """Add rows as a further part, unless the named ``load`` did so recently. Readers see all parts.
+
+        Every eighth part is condensed with the seven before it, every eighth of those likewise, and so on. So both the
+        number of parts and the times that a row is rewritten grow only with the logarithm of the number of loads.
+        """
+        manifest = self._manifest()
+        if load in manifest.recent_loads:
+            return
+        number, span = max(map(int, manifest.folders), default=0) + 1, 1
+        while number % (span * _PARTS_PER_MERGE) == 0:
+            span *= _PARTS_PER_MERGE
+        older = {part: folder for part, folder in manifest.folders.items() if int(part) <= number - span}
+        if recent := [folder for part, folder in manifest.folders.items() if part not in older]:
+            rows = condense(self._read(recent).union(conform(rows, self.schema)))
+        self._commit(manifest, older | {str(number): self._write(rows)[_WHOLE_TABLE]}, load)
+
+    def clear(self, load: str) -> None:
+        """Make the table empty."""
+        self._commit(self._manifest(), {}, load)
+
+    def advance_clock(self, instant: int | None, load: str) -> tuple[int, int]:
+        """Move a stream's clock, kept with its state, on to ``instant``, and return the times before and after.
+
+        The clock never goes back, and a replayed ``load`` gets the times that it got before.
+        """
+        manifest = self._manifest()
+        last_load, before, after = manifest.clock
+        if load != last_load:
+            before, after = after, after if instant is None else max(after, instant)
+            self._commit(replace(manifest, clock=(load, before, after)), manifest.folders)
+        return before, after
+
     def _replace_days(self, manifest: _Manifest, rows: DataFrame, days: set[str], load: str | None = None) -> None:
         if self._day is None or _WHOLE_TABLE in manifest.folders:
             raise ValueError(f"{self.path} is not divided by day")
@@ -131,7 +159,7 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).format(self._format).load(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return where each day went."""
@@ -139,15 +167,15 @@ class VersionedTable:
         self._own_folders.append(folder)
         fitted = conform(rows, self.schema)
         if self._day is None:
-            table_writer(fitted).save(folder.path, self._format)
+            table_writer(fitted).parquet(folder.path)
             return {_WHOLE_TABLE: folder.name}
-        table_writer(fitted.withColumn(_DAY, self._day)).partitionBy(_DAY).save(folder.path, self._format)
+        table_writer(fitted.withColumn(_DAY, self._day)).partitionBy(_DAY).parquet(folder.path)
         names = (name for name in files.list_names(self.spark, folder.path) if name.startswith(f"{_DAY}="))
         return {name.partition("=")[2]: f"{folder.name}/{name}" for name in names}
 
     def _commit(self, base: _Manifest, folders: dict[str, str], load: str | None = None) -> None:
         loads = [*base.recent_loads, load][-_REMEMBERED_LOADS:] if load else base.recent_loads
-        manifest = _Manifest(base.version + 1, folders, loads)
+        manifest = _Manifest(base.version + 1, folders, loads, base.clock)
         if not files.write_note(self.spark, self._manifest_path(manifest.version), json.dumps(asdict(manifest))):
             raise RuntimeError(f"another writer changed {self.path} meanwhile")
         self._recently_used.append(manifest.data_folders())

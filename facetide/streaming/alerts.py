@@ -1,13 +1,12 @@
 """Alerts when a bucket shows anger or sorrow, with a pause after each.
 
 Whether a signal raises an alert depends on the alert before it, so each bucket's signals have to be walked in order.
-One bucket may send most of the topic. Its signals are therefore first reduced, in parallel, to one sorted list of
-instants per second; the walk sees one row per second and searches a list only when a pause ends in it.
+One bucket may send most of the topic, so the walk sees only a summary of each second (see ``timelines``), and the
+instants of just those in which a pause ends.
 """
 
 from collections.abc import Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
@@ -15,12 +14,14 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from facetide.functions.times import MICROS
 from facetide.operators.emotions import face_hits
 from facetide.operators.messages import parse_messages
+from facetide.operators.timelines import walk_seconds
 from facetide.schemas import record, required
 from facetide.settings import Thresholds
 from facetide.sources import files
 from facetide.sources.scratch import cached
 from facetide.sources.tables import append_unless_empty
 from facetide.sources.versioned import VersionedTable
+from facetide.streaming.backlog import backlog_in_steps
 from facetide.streaming.job import StreamJob, StreamRun
 
 _KEYS = ("ordering_key", "emotion")
@@ -31,7 +32,7 @@ ALERT = record(*LAST_ALERT, required("message_id", LongType()), required("file_p
 
 def _first_signals(signals: DataFrame) -> DataFrame:
     """One signal per key and instant, that with the lowest message id. This also removes redeliveries."""
-    instants = signals.groupBy(*_KEYS, F.col("publish_time").alias("alert_time"))
+    instants = signals.groupBy(*LAST_ALERT.names)
     return instants.agg(F.min("message_id").alias("message_id"), F.min_by("file_path", "message_id").alias("file_path"))
 
 
@@ -39,36 +40,28 @@ def _alert_times(signals: DataFrame, last_alerts: DataFrame, pause_seconds: int)
     """The instants of ``signals`` that raise an alert, given each key's last alert before them."""
     pause = pause_seconds * MICROS
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, muted_until = None, None
-        for batch in batches:
-            instants, bounds = batch["instants"].values.to_numpy(), batch["instants"].offsets.to_pylist()
-            keys = zip(*(batch[name].to_pylist() for name in _KEYS), strict=True)
-            rows, raised = [], []
-            for row, key in enumerate(keys):
-                second = instants[bounds[row] : bounds[row + 1]]
-                if key != current:
-                    current, muted_until = key, second[0]
-                if second[-1] >= muted_until:
-                    rows.append(row)
-                    raised.append(second[second.searchsorted(muted_until)])
-                    muted_until = raised[-1] + pause
-            chosen = batch.select([*_KEYS, "second"]).take(pa.array(rows, pa.int64()))
-            yield chosen.append_column("micros", pa.array(raised, pa.int64()))
-
-    micros = F.unix_micros("alert_time")
-    seconds = signals.groupBy(*_KEYS, F.unix_seconds("alert_time").alias("second")).agg(
-        F.sort_array(F.collect_list(micros)).alias("instants")
-    )
-    # The last alert has no second, so it is walked first, starts its pause again and is left out afterwards.
-    return (
-        seconds.unionByName(last_alerts.select(*_KEYS, F.array(micros).alias("instants")), allowMissingColumns=True)
-        .repartition(*_KEYS)
-        .sortWithinPartitions(*_KEYS, "second")
-        .mapInArrow(walk, "ordering_key string, emotion string, second long, micros long")
-        .where(F.col("second").isNotNull())
-        .select(*_KEYS, F.timestamp_micros("micros").alias("alert_time"))
+    def walk(_: tuple, seconds: Iterator[tuple], relied_on: set[int]) -> Iterator[tuple]:
+        muted_until = None
+        for second in seconds:
+            instants = second.instants
+            if not second.phase:
+                muted_until = instants[0] + pause
+            elif muted_until is None or instants[-1] >= muted_until:
+                raised = instants[0]
+                if muted_until is not None and raised < muted_until:
+                    relied_on.add(second.second)
+                    # In a busy second a signal follows at once, which is a good guess at where the next pause ends.
+                    raised = muted_until if second.is_abridged else instants[instants.searchsorted(muted_until)]
+                muted_until = raised + pause
+                yield second.second, int(raised)
+
+    # The last alert is walked first, in a phase of its own, to start its pause again.
+    earlier, new = (
+        rows.select(*_KEYS, F.lit(is_new).alias("phase"), F.col("alert_time").alias("instant"))
+        for rows, is_new in ((last_alerts, False), (signals, True))
     )
+    raised, _ = walk_seconds(new.union(earlier), _KEYS, walk, "micros long")
+    return raised.select(*_KEYS, F.timestamp_micros("micros").alias("alert_time"))
 
 
 def _latest_alerts(stored: DataFrame, raised: DataFrame) -> DataFrame:
@@ -76,6 +69,7 @@ def _latest_alerts(stored: DataFrame, raised: DataFrame) -> DataFrame:
     return both.groupBy(*_KEYS).agg(F.max("alert_time").alias("alert_time"))
 
 
+@backlog_in_steps(topic="publish_time")
 def start_alerts(
     spark: SparkSession,
     run: StreamRun,
@@ -87,23 +81,39 @@ def start_alerts(
 ) -> StreamJob:
     """Append an alert when a bucket shows one of ``emotions``, at most once per pause for each.
 
-    Muted signals do not prolong a pause. Pauses are kept with the checkpoint and survive a restart.
+    Muted signals do not prolong a pause. Pauses are kept with the checkpoint and survive a restart. Alerts are raised
+    at once, unless the run allows for disorder: then signals wait that long for earlier ones.
     """
     if pause_seconds < 1:
         raise ValueError("a pause lasts at least one second")
-    if run.disorder_seconds:
-        raise ValueError("alerts are raised at once and cannot wait for messages that are out of order")
     job = StreamJob(spark, run)
     last_alerts = VersionedTable(spark, f"{run.checkpoint}/last_alerts", LAST_ALERT)
+    waiting = VersionedTable(spark, f"{run.checkpoint}/waiting_signals", ALERT)
     files.make_folder(spark, table)
 
-    def raise_alerts(batch: DataFrame, load: str) -> None:
-        with cached(_first_signals(batch)) as signals:
+    def raise_alerts(due: DataFrame, load: str) -> None:
+        with cached(_first_signals(due)) as signals:
             alerts = signals.join(_alert_times(signals, last_alerts.read(), pause_seconds), LAST_ALERT.names)
             raised = append_unless_empty(alerts, table, ALERT, load)
         if raised is not None:
             last_alerts.merge(raised, _latest_alerts, load)
 
+    def write(batch: DataFrame, load: str) -> None:
+        if waiting.has_load(load):
+            return
+        signals = batch.where(F.col("message_id").isNotNull()).select(*ALERT.names).union(waiting.read())
+        if not run.disorder_seconds:
+            raise_alerts(signals, load)
+            if waiting.folders():
+                waiting.clear(load)
+            return
+        with cached(batch):
+            (seen,) = batch.agg(F.max(F.unix_micros("alert_time")) - run.disorder_seconds * MICROS).first()
+            is_due = F.unix_micros("alert_time") < waiting.advance_clock(seen, load)[1]
+            raise_alerts(signals.where(is_due), load)
+            waiting.replace(signals.where(~is_due), load)
+
     keyed = job.topic(topic, in_order=True).where(F.col("ordering_key").isNotNull())
     hits = face_hits(parse_messages(keyed), thresholds).where(F.col("emotion").isin(*emotions))
-    return job.start("alerts", hits.select(*_KEYS, "publish_time", "message_id", "file_path"), raise_alerts)
+    signals = hits.withColumnRenamed("publish_time", "alert_time").select(*ALERT.names)
+    return job.start("alerts", job.with_ticks(signals, "alert_time"), write)

@@ -1,8 +1,8 @@
 """Streams about deliveries themselves: repeats, the detector's answers to them, and bursts of uploads."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
@@ -10,7 +10,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 from facetide.functions.numbers import sum_or_zero
 from facetide.functions.times import micros_between
 from facetide.schemas import DETECTOR_RESPONSE, MESSAGE, UPLOAD_EVENT, optional, record, required
-from facetide.streaming.job import StreamJob, StreamRun
+from facetide.streaming.backlog import backlog_in_steps
+from facetide.streaming.job import StreamJob, StreamRun, true_time
 
 MATCH = record(
     required("event_id", LongType()),
@@ -32,17 +33,17 @@ SESSION = record(
 _TIMEOUTS_PER_PERIOD = 10
 
 
-def _thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the repeats within each Arrow batch, where the rows are read.
+def _thin_out_copies(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch, where the rows are read. Only their integer keys leave the JVM.
 
     Streaming deduplication has no partial step of its own, so a flood of copies would all be sent to one task.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+    @F.pandas_udf("boolean")
+    def is_repeat(batch: pd.DataFrame) -> pd.Series:
+        return batch.duplicated()
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(~is_repeat.asNondeterministic()(F.struct(*keys)))
 
 
 def start_deduplication(spark: SparkSession, run: StreamRun, topic: str, cleaned_topic: str) -> StreamJob:
@@ -55,6 +56,7 @@ def start_deduplication(spark: SparkSession, run: StreamRun, topic: str, cleaned
     return job.append("cleaned", messages, cleaned_topic, MESSAGE)
 
 
+@backlog_in_steps(uploads="received_at", responses="responded_at")
 def start_response_matching(
     spark: SparkSession, run: StreamRun, uploads: str, responses: str, table: str, timeout_seconds: int = 60
 ) -> StreamJob:
@@ -66,14 +68,15 @@ def start_response_matching(
     if timeout_seconds < 1:
         raise ValueError("the timeout lasts at least one second")
 
-    def period(instant: str, seconds_before: int = 0) -> Column:
+    def period(instant: Column | str, seconds_before: int = 0) -> Column:
         return F.floor((F.unix_seconds(instant) - seconds_before) / (timeout_seconds * _TIMEOUTS_PER_PERIOD))
 
     job = StreamJob(spark, run)
     delivery = ["event_id", "received_at"]
-    received = _thin_out_copies(job.source(uploads, UPLOAD_EVENT, in_order=True).select(*delivery), delivery)
+    events = job.source(uploads, UPLOAD_EVENT, in_order=True).select(*delivery)
+    received = _thin_out_copies(events, ["event_id", F.unix_micros("received_at")])
     distinct = job.keep_time(received, "received_at").dropDuplicates(delivery)
-    deliveries = distinct.withColumn("period", period("received_at"))
+    deliveries = distinct.withColumn("period", period(true_time(F.col("received_at"))))
     periods_answered = F.sequence(period("responded_at", timeout_seconds), period("responded_at"))
     answers = job.source(responses, DETECTOR_RESPONSE, in_order=True).select(
         F.col("event_id").alias("answered_event"),
@@ -94,9 +97,10 @@ def start_response_matching(
         "left",
     )
     timed = matches.withColumn("wait_micros", micros_between(F.col("received_at"), F.col("responded_at")))
-    return job.append("matches", timed, table, MATCH)
+    return job.append("matches", timed.withColumn("received_at", true_time(F.col("received_at"))), table, MATCH)
 
 
+@backlog_in_steps(uploads="received_at")
 def start_upload_sessions(
     spark: SparkSession, run: StreamRun, uploads: str, table: str, quiet_seconds: int = 300
 ) -> StreamJob:
@@ -110,8 +114,8 @@ def start_upload_sessions(
         job.keep_time(received, "received_at")
         .groupBy("bucket", F.session_window("received_at", f"{quiet_seconds} seconds"))
         .agg(
-            F.min("received_at").alias("first_upload"),
-            F.max("received_at").alias("last_upload"),
+            true_time(F.min("received_at")).alias("first_upload"),
+            true_time(F.max("received_at")).alias("last_upload"),
             F.count("*").alias("deliveries"),
             sum_or_zero("size_bytes").alias("total_bytes"),
         )

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from facetide.operators.detection import Detector, look_up_detections
+from facetide.functions.faces import object_uri
+from facetide.functions.times import to_epoch
+from facetide.operators.detection import Detector, first_successes, look_up_detections
 from facetide.plans.ingestion import IngestionOutputs, detect_and_ingest, store_and_publish
 from facetide.schemas import DETECTOR_RESPONSE, UPLOAD_EVENT, record, required
+from facetide.sources import files
 from facetide.sources.image_files import BINARY_FILE, as_uploads
+from facetide.sources.scratch import materialize
 from facetide.sources.tables import read_table
-from facetide.streaming.job import StreamJob, StreamRun
+from facetide.streaming.job import Mode, StreamJob, StreamRun, batch_bytes
 
 FILE_RECORD = record(
     required("file_name", StringType()),
@@ -28,21 +32,51 @@ def start_ingestion(
 
     Each image and message appears once, also after a stop between the two writes. Set ``in_order`` if a window job
     follows the topic, so that uploads which arrived together are published together.
+
+    Event ids grow over time, so a batch reads only the responses in its range of ids. A live run picks each event's
+    answer among those, since more keep coming. A run over a backlog of many batches picks all answers once.
     """
 
     def ingest(batch: DataFrame, load: str) -> None:
-        # Event ids grow over time, so their range lets the scan skip nearly all older responses.
         lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        answers = read_table(batch.sparkSession, responses, DETECTOR_RESPONSE)
+        answers = picked_once or first_successes(read_table(batch.sparkSession, responses, DETECTOR_RESPONSE))
         nearby = answers.where(F.col("event_id").between(lowest, highest))
         store_and_publish(look_up_detections(batch, nearby), outputs, load)
 
     job = StreamJob(spark, run)
-    events = job.spread_source(uploads, UPLOAD_EVENT, in_order)
+    events, picked_once = job.spread_source(uploads, UPLOAD_EVENT, in_order), None
+    if run.mode != Mode.LIVE and not in_order and files.total_bytes(spark, uploads) > batch_bytes(spark):
+        by_event = read_table(spark, responses, DETECTOR_RESPONSE).repartitionByRange("event_id")
+        picked_once = materialize(first_successes(by_event).sortWithinPartitions("event_id"))
     outputs.create(spark)
     return job.start("ingestion", events, ingest)
 
 
+def start_uri_ingestion(
+    spark: SparkSession,
+    run: StreamRun,
+    uploads: str,
+    make_detector: Callable[[], Detector],
+    detections: str,
+    outputs: IngestionOutputs,
+) -> StreamJob:
+    """Ingest a stream of upload events with a live detector, which is given each object's URI.
+
+    It is asked anew for every event, since the object may have been overwritten. Its answers are stored in
+    ``detections`` before anything else, so a restart asks only about uploads whose batch had not been answered.
+    """
+
+    def ingest(batch: DataFrame, load: str) -> None:
+        detect_and_ingest(batch, make_detector, detections, outputs, load, image="file_path")
+
+    job = StreamJob(spark, run)
+    objects = job.spread_source(uploads, UPLOAD_EVENT).select(
+        object_uri(F.col("bucket"), F.col("name")).alias("file_path"), to_epoch(F.col("received_at")).alias("upload_ts")
+    )
+    outputs.create(spark)
+    return job.start("uris", objects, ingest)
+
+
 def start_folder_ingestion(
     spark: SparkSession,
     run: StreamRun,

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they read folders, keep time, write once and are started and stopped."""
 
+import time
 from collections.abc import Callable
 from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
@@ -8,11 +9,12 @@ from enum import StrEnum
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from facetide.functions.times import MICROS, add_seconds
 from facetide.schemas import MESSAGE
 from facetide.session import BATCH_BYTES_PER_CORE, is_local, temporary_settings
 from facetide.sources import files
@@ -28,6 +30,9 @@ _TICK = "_tick"
 # Epoch seconds beyond the year 9999, and so beyond every window, session and timeout.
 _END_OF_TIME = 260_000_000_000
 
+# Spark's watermarks start in 1970 and would drop earlier rows, so they follow a clock that is this many seconds ahead.
+_WATERMARK_LEAD = 100_000_000_000
+
 # Settings that a query gets unless the session has chosen its own.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,8 +64,7 @@ class StreamRun:
     """One run of a streaming job.
 
     Jobs that keep time expect their input in time order between micro-batches; within one, any order will do.
-    ``disorder_seconds`` makes them wait that much longer for rows that break this. Spark's watermarks start in 1970,
-    so earlier times are always out of order.
+    ``disorder_seconds`` makes them wait that much longer for rows that break this.
 
     Their time stands still while no input arrives, unless ``max_lag_seconds`` promises that no row takes longer than
     that to reach them. It cannot be added to or removed from an existing checkpoint.
@@ -77,6 +81,10 @@ class StreamRun:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
+class BacklogRun(StreamRun):
+    """A run that takes even ordered input in bounded batches. It ignores ticks, which speak of all that input."""
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much input one micro-batch should take on this cluster."""
     return BATCH_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
@@ -87,6 +95,26 @@ def advance_clock(spark: SparkSession, checkpoint: str, instant: datetime) -> No
     _write_tick(spark, checkpoint, int(instant.timestamp()))
 
 
+def wake_up(spark: SparkSession, checkpoint: str) -> None:
+    """Make a job run a batch although it is idle, without moving its clock."""
+    files.write_note(spark, f"{checkpoint}/clock/{uuid4().hex}", str(-_WATERMARK_LEAD))
+
+
+def is_end_of_time(clock_micros: int) -> bool:
+    """Whether a clock has been moved on by a final run, whatever disorder was taken off."""
+    return clock_micros > 0.99 * _END_OF_TIME * MICROS
+
+
+def on_watermark_clock(instant: Column) -> Column:
+    """An instant as the clock of ``keep_time`` shows it."""
+    return add_seconds(instant, _WATERMARK_LEAD)
+
+
+def true_time(shown: Column) -> Column:
+    """The inverse of ``on_watermark_clock``."""
+    return add_seconds(shown, -_WATERMARK_LEAD)
+
+
 def _write_tick(spark: SparkSession, checkpoint: str, seconds: int) -> None:
     files.write_note(spark, f"{checkpoint}/clock/{seconds}", str(seconds))
 
@@ -106,10 +134,10 @@ class StreamJob:
         """The files in and below ``path``, each once, however old it is when it appears. The path must exist.
 
         A backlog is taken in bounded micro-batches, unless it is needed ``in_order``: files that were written together
-        share a time range and must stay together. Use ``replay`` to take a long ordered backlog in steps.
+        share a time range and must stay together. Such jobs work off a long backlog through ``backlog_in_steps``.
         """
         options = {"recursiveFileLookup": "true", "maxFileAge": f"{_END_OF_TIME}s"}
-        if not in_order:
+        if not in_order or isinstance(self.run, BacklogRun):
             options["maxBytesPerTrigger"] = str(batch_bytes(self.spark))
         return self.spark.readStream.load(path, file_format, schema, **options)
 
@@ -136,16 +164,19 @@ class StreamJob:
         if never_idle or lag is not None:
             triggers = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
             seconds = seconds.union(triggers.select(F.unix_seconds(F.current_timestamp()) - F.lit(lag)))
+        if isinstance(self.run, BacklogRun):
+            seconds = seconds.select(F.lit(-_WATERMARK_LEAD).alias("value"))
         ticks = seconds.select(F.timestamp_seconds("value").alias(clock), F.lit(True).alias(_TICK))
         # Ticks are looked for first, so that none is seen without the files that were written before it.
         return ticks.unionByName(rows.withColumn(_TICK, F.lit(False)), allowMissingColumns=True)
 
     def keep_time(self, rows: DataFrame, clock: str) -> DataFrame:
-        """Let the watermark follow the column ``clock`` and the ticks.
+        """Let the watermark follow the ticks and the column ``clock``, which comes back ``on_watermark_clock``.
 
         The watermark stays a millisecond behind, so that rows of one instant may arrive in different batches.
         """
-        timed = self.with_ticks(rows, clock).withWatermark(clock, f"{self.run.disorder_seconds}.001 seconds")
+        ahead = self.with_ticks(rows, clock).withColumn(clock, on_watermark_clock(F.col(clock)))
+        timed = ahead.withWatermark(clock, f"{self.run.disorder_seconds}.001 seconds")
         # A generator drops the ticks. A filter, here or later, would be pushed down to before the watermark sees them.
         others = F.struct(*(name for name in rows.columns if name != clock))
         return timed.select(clock, F.inline(F.when(~F.col(_TICK), F.array(others))))
@@ -194,6 +225,16 @@ class StreamJob:
             while pending:
                 pending = [query for query in pending if not query.awaitTermination(1)]
 
+    def run_on(self, seconds: float) -> None:
+        """Block until each live query has taken in what is there, and has finished a batch begun ``seconds`` later."""
+        for query in self.queries:
+            while not query.lastProgress and not query.awaitTermination(0.2):
+                pass
+            until = time.time() + seconds
+            while not query.awaitTermination(0.2):
+                if datetime.fromisoformat(query.lastProgress.timestamp).timestamp() >= until:
+                    break
+
     def stop(self) -> None:
         """Stop all queries at once. An unfinished batch is done again by the next run."""
         for query in self.queries:

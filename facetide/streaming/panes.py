@@ -14,15 +14,15 @@ from pyspark.sql.types import IntegerType, LongType, TimestampType
 from facetide.functions.times import MICROS
 from facetide.operators.panes import Clock, assign_panes, fired_panes
 from facetide.operators.skew import join_side_table
-from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import expiry, hits_in_time
-from facetide.plans.emotion_windows import WindowOutputs, judge_for_windows
-from facetide.schemas import HIT, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY, WINDOW_TABLE, optional, record
+from facetide.operators.windows import has_expired
+from facetide.plans.emotion_windows import WindowOutputs
+from facetide.schemas import HIT, PANE_TABLE, WINDOW_KEY, WINDOW_TABLE, optional, record
 from facetide.settings import FiringPolicy, Thresholds, Windowing
 from facetide.sources.scratch import cached
-from facetide.sources.tables import append_rows
 from facetide.sources.versioned import VersionedTable
-from facetide.streaming.job import StreamJob, StreamRun
+from facetide.streaming.backlog import backlog_in_steps
+from facetide.streaming.intake import BatchSummary, Intake
+from facetide.streaming.job import StreamJob, StreamRun, is_end_of_time
 
 _WAITING_HIT = record(
     WINDOW_TABLE["window_start"],
@@ -42,48 +42,57 @@ def open_windows_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
     return VersionedTable(spark, f"{checkpoint}/open_windows", _OPEN_WINDOWS)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _PaneWriter:
     """Handles one micro-batch of judged messages and ticks."""
 
     state: VersionedTable
-    outputs: WindowOutputs
-    thresholds: Thresholds
-    windowing: Windowing
+    intake: Intake
     policy: FiringPolicy
     disorder_seconds: int
     wall_clock: bool
 
+    # How far the topic's clock was behind the wall clock when this run last received a message.
+    _lag: int | None = None
+
     def write(self, batch: DataFrame, load: str) -> None:
         # The state is stored last. If it has this batch already, the batch's own hits are among those that wait.
         if self.state.has_load(load):
             return
         with cached(batch):
-            latest = (F.max(F.unix_micros(name)) for name in ("publish_time", "arrival"))
-            published, arrived, messages, invalid = batch.agg(*latest, F.count("message_id"), F.count("reason")).first()
-            if invalid:
-                append_rows(refused(batch), self.outputs.quarantine, QUARANTINED_MESSAGE, load)
-            clock = Clock((published or 0) - self.disorder_seconds * MICROS, arrived if self.wall_clock else None)
-            hits = hits_in_time(accepted(batch), self.thresholds, self.windowing)
-            self._fire(hits.select(*_WAITING_HIT.names), clock, load, is_idle=not messages)
+            summary = self.intake.summarize(batch)
+            seen, is_idle = self._topic_time(summary), not summary.messages
+            if is_idle and self.state.read().isEmpty():
+                return
+            before, now = self.state.advance_clock(seen, load)
+            hits = self.intake.open_hits(batch, summary, before, load).select(*_WAITING_HIT.names)
+            self._fire(hits, Clock(now, summary.arrival if self.wall_clock else None), load, is_idle)
+
+    def _topic_time(self, summary: BatchSummary) -> int | None:
+        """What a batch says of the topic's clock. While no message arrives, it runs on with the wall clock, if any."""
+        times = [] if summary.clock is None else [summary.clock]
+        if self.wall_clock and summary.messages:
+            self._lag = summary.arrival - summary.clock
+        elif self._lag is not None and summary.arrival is not None:
+            times.append(summary.arrival - self._lag)
+        return max(times) - self.disorder_seconds * MICROS if times else None
 
     def _fire(self, new_hits: DataFrame, clock: Clock, load: str, is_idle: bool) -> None:
-        """Append the panes that are due, and then store what is left. A batch that changes nothing writes nothing."""
-        is_hit = F.col("panes_so_far").isNull()
-        has_expired = F.unix_micros(expiry(self.windowing.lateness_seconds)) <= clock.topic
+        """Append the panes that are due, and then store what is left. A batch that changes nothing writes no rows."""
+        is_hit, is_closed = F.col("panes_so_far").isNull(), has_expired(self.intake.windowing, clock.topic)
         state = self.state.read()
-        if is_idle and state.where(is_hit | has_expired).isEmpty():
+        if is_idle and state.where(is_hit | is_closed).isEmpty():
             return
         hits = new_hits.unionByName(state.where(is_hit).drop("panes_so_far"))
         tallies = state.where(~is_hit).select(*WINDOW_KEY, "panes_so_far")
-        with cached(assign_panes(hits, self.windowing, self.policy, clock)) as assigned:
-            panes = self.outputs.append_batch(_numbered_on(fired_panes(assigned), tallies), PANE_TABLE, load)
-            if panes is not None:
-                tallies = _counted_in(panes, tallies)
-            elif is_idle and state.where(has_expired).isEmpty():
-                return
-            left = assigned.where(F.col("timing").isNull()).unionByName(tallies, allowMissingColumns=True)
-            self.state.replace(left.where(~has_expired), load)
+        with cached(assign_panes(hits, self.intake.windowing, self.policy, clock)) as assigned:
+            panes = self.intake.outputs.append_batch(_numbered_on(fired_panes(assigned), tallies), PANE_TABLE, load)
+            if is_end_of_time(clock.topic):
+                self.state.clear(load)
+            elif panes is not None or not is_idle or not state.where(is_closed).isEmpty():
+                counted = tallies if panes is None else _counted_in(panes, tallies)
+                left = assigned.where(F.col("timing").isNull()).unionByName(counted, allowMissingColumns=True)
+                self.state.replace(left.where(~is_closed), load)
 
 
 def _numbered_on(panes: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -96,6 +105,7 @@ def _counted_in(panes: DataFrame, tallies: DataFrame) -> DataFrame:
     return both.groupBy(*WINDOW_KEY).agg(F.max("panes_so_far").alias("panes_so_far"))
 
 
+@backlog_in_steps(topic="publish_time")
 def start_emotion_panes(
     spark: SparkSession,
     run: StreamRun,
@@ -108,15 +118,15 @@ def start_emotion_panes(
 ) -> StreamJob:
     """Append early, on-time and late panes to the window table. No hit fires twice, and no pane is empty.
 
-    Windows always end and expire by the topic's clock. By default the policy's delays follow it too, which makes
-    the panes the same in every run. With ``wall_clock`` they are timed from when this job received a hit, and run
-    out while no message arrives. A hit that was published in time but is read out of order fires in a further pane.
+    Windows end and expire by the topic's clock. By default the policy's delays follow it too, which makes the panes
+    the same in every run. With ``wall_clock`` they are timed from when this job received a hit, and while no message
+    arrives they run out and the topic's clock runs on. A hit that was published in time, but is read only after its
+    window was closed, goes to the stragglers.
     """
-    job = StreamJob(spark, run)
-    judged = judge_for_windows(job.topic(topic, in_order=True), thresholds)
-    rows = job.with_ticks(judged, "publish_time", never_idle=wall_clock)
+    job, intake = StreamJob(spark, run), Intake(outputs, thresholds, windowing)
+    judged = intake.judge(job.topic(topic, in_order=True)).withColumn("clock", F.col("publish_time"))
+    rows = job.with_ticks(judged, "clock", never_idle=wall_clock)
     arrival = F.current_timestamp() if wall_clock else F.col("publish_time")
-    state = open_windows_table(spark, run.checkpoint)
-    writer = _PaneWriter(state, outputs, thresholds, windowing, policy, run.disorder_seconds, wall_clock)
+    writer = _PaneWriter(open_windows_table(spark, run.checkpoint), intake, policy, run.disorder_seconds, wall_clock)
     outputs.create(spark)
     return job.start("panes", rows.withColumn("arrival", arrival), writer.write)

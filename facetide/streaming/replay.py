@@ -55,6 +55,19 @@ def replay(spark: SparkSession, workspace: str, start: Callable[..., StreamJob],
             start(StreamRun(checkpoint, Mode.CATCH_UP), *inboxes).wait()
 
 
+def in_arrival_order(spark: SparkSession, archive: Archive, folder: str) -> str:
+    """Where a stream finds an archive's rows roughly in time order: in a sorted copy, unless they fit one batch."""
+    steps = math.ceil(files.total_bytes(spark, archive.path) / batch_bytes(spark))
+    if steps <= 1:
+        return archive.path
+    files.write_once(spark, folder, partial(_cut_into_steps, spark, archive, steps))
+    # A stream takes the oldest files first.
+    for step in range(steps):
+        for name in files.list_names(spark, f"{folder}/step={step}"):
+            files.set_modification_time(spark, f"{folder}/step={step}/{name}", step + 1)
+    return folder
+
+
 def _cut_into_steps(spark: SparkSession, archive: Archive, steps: int, folder: str) -> None:
     """Write an archive as consecutive time ranges with about equally many rows, one folder for each."""
     rows = read_table(spark, archive.path, archive.schema).withColumn("_arrival", F.unix_micros(archive.arrival))

@@ -1,7 +1,8 @@
 """Running totals that are kept current in a table. Arrival order does not matter to them and nothing is too late.
 
 Each micro-batch is reduced to one row per key and merged into a versioned table, which skips a batch that it has
-merged before. Tables of time periods rewrite only the days that the batch touches.
+merged before. Tables of time periods rewrite only the days that the batch touches. The others take each batch as a
+further part, which is condensed with older ones now and then and combined with them when the table is read.
 """
 
 from collections.abc import Sequence
@@ -132,32 +133,39 @@ def start_delay_quantiles(
     return job.start("delays", hours, lambda batch, load: quantiles.merge(batch, replace_hours, load), "update")
 
 
-def word_counts_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that ``start_word_counts`` keeps."""
-    return VersionedTable(spark, path, WORD_COUNT)
+def _sum_word_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def start_word_counts(spark: SparkSession, run: StreamRun, texts: str, table: str) -> StreamJob:
-    """Keep one count per word as text files arrive in a folder, reading each file once."""
-    counts = word_counts_table(spark, table)
+    """Keep the count of each word as text files arrive in a folder, reading each file once."""
+    counts = VersionedTable(spark, table, WORD_COUNT)
     job = StreamJob(spark, run)
     lines = job.source(texts, record(required("line", StringType())), "text")
-    return job.start("words", lines, lambda batch, load: counts.merge(count_words(batch, "line"), _add_counts, load))
+    return job.start("words", lines, lambda batch, load: counts.add(count_words(batch, "line"), _sum_word_counts, load))
+
+
+def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One current row per word of the table that ``start_word_counts`` keeps."""
+    return _sum_word_counts(VersionedTable(spark, table, WORD_COUNT).read())
+
+
+def _merge_side_moments(parts: DataFrame) -> DataFrame:
+    return merge_moments(parts, SIDE_KEY)
 
 
 def start_series_statistics(spark: SparkSession, run: StreamRun, points: str, table: str) -> StreamJob:
     """Keep the moments of each series side as its readings arrive. ``read_series_statistics`` describes them."""
     moments = VersionedTable(spark, table, SIDE_MOMENTS)
 
-    def absorb(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_moments(stored.unionByName(new), SIDE_KEY)
+    def absorb(batch: DataFrame, load: str) -> None:
+        moments.add(side_moments(batch), _merge_side_moments, load)
 
     job = StreamJob(spark, run)
-    readings = job.source(points, SERIES_POINT)
-    return job.start("moments", readings, lambda batch, load: moments.merge(side_moments(batch), absorb, load))
+    return job.start("moments", job.source(points, SERIES_POINT), absorb)
 
 
 def read_series_statistics(spark: SparkSession, table: str) -> DataFrame:
     """Each side's current count, range, mean, standard deviation and kurtosis."""
-    described = with_statistics(VersionedTable(spark, table, SIDE_MOMENTS).read())
+    described = with_statistics(_merge_side_moments(VersionedTable(spark, table, SIDE_MOMENTS).read()))
     return described.select(*SIDE_KEY, "n", "lowest", "highest", "mean", "stddev", "kurtosis")

@@ -1,35 +1,31 @@
 """Emotion counts on a live topic, written once each when their window has expired.
 
 A hit belongs to a window by its upload time, but it is late by the topic's clock, its ``publish_time``. So lateness
-is a filter on the row itself, and the watermark only decides when a window's state is written out and forgotten.
-The result is the same however the topic is cut into batches, and a face dated in the future closes nothing early.
+is a filter on the row itself, and the job's clock only decides when a window is written out and forgotten. Every
+message moves that clock. The result is the same however the topic is cut into batches, and a face dated in the future
+closes nothing early.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from facetide.functions.times import add_seconds, event_time, micros_between
+from facetide.functions.times import MICROS, add_seconds, event_time, micros_between
 from facetide.operators.emotions import face_hits
 from facetide.operators.messages import judge_messages, parse_messages
-from facetide.operators.validation import accepted, refused
-from facetide.operators.windows import expiry, hits_in_time, is_in_time, merge_panes, with_window
+from facetide.operators.windows import expiry, has_expired, hits_in_time, is_in_time, pane_columns, with_window
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.ingestion import IngestionOutputs
-from facetide.schemas import (
-    CONFIDENCE,
-    HIT,
-    QUARANTINED_MESSAGE,
-    WINDOW_KEY,
-    WINDOW_TABLE,
-    WINDOW_TOTALS,
-    record,
-    required,
-)
+from facetide.schemas import CONFIDENCE, FACE, HIT_TABLE, WINDOW_KEY, WINDOW_TABLE, WINDOW_TOTALS, record, required
 from facetide.settings import Thresholds, Windowing
 from facetide.sources.scratch import cached
+from facetide.sources.versioned import VersionedTable
+from facetide.streaming.backlog import backlog_in_steps
 from facetide.streaming.ingestion import start_ingestion
-from facetide.streaming.job import Mode, StreamJob, StreamRun
+from facetide.streaming.intake import Intake
+from facetide.streaming.job import Mode, StreamJob, StreamRun, is_end_of_time, on_watermark_clock
 
 SLIDING_COUNTS = record(*WINDOW_TOTALS, required("mean_confidence", DoubleType()))
 
@@ -42,19 +38,39 @@ EXPIRED_HIT = record(
 )
 
 
-def _with_expiry(job: StreamJob, hits: DataFrame, windowing: Windowing) -> DataFrame:
-    """Add ``expires_at``. An aggregation that groups by it emits each result when its window expires.
+def waiting_hits_table(spark: SparkSession, checkpoint: str) -> VersionedTable:
+    """The hits that the window job with this checkpoint still holds."""
+    return VersionedTable(spark, f"{checkpoint}/waiting_hits", HIT_TABLE)
 
-    The clock never runs more than the allowed lateness ahead of the newest upload. That covers a producer that
-    publishes in upload order, where a slow detection's ``publish_time`` is ahead of its neighbours'.
-    """
-    upload_limit = add_seconds(event_time(F.col("upload_ts")), windowing.lateness_seconds)
-    timed = job.keep_time(hits.withColumn("clock", F.least("publish_time", upload_limit)), "clock")
-    # A group is emitted when the watermark passes its event-time key. Here that role goes to the expiry.
-    expires_at = expiry(windowing.lateness_seconds).alias("expires_at", metadata=timed.schema["clock"].metadata)
-    return timed.select(*hits.columns, expires_at)
 
+@dataclass(frozen=True)
+class _WindowWriter:
+    """Handles one micro-batch of judged messages and ticks."""
+
+    waiting: VersionedTable
+    intake: Intake
+    disorder_seconds: int
 
+    def write(self, batch: DataFrame, load: str) -> None:
+        # The waiting hits are stored last, so if they have this batch, everything else has it too.
+        if self.waiting.has_load(load):
+            return
+        with cached(batch):
+            summary, windowing = self.intake.summarize(batch), self.intake.windowing
+            seen = None if summary.clock is None else summary.clock - self.disorder_seconds * MICROS
+            before, now = self.waiting.advance_clock(seen, load)
+            hits = self.intake.open_hits(batch, summary, before, load).select(*HIT_TABLE.names)
+            is_closed = has_expired(windowing, now)
+            if windowing.expiries_until(now // MICROS) > windowing.expiries_until(before // MICROS):
+                due = hits.union(self.waiting.read()).where(is_closed & ~has_expired(windowing, before))
+                self.intake.outputs.append_batch(due.groupBy(*WINDOW_KEY).agg(*pane_columns()), WINDOW_TABLE, load)
+            if is_end_of_time(now):
+                self.waiting.clear(load)
+            elif summary.earliest_hit is not None:
+                self.waiting.add(hits.where(~is_closed), lambda held: held.where(~is_closed), load)
+
+
+@backlog_in_steps(topic="publish_time")
 def start_emotion_windows(
     spark: SparkSession,
     run: StreamRun,
@@ -62,31 +78,26 @@ def start_emotion_windows(
     outputs: WindowOutputs,
     thresholds: Thresholds = Thresholds(),
     windowing: Windowing = Windowing(),
+    upload_order: bool = False,
 ) -> StreamJob:
     """Append one final row, with its faces, per window and emotion, and set invalid messages aside.
 
-    Only a few windows are open at a time, so their faces are kept apart by the input partition that they came from.
-    The pieces are put together when the window expires, as far as one row can hold them.
-    """
-
-    def write_expired(batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            if batch.count():
-                outputs.append(merge_panes(batch), WINDOW_TABLE, load)
+    Hits wait as plain rows in a table beside the checkpoint, and are gathered only once, when their window expires.
 
-    job = StreamJob(spark, run)
-    judged = judge_messages(job.topic(topic, in_order=True))
-    pieces = (
-        _with_expiry(job, hits_in_time(accepted(judged), thresholds, windowing), windowing)
-        .withColumn("origin", F.spark_partition_id())
-        .groupBy("expires_at", *WINDOW_KEY, "origin")
-        .agg(F.count("*").alias("count"), F.collect_list(F.struct(*HIT.names)).alias("faces"))
-    )
+    Set ``upload_order`` if messages come in order of upload rather than of publication, so that a slow detection's
+    ``publish_time`` is ahead of its neighbours'. The clock then stays within the lateness of the newest upload.
+    """
+    job, intake = StreamJob(spark, run), Intake(outputs, thresholds, windowing)
+    upload_limit = add_seconds(event_time(F.col("upload_ts")), windowing.lateness_seconds)
+    held_back = F.when(upload_limit.isNotNull(), F.least("publish_time", upload_limit))
+    times = {"clock": held_back if upload_order else F.col("publish_time"), "arrival": F.col("publish_time")}
+    rows = job.with_ticks(intake.judge(job.topic(topic, in_order=True)).withColumns(times), "clock")
+    writer = _WindowWriter(waiting_hits_table(spark, run.checkpoint), intake, run.disorder_seconds)
     outputs.create(spark)
-    job.start("windows", pieces, write_expired)
-    return job.append("quarantine", refused(judged), outputs.quarantine, QUARANTINED_MESSAGE)
+    return job.start("windows", rows, writer.write)
 
 
+@backlog_in_steps(topic="publish_time")
 def start_sliding_counts(
     spark: SparkSession,
     run: StreamRun,
@@ -97,9 +108,13 @@ def start_sliding_counts(
 ) -> StreamJob:
     """Append the count and mean confidence per window and emotion. Without faces, any volume pre-aggregates."""
     job = StreamJob(spark, run)
-    hits = hits_in_time(parse_messages(job.topic(topic, in_order=True)), thresholds, windowing)
+    judged = judge_messages(job.topic(topic, in_order=True)).select("publish_time", "upload_ts", *FACE.names)
+    timed = job.keep_time(judged.withColumn("clock", F.col("publish_time")), "clock")
+    # A group is emitted when the watermark passes its event-time key. Here that role goes to the expiry.
+    expires_at = on_watermark_clock(expiry(windowing.lateness_seconds))
     counts = (
-        _with_expiry(job, hits, windowing)
+        hits_in_time(timed.drop("clock"), thresholds, windowing)
+        .select("*", expires_at.alias("expires_at", metadata=timed.schema["clock"].metadata))
         .groupBy("expires_at", *WINDOW_KEY)
         .agg(F.count("*").alias("count"), F.avg(CONFIDENCE).alias("mean_confidence"))
     )
@@ -136,10 +151,12 @@ def start_uploads_to_windows(
     The two have their own checkpoints, ``run.stage("ingest")`` and ``run.stage("count")``, so either can also be
     stopped and resumed alone.
     """
-    ingested = IngestionOutputs.under(folder)
-    ingestion = start_ingestion(spark, run.stage("ingest"), uploads, responses, ingested, in_order=True)
-    if run.mode != Mode.LIVE:
-        ingestion.wait()
-    counted = WindowOutputs.under(folder)
-    counting = start_emotion_windows(spark, run.stage("count"), ingested.topic, counted, thresholds, windowing)
-    return counting.adopt(ingestion)
+    ingested, counted = IngestionOutputs.under(folder), WindowOutputs.under(folder)
+    # While nothing follows the topic yet, the backlog can be published in bounded batches, in any order.
+    start_ingestion(spark, replace(run.stage("ingest"), mode=Mode.CATCH_UP), uploads, responses, ingested).wait()
+    counting = start_emotion_windows(
+        spark, run.stage("count"), ingested.topic, counted, thresholds, windowing, upload_order=True
+    )
+    if run.mode == Mode.LIVE:
+        counting.adopt(start_ingestion(spark, run.stage("ingest"), uploads, responses, ingested, in_order=True))
+    return counting

@@ -35,16 +35,19 @@ def test_a_processor_sees_each_window_that_holds_its_row(spark):
     assert_same_rows(seen, [("gs://b/a.jpg", at(0), at(60)), ("gs://b/a.jpg", at(30), at(90))])
 
 
-def test_a_python_combiner_is_merged_across_partitions(spark):
+def test_a_python_accumulator_is_merged_across_partitions(spark):
     class Spread:
-        def summarize(self, rows):
-            return rows["faces_number"].min(), rows["faces_number"].max()
+        def start(self):
+            return set()
+
+        def add(self, seen, row):
+            return seen | {row["faces_number"]}
 
         def merge(self, left, right):
-            return min(*left, *right), max(*left, *right)
+            return left | right
 
-        def finish(self, summary):
-            return (summary[1] - summary[0],)
+        def finish(self, seen):
+            return (max(seen) - min(seen),)
 
     images = frame(spark, [image(second, number=second**2) for second in range(40)], IMAGE_TABLE).repartition(4)
     folded = fold_per_window(images.select("upload_ts", "faces_number"), Spread(), "spread long")

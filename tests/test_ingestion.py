@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from facetide.operators.detection import Annotation, run_detector
 from facetide.operators.pictures import BrightnessDetector
@@ -15,7 +16,7 @@ from facetide.plans.loading import REJECTED_REQUEST, insert_standard_names, load
 from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, MESSAGE, UPLOAD_EVENT
 from facetide.sources.dataset import table_path
 from facetide.sources.tables import read_table
-from facetide.streaming.ingestion import FILE_RECORD, start_file_inventory, start_folder_ingestion
+from facetide.streaming.ingestion import FILE_RECORD, start_file_inventory, start_folder_ingestion, start_uri_ingestion
 from facetide.streaming.job import Mode, StreamRun
 from tests.made_up import START, annotation, face, picture, response, upload, write_rows
 from tests.restarts import forget_last_commit
@@ -86,6 +87,30 @@ def test_a_folder_is_ingested_with_a_live_detector(spark, tmp_path, streamed):
     assert rows_of(spark.read.parquet(outputs.failed_uploads).select("file_path")) == [(f"file:{folder}/note.txt",)]
 
 
+def test_a_restart_asks_the_detector_nothing_that_it_has_answered(spark, tmp_path, monkeypatch):
+    asked, outputs = tmp_path / "asked.txt", IngestionOutputs.under(tmp_path)
+    events = write_rows(tmp_path / "uploads", [upload(1, 0), upload(2, 1), upload(3, 2, "gone.jpg")], UPLOAD_EVENT)
+
+    def detect(uri):
+        with asked.open("a") as log:
+            print(uri, file=log)
+        return {"gs://b/a.jpg": [(0.5, 1, 2, 3, 4)]}[uri]
+
+    def ingest():
+        run = StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP)
+        start_uri_ingestion(spark, run, events, lambda: detect, f"{tmp_path}/detections", outputs).wait()
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ingestion, "publish", lambda *_: 1 / 0)
+        ingest()
+    ingest()
+
+    assert sorted(asked.read_text().split()) == ["gs://b/a.jpg", "gs://b/a.jpg", "gs://b/gone.jpg"]
+    images = read_table(spark, outputs.image_table, IMAGE_TABLE)
+    assert images.count() == 2 and reconcile(images, read_table(spark, outputs.topic, MESSAGE)).isEmpty()
+    assert rows_of(spark.read.parquet(outputs.failed_uploads).select("file_path")) == [("gs://b/gone.jpg",)]
+
+
 def test_each_file_is_recorded_once_even_if_it_is_older_than_those_before(spark, tmp_path):
     folder, table = tmp_path / "uploads", f"{tmp_path}/table"
     run = StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP)

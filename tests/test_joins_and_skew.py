@@ -7,14 +7,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from facetide.operators import skew
 from facetide.operators.identities import connected_components
 from facetide.operators.joins import cogroup, collect_side_input, name_likelihoods
 from facetide.operators.ordering import BEFORE, SLICE, TOTAL, rank_within
 from facetide.operators.skew import HeavyKeys, join_lookup, join_side_table
 from facetide.operators.windows import merge_panes
 from facetide.schemas import WINDOW_TABLE
-from facetide.session import HEAVY_KEY_ROWS, MAX_LIST_LENGTH, temporary_settings
+from facetide.session import HEAVY_KEY_ROWS, temporary_settings
 from tests.made_up import frame, hit, pane
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -64,12 +63,11 @@ def test_a_heavy_group_is_ranked_in_slices(skewed):
         assert sorted(row[2:] for row in ranked if row[0] == key) == expected
 
 
-def test_every_list_too_long_for_one_row_continues_on_others(spark, monkeypatch):
-    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", 1)
+@pytest.mark.usefixtures("heavy_keys")
+def test_the_panes_of_a_heavy_window_merge_into_one_row(spark):
     panes = [pane(start, [hit(n % 2)] * 2) for start in (0, 60) for n in range(30)] + [pane(30, [hit(30)])] * 2
-    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
-        merged = rows_of(merge_panes(frame(spark, panes, WINDOW_TABLE)))
-    assert sorted(Counter(row[0] for row in merged).values()) == [1, 3, 3]
+    merged = rows_of(merge_panes(frame(spark, panes, WINDOW_TABLE)))
+    assert sorted(Counter(row[0] for row in merged).values()) == [1, 1, 1]
     faces = sorted(tuple(face.values()) for row in panes for face in row["faces"])
     assert sorted(face for row in merged for face in row[-1]) == faces
 
@@ -84,10 +82,17 @@ def test_a_cogroup_takes_any_number_of_inputs_and_pairs_nothing(spark):
     assert_same_rows(cogroup(inputs, "id"), expected)
 
 
-def test_a_cogroup_divides_a_crowded_null_key_as_well(spark, skewed):
-    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "500"}):
-        lists = rows_of(cogroup({"values": skewed}, "key"))
-    assert max(len(values) for _, values in lists) < 500
+def test_a_key_with_over_five_million_entries_is_one_sorted_row(spark):
+    entries = spark.range(5_400_000, 0, -1, 4).select(F.lit("crowd").alias("key"), F.col("id").cast("int"))
+    grouped = cogroup({"values": entries}, "key")
+    assert rows_of(grouped.select(F.col("values") == F.sequence(F.lit(1), F.size("values")), F.size("values"))) == [
+        (True, 5_400_000)
+    ]
+
+
+def test_a_cogroup_keeps_a_crowded_null_key_in_one_row(skewed):
+    lists = rows_of(cogroup({"values": skewed}, "key"))
+    assert len(lists) == len(dict(lists))
     assert Counter((key, value) for key, values in lists for value in values) == Counter(rows_of(skewed))
 
 

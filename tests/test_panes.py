@@ -2,6 +2,7 @@
 
 from dataclasses import astuple
 from functools import partial
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,9 +14,8 @@ from facetide.operators.firing import Arrivals, early_cuts, late_cuts
 from facetide.operators.windows import merge_panes, window_totals
 from facetide.plans.emotion_windows import WindowOutputs, rebuild_panes
 from facetide.queries import windows
-from facetide.schemas import MESSAGE, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY
-from facetide.session import MAX_LIST_LENGTH, temporary_settings
-from facetide.settings import FiringPolicy
+from facetide.schemas import HIT_TABLE, MESSAGE, PANE_TABLE, QUARANTINED_MESSAGE, WINDOW_KEY
+from facetide.settings import FiringPolicy, Windowing
 from facetide.sources.tables import read_table
 from facetide.streaming.job import Mode, StreamRun, advance_clock
 from facetide.streaming.panes import open_windows_table, start_emotion_panes
@@ -63,12 +63,31 @@ def test_batch_panes(spark, odd_data):
     assert_same_table(merge_panes(panes).drop("panes").toArrow(), run_sql(windows.CLOSED_WINDOWS_SQL, odd_data))
 
 
-def test_a_late_pane_too_large_for_one_row_fires_as_several(spark, tmp_path):
+@pytest.mark.usefixtures("heavy_keys")
+def test_a_heavy_late_pane_is_one_row(spark, tmp_path):
     outputs = WindowOutputs.under(tmp_path)
     topic = write_rows(tmp_path / "topic", [message(n, 40 + n % 3, uploaded=1) for n in range(45)], MESSAGE)
-    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
-        rebuild_panes(spark, topic, outputs)
-    assert _fired(spark, outputs) == [(0, "LATE", 20), (1, "LATE", 20), (2, "LATE", 5)]
+    rebuild_panes(spark, topic, outputs)
+    assert _fired(spark, outputs) == [(0, "LATE", 45)]
+
+
+@pytest.mark.usefixtures("heavy_keys")
+def test_delays_that_run_out_inside_busy_seconds(spark, tmp_path):
+    random, messages = Random(0), []
+    for window in range(0, 600, 30):
+        for second in random.sample(range(90), random.choice([5, 20, 90])):
+            for _ in range(random.randrange(1, 8)):
+                messages.append(message(len(messages), window + second + random.random(), uploaded=window))
+    panes = rebuild_panes(spark, write_rows(tmp_path / "topic", messages, MESSAGE), WindowOutputs.under(tmp_path))
+    assert_same_rows(panes.select(*SUMMARY), standard_panes(messages))
+
+
+def test_a_file_out_of_order_cannot_repeat_a_pane(spark, tmp_path):
+    outputs, run = WindowOutputs.under(tmp_path), StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP)
+    for delivery in ([message(1, 1), message(2, 5_000, joy=1)], [message(3, 2), message(4, 5_001, joy=1)]):
+        start_emotion_panes(spark, run, write_rows(tmp_path / "topic", delivery, MESSAGE), outputs).wait()
+    assert _fired(spark, outputs) == [(0, "EARLY", 1)]
+    assert rows_of(read_table(spark, outputs.stragglers, HIT_TABLE).select("message_id")) == [(3,)]
 
 
 def test_streamed_panes(spark, larger_data):
@@ -122,14 +141,25 @@ def test_wall_clock_delays_run_out_while_no_message_arrives(spark, tmp_path):
     assert _fired(spark, outputs) == [(0, "EARLY", 1), (0, "LATE", 2)]
 
 
+def test_by_the_wall_clock_a_window_expires_on_an_idle_topic(spark, tmp_path):
+    outputs, run = WindowOutputs.under(tmp_path), StreamRun(f"{tmp_path}/checkpoint")
+    topic = write_rows(tmp_path / "topic", [message(1, 31, uploaded=1)], MESSAGE)
+    short_lateness = Windowing(lateness_seconds=3)
+    with start_emotion_panes(spark, run, topic, outputs, windowing=short_lateness, wall_clock=True) as job:
+        wait_until(lambda: _fired(spark, outputs), job)
+    assert _fired(spark, outputs) == [(0, "LATE", 1)]
+
+
 def _assert_panes_add_up(panes, data_dir):
     final_counts = f"SELECT * EXCLUDE (faces) FROM ({windows.CLOSED_WINDOWS_SQL})"
     assert_same_table(window_totals(panes).toArrow(), run_sql(final_counts, data_dir))
     assert panes.select(*WINDOW_KEY, "pane_index").distinct().count() == panes.count()
 
 
-def test_wall_clock_panes_add_up_to_the_final_windows(spark, sample_data):
-    _assert_panes_add_up(windows.emotion_panes_wall_clock(spark, sample_data), sample_data)
+def test_wall_clock_panes_fire_by_delay_and_add_up_to_the_final_windows(spark, sample_data):
+    panes = windows.emotion_panes_wall_clock(spark, sample_data)
+    _assert_panes_add_up(panes, sample_data)
+    assert not panes.where(f"timing = 'EARLY' AND count < {FiringPolicy().early_count}").isEmpty()
 
 
 def test_wall_clock_panes_survive_restarts(spark, tmp_path, odd_data):

@@ -12,6 +12,7 @@ from facetide.plans.ingestion import IngestionOutputs
 from facetide.queries import ingestion, messages, monitoring, series, windows, words
 from facetide.schemas import (
     DETECTOR_RESPONSE,
+    HIT_TABLE,
     IMAGE_TABLE,
     MESSAGE,
     QUARANTINED_MESSAGE,
@@ -19,7 +20,7 @@ from facetide.schemas import (
     WINDOW_TABLE,
     WINDOW_TOTALS,
 )
-from facetide.session import BATCH_BYTES_PER_CORE, MAX_LIST_LENGTH, temporary_settings
+from facetide.session import BATCH_BYTES_PER_CORE, temporary_settings
 from facetide.sources import files
 from facetide.sources.dataset import table_path
 from facetide.sources.tables import read_table
@@ -42,6 +43,7 @@ from facetide.streaming.windows import (
     start_expired_hits,
     start_sliding_counts,
     start_uploads_to_windows,
+    waiting_hits_table,
 )
 from tests.made_up import START, annotation, at, message, response, upload, write_rows
 from tests.restarts import deliveries, forget_last_commit, rows_in_state, run_with_restarts, wait_until
@@ -84,7 +86,7 @@ def test_final_windows_with_their_log_and_quarantine(spark, tmp_path, topic, exp
     log = [line for (line,) in rows_of(read_lines(spark, outputs.log))]
     assert len(log) == stored.count()
     assert any(line.startswith('window_table = {"window_start":"2025-03-09 00:00:30 UTC"') for line in log)
-    assert rows_in_state(job) == 0
+    assert len(job.queries) == 1 and waiting_hits_table(spark, job.run.checkpoint).read().isEmpty()
 
 
 def test_sliding_counts(spark, tmp_path, topic, table, expect):
@@ -181,7 +183,7 @@ def test_word_counts(spark, tmp_path, odd_data, table, expect):
         forget_last_commit(run.checkpoint)
         (texts / f"{number}.txt").write_text("\n".join(row["line"] for row in part), encoding="utf-8")
         totals.start_word_counts(spark, run, str(texts), table).wait()
-    counts = totals.word_counts_table(spark, table).read()
+    counts = totals.read_word_counts(spark, table)
     expect(counts, f"SELECT word, count FROM ({words.CORPUS_WORD_COUNTS_SQL}) WHERE corpus = 'changelog'")
 
 
@@ -232,20 +234,54 @@ def test_with_a_known_lag_windows_close_although_the_topic_is_idle(spark, tmp_pa
     assert closed_windows() == [(1,)]
 
 
-def test_a_window_is_one_row_unless_that_cannot_hold_its_faces(spark, tmp_path):
+@pytest.mark.usefixtures("heavy_keys")
+def test_a_heavy_window_is_one_row(spark, tmp_path):
     outputs = WindowOutputs.under(tmp_path)
     for part in range(3):
         crowd = [message(20 * part + n, 1) for n in range(20)]
         inbox = write_rows(tmp_path / "topic", [*crowd, message(100 + part, 31)], MESSAGE)
-    with temporary_settings(spark, {MAX_LIST_LENGTH.key: "20"}):
-        start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL), inbox, outputs).wait()
+    start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL), inbox, outputs).wait()
 
     *crowded, quiet = [len(row[-1]) for row in rows_of(read_table(spark, outputs.window_table, WINDOW_TABLE))]
-    assert (len(crowded), sum(crowded), quiet) == (3, 60, 3)
+    assert (len(crowded), sum(crowded), quiet) == (1, 60, 3)
     with pytest.raises(RuntimeError, match="final run"):
         start_emotion_windows(spark, StreamRun(f"{tmp_path}/checkpoint"), inbox, outputs)
 
 
+def test_a_message_without_a_hit_closes_windows_and_stragglers_are_kept(spark, tmp_path, table):
+    outputs, run = WindowOutputs.under(tmp_path), StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP)
+    inbox = write_rows(tmp_path / "topic", [message(1, 1), message(2, 5_000, uploaded=3, joy=1)], MESSAGE)
+    start_sliding_counts(spark, run.stage("sliding"), inbox, table).wait()
+    assert read_table(spark, table, SLIDING_COUNTS).count() == 4
+
+    start_emotion_windows(spark, run, inbox, outputs).wait()
+    write_rows(inbox, [message(3, 2)], MESSAGE)
+    start_emotion_windows(spark, run, inbox, outputs).wait()
+    assert_same_rows(read_table(spark, outputs.window_table, WINDOW_TOTALS), [(at(0), at(30), "joy", 1)])
+    assert rows_of(read_table(spark, outputs.stragglers, HIT_TABLE).select("message_id")) == [(3,)]
+
+
+def test_rows_at_and_before_the_epoch_are_not_dropped(spark, tmp_path):
+    times, run = [-START - 1_000, -START, 0], StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL)
+    inbox = write_rows(tmp_path / "uploads", [upload(n, time) for n, time in enumerate(times)], UPLOAD_EVENT)
+    answers = write_rows(tmp_path / "responses", [response(7, 0, times[0] + 1)], DETECTOR_RESPONSE)
+    start_upload_sessions(spark, run, inbox, f"{tmp_path}/sessions").wait()
+    start_response_matching(spark, run, inbox, answers, f"{tmp_path}/matches").wait()
+
+    sessions = [("b", at(time), at(time), 1, 1_000) for time in times]
+    assert_same_rows(read_table(spark, f"{tmp_path}/sessions", SESSION), sessions)
+    matches = [(0, at(times[0]), 7, None, 1_000_000), *((n, at(times[n]), None, None, None) for n in (1, 2))]
+    assert_same_rows(read_table(spark, f"{tmp_path}/matches", MATCH), matches)
+
+
+@pytest.mark.usefixtures("heavy_keys")
+def test_pauses_that_end_inside_busy_seconds(spark, tmp_path, table):
+    messages = [message(n, n * 0.173, anger=5) for n in range(200)]
+    inbox = write_rows(tmp_path / "topic", messages, MESSAGE)
+    start_alerts(spark, StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP), inbox, table, pause_seconds=3).wait()
+    assert sorted(row["message_id"] for row in read_table(spark, table, ALERT).collect()) == list(range(0, 200, 18))
+
+
 def test_a_missing_input_is_an_error_and_is_not_created(spark, tmp_path, table):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         start_deduplication(spark, StreamRun(f"{tmp_path}/checkpoint"), f"{tmp_path}/mistyped", table)
