@@ -14,7 +14,18 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide import queries
-from facetide.plans import emotion_windows, end_to_end, ingestion, loading, maintenance, repair, training, word_count
+from facetide.plans import (
+    emotion_windows,
+    end_to_end,
+    erasure,
+    ingestion,
+    loading,
+    maintenance,
+    repair,
+    topic_compaction,
+    training,
+    word_count,
+)
 from facetide.session import get_session
 from facetide.sources.dataset import register_views
 from facetide.streaming import alerts, deliveries, kafka, panes, totals, windows
@@ -64,6 +75,7 @@ COMMANDS = {
     "ingest": ingestion.ingest_uploads,
     "ingest-folder": ingestion.ingest_folder,
     "count-emotions": emotion_windows.count_emotions,
+    "count-and-list-hits": emotion_windows.count_and_list_hits,
     "rebuild-panes": emotion_windows.rebuild_panes,
     "screen-messages": emotion_windows.screen_messages,
     "write-window-totals": emotion_windows.write_window_totals,
@@ -72,6 +84,8 @@ COMMANDS = {
     "load-rows": loading.load_requests,
     "insert-names": loading.insert_standard_names,
     "compact": maintenance.compact_window_table,
+    "compact-topic": topic_compaction.compact_topic,
+    "erase": erasure.erase_listed_objects,
     "backfill": maintenance.backfill_windows,
     "export": maintenance.export_images,
     "upsert-images": maintenance.upsert_images,
@@ -79,10 +93,12 @@ COMMANDS = {
     "list-retries": repair.list_retries,
     "republish": repair.republish_faces,
     "recover-images": repair.recover_images,
+    "replay-quarantine": repair.replay_quarantine,
     "train-moods": training.train_moods,
     "train-emotions": training.train_emotion_model,
     "train-latency": training.train_latency_model,
     "stream-ingest": live_ingestion.start_ingestion,
+    "stream-ingest-uris": live_ingestion.start_uri_ingestion,
     "stream-ingest-folder": live_ingestion.start_folder_ingestion,
     "stream-file-inventory": live_ingestion.start_file_inventory,
     "stream-windows": windows.start_emotion_windows,

@@ -1,14 +1,31 @@
 """Repairs after a partial failure. Written back to where the gap was, each leaves nothing for a second run to do."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from facetide.operators.messages import encode_messages
+from facetide.operators.hooks import map_rows
+from facetide.operators.messages import encode_messages, parse_messages
 from facetide.operators.repairs import undetected_uploads, unpublished_faces, unstored_images
-from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT, optional, record, required
+from facetide.schemas import (
+    DETECTOR_RESPONSE,
+    FACE_EVENT,
+    IMAGE_TABLE,
+    QUARANTINED_MESSAGE,
+    UPLOAD_EVENT,
+    optional,
+    record,
+    required,
+)
+from facetide.sources import files
 from facetide.sources.tables import append_rows, read_table
 from facetide.sources.topics import publish, read_topic
 
+# The attribute in which a mended message names the id of the one that was refused.
+REPLAY_OF = "replay_of"
+
 # Upload events, so that ingestion can read the list as it is, followed by their history.
 RETRY_LIST = record(
     *UPLOAD_EVENT,
@@ -35,3 +52,30 @@ def recover_images(spark: SparkSession, image_table: str, topic: str, output: st
     """Append the images that only their messages tell of, to ``output`` or else to ``image_table``. Returns them."""
     lost = unstored_images(read_table(spark, image_table, IMAGE_TABLE), read_topic(spark, topic))
     return append_rows(lost, output or image_table, IMAGE_TABLE)
+
+
+def replay_quarantine(
+    spark: SparkSession, mend: Callable[[bytes], bytes | None], quarantine: str, topic: str
+) -> DataFrame:
+    """Mend quarantined payloads with a rule, and publish those that are then valid, once for each refused id.
+
+    ``mend`` returns None to give up. A new message names the old one in its attribute ``replay_of``, by which a later
+    run knows it. The quarantine is not changed. Returns each of its ids with its ``status`` and its published face.
+    """
+
+    def replayed() -> DataFrame:
+        original = F.col("attributes")[REPLAY_OF].try_cast("long")
+        return read_topic(spark, topic).where(original.isNotNull()).withColumn("message_id", original)
+
+    files.make_folder(spark, topic)
+    refused = read_table(spark, quarantine, QUARANTINED_MESSAGE)
+    distinct = refused.where(F.col("payload").isNotNull()).dropDuplicates(["message_id"])
+    waiting = distinct.join(replayed(), "message_id", "left_anti")
+    kept = ["message_id", "ordering_key", "attributes"]
+    mended = parse_messages(map_rows(waiting, lambda payload: (mend(payload),), ["payload"], "payload binary", kept))
+    trace = F.create_map(F.lit(REPLAY_OF), F.col("message_id").cast("string"))
+    others = F.map_filter("attributes", lambda name, _: name != REPLAY_OF)
+    publish(mended.withColumn("attributes", F.coalesce(F.map_concat(others, trace), trace)), topic)
+
+    faces = parse_messages(replayed()).select("message_id", F.lit("republished").alias("status"), *FACE_EVENT.names)
+    return refused.select("message_id").distinct().join(faces, "message_id", "left").fillna({"status": "refused"})

@@ -1,17 +1,13 @@
 """Fitting models and storing them. A model is a small versioned table, so scoring jobs never see half of one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from facetide.functions.times import HOUR
-from facetide.models.face_finder import FACE_MODEL, FaceFinder, fit_face_model
 from facetide.models.latency import LATENCY_MODEL, fit_latency_model, latency_examples, predict_latency
 from facetide.models.moods import MOOD_CENTRES, assign_moods, fit_centres, grade_combinations
 from facetide.models.unrated import EMOTION_MODEL, fit_emotion_model
-from facetide.operators.detection import run_detector, with_stored_faces
 from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT
 from facetide.settings import Thresholds
 from facetide.sources.scratch import materialize
@@ -59,15 +55,3 @@ def train_latency_model(
     stored = save_model(fit_latency_model(examples.where(~is_held_out)), model, LATENCY_MODEL)
     predictions = predict_latency(examples.where(is_held_out), stored)
     return predictions.select("event_id", "actual_seconds", "predicted_seconds")
-
-
-def train_face_model(marked_pictures: DataFrame, model: str) -> DataFrame:
-    """Learn and store a face detector from pictures whose faces are marked. Returns the model."""
-    return save_model(fit_face_model(marked_pictures), model, FACE_MODEL)
-
-
-def detect_with_face_model(pictures: DataFrame, model: str, keep: Sequence[str]) -> DataFrame:
-    """Find and grade the faces in each picture's ``content`` with a stored model."""
-    finder = FaceFinder.from_model(load_model(pictures.sparkSession, model, FACE_MODEL))
-    detections = with_stored_faces(run_detector(pictures, lambda: finder, keep))
-    return detections.select(*keep, "status", "faces_number", "faces_info")

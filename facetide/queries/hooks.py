@@ -1,6 +1,8 @@
 """Examples of a user's own functions, run through the hooks."""
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 
 from facetide.functions.faces import OBJECT_SCHEME
 from facetide.functions.numbers import sum_or_zero
-from facetide.operators import windows
-from facetide.operators.emotions import face_events
+from facetide.operators import hooks, windows
+from facetide.operators.emotions import confident_faces, face_events
 from facetide.operators.hooks import WindowBounds, flat_map_rows, map_rows, process_rows
 from facetide.queries import shared_sql as sql
-from facetide.schemas import CONFIDENCE, GRADES
+from facetide.schemas import CONFIDENCE, GRADES, LIKELIHOODS
 from facetide.settings import Thresholds
 from facetide.sources.dataset import load, load_spread
 
@@ -119,3 +121,45 @@ SELECT start AS window_start, start + INTERVAL 30 SECOND AS window_end, count(*)
 FROM (SELECT *, make_timestamp(floor(upload_ts)::BIGINT // 30 * 30000000) AS start FROM faces)
 WHERE face_detection_confidence BETWEEN 0.7 AND 1 AND joy_likelihood BETWEEN 1 AND 5 GROUP BY start
 """
+
+
+class PatternTally:
+    """An accumulator that counts the faces with each pattern of four grades, and describes how mixed they are."""
+
+    RESULT = "faces long, patterns long, top_pattern string, entropy_bits double"
+
+    def start(self) -> Counter:
+        return Counter()
+
+    def add(self, tally: Counter, face: dict[str, Any]) -> Counter:
+        tally[tuple(face[name] for name in LIKELIHOODS)] += 1
+        return tally
+
+    def merge(self, left: Counter, right: Counter) -> Counter:
+        left.update(right)
+        return left
+
+    def finish(self, tally: Counter) -> tuple:
+        faces, top = tally.total(), min(tally, key=lambda pattern: (-tally[pattern], pattern))
+        entropy = math.fsum(count / faces * math.log2(faces / count) for count in tally.values())
+        return faces, len(tally), ",".join(map(str, top)), entropy
+
+
+def fold_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mixed the mood is in each window: the grade patterns of its confident faces, and their entropy."""
+    faces = confident_faces(face_events(load_spread(spark, data_dir, "stored_images")))
+    return hooks.fold_per_window(faces.select("upload_ts", *LIKELIHOODS).dropna(), PatternTally(), PatternTally.RESULT)
+
+
+GRADE_PATTERNS_SQL = f"""
+WITH {sql.IMAGE_HITS},
+tallies AS (
+    SELECT make_timestamp(floor(upload_ts)::BIGINT // 30 * 30000000) AS start,
+        [joy_likelihood, surprise_likelihood, anger_likelihood, sorrow_likelihood] AS pattern, count(*) AS n
+    FROM faces WHERE {sql.IS_CONFIDENT} AND list_count(pattern) = 4 GROUP BY ALL),
+shares AS (SELECT *, n / sum(n) OVER (PARTITION BY start) AS share FROM tallies)
+SELECT start AS window_start, start + INTERVAL 30 SECOND AS window_end, sum(n)::BIGINT AS faces, count(*) AS patterns,
+    array_to_string(first(pattern ORDER BY n DESC, pattern), ',') AS top_pattern,
+    sum(share * log2(1 / share)) AS entropy_bits
+FROM shares GROUP BY start
+"""

@@ -5,18 +5,16 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.sql.types import ArrayType
 
-from facetide.models.face_finder import FACE_SIZE, MARKED_FACE
 from facetide.models.forecast import backtest_last_day
 from facetide.models.moods import MOOD_CENTRES, assign_moods
 from facetide.models.unrated import EMOTION_MODEL, score_faces
 from facetide.plans import training
 from facetide.queries import models
-from facetide.schemas import FACE, IMAGE_OBJECT, IMAGE_TABLE, optional, record
+from facetide.schemas import FACE, IMAGE_TABLE
 from facetide.sources.dataset import table_path
 from tests.brute_force import CONFIDENCE, EMOTIONS, LIKELIHOODS, image_hits, table
-from tests.made_up import DAY, face, frame, image, picture
+from tests.made_up import DAY, face, frame, image
 from tests.support import rows_of
 
 
@@ -121,33 +119,3 @@ def test_the_forecast_keeps_a_sharp_rhythm_and_does_not_see_its_own_day(spark):
     last_day = [image(3 * DAY, [face(anger=5)] * 50)]
     forecasts = backtest_last_day(frame(spark, every_noon + last_day, IMAGE_TABLE)).where("forecast > 0")
     assert [(start.hour, *rest) for start, *rest in rows_of(forecasts)] == [(12, "joy", 0, 9.0)]
-
-
-def _marked_pictures(seed):
-    """Noise with up to two made-up faces: bright frames around four stripes whose shades are the grades."""
-    random = np.random.default_rng(seed)
-    for object_id in range(200):
-        pixels, faces = random.integers(0, 120, (16, 32), np.uint8), []
-        for half in random.permutation(2)[: object_id % 3].tolist():
-            top, left, grades = *random.integers(0, 5, 2).tolist(), random.integers(1, 6, 4)
-            stripes = np.tile(grades.repeat(2) * 25, (8, 1))
-            pixels[top:, 16 * half + left :][:FACE_SIZE, :FACE_SIZE] = np.pad(stripes, 2, constant_values=250)
-            faces.append((top, 16 * half + left, *grades.tolist()))
-        yield {"object_id": object_id, "content": picture(32, 16, pixels), "faces": faces}
-    yield {"object_id": -1, "content": b"not a picture", "faces": None}
-    yield {"object_id": -2, "content": picture(1, 1, [255]), "faces": []}
-
-
-def test_a_trained_detector_finds_and_grades_held_out_faces(spark, tmp_path):
-    schema = record(IMAGE_OBJECT["object_id"], IMAGE_OBJECT["content"], optional("faces", ArrayType(MARKED_FACE)))
-    training.train_face_model(frame(spark, _marked_pictures(seed=1), schema), str(tmp_path))
-    held_out = list(_marked_pictures(seed=2))
-    detections = training.detect_with_face_model(frame(spark, held_out, schema), str(tmp_path), keep=["object_id"])
-
-    found = {row[0]: row[1:] for row in rows_of(detections)}
-    assert (found[-1], found[-2]) == (("failed", None, None), ("ok", 0, ()))
-    is_right = [
-        sorted(entry[1:] for entry in found[row["object_id"]][2]) == sorted(entry[2:] for entry in row["faces"])
-        for row in held_out[:-2]
-    ]
-    assert mean(is_right) >= 0.95

@@ -9,6 +9,7 @@ from facetide.queries import (
     messages,
     monitoring,
     profiles,
+    repairs,
     reports,
     series,
     trends,
@@ -89,6 +90,10 @@ QUERIES = {
     hooks.flat_map_rows_folders: hooks.FOLDER_TOTALS_SQL,
     hooks.process_rows_with_window: hooks.PLACED_FACES_SQL,
     hooks.combine_per_window: hooks.WEIGHTED_JOY_SQL,
+    hooks.fold_per_window: hooks.GRADE_PATTERNS_SQL,
+    ingestion.ingest_uploads_by_uri_stream: ingestion.DIGEST_DETECTIONS_SQL,
+    windows.emotion_counts_and_hits: windows.COUNTED_HITS_SQL,
+    repairs.erase_object_faces: repairs.ERASURE_TALLY_SQL,
 }
 
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
