@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetide.llm.frames import Stored, store
+from facetide.operators.ordering import top_per_group
 
 _ROWS_PER_CELL = 32
 
@@ -33,6 +34,24 @@ class MultiIndex:
     cell_sizes: np.ndarray
     entries: DataFrame
 
+    @classmethod
+    def of(cls, codebooks: np.ndarray, entries: DataFrame) -> "MultiIndex":
+        """Store the entries and count them by cell."""
+        stored = store(entries).rows
+        counted = stored.groupBy("cell").count().toArrow()
+        cell_sizes = np.zeros(codebooks.shape[1] ** 2, np.int64)
+        cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return cls(codebooks, cell_sizes, stored)
+
+    def contenders(self, count: int) -> "MultiIndex":
+        """The entries that can be among some query's ``count`` best, which is all that a search has to look at.
+
+        Equal vectors tie, and ties go to the smaller id. So beyond the first ``count + 1`` copies of a vector, one of
+        which may be the query, none can win.
+        """
+        first_copies = top_per_group(self.entries, ["cell", "embedding"], ["vec_id"], count + 1)
+        return self.of(self.codebooks, first_copies.drop("place"))
+
 
 def usable_vectors(vectors: DataFrame) -> Stored:
     """One ``embedding`` in double precision per ``vec_id``.
@@ -73,11 +92,7 @@ def build_index(vectors: DataFrame, training_rows: int = 32_768) -> MultiIndex:
         first, second = map(_nearest, np.hsplit(as_matrix(embeddings, 2 * half_width), 2), codebooks)
         return pa.array(first * centroids + second, pa.int32())
 
-    entries = store(usable.rows.withColumn("cell", cell_of("embedding"))).rows
-    counted = entries.groupBy("cell").count().toArrow()
-    cell_sizes = np.zeros(centroids**2, np.int64)
-    cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return MultiIndex(codebooks, cell_sizes, entries)
+    return MultiIndex.of(codebooks, usable.rows.withColumn("cell", cell_of("embedding")))
 
 
 def traverse(codebooks: np.ndarray, query: np.ndarray) -> Iterator[int]:

@@ -50,10 +50,10 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision. Ties go to the smaller id. Null, zero,
     non-finite and repeated rows are treated as ``usable_vectors`` says. An empty table on either side gives no rows.
     """
-    asked = usable_vectors(queries)
+    spark, asked, index = queries.sparkSession, usable_vectors(queries), index.contenders(count)
     probing = calibrate(index, asked, count, recall, calibration_queries)
     width = 2 * index.codebooks.shape[2]
-    layout = queries.sparkSession.sparkContext.broadcast((index.codebooks, bounds_of(index.cell_sizes)))
+    layout = spark.sparkContext.broadcast((index.codebooks, bounds_of(index.cell_sizes)))
 
     @F.arrow_udf("long")
     def block_of(cells: pa.Array, draws: pa.Array) -> pa.Array:
@@ -80,7 +80,8 @@ def nearest_neighbours(
                     yield block.best(visitors["vec_id"].to_numpy(), vectors, block.scan(vectors, visitors["cells"]))
 
     entries = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
-    spread = asked.rows.repartition(asked.count // _QUERIES_AT_ONCE + 1, "vec_id")
+    tasks = min(asked.count // _QUERIES_AT_ONCE + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = asked.rows.repartition(tasks, "vec_id")
     visitors = spread.mapInArrow(route, "vec_id long, embedding array<double>, block long, cells array<int>")
     met = entries.unionByName(visitors, allowMissingColumns=True).repartition("block")
     found = met.sortWithinPartitions("block", F.col("cell").isNull()).mapInArrow(rerank, _FOUND)
@@ -122,12 +123,9 @@ class _Block:
 
     @classmethod
     def of(cls, entries: pa.RecordBatch, width: int, count: int) -> "_Block":
-        """Equal vectors tie, so beyond the first ``count + 1`` ids, one of which may be the query, none can win."""
-        entries = entries.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
-        vectors = np.ascontiguousarray(as_matrix(entries["embedding"], width))
-        _, value, copies = np.unique(vectors.view(f"V{vectors.strides[0]}"), return_inverse=True, return_counts=True)
-        can_win = np.sort(np.argsort(value.ravel(), kind="stable")[expand(copies)[1] <= count])
-        return cls(entries["vec_id"].to_numpy()[can_win], entries["cell"].to_numpy()[can_win], vectors[can_win], count)
+        entries = entries.sort_by("cell")
+        vectors = as_matrix(entries["embedding"], width)
+        return cls(entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), vectors, count)
 
     def scan(self, queries: np.ndarray, visits: pa.ListArray) -> np.ndarray:
         """The inner products of queries (rows) with the entries of the cells that they visit; elsewhere -inf."""

@@ -54,6 +54,7 @@ def test_a_third_of_the_rows_are_one_vector_among_clusters_of_unequal_length(spa
     rows = vector_table(spark, vectors.items())
     index, queries = build_index(rows), rows.where("vec_id % 10 = 0")
     assert index.cell_sizes.sum() == index.entries.count() == 3_000
+    assert index.contenders(10).cell_sizes.sum() == 2_011
     assert calibrate(index, usable_vectors(queries), 10, 0.95, 100).cells < np.count_nonzero(index.cell_sizes) / 2
 
     found = nearest_neighbours(index, queries, 10, calibration_queries=100, block_rows=200).collect()
