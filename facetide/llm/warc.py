@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetide.functions.reshape import computed_once
+
 LINE_END = "\r\n"
 VERSION = "WARC/1.1"
 
@@ -88,7 +90,7 @@ def response_records(fetches: DataFrame) -> DataFrame:
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length("block"),
     }
-    return hashed.select("origin", write_head(fields).alias("head"), "block")
+    return hashed.select("origin", computed_once({"head": write_head(fields)}), "block")
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:

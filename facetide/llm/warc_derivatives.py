@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from facetide.functions.reshape import computed_once
 from facetide.llm.warc import LINE_END, field, labelled_digest, record_id, write_head
 from facetide.llm.web_pages import read_page
 
@@ -59,7 +60,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         "Content-Type": F.col("content_type"),
         "Content-Length": F.octet_length("block"),
     }
-    return derived.withColumn("block_sha1", F.sha1("block")).select("origin", write_head(fields).alias("head"), "block")
+    hashed = derived.withColumn("block_sha1", F.sha1("block"))
+    return hashed.select("origin", computed_once({"head": write_head(fields)}), "block")
 
 
 def _read_responses(records: DataFrame) -> DataFrame:
