@@ -43,21 +43,24 @@ def spanning_links(fingerprints: DataFrame, radius: int, cell_size: int = CELL_S
 
 def _deal_into_cells(fingerprints: DataFrame, radius: int, cell_size: int) -> tuple[DataFrame, int]:
     """Rows of ``cell`` and ``fingerprint`` in which every close pair shares a cell, and a bound on their number."""
-    members = fingerprints.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
+    bits = np.int64(1) << np.arange(64)
+    first_masks = np.array([np.bitwise_or.reduce(bits[way :: radius + 1]) for way in range(radius + 1)])
+    marked = fingerprints.select(F.lit(0).alias("cell"), "fingerprint", F.lit(first_masks).alias("masks"))
     settled, at_most = [], 0
     while True:
+        copies = marked.select("cell", "fingerprint", F.explode("masks").alias("mask"))
+        smaller_cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        members = store(copies.select(smaller_cell.alias("cell"), "fingerprint"))
+        at_most += members.count
+
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-        cells = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
+        cells = members.rows.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
         divisible = cells.where((F.col("size") > cell_size) & (F.bit_count("varying") > radius))
         crowded = store(divisible.select("cell", _share_bits(F.col("varying"), radius + 1).alias("masks")))
         if not crowded.count:
-            return reduce(DataFrame.union, settled, members), at_most
-        marked = crowded.joined_to(members, "cell", "left")
+            return reduce(DataFrame.union, settled, members.rows), at_most
+        marked = crowded.joined_to(members.rows, "cell", "left")
         settled.append(marked.where(F.col("masks").isNull()).drop("masks"))
-        copies = marked.select("cell", "fingerprint", F.explode("masks").alias("mask"))
-        smaller_cell = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        divided = store(copies.select(smaller_cell.alias("cell"), "fingerprint"))
-        members, at_most = divided.rows, at_most + divided.count
 
 
 def _share_bits(bits: Column, ways: int) -> Column:

@@ -51,15 +51,20 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, cel
     are each returned. A null id is never the smallest, unless its group has no other. No rows give no rows.
     """
     rows = store(fingerprints(docs, shingle_words)).rows
-    distinct = store(rows.groupBy("fingerprint").agg(F.min("row_key.doc_id").alias("first_id"))).rows
+    first_id, copies = F.min("row_key.doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = store(rows.groupBy("fingerprint").agg(first_id, copies)).rows
     links = spanning_links(distinct.select("fingerprint"), max_distance, cell_size)
-    linked = connected_components(store(links).rows).withColumnRenamed("high", "fingerprint")
+    ends = F.explode(F.array("high", "low")).alias("fingerprint")
+    roots = connected_components(store(links).rows).select(ends, F.col("low").alias("root")).distinct()
 
-    rooted = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("low", "fingerprint"))
-    members = store(rooted.drop("low")).rows
+    # Most documents are alone, and need no label.
+    in_groups = distinct.join(roots, "fingerprint", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    members = store(in_groups.withColumn("root", F.coalesce("root", "fingerprint"))).rows
     components = store(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
     labels = store(components.joined_to(members, "root").select("fingerprint", "component_id"))
-    return labels.joined_to(rows, "fingerprint").select("row_key.doc_id", "fingerprint", "component_id", "row_key")
+    return labels.joined_to(rows, "fingerprint", "left").select(
+        "row_key.doc_id", "fingerprint", F.coalesce("component_id", "row_key.doc_id").alias("component_id"), "row_key"
+    )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
