@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from facetide.llm.arrays import GOLDEN_RATIO, bounds_of, sorted_groups, text_portions
 from facetide.llm.frames import doc_id, store, text_bytes
-from facetide.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 
@@ -116,24 +115,25 @@ class LanguageFilters:
 def train_filters(labelled: DataFrame, texts_per_language: int = 1_000) -> LanguageFilters:
     """Learn filters from the ``text`` and ``lang`` of rows that have both.
 
-    Each language learns from at most ``texts_per_language`` whole texts: the distinct ones with the smallest hashes.
-    So copies count once, and neither ids nor the order of rows matter. Without labelled rows no language is learned.
+    Each language learns from at most ``texts_per_language`` whole texts: its texts are dealt by hash into that many
+    lots, and each lot gives the one with the smallest hash. So copies count once, and neither ids nor the order of
+    rows matter. Without labelled rows no language is learned.
     """
     spark = labelled.sparkSession
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     drawn = usable.select(F.col("lang").cast("string"), text_bytes()).withColumn("draw", F.xxhash64("text"))
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language)
-    cuts = store(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    if cuts.count > _MAX_LANGUAGES:
-        raise ValueError(f"lang has {cuts.count} values, but the filters hold {_MAX_LANGUAGES} languages")
-
-    languages = cuts.rows.toArrow().sort_by("lang")
-    numbered = spark.createDataFrame(languages.append_column("language", pa.array(range(cuts.count), pa.int32())))
-    sample = drawn.join(F.broadcast(numbered), "lang").where(F.col("draw") <= F.col("last_draw"))
-    planes = np.zeros((-(-cuts.count // 8), 1 << _SLOT_BITS), np.uint8)
+    lots = drawn.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)))
+    chosen = store(lots.agg(F.min("draw").alias("draw")).select("lang", "draw")).rows
+    languages = sorted(lang for (lang,) in chosen.select("lang").distinct().take(_MAX_LANGUAGES + 1))
+    if len(languages) > _MAX_LANGUAGES:
+        raise ValueError(f"lang has more values than the {_MAX_LANGUAGES} languages that the filters hold")
+
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
+    sample = drawn.join(F.broadcast(chosen.withColumn("language", number)), ["lang", "draw"])
+    planes = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
     bits = _filter_bits(_count_grams(sample.select("language", "text").distinct())).toArrow()
     planes[bits["plane"].to_numpy(), bits["slot"].to_numpy()] = bits["mask"].to_numpy()
-    return LanguageFilters.of(tuple(languages["lang"].to_pylist()), planes)
+    return LanguageFilters.of(tuple(languages), planes)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
