@@ -2,7 +2,9 @@
 
 import os
 import string
-from itertools import batched, chain
+from collections.abc import Iterator
+from itertools import batched, chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,12 @@ _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
+# Words that the split pattern leaves whole under any version of Unicode: Latin, Greek or Cyrillic letters only.
+_PLAIN_WORD = r"\A ?[^\PL\x{500}-\x{10FFFF}]+\z"
+
+# A byte-level vocabulary writes these bytes, which Latin-1 does not show, as the characters from U+0100 on.
+_UNSHOWN_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+
 # Classes of bytes. The last holds those that may begin a special token, or white space of a rarer kind.
 _OTHER, _LETTER, _PUNCTUATION, _SPACE, _LINE_BREAK, _DOUBTFUL = range(6)
 _CLASS_MEMBERS = {
@@ -87,14 +95,25 @@ class Encoder:
         return word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call. Tokens spell out the words, so their lengths tell where each word ends."""
+        """Plain words go straight to the merges. Tokens spell out the words, so their lengths tell where each ends."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merged = map(self._tokenizer.model.tokenize, _in_vocabulary_spelling(words.filter(is_plain)))
         calls = (
             self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            for some in batched(words.filter(~is_plain).cast(pa.string()).to_pylist(), _WORDS_PER_CALL)
         )
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
-        offsets = np.searchsorted(bounds_of(self._token_lengths[ids]), flat_bytes(words)[1])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        ids = np.fromiter(chain(map(attrgetter("id"), chain.from_iterable(merged)), *calls), np.uint32)
+        order = np.argsort(~is_plain, kind="stable")
+        offsets = np.searchsorted(bounds_of(self._token_lengths[ids]), flat_bytes(words.take(order))[1])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids).take(np.argsort(order))
+
+
+def _in_vocabulary_spelling(words: pa.Array) -> Iterator[str]:
+    characters = np.arange(256, dtype="<u2")
+    characters[list(_UNSHOWN_BYTES)] = 256 + np.arange(len(_UNSHOWN_BYTES))
+    data, bounds = flat_bytes(words)
+    spelled = characters[data].tobytes().decode("utf-16-le")
+    return (spelled[start:end] for start, end in pairwise(bounds.tolist()))
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
