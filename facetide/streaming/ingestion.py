@@ -11,11 +11,10 @@ from facetide.functions.times import to_epoch
 from facetide.operators.detection import Detector, first_successes, look_up_detections
 from facetide.plans.ingestion import IngestionOutputs, detect_and_ingest, store_and_publish
 from facetide.schemas import DETECTOR_RESPONSE, UPLOAD_EVENT, record, required
-from facetide.sources import files
 from facetide.sources.image_files import BINARY_FILE, as_uploads
-from facetide.sources.scratch import materialize
+from facetide.sources.scratch import scratch_folder
 from facetide.sources.tables import read_table
-from facetide.streaming.job import Mode, StreamJob, StreamRun, batch_bytes
+from facetide.streaming.job import Mode, StreamJob, StreamRun
 
 FILE_RECORD = record(
     required("file_name", StringType()),
@@ -25,6 +24,31 @@ FILE_RECORD = record(
 )
 
 
+class _Answers:
+    """Each event's answer among the recorded responses, for one micro-batch after another.
+
+    A live run picks them anew for each batch, since responses keep coming. So does any run at first, as most are
+    short. One that goes on through a long backlog picks them once, and stores them in order of their events.
+    """
+
+    _BATCHES_OF_A_SHORT_RUN = 2
+
+    def __init__(self, spark: SparkSession, responses: str, mode: Mode) -> None:
+        self._responses = responses
+        self._table = None if mode == Mode.LIVE else f"{scratch_folder(spark, 'answers')}/rows"
+        self._batches = 0
+
+    def for_next_batch(self, spark: SparkSession) -> DataFrame:
+        self._batches += 1
+        recorded = read_table(spark, self._responses, DETECTOR_RESPONSE)
+        if self._table is None or self._batches <= self._BATCHES_OF_A_SHORT_RUN:
+            return first_successes(recorded)
+        if self._batches == self._BATCHES_OF_A_SHORT_RUN + 1:
+            by_event = first_successes(recorded.repartitionByRange("event_id"))
+            by_event.sortWithinPartitions("event_id").write.parquet(self._table)
+        return spark.read.parquet(self._table)
+
+
 def start_ingestion(
     spark: SparkSession, run: StreamRun, uploads: str, responses: str, outputs: IngestionOutputs, in_order: bool = False
 ) -> StreamJob:
@@ -32,22 +56,16 @@ def start_ingestion(
 
     Each image and message appears once, also after a stop between the two writes. Set ``in_order`` if a window job
     follows the topic, so that uploads which arrived together are published together.
-
-    Event ids grow over time, so a batch reads only the responses in its range of ids. A live run picks each event's
-    answer among those, since more keep coming. A run over a backlog of many batches picks all answers once.
     """
 
     def ingest(batch: DataFrame, load: str) -> None:
+        # Event ids grow over time, so their range lets the scan skip nearly all other answers.
         lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        answers = picked_once or first_successes(read_table(batch.sparkSession, responses, DETECTOR_RESPONSE))
-        nearby = answers.where(F.col("event_id").between(lowest, highest))
+        nearby = answers.for_next_batch(batch.sparkSession).where(F.col("event_id").between(lowest, highest))
         store_and_publish(look_up_detections(batch, nearby), outputs, load)
 
-    job = StreamJob(spark, run)
-    events, picked_once = job.spread_source(uploads, UPLOAD_EVENT, in_order), None
-    if run.mode != Mode.LIVE and not in_order and files.total_bytes(spark, uploads) > batch_bytes(spark):
-        by_event = read_table(spark, responses, DETECTOR_RESPONSE).repartitionByRange("event_id")
-        picked_once = materialize(first_successes(by_event).sortWithinPartitions("event_id"))
+    job, answers = StreamJob(spark, run), _Answers(spark, responses, run.mode)
+    events = job.spread_source(uploads, UPLOAD_EVENT, in_order)
     outputs.create(spark)
     return job.start("ingestion", events, ingest)
 

@@ -71,15 +71,15 @@ def test_sessions(spark, tmp_path, odd_data, work_off):
     assert_same_table(sessions.toArrow(), run_sql(monitoring.UPLOAD_SESSIONS_SQL, odd_data))
 
 
-def test_ingestion_picks_the_answers_once_for_all_batches(spark, sample_data, monkeypatch):
+def test_a_long_ingestion_does_not_pick_the_answers_for_every_batch(spark, sample_data, monkeypatch):
     calls = []
     for name in ("first_successes", "store_and_publish"):
         step = getattr(live_ingestion, name)
         monkeypatch.setattr(live_ingestion, name, lambda *given, step=step: calls.append(step.__name__) or step(*given))
     size = files.total_bytes(spark, table_path(sample_data, "upload_events"))
-    with temporary_settings(spark, {BATCH_BYTES_PER_CORE.key: str(size // 10)}):
+    with temporary_settings(spark, {BATCH_BYTES_PER_CORE.key: str(size // 20)}):
         published = ingestion.ingest_images_stream(spark, sample_data)
-    assert calls.count("first_successes") == 1 and calls.count("store_and_publish") >= 3
+    assert calls.count("first_successes") == 3 and calls.count("store_and_publish") >= 5
     assert_same_table(published.toArrow(), run_sql(ingestion.PUBLISHED_FACES_SQL, sample_data))
 
 
