@@ -11,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from facetide.llm import queries
 from facetide.llm.exact_dedup import drop_copies
 from facetide.llm.frames import store
-from facetide.llm.language import keep_identified
+from facetide.llm.language import keep_identified, train_filters
 from facetide.llm.mixing import mix
 from facetide.llm.packing import assemble_sequences, cut_pieces, pack
 from facetide.llm.simhash import drop_near_copies
 from facetide.llm.tokens import default_tokenizer_path
 from facetide.session import get_session
 
-# A text goes unless some language contains this share of its n-grams. Single letters alone give a quarter.
-MIN_LANGUAGE_SCORE = 0.5
+# A text goes unless some language contains this share of its n-grams. Ordinary prose has over 0.9.
+MIN_LANGUAGE_SCORE = 0.65
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are in one of the languages learned from the labelled ones.
 
     A text that is null, empty or without letters goes. Only the text decides, so nulls in other columns do not
-    matter, and repeated rows stay or go together.
+    matter, and repeated rows stay or go together. If no document has a label, no language is known and all go.
     """
-    return keep_identified(docs, queries.learn_languages(docs), MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, train_filters(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
