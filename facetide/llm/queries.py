@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from facetide.llm.context_mixing import score_texts, train_model
 from facetide.llm.exact_dedup import find_copies
-from facetide.llm.language import LanguageFilters, identify_languages, train_filters
+from facetide.llm.language import identify_languages, train_filters
 from facetide.llm.mixing import Mixture, count_repetitions, cyclic_weights
 from facetide.llm.multi_index import build_index
 from facetide.llm.neighbours import nearest_neighbours
@@ -41,11 +41,6 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(HELD_OUT_FOLD).alias("held_out")
 
 
-def learn_languages(docs: DataFrame) -> LanguageFilters:
-    """Language filters from the labelled documents that are not held out."""
-    return train_filters(docs.where(~held_out(LANGUAGE_FOLDS)))
-
-
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes among sequences of 1,024 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, default_tokenizer_path(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
@@ -101,7 +96,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document. A quarter of them is held out of training."""
     docs = load_table(spark, data_dir, "documents")
-    identified = identify_languages(docs, learn_languages(docs))
+    identified = identify_languages(docs, train_filters(docs.where(~held_out(LANGUAGE_FOLDS))))
     return identified.select("doc_id", held_out(LANGUAGE_FOLDS), "lang_pred", "score")
 
 
