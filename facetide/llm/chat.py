@@ -1,15 +1,14 @@
 """Formatting conversations for training, with loss masks that are aligned by token offsets.
 
-A conversation is rendered whole and encoded once, as a model will see it. The character spans of the turns to learn
+A conversation is rendered whole and encoded once, as a model will see it. The byte spans of the turns to learn
 from are then located among the tokens' offsets by binary search.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import batched, chain, compress, groupby, product
+from itertools import batched, chain, groupby, pairwise, product
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from facetide.llm.tokens import open_tokenizer, ship_tokenizer
+from facetide.llm.arrays import flat_bytes
+from facetide.llm.tokens import Encoder, open_tokenizer, ship_tokenizer
 
 Turn = tuple[str, str]
 Span = tuple[int, int]
@@ -47,6 +47,7 @@ _DIGESTS = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 32
+_CHARS_PER_ENCODING = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -90,13 +91,15 @@ class ChatTemplate:
         return re.sub(r"(?s)\\(.)", r"\1", text)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[Span]]:
-        """The formatted conversation, and where each turn's text stands in it."""
+        """The formatted conversation, and where each turn's text stands among its bytes in UTF-8."""
         written, spans, length = [], [], 0
         for role, text in turns:
             head, body = self.turn_start + self.escape(role) + self.role_end, self.escape(text)
-            spans.append((length + len(head), length + len(head) + len(body)))
+            start = length + len(head.encode())
+            end = start + len(body.encode())
+            length = end + len(self.turn_end.encode())
             written.append(head + body + self.turn_end)
-            length += len(written[-1])
+            spans.append((start, end))
         return "".join(written), spans
 
     def parse(self, formatted: str) -> list[Turn]:
@@ -106,15 +109,13 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
-def mask_tokens(offsets: list[Span], spans: Iterable[Span]) -> np.ndarray:
-    """Which tokens, given by their sorted character offsets, overlap one of the sorted spans."""
-    mask, last = np.zeros(len(offsets), bool), 0
-    for start, end in spans:
-        if start < end:
-            first = bisect_right(offsets, start, last, key=itemgetter(1))
-            last = bisect_left(offsets, end, first, key=itemgetter(0))
-            mask[first:last] = True
-    return mask
+def mask_tokens(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Which tokens overlap a span. Both are given as sorted rows of start and end."""
+    spans = spans[spans[:, 0] < spans[:, 1]]
+    first = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
+    beyond = np.searchsorted(offsets[:, 0], spans[:, 1], side="left")
+    opened, closed = (np.bincount(edge, minlength=len(offsets) + 1) for edge in (first, beyond))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def format_conversations(
@@ -139,24 +140,25 @@ def format_conversations(
     rows are all kept. Rows without a ``conv_id`` form one conversation. No rows give no rows.
     """
     definition = ship_tokenizer(turns.sparkSession, tokenizer_path)
-    closing = len(template.turn_end) if learn_turn_end else 0
+    closing = len(template.turn_end.encode()) if learn_turn_end else 0
 
-    def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
-        tokenizer = None
+    def render(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, _), section in groupby(rows, itemgetter("conv_id", "section")):
-            tokenizer = tokenizer or _chat_tokenizer(definition.value, template)
-            for number, part in enumerate(_parts(section, part_chars)):
+            for number, part in enumerate(_runs(section, part_chars)):
                 text, spans = template.render(map(itemgetter("role", "text"), part))
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                learned = compress(spans, (turn["role"] in loss_roles for turn in part))
-                yield {
-                    "conv_id": conv_id,
-                    "first_turn": part[0]["turn"],
-                    "part": number,
-                    "text": text,
-                    "input_ids": np.array(encoding.ids, np.int32),
-                    "loss_mask": mask_tokens(encoding.offsets, ((start, end + closing) for start, end in learned)),
-                }
+                learned = np.array(spans)[[turn["role"] in loss_roles for turn in part]] + (0, closing)
+                yield dict(conv_id=conv_id, first_turn=part[0]["turn"], part=number, text=text, learned=learned)
+
+    def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        encoder = None
+        for parts in _runs(render(rows), _CHARS_PER_ENCODING):
+            encoder = encoder or Encoder(_chat_tokenizer(definition.value, template))
+            texts = pa.array(part["text"] for part in parts)
+            ids, bounds, offsets = encoder.encode_with_offsets(texts)
+            spans = [part["learned"] + start for part, start in zip(parts, flat_bytes(texts)[1])]
+            mask = mask_tokens(offsets, np.concatenate(spans))
+            for part, (first, end) in zip(parts, pairwise(bounds)):
+                yield dict(part, input_ids=ids[first:end].astype(np.int32), loss_mask=mask[first:end])
 
     strings = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     ordered = (
@@ -207,15 +209,17 @@ def _chat_tokenizer(definition: str, template: ChatTemplate) -> Tokenizer:
     return tokenizer
 
 
-def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[list[dict]]:
-    part, chars = [], 0
-    for turn in turns:
-        if chars > part_chars:
-            yield part
-            part, chars = [], 0
-        part.append(turn)
-        chars += len(turn["role"]) + len(turn["text"]) + 1
-    yield part
+def _runs(rows: Iterable[dict], limit: int) -> Iterator[list[dict]]:
+    """Cut rows into lists, each of which ends once its texts have grown beyond ``limit`` characters."""
+    run, chars = [], 0
+    for row in rows:
+        run.append(row)
+        chars += len(row["text"]) + 1
+        if chars > limit:
+            yield run
+            run, chars = [], 0
+    if run:
+        yield run
 
 
 def _map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema) -> DataFrame:

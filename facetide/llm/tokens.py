@@ -75,15 +75,28 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts in valid UTF-8, end to end, and the bounds of each text among them."""
         if self._token_lengths is None:
-            strings = texts.cast(pa.string()).to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of([len(ids) for ids in lists])
+            return self.encode_with_offsets(texts)[:2]
         data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
         words = binary_column(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
+    def encode_with_offsets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``encode``, followed by each token's start and end among the bytes of all the texts."""
+        if self._token_lengths is not None:
+            ids, bounds = self.encode(texts)
+            edges = bounds_of(self._token_lengths[ids])
+            return ids, bounds, np.column_stack([edges[:-1], edges[1:]])
+        strings = texts.cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
+        counts = [len(encoding) for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
+        offsets = np.array([span for encoding in encodings for span in encoding.offsets], np.int64).reshape(-1, 2)
+        offsets += np.repeat(bounds_of([len(text) for text in strings])[:-1], counts)[:, None]
+        begins_character = np.append(flat_bytes(texts)[0] >> 6 != 0b10, True)
+        return ids, bounds_of(counts), np.flatnonzero(begins_character)[offsets]
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         is_new = places < 0

@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -42,7 +43,8 @@ def expected_digest(turns):
 def test_no_text_forges_a_turn_and_every_text_comes_back(turns):
     formatted, spans = TEMPLATE.render(turns)
     assert TEMPLATE.parse(formatted) == turns
-    assert [TEMPLATE.unescape(formatted[start:end]) for start, end in spans] == [text for _, text in turns]
+    marked = [formatted.encode()[start:end].decode() for start, end in spans]
+    assert list(map(TEMPLATE.unescape, marked)) == [text for _, text in turns]
     assert all(formatted.count(mark) == len(turns) for mark in TEMPLATE.marks)
     assert not any(reserved in formatted for reserved in TEMPLATE.reserved)
 
@@ -52,7 +54,7 @@ def test_binary_search_finds_the_overlapping_tokens(cuts, edges):
     offsets = sorted(list(zip(sorted(cuts), sorted(cuts)[1:])) * 2)
     spans = list(zip(sorted(edges)[::2], sorted(edges)[1::2]))
     expected = [any(max(first, start) < min(last, end) for start, end in spans) for first, last in offsets]
-    assert mask_tokens(offsets, spans).tolist() == expected
+    assert mask_tokens(np.array(offsets), np.array(spans, int).reshape(-1, 2)).tolist() == expected
 
 
 @pytest.mark.parametrize("limits", [{}, {"part_turns": 100, "part_chars": 5}], ids=["whole", "in parts"])
@@ -72,6 +74,15 @@ def test_parts_add_up_to_the_ids_of_the_whole_and_the_closing_mark_can_be_learne
     assert sum(token >= Tokenizer.from_file(path).get_vocab_size() for token in whole.input_ids) == 9
 
 
+def test_marks_that_need_the_tokenizers_own_offsets_give_the_same_ids_and_masks(spark):
+    turns = turn_table(spark, {1: CONVERSATIONS[2], 2: CONVERSATIONS[5][:9]})
+    usual, other = (
+        sorted(format_conversations(turns, default_tokenizer_path(), template).drop("text", "first_turn").collect())
+        for template in (TEMPLATE, ChatTemplate("[TURN]", "[TEXT]", "[FINÉ]"))
+    )
+    assert usual == other
+
+
 def test_overlapping_control_strings_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(turn_start="##")
