@@ -53,6 +53,7 @@ def nearest_neighbours(
     spark, asked, index = queries.sparkSession, usable_vectors(queries), index.contenders(count)
     probing = calibrate(index, asked, count, recall, calibration_queries)
     width = 2 * index.codebooks.shape[2]
+    block_rows = min(block_rows, int(index.cell_sizes.sum()) // spark.sparkContext.defaultParallelism + 1)
     layout = spark.sparkContext.broadcast((index.codebooks, bounds_of(index.cell_sizes)))
 
     @F.arrow_udf("long")
