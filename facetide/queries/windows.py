@@ -106,6 +106,7 @@ def emotion_panes_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     start = partial(start_emotion_panes, spark, topic=_topic(data_dir), outputs=outputs, policy=policy, wall_clock=True)
     with start(StreamRun(checkpoint, Mode.LIVE, disorder_seconds=DAY)) as job:
         job.run_on(max(policy.early_delay_seconds, policy.late_delay_seconds))
+        job.stop_between_batches()
     start(StreamRun(checkpoint, Mode.FINAL)).wait()
     return _pane_counts(spark, outputs)
 

@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import StrEnum
+from threading import Event
 from typing import Self
 from uuid import uuid4
 
@@ -127,6 +128,7 @@ class StreamJob:
         self.run = run
         self.queries: list[StreamingQuery] = []
         self._while_running = ExitStack()
+        self._stop_wanted, self._batch_written = Event(), Event()
         if run.mode != Mode.FINAL and files.exists(spark, f"{run.checkpoint}/clock/{_END_OF_TIME}"):
             raise RuntimeError(f"a final run has closed all windows of {run.checkpoint}; use a new checkpoint")
 
@@ -195,6 +197,10 @@ class StreamJob:
                 batch.write.save(format="noop", mode="append")
             with scratch_scope():
                 write(batch, f"{name}-{token}-{number:09d}")
+            if self._stop_wanted.is_set():
+                # Lingering lets the stop land here, and not inside the next batch.
+                self._batch_written.set()
+                time.sleep(1)
 
         live = self.run.mode == Mode.LIVE
         trigger = {"processingTime": f"{self.run.trigger_seconds} seconds"} if live else {"availableNow": True}
@@ -235,6 +241,14 @@ class StreamJob:
                 if datetime.fromisoformat(query.lastProgress.timestamp).timestamp() >= until:
                     break
 
+    def stop_between_batches(self) -> None:
+        """Stop once the batch that is under way has been written, so that none of its Spark jobs is interrupted."""
+        self._stop_wanted.set()
+        while any(query.isActive and query.status["isTriggerActive"] for query in self.queries):
+            if self._batch_written.wait(0.1):
+                break
+        self.stop()
+
     def stop(self) -> None:
         """Stop all queries at once. An unfinished batch is done again by the next run."""
         for query in self.queries:
