@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetide.functions.reshape import computed_once
+from facetide.sources import files
 
 LINE_END = "\r\n"
 VERSION = "WARC/1.1"
@@ -22,6 +23,7 @@ VERSION = "WARC/1.1"
 _RADIX_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE_32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEVEL = 6
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
 _BATCH_BYTES = 8 << 20
 
@@ -57,9 +59,10 @@ def record_id(name: Column) -> Column:
     return F.format_string("<urn:uuid:%s-%s-5%s-%s%s-%s>", *before, variant, *behind)
 
 
-def serialized(ending: str = 2 * LINE_END) -> Column:
+def serialized() -> Column:
     """The bytes of a record as they stand in a file."""
-    return F.concat(F.concat("head", F.lit(2 * LINE_END)).cast("binary"), "block", F.lit(ending.encode()))
+    gap = F.lit(2 * LINE_END.encode())
+    return F.concat(F.col("head").cast("binary"), gap, F.coalesce("block", F.lit(b"")), gap)
 
 
 def response_records(fetches: DataFrame) -> DataFrame:
@@ -94,12 +97,33 @@ def response_records(fetches: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write records as gzipped WARC files into a new folder, on any file system that Spark reaches.
+    """Write records as ``.warc.gz`` files into a new folder, which appears whole or not at all.
 
-    Spark's text writer does that, since it passes bytes through and commits atomically. It adds the last line feed.
+    Each record is a gzip member of its own, so that archive tools can start reading at any record. A null block is
+    empty, and a row without a head is no record. Spark's text writer stores the members, since it passes bytes through,
+    reaches every file system and commits retried tasks once. The separator that it adds is each member's last byte.
     """
-    lines = records.select(serialized(ending=(2 * LINE_END).removesuffix("\n")).cast("string"))
-    lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="gzip", lineSep="\n")
+    spark = records.sparkSession
+
+    @F.arrow_udf("binary")
+    def all_but_last_byte(contents: pa.Array) -> pa.Array:
+        return pa.array([_gzip_ending_in_zero(content.as_py())[:-1] for content in contents], pa.binary())
+
+    def write(draft: str) -> None:
+        members = records.where(F.col("head").isNotNull()).select(all_but_last_byte(serialized()).cast("string"))
+        members.write.option("maxRecordsPerFile", records_per_file).text(draft, compression="none", lineSep="\0")
+        for name in files.list_names(spark, draft):
+            if name.endswith(".txt"):
+                files.rename(spark, f"{draft}/{name}", f"{draft}/{name.removesuffix('.txt')}.warc.gz")
+
+    if not files.write_once(spark, folder, write):
+        raise FileExistsError(folder)
+
+
+def _gzip_ending_in_zero(content: bytes) -> bytes:
+    """A member ends with the top byte of its size. From 16 MiB on that is not zero, and an empty member follows."""
+    member = gzip.compress(content, _GZIP_LEVEL, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -122,8 +146,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "origin string, head string, block binary")
+    stored = spark.read.format("binaryFile").load(path).select("path", "content")
+    return stored.mapInArrow(split, "origin string, head string, block binary")
 
 
 def _records(stream: BinaryIO, file: str) -> Iterator[tuple[str, bytes]]:

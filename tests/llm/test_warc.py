@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 from datetime import UTC, datetime
 
 import pytest
@@ -125,6 +126,26 @@ def test_files_round_trip(spark, responses, tmp_path):
     assert bag(restored.drop("origin").collect()) == bag(records.drop("origin").collect())
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    def head(block):
+        return f"WARC/1.1\r\nContent-Length: {len(block or b'')}"
+
+    blocks = [bytes(range(256)), None, b"x" * (17 << 20), b"\0"]
+    records = table(spark, [*((head(block), block) for block in blocks), (None, b"x")], "head string, block binary")
+    write_warc(records.coalesce(1), f"{tmp_path}/archive")
+    (file,) = (tmp_path / "archive").glob("*.warc.gz")
+    members, rest = [], file.read_bytes()
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+    expected = [b"%b\r\n\r\n%b\r\n\r\n" % (head(block).encode(), block or b"") for block in blocks]
+    assert sorted(filter(None, members)) == sorted(expected)
+    assert read_warc(spark, f"{tmp_path}/archive").count() == len(blocks)
+    with pytest.raises(FileExistsError):
+        write_warc(records, f"{tmp_path}/archive")
+
+
 def test_records_gzipped_one_by_one_are_read_and_a_cut_off_file_fails(spark, tmp_path):
     record = b"WARC/1.0\r\nContent-Length: 12\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n"
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record) * 3)
