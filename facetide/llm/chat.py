@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from facetide.llm.arrays import flat_bytes
+from facetide.llm.frames import store
 from facetide.llm.tokens import Encoder, open_tokenizer, ship_tokenizer
 
 Turn = tuple[str, str]
@@ -29,23 +30,23 @@ _FORMATTED = pa.schema(
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "part": pa.int32(),
+        "whole": pa.bool_(),
         "text": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_tokens": pa.int64(),
-        "loss_tokens": pa.int64(),
-    }
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
+
+# ``turns`` and ``loss`` are digests where the row is ``whole``, and otherwise the bytes that are still to be digested.
+_READ_BACK = pa.schema(
+    [
+        *map(_FORMATTED.field, ("conv_id", "first_turn", "part", "whole")),
+        *((name, pa.binary()) for name in ("turns", "loss")),
+        *((name, pa.int64()) for name in _COUNTS),
+    ]
 )
+_LAST_SECTION = 2**63 - 1
 _ROWS_PER_BATCH = 32
 _CHARS_PER_ENCODING = 2 << 20
 
@@ -132,9 +133,9 @@ def format_conversations(
     The mask covers the texts of ``loss_roles``, and with ``learn_turn_end`` their closing marks. The template's marks
     are special tokens, appended to the vocabulary if it lacks them, so no token straddles the edge of a text.
 
-    A conversation is one row. Only where its turn numbers cross a multiple of ``part_turns``, or it has grown beyond
-    ``part_chars``, does it continue on another, in the order of ``first_turn`` and ``part``. Since rows end with a
-    mark, their ids add up to those of the whole. No turn is cut, however long.
+    A conversation is one row, marked ``whole``. Only where its turn numbers cross a multiple of ``part_turns``, or it
+    has grown beyond ``part_chars``, does it continue on another, in the order of ``first_turn`` and ``part``. Since
+    rows end with a mark, their ids add up to those of the whole. No turn is cut, however long.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
     rows are all kept. Rows without a ``conv_id`` form one conversation. No rows give no rows.
@@ -144,10 +145,11 @@ def format_conversations(
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, _), section in groupby(rows, itemgetter("conv_id", "section")):
-            for number, part in enumerate(_runs(section, part_chars)):
+            for number, (part, following) in enumerate(pairwise(chain(_runs(section, part_chars), [None]))):
                 text, spans = template.render(map(itemgetter("role", "text"), part))
                 learned = np.array(spans)[[turn["role"] in loss_roles for turn in part]] + (0, closing)
-                yield dict(conv_id=conv_id, first_turn=part[0]["turn"], part=number, text=text, learned=learned)
+                place = dict(conv_id=conv_id, first_turn=part[0]["turn"], part=number)
+                yield dict(place, whole=not (part[0]["divided"] or number or following), text=text, learned=learned)
 
     def format_parts(rows: Iterator[dict]) -> Iterator[dict]:
         encoder = None
@@ -161,12 +163,9 @@ def format_conversations(
                 yield dict(part, input_ids=ids[first:end].astype(np.int32), loss_mask=mask[first:end])
 
     strings = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    ordered = (
-        turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *strings)
-        .withColumn("section", F.floor(F.col("turn") / part_turns))
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    )
+    typed = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *strings)
+    sections = _in_sections(typed, part_turns).repartition("conv_id", "section")
+    ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     return _map_rows(ordered, format_parts, _FORMATTED)
 
 
@@ -176,28 +175,54 @@ def digest_conversations(
     """Read formatted conversations back, into one row each that can be held against their source.
 
     ``turns_sha256`` covers the role, a line end, the text and a line end of each turn parsed from ``text``.
-    ``loss_sha256`` and ``loss_chars`` cover what the masked ids decode to, unescaped. A digest cannot be merged, so
-    the rows of a conversation pass through one task, but one at a time.
+    ``loss_sha256`` and ``loss_chars`` cover what the masked ids decode to, unescaped.
+
+    Rows are parsed and decoded where they lie, and whole conversations are digested there too. A digest cannot be
+    merged, so what was read from the parts of a divided conversation streams through one task, one part at a time.
     """
     definition = ship_tokenizer(formatted.sparkSession, tokenizer_path)
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
+    def read_back(rows: Iterator[dict]) -> Iterator[dict]:
         tokenizer = None
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        for row in rows:
             tokenizer = tokenizer or _chat_tokenizer(definition.value, template)
-            of_turns, of_loss = sha256(), sha256()
-            counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"), 0)
-            for part in parts:
-                turns, masked = template.parse(part["text"]), part["input_ids"][part["loss_mask"]]
-                learned = template.unescape(tokenizer.decode(masked.tolist(), skip_special_tokens=False))
-                of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                of_loss.update(learned.encode())
-                for name, counted in zip(counts, (turns, learned, part["text"], part["input_ids"], masked)):
-                    counts[name] += len(counted)
-            yield dict(counts, conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
-    return _map_rows(ordered, digest, _DIGESTS)
+            parsed, masked = template.parse(row["text"]), row["input_ids"][row["loss_mask"]]
+            learned = template.unescape(tokenizer.decode(masked.tolist(), skip_special_tokens=False))
+            counts = dict(zip(_COUNTS, map(len, (parsed, learned, row["text"], row["input_ids"], masked))))
+            turns, loss = "".join(f"{role}\n{text}\n" for role, text in parsed).encode(), learned.encode()
+            if row["whole"]:
+                turns, loss = sha256(turns).digest(), sha256(loss).digest()
+            yield dict(row, **counts, turns=turns, loss=loss)
+
+    read = store(_map_rows(formatted.select(*_FORMATTED.names), read_back, _READ_BACK)).rows
+    parts = read.where(~F.col("whole")).repartition("conv_id")
+    ordered = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("first_turn"), "part")
+    digests = read.where("whole").union(_map_rows(ordered, _digest_parts, _READ_BACK))
+    of_turns, of_loss = (F.lower(F.hex(name)).alias(f"{name}_sha256") for name in ("turns", "loss"))
+    return digests.select(
+        "conv_id", "n_turns", of_turns, "loss_chars", of_loss, "formatted_chars", "n_tokens", "loss_tokens"
+    )
+
+
+def _in_sections(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``section``, and whether its conversation is ``divided`` into several."""
+    section = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_SECTION))
+
+    # A struct matches itself even if the id in it is null.
+    keyed = turns.withColumns({"key": F.struct("conv_id"), "section": section})
+    divided = store(keyed.groupBy("key").agg((F.min("section") < F.max("section")).alias("divided")).where("divided"))
+    return divided.joined_to(keyed, "key", "left").drop("key")
+
+
+def _digest_parts(rows: Iterator[dict]) -> Iterator[dict]:
+    """Fold what was read from the parts of each conversation, in order, into the row of a whole one."""
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        turns, loss, counts = sha256(), sha256(), dict.fromkeys(_COUNTS, 0)
+        for part in parts:
+            turns.update(part["turns"])
+            loss.update(part["loss"])
+            counts = {name: so_far + part[name] for name, so_far in counts.items()}
+        yield dict(counts, conv_id=conv_id, whole=True, turns=turns.digest(), loss=loss.digest())
 
 
 def _chat_tokenizer(definition: str, template: ChatTemplate) -> Tokenizer:

@@ -1,5 +1,6 @@
 """All conversations here are made up."""
 
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -64,6 +65,21 @@ def test_odd_conversations_are_read_back(spark, limits):
     assert {row.conv_id: row[1:6] for row in found} == {i: expected_digest(turns) for i, turns in CONVERSATIONS.items()}
 
 
+@pytest.mark.parametrize("limits", [{}, {"part_chars": 5}], ids=["by turns", "by length"])
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark, any_join, limits):
+    formatted = format_conversations(turn_table(spark, CONVERSATIONS), default_tokenizer_path(), **limits)
+    found = formatted.select("conv_id", "whole").collect()
+    parts = Counter(row.conv_id for row in found)
+    assert set(found) == {(conv_id, parts[conv_id] == 1) for conv_id in CONVERSATIONS}
+    assert parts[None] == 1 < min(parts[2], parts[4], parts[5])
+
+
+def test_a_divided_conversation_without_an_id_is_read_back_as_one(spark, any_join):
+    turns, path = turn_table(spark, {None: CONVERSATIONS[2]}), default_tokenizer_path()
+    (found,) = digest_conversations(format_conversations(turns, path, part_turns=1), path).collect()
+    assert found[:6] == (None, *expected_digest(CONVERSATIONS[2]))
+
+
 def test_parts_add_up_to_the_ids_of_the_whole_and_the_closing_mark_can_be_learned(spark):
     turns, path = turn_table(spark, {1: CONVERSATIONS[1]}), default_tokenizer_path()
     (whole,) = format_conversations(turns, path, learn_turn_end=True).collect()
