@@ -1,13 +1,17 @@
 """Deriving metadata records (WAT) and plain-text conversion records (WET) from archived HTTP responses."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from facetide.functions.reshape import computed_once
-from facetide.llm.warc import LINE_END, field, labelled_digest, record_id, write_head
+from facetide.llm.warc import LINE_END, field, labelled_digest, read_warc, record_id, write_head, write_warc
 from facetide.llm.web_pages import read_page
+from facetide.sources import files
+from facetide.sources.scratch import materialize, scratch_scope
+
+_FOLDER_OF_TYPE = {"metadata": "wat", "conversion": "wet"}
 
 _PAGE = pa.struct(
     {
@@ -64,6 +68,22 @@ def derive_records(records: DataFrame) -> DataFrame:
     return hashed.select("origin", computed_once({"head": write_head(fields)}), "block")
 
 
+def derive_archives(spark: SparkSession, archives: str, output: str) -> bool:
+    """Write the derivatives of the WARC files at ``archives``: metadata to ``output/wat``, texts to ``output/wet``.
+
+    Each page is parsed once, and the two folders appear together, so no link between them dangles. An ``output`` that
+    exists is left alone, which makes a rerun harmless. Returns whether this call made it.
+    """
+
+    def write(draft: str) -> None:
+        derived = materialize(derive_records(read_warc(spark, archives)))
+        for kind, folder in _FOLDER_OF_TYPE.items():
+            write_warc(derived.where(field("head", "WARC-Type") == kind), f"{draft}/{folder}")
+
+    with scratch_scope():
+        return files.write_once(spark, output, write)
+
+
 def _read_responses(records: DataFrame) -> DataFrame:
     """Take the responses apart, into their heads, digests and page."""
 

@@ -18,6 +18,10 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "form": "action
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
+# The wrappings to try for each content coding. Many servers send "deflate" without its header.
+_GZIP_OR_ZLIB, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
+_WRAPPINGS = {"gzip": (_GZIP_OR_ZLIB,), "x-gzip": (_GZIP_OR_ZLIB,), "deflate": (_GZIP_OR_ZLIB, _BARE)}
+
 # Whatever is left open runs to the end of the page, as in a browser. That also keeps the search linear.
 _MARKUP = re.compile(
     r"""<(?:
@@ -110,12 +114,20 @@ def _join_chunks(payload: bytes) -> bytes:
 
 
 def _decompress(body: bytes, content_encoding: str) -> bytes | None:
-    if content_encoding.lower() in ("", "identity"):
-        return body
-    try:
-        return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(body)
-    except zlib.error:
-        return None
+    """Undo the listed codings, last first. None if one is unknown or its data is damaged."""
+    for coding in reversed(content_encoding.lower().replace(",", " ").split()):
+        if coding != "identity" and (body := _inflate(body, _WRAPPINGS.get(coding, ()))) is None:
+            break
+    return body
+
+
+def _inflate(body: bytes, wrappings: tuple[int, ...]) -> bytes | None:
+    for wrapping in wrappings:
+        try:
+            return zlib.decompressobj(wrapping).decompress(body)
+        except zlib.error:
+            continue
+    return None
 
 
 def _decode(body: bytes, content_type: str) -> str:

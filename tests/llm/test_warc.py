@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from facetide.llm.warc import read_warc, response_records, write_warc
-from facetide.llm.warc_derivatives import derive_records
+from facetide.llm.warc_derivatives import derive_archives, derive_records
 from facetide.llm.web_pages import read_html
 from tests.llm.corpus import bag, prose, table, with_clashes
 
@@ -36,6 +36,9 @@ FETCHES = {
     6: (OK + "image/png", bytes(range(256)), None),
     7: (OK + "text/html; charset=nonsense", b"\xff<p>" + LONG_TEXT.encode(), "\ufffd\n" + LONG_TEXT),
     8: (OK + "text/html", None, ""),
+    9: (OK + "text/html\r\nContent-Encoding: deflate", zlib.compress(b"<p>headless", wbits=-15), "headless"),
+    10: (OK + "text/html\r\nContent-Encoding: deflate, GZIP", gzip.compress(zlib.compress(b"<p>twice")), "twice"),
+    11: (OK + "text/html\r\nContent-Encoding: unheard-of", b"<p>opaque", None),
     None: (None, b"bare", "bare"),
 }
 
@@ -126,6 +129,21 @@ def test_files_round_trip(spark, responses, tmp_path):
     assert bag(restored.drop("origin").collect()) == bag(records.drop("origin").collect())
 
 
+def test_archive_files_become_metadata_and_text_files_once(spark, responses, derived, tmp_path):
+    archives, output = f"{tmp_path}/archives", f"{tmp_path}/derived"
+    write_warc(responses, archives)
+    assert [derive_archives(spark, archives, output) for _ in range(2)] == [True, False]
+    for folder, wanted in (("wat", "metadata"), ("wet", "conversion")):
+        expected = [(row.head, row.block) for (_, kind), row in derived.items() if kind == wanted]
+        assert bag(read_warc(spark, f"{output}/{folder}").drop("origin").collect()) == bag(expected)
+
+
+def test_an_archive_without_records_has_empty_derivatives(spark, responses, tmp_path):
+    write_warc(responses.limit(0), f"{tmp_path}/archives")
+    derive_archives(spark, f"{tmp_path}/archives", f"{tmp_path}/derived")
+    assert read_warc(spark, f"{tmp_path}/derived/*").collect() == []
+
+
 def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     def head(block):
         return f"WARC/1.1\r\nContent-Length: {len(block or b'')}"
