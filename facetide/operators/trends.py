@@ -1,7 +1,7 @@
 """How emotions develop over time.
 
-Everything here first reduces its input to one row per window, minute or hour. Steps that need neighbouring rows
-then work day by day, so that the four emotions do not become four tasks.
+Everything here first reduces its input to one row per window, minute or hour, and stores that if it is needed twice.
+Steps that need neighbouring rows then work day by day, so that the four emotions do not become four tasks.
 """
 
 from collections.abc import Sequence
@@ -27,6 +27,7 @@ from facetide.functions.times import (
 from facetide.operators.windows import combine_per_window, count_hits, window_totals, with_window
 from facetide.schemas import EMOTIONS, WINDOW_KEY
 from facetide.settings import REPORT_OFFSET, Windowing
+from facetide.sources.scratch import materialize
 
 
 def periods_of_hour(hour: Column) -> Column:
@@ -48,7 +49,7 @@ def roll_up(panes: DataFrame, offset: str = REPORT_OFFSET) -> DataFrame:
 
 def counts_by_window_size(hits: DataFrame, windowings: Sequence[Windowing]) -> DataFrame:
     """Hit counts under several windowings, all made from one count per second."""
-    seconds = hits.groupBy(F.col("ts_seconds").alias("upload_ts"), "emotion").count()
+    seconds = materialize(hits.groupBy(F.col("ts_seconds").alias("upload_ts"), "emotion").count())
     windowed = (with_window(seconds, w).withColumn("size_seconds", F.lit(w.size_seconds)) for w in windowings)
     return reduce(DataFrame.union, windowed).groupBy("size_seconds", *WINDOW_KEY).agg(F.sum("count").alias("count"))
 
@@ -69,7 +70,7 @@ def leading_emotions(panes: DataFrame) -> DataFrame:
 
 def filled_timeline(panes: DataFrame, mean_minutes: int = 15) -> DataFrame:
     """Every minute and emotion of each UTC day that has panes, with a moving mean and the day's running total."""
-    minutes = (
+    minutes = materialize(
         panes.where(F.col("emotion").isin(*EMOTIONS))
         .groupBy(floor_time(F.col("window_start"), MINUTE).alias("minute_start"), "emotion")
         .agg(F.sum("count").alias("faces"))
@@ -108,7 +109,7 @@ def episodes(panes: DataFrame) -> DataFrame:
     Windows are merged within the day they start on. Only the episodes that meet another day's are merged again.
     """
     seen = window_totals(panes).where((F.col("count") > 0) & (F.col("window_end") > F.col("window_start")))
-    spans = seen.select(
+    spans = materialize(seen).select(
         "emotion",
         floor_time(F.col("window_start"), DAY).alias("day"),
         F.col("window_start").alias("episode_start"),

@@ -65,6 +65,14 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query", [trends.emotion_counts_by_window_size, trends.emotion_episodes, trends.emotion_timeline_filled]
+)
+def test_steps_that_share_a_summary_do_not_each_scan_the_table(spark, plan_of, query):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(re.findall(r"Location: .*/stored_\w+\.parquet", plan_of(query))) <= 1
+
+
 def test_a_cogroup_is_one_shuffle(spark, sample_data):
     inputs = {name: load(spark, sample_data, name) for name in ("contact_emails", "contact_phones")}
     assert _shuffles(physical_plan(cogroup(inputs, "name"))) == 1
