@@ -36,39 +36,41 @@ class MultiIndex:
 
     @classmethod
     def of(cls, codebooks: np.ndarray, entries: DataFrame) -> "MultiIndex":
-        """Store the entries and count them by cell."""
-        stored = store(entries).rows
-        counted = stored.groupBy("cell").count().toArrow()
+        """Count stored entries by cell."""
+        counted = entries.groupBy("cell").count().toArrow()
         cell_sizes = np.zeros(codebooks.shape[1] ** 2, np.int64)
         cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        return cls(codebooks, cell_sizes, stored)
+        return cls(codebooks, cell_sizes, entries)
 
     def contenders(self, count: int) -> "MultiIndex":
         """The entries that can be among some query's ``count`` best, which is all that a search has to look at.
 
         Equal vectors tie, and ties go to the smaller id. So beyond the first ``count + 1`` copies of a vector, one of
-        which may be the query, none can win.
+        which may be the query, none can win. Hashes are counted first, so that only such vectors are shuffled.
         """
-        first_copies = top_per_group(self.entries, ["cell", "embedding"], ["vec_id"], count + 1)
-        return self.of(self.codebooks, first_copies.drop("place"))
+        hashed = self.entries.withColumn("hash", F.xxhash64("embedding"))
+        common = store(hashed.groupBy("hash").agg(F.count("*").alias("copies")).where(F.col("copies") > count + 1))
+        if not common.count:
+            return self
+        marked, is_rare = common.joined_to(hashed, "hash", "left"), F.col("copies").isNull()
+        rare, copies = (marked.where(chosen).select(*self.entries.columns) for chosen in (is_rare, ~is_rare))
+        first_copies = store(top_per_group(copies, ["cell", "embedding"], ["vec_id"], count + 1).drop("place")).rows
+        return self.of(self.codebooks, rare.unionByName(first_copies))
 
 
 def usable_vectors(vectors: DataFrame) -> Stored:
-    """One ``embedding`` in double precision per ``vec_id``.
+    """One ``embedding`` per ``vec_id``. Single precision is kept for storage, and widened where scores are computed.
 
     Rows without an id are left out, and so are vectors that are null, empty or zero, or that hold a null or non-finite
     component. Of several vectors under one id, the first in lexicographic order counts.
     """
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
-    return store(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), width=F.max(F.size("embedding")))
+    return store(_one_per_id(_valid_rows(vectors)))
 
 
-def sample_vectors(vectors: Stored, size: int) -> pa.Table:
-    """At most ``size`` vectors, chosen by a hash of their ids."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, vectors.count)))
-    return vectors.rows.where(draw < size).orderBy(draw, "vec_id").limit(size).toArrow()
+def sample_vectors(vectors: DataFrame, total: int, size: int) -> pa.Table:
+    """At most ``size`` of ``total`` vectors, chosen by a hash of their ids."""
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, total)))
+    return vectors.where(draw < size).orderBy(draw, "vec_id").limit(size).toArrow()
 
 
 def as_matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
@@ -81,10 +83,11 @@ def as_matrix(embeddings: pa.ListArray, width: int) -> np.ndarray:
 
 def build_index(vectors: DataFrame, training_rows: int = 32_768) -> MultiIndex:
     """Index all ``usable_vectors`` of a table. The codebooks are fitted on a sample of at most ``training_rows``."""
-    usable = usable_vectors(vectors)
-    half_width = math.ceil((usable.totals["width"] or 1) / 2)
-    centroids = min(_MAX_CENTROIDS, math.isqrt(usable.count // _ROWS_PER_CELL) + 1)
-    sample = as_matrix(sample_vectors(usable, training_rows)["embedding"].combine_chunks(), 2 * half_width)
+    valid = _valid_rows(vectors)
+    total, width = valid.agg(F.count_distinct("vec_id"), F.max(F.size("embedding"))).first()
+    usable, half_width = _one_per_id(valid), math.ceil((width or 1) / 2)
+    centroids = min(_MAX_CENTROIDS, math.isqrt(total // _ROWS_PER_CELL) + 1)
+    sample = as_matrix(sample_vectors(usable, total, training_rows)["embedding"].combine_chunks(), 2 * half_width)
     codebooks = np.stack([_fit_codebook(half, centroids) for half in np.hsplit(sample, 2)])
 
     @F.arrow_udf("int")
@@ -92,7 +95,7 @@ def build_index(vectors: DataFrame, training_rows: int = 32_768) -> MultiIndex:
         first, second = map(_nearest, np.hsplit(as_matrix(embeddings, 2 * half_width), 2), codebooks)
         return pa.array(first * centroids + second, pa.int32())
 
-    return MultiIndex.of(codebooks, usable.rows.withColumn("cell", cell_of("embedding")))
+    return MultiIndex.of(codebooks, store(usable.withColumn("cell", cell_of("embedding"))).rows)
 
 
 def traverse(codebooks: np.ndarray, query: np.ndarray) -> Iterator[int]:
@@ -115,6 +118,18 @@ def traverse(codebooks: np.ndarray, query: np.ndarray) -> Iterator[int]:
             heappush(frontier, (to_first[i + 1] + to_second[0], i + 1, 0))
 
 
+def _valid_rows(vectors: DataFrame) -> DataFrame:
+    ((_, given),) = vectors.select("embedding").dtypes
+    embedding = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+    typed = vectors.select(F.col("vec_id").cast("long"), embedding)
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    return typed.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_norms = (centroids**2).sum(axis=1) / 2
     parts = np.array_split(points, len(points) // 1_024 + 1)

@@ -83,7 +83,7 @@ def nearest_neighbours(
     entries = index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id")))
     tasks = min(asked.count // _QUERIES_AT_ONCE + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = asked.rows.repartition(tasks, "vec_id")
-    visitors = spread.mapInArrow(route, "vec_id long, embedding array<double>, block long, cells array<int>")
+    visitors = spread.mapInArrow(route, f"{spread.schema.toDDL()}, block long, cells array<int>")
     met = entries.unionByName(visitors, allowMissingColumns=True).repartition("block")
     found = met.sortWithinPartitions("block", F.col("cell").isNull()).mapInArrow(rerank, _FOUND)
     return _ranked(found, count).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
@@ -91,7 +91,7 @@ def nearest_neighbours(
 
 def calibrate(index: MultiIndex, queries: Stored, count: int, recall: float, sample_size: int) -> Probing:
     """Search a sample of queries against all entries, and see how many cells hold that share of their neighbours."""
-    sample = sample_vectors(queries, sample_size)
+    sample = sample_vectors(queries.rows, queries.count, sample_size)
     width = 2 * index.codebooks.shape[2]
     ids, vectors = sample["vec_id"].to_numpy(), as_matrix(sample["embedding"].combine_chunks(), width)
 

@@ -62,6 +62,15 @@ def test_a_third_of_the_rows_are_one_vector_among_clusters_of_unequal_length(spa
     assert sorted(row.vec_id for row in found if row.query_id == 0) == list(range(3, 33, 3))
 
 
+@pytest.mark.parametrize("query_type", ["float", "double"])
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark, query_type):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(200, 7)).astype(np.float32).tolist()))
+    index = build_index(table(spark, vectors.items(), "vec_id long, embedding array<float>"))
+    assert dict(index.entries.dtypes)["embedding"] == "array<float>"
+    queries = table(spark, list(vectors.items())[:20], f"vec_id long, embedding array<{query_type}>")
+    assert recall_of(nearest_neighbours(index, queries, 5).collect(), vectors, range(20), 5) >= 0.9
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [5.0, 5.0]), (2, [2.0]), (3, [2.0, 7.0]), (4, [-1.0, 1.0])]
