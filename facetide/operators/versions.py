@@ -2,14 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from facetide.operators.emotions import datable
 from facetide.operators.ordering import BEFORE, NEXT, PREVIOUS, rank_within
-from facetide.schemas import IMAGE_TABLE, record, required
-
-# One row per path. ``change`` says what the last merge did to it: inserted, updated or kept.
-CURRENT_IMAGES = record(*IMAGE_TABLE, required("change", StringType()))
 
 _VERSION_FIELDS = ("upload_ts", "faces_number", "faces_info")
 
@@ -33,18 +28,11 @@ def latest_images(images: DataFrame) -> DataFrame:
     return latest.select("file_path", "image.*")
 
 
-def merge_latest(current: DataFrame, new_images: DataFrame) -> DataFrame:
-    """Merge images into a table with one row per path. A stored image gives way only to a strictly newer one."""
-    stored = current.select("file_path", F.struct(*_VERSION_FIELDS).alias("stored"))
-    offered = latest_images(new_images).select("file_path", F.struct(*_VERSION_FIELDS).alias("offered"))
-    change = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("offered.upload_ts") > F.col("stored.upload_ts"), "updated")
-        .otherwise("kept")
-    )
-    return (
-        stored.join(offered, "file_path", "full")
-        .withColumn("change", change)
-        .withColumn("image", F.when(F.col("change") == "kept", F.col("stored")).otherwise(F.col("offered")))
-        .select("file_path", "image.*", "change")
-    )
+def newer_images(current: DataFrame, new_images: DataFrame) -> DataFrame:
+    """The new images that change a table with one row per path, where an image gives way only to a strictly newer one.
+
+    ``replaced_ts`` is the upload time of the image that gives way, or null for a new path. No stored face is read.
+    """
+    stored = current.select("file_path", F.col("upload_ts").alias("replaced_ts"))
+    offered = latest_images(new_images).join(stored, "file_path", "left")
+    return offered.where(F.col("replaced_ts").isNull() | (F.col("upload_ts") > F.col("replaced_ts")))

@@ -9,12 +9,13 @@ from facetide.functions.times import DAY, date_at, event_time, format_day
 from facetide.operators.detection import image_records
 from facetide.operators.emotions import datable, image_hits
 from facetide.operators.trends import distinct_paths, hourly_path_sketches
-from facetide.operators.versions import CURRENT_IMAGES, latest_images, merge_latest
+from facetide.operators.versions import latest_images, newer_images
 from facetide.operators.windows import collect_panes, merge_panes
 from facetide.plans.ingestion import recorded_detections
 from facetide.schemas import IMAGE_TABLE, WINDOW_KEY, WINDOW_TABLE, record, required
 from facetide.settings import Thresholds, Windowing
 from facetide.sources import files
+from facetide.sources.scratch import materialize
 from facetide.sources.tables import read_table
 from facetide.sources.versioned import VersionedTable
 
@@ -65,12 +66,16 @@ def backfill_windows(
     images = datable(read_table(spark, image_table, IMAGE_TABLE))
     days = images.select(date_at(event_time(F.col("upload_ts")))).distinct().collect()
     panes = collect_panes(image_hits(images, thresholds), windowing)
-    # The aggregation scatters each day over all tasks, which would each write a small file for it.
-    rebuilt = panes.withColumns({"origin": F.lit("rebuilt"), "day": window_day}).hint("rebalance", "day")
+    rebuilt = _gathered_by(window_day, panes.withColumn("origin", F.lit("rebuilt")))
     table.replace_days(rebuilt, [day.isoformat() for (day,) in days])
     return table.read()
 
 
+def _gathered_by(day: Column, rows: DataFrame) -> DataFrame:
+    """A shuffle scatters each day over all tasks, which would each write a small file for it."""
+    return rows.withColumn("day", day).hint("rebalance", "day")
+
+
 def _upload_day() -> Column:
     return F.coalesce(format_day(event_time(F.col("upload_ts"))), F.lit("unknown"))
 
@@ -115,14 +120,20 @@ def export_images(spark: SparkSession, image_table: str, export: str) -> DataFra
 def upsert_images(spark: SparkSession, image_table: str, uploads: str, responses: str, current_table: str) -> DataFrame:
     """Merge new uploads into a table of each object's current image, and return that table.
 
-    On its first run ``current_table`` starts with the latest rows of ``image_table``.
+    ``change`` says what this merge did to a path: inserted, updated or kept. On its first run ``current_table`` starts
+    with the latest rows of ``image_table``. It is divided by upload day, and only the days that gain or lose an image
+    are rewritten.
     """
-    table = VersionedTable(spark, current_table, CURRENT_IMAGES)
+    table = VersionedTable(spark, current_table, IMAGE_TABLE, day=_upload_day())
     if not table.exists():
-        stored = datable(read_table(spark, image_table, IMAGE_TABLE))
-        table.replace(latest_images(stored).withColumn("change", F.lit("kept")))
-    table.merge(image_records(recorded_detections(spark, uploads, responses)), merge_latest)
-    return table.read()
+        table.replace(_gathered_by(_upload_day(), latest_images(datable(read_table(spark, image_table, IMAGE_TABLE)))))
+    changes = materialize(newer_images(table.read(), image_records(recorded_detections(spark, uploads, responses))))
+    times = changes.select(F.explode(F.array_compact(F.array("upload_ts", "replaced_ts"))).alias("upload_ts"))
+    if days := {day for (day,) in times.select(_upload_day()).distinct().collect()}:
+        merged = table.read_days(days).join(changes, "file_path", "anti").unionByName(changes.drop("replaced_ts"))
+        table.replace_days(_gathered_by(_upload_day(), merged), days)
+    change = F.when(F.col("replaced_ts").isNull(), "inserted").otherwise("updated").alias("change")
+    return table.read().join(changes.select("file_path", change), "file_path", "left").fillna({"change": "kept"})
 
 
 def sketch_paths(

@@ -7,7 +7,7 @@ added last. A reader sees the old table or the new one. A table has one writer a
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +72,10 @@ class VersionedTable:
         """The table as it is now; empty if nothing has been stored yet."""
         return self._read(self._manifest().folders.values())
 
+    def read_days(self, days: Container[str]) -> DataFrame:
+        """Some days of the table as it is now. The files of the others are not even listed."""
+        return self._read(folder for day, folder in self._manifest().folders.items() if day in days)
+
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
         """Make ``rows`` the whole table, unless the named ``load`` did so recently."""
         manifest = self._manifest()

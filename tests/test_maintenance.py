@@ -5,9 +5,9 @@ import shutil
 from facetide.operators.windows import merge_panes
 from facetide.plans import maintenance, repair
 from facetide.plans.ingestion import IngestionOutputs, ingest_uploads
-from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, WINDOW_TABLE
+from facetide.schemas import DETECTOR_RESPONSE, IMAGE_TABLE, UPLOAD_EVENT, WINDOW_TABLE
 from facetide.sources.dataset import load, table_path
-from tests.made_up import DAY, face, hit, image, pane, response, write_rows
+from tests.made_up import DAY, START, face, hit, image, pane, response, upload, write_rows
 from tests.support import assert_same_rows, rows_of
 
 
@@ -70,3 +70,22 @@ def test_merging_the_same_uploads_again_keeps_every_image(spark, tmp_path, odd_d
     first = rows_of(maintenance.upsert_images(spark, *inputs, str(tmp_path)))
     assert {row[-1] for row in first} == {"inserted", "updated", "kept"}
     assert_same_rows(maintenance.upsert_images(spark, *inputs, str(tmp_path)), [(*row[:-1], "kept") for row in first])
+
+
+def test_a_merge_rewrites_only_the_days_that_gain_or_lose_an_image(spark, tmp_path):
+    stored = [image(0, path="gs://b/overwritten"), image(DAY, path="gs://b/still")]
+    uploads = [upload(1, 2 * DAY, "overwritten"), upload(2, 2 * DAY, "new"), upload(3, 5, "still")]
+    image_table = write_rows(tmp_path / "images", stored, IMAGE_TABLE)
+    responses = write_rows(tmp_path / "responses", [response(n, n, 3 * DAY) for n in (1, 2, 3)], DETECTOR_RESPONSE)
+
+    files = []
+    for arrived in ([], uploads):
+        events = write_rows(tmp_path / "uploads", arrived, UPLOAD_EVENT)
+        table = maintenance.upsert_images(spark, image_table, events, responses, f"{tmp_path}/current")
+        files.append([path for path in table.inputFiles() if "2025-03-10" in path])
+    assert files[0] and files[0] == files[1]
+    expected = [("overwritten", 2 * DAY, "updated"), ("new", 2 * DAY, "inserted"), ("still", DAY, "kept")]
+    assert_same_rows(
+        table.select("file_path", "upload_ts", "change"),
+        [(f"gs://b/{name}", float(START + seconds), change) for name, seconds, change in expected],
+    )
