@@ -93,6 +93,7 @@ COMMANDS = {
     "list-retries": repair.list_retries,
     "republish": repair.republish_faces,
     "recover-images": repair.recover_images,
+    "merge-stragglers": repair.merge_stragglers,
     "replay-quarantine": repair.replay_quarantine,
     "train-moods": training.train_moods,
     "train-emotions": training.train_emotion_model,

@@ -33,6 +33,11 @@ from facetide.sources.topics import read_topic
 _LOG_LABEL = "window_table"
 
 
+def straggler_table(window_table: str) -> str:
+    """Where a stream keeps hits that were published in time, but reached it after it had closed their window."""
+    return f"{window_table.rstrip('/')}-stragglers"
+
+
 @dataclass(frozen=True)
 class WindowOutputs:
     """Where a window job writes: its table, the invalid messages and, if wanted, a text log of its rows."""
@@ -48,8 +53,7 @@ class WindowOutputs:
 
     @property
     def stragglers(self) -> str:
-        """Where a stream keeps hits that were published in time, but reached it after it had closed their window."""
-        return f"{self.window_table.rstrip('/')}-stragglers"
+        return straggler_table(self.window_table)
 
     def create(self, spark: SparkSession) -> None:
         """Make both tables readable before they have rows."""

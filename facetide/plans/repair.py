@@ -9,18 +9,23 @@ from pyspark.sql.types import IntegerType, LongType, StringType
 from facetide.operators.hooks import map_rows
 from facetide.operators.messages import encode_messages, parse_messages
 from facetide.operators.repairs import undetected_uploads, unpublished_faces, unstored_images
+from facetide.operators.windows import pane_columns
+from facetide.plans.emotion_windows import straggler_table
 from facetide.schemas import (
     DETECTOR_RESPONSE,
     FACE_EVENT,
+    HIT_TABLE,
     IMAGE_TABLE,
     QUARANTINED_MESSAGE,
     UPLOAD_EVENT,
+    WINDOW_KEY,
+    WINDOW_TABLE,
     optional,
     record,
     required,
 )
 from facetide.sources import files
-from facetide.sources.tables import append_rows, read_table
+from facetide.sources.tables import append_rows, list_loads, load_folder, read_table
 from facetide.sources.topics import publish, read_topic
 
 # The attribute in which a mended message names the id of the one that was refused.
@@ -54,6 +59,20 @@ def recover_images(spark: SparkSession, image_table: str, topic: str, output: st
     return append_rows(lost, output or image_table, IMAGE_TABLE)
 
 
+def merge_stragglers(spark: SparkSession, window_table: str) -> DataFrame:
+    """Append the hits that reached the window stream after it had closed their window, and return the window table.
+
+    Each load of stragglers gives further rows for its windows, which ``compact`` can merge with the first. A load is
+    added once, also if this job is stopped or runs beside the stream, and loads that were added are not read again.
+    """
+    stragglers, present = straggler_table(window_table), set(list_loads(spark, window_table))
+    for load in list_loads(spark, stragglers):
+        if (name := f"stragglers-{load}") not in present:
+            hits = read_table(spark, load_folder(stragglers, load), HIT_TABLE)
+            append_rows(hits.groupBy(*WINDOW_KEY).agg(*pane_columns()), window_table, WINDOW_TABLE, name)
+    return read_table(spark, window_table, WINDOW_TABLE)
+
+
 def replay_quarantine(
     spark: SparkSession, mend: Callable[[bytes], bytes | None], quarantine: str, topic: str
 ) -> DataFrame:

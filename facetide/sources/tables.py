@@ -61,6 +61,11 @@ def load_folder(path: str, load: str | None) -> str:
     return f"{path}/load={load or uuid4().hex}"
 
 
+def list_loads(spark: SparkSession, path: str) -> list[str]:
+    """The names of a table's complete loads; none if the table is missing."""
+    return [name.removeprefix("load=") for name in files.list_names(spark, path) if name.startswith("load=")]
+
+
 def append_rows(rows: DataFrame, path: str, schema: StructType | None = None, load: str | None = None) -> DataFrame:
     """Append rows as one load, conformed to ``schema`` if one is given, and return that load as stored."""
     spark = rows.sparkSession

@@ -10,6 +10,7 @@ from facetide.operators.messages import decode_messages
 from facetide.plans.emotion_windows import WindowOutputs
 from facetide.plans.ingestion import IngestionOutputs
 from facetide.queries import ingestion, messages, monitoring, series, windows, words
+from facetide.plans.repair import merge_stragglers
 from facetide.schemas import (
     DETECTOR_RESPONSE,
     HIT_TABLE,
@@ -261,6 +262,16 @@ def test_a_message_without_a_hit_closes_windows_and_stragglers_are_kept(spark, t
     assert rows_of(read_table(spark, outputs.stragglers, HIT_TABLE).select("message_id")) == [(3,)]
 
 
+def test_stragglers_are_added_to_the_window_table_once(spark, tmp_path):
+    outputs, run = WindowOutputs.under(tmp_path), StreamRun(f"{tmp_path}/checkpoint", Mode.CATCH_UP)
+    counts = []
+    for delivered in ([message(1, 1), message(2, 5_000, joy=1)], [message(3, 2), message(4, 3)]):
+        start_emotion_windows(spark, run, write_rows(tmp_path / "topic", delivered, MESSAGE), outputs).wait()
+        for _ in range(2):
+            counts.append(sorted(row["count"] for row in merge_stragglers(spark, outputs.window_table).collect()))
+    assert counts == [[1], [1], [1, 2], [1, 2]]
+
+
 def test_rows_at_and_before_the_epoch_are_not_dropped(spark, tmp_path):
     times, run = [-START - 1_000, -START, 0], StreamRun(f"{tmp_path}/checkpoint", Mode.FINAL)
     inbox = write_rows(tmp_path / "uploads", [upload(n, time) for n, time in enumerate(times)], UPLOAD_EVENT)
