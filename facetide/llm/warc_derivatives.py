@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from facetide.functions.reshape import computed_once
-from facetide.llm.warc import LINE_END, field, labelled_digest, read_warc, record_id, write_head, write_warc
+from facetide.llm.warc import field, labelled_digest, read_warc, record_id, write_head, write_warc
 from facetide.llm.web_pages import read_page
 from facetide.sources import files
 from facetide.sources.scratch import materialize, scratch_scope
@@ -95,26 +95,15 @@ def _read_responses(records: DataFrame) -> DataFrame:
     responses = records.where(F.lower(field("head", "WARC-Type")) == "response").select(
         "origin", F.make_valid_utf8("head").alias("head"), F.coalesce("block", F.lit(b"")).alias("block")
     )
-    is_http = F.startswith("block", F.lit(b"HTTP/"))
-    raw_head = F.when(is_http, F.substring_index(F.col("block").cast("string"), 2 * LINE_END, 1))
-    payload_start = F.coalesce(F.octet_length("raw_head") + len(2 * LINE_END), F.lit(0)) + 1
-    split = responses.withColumn("raw_head", raw_head).withColumns(
-        {
-            "http_head": F.make_valid_utf8("raw_head"),
-            "payload": F.substring("block", payload_start, F.octet_length("block")),
-            "url": field("head", "WARC-Target-URI"),
-            "date": field("head", "WARC-Date"),
-        }
-    )
-    hashed = split.withColumns({"block_sha1": F.sha1("block"), "payload_sha1": F.sha1("payload")})
+    hashed = _split_http(responses).withColumns({"block_sha1": F.sha1("block"), "payload_sha1": F.sha1("payload")})
     encodings = (field("http_head", name) for name in ("Content-Type", "Transfer-Encoding", "Content-Encoding"))
     described = hashed.select(
         "origin",
         "head",
         "http_head",
-        "url",
-        "date",
         "payload",
+        field("head", "WARC-Target-URI").alias("url"),
+        field("head", "WARC-Date").alias("date"),
         F.coalesce(field("head", "WARC-Record-ID"), record_id(F.concat("head", "block_sha1"))).alias("source_id"),
         labelled_digest("block_sha1").alias("block_digest"),
         labelled_digest("payload_sha1").alias("payload_digest"),
@@ -123,6 +112,19 @@ def _read_responses(records: DataFrame) -> DataFrame:
     return described.withColumn("page", read_pages("payload", "url", *encodings)).drop("payload")
 
 
+def _split_http(responses: DataFrame) -> DataFrame:
+    """Add the ``http_head`` and ``payload`` on either side of a block's first empty line, however its lines end."""
+    text = F.col("block").cast("string")
+
+    # Of two prefixes of a text, the lesser is the shorter.
+    to_empty_line = F.least(F.substring_index(text, "\n\r\n", 1), F.substring_index(text, "\n\n", 1))
+    cut = responses.withColumn("raw_head", F.when(F.startswith("block", F.lit(b"HTTP/")), to_empty_line))
+    head_bytes = F.octet_length("raw_head")
+    gap_bytes = F.when(F.substring("block", head_bytes + 1, 2) == F.lit(b"\n\n"), 2).otherwise(3)
+    payload = F.substring("block", F.coalesce(head_bytes + gap_bytes, F.lit(0)) + 1, F.octet_length("block"))
+    return cut.withColumns({"http_head": F.make_valid_utf8("raw_head"), "payload": payload})
+
+
 def _named_fields(head: str) -> Column:
     """All fields of a head, in order. A value that is folded over several lines keeps its line ends."""
     lines = F.regexp_extract_all(head, F.lit(r"\n([^\r\n]*+(?:\r?\n[ \t][^\r\n]*+)*+)"), 1)

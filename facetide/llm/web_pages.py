@@ -3,6 +3,7 @@
 import codecs
 import re
 import zlib
+from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urljoin
 
@@ -18,6 +19,19 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "form": "action
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
+# Encodings whose names browsers take to mean a superset, which pages therefore use (WHATWG Encoding Standard).
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "big5": "big5hkscs",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+    "tis-620": "cp874",
+}
+
 # The wrappings to try for each content coding. Many servers send "deflate" without its header.
 _GZIP_OR_ZLIB, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
 _WRAPPINGS = {"gzip": (_GZIP_OR_ZLIB,), "x-gzip": (_GZIP_OR_ZLIB,), "deflate": (_GZIP_OR_ZLIB, _BARE)}
@@ -34,6 +48,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_META_CHARSET = re.compile(rb"<meta\s[^>]*?" + _CHARSET.pattern, re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9a-fA-F]{1,8})(?:;[^\r\n]*)?\r\n")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
@@ -47,7 +62,7 @@ def read_page(payload: bytes, url: str, content_type: str, transfer_encoding: st
     body = _decompress(_join_chunks(payload) if "chunked" in transfer_encoding.lower() else payload, content_encoding)
     if body is None:
         return {}
-    text = _decode(body, content_type)
+    text = _decode(body, content_type, is_html)
     return read_html(text, url) if is_html else {"text": text}
 
 
@@ -130,13 +145,24 @@ def _inflate(body: bytes, wrappings: tuple[int, ...]) -> bytes | None:
     return None
 
 
-def _decode(body: bytes, content_type: str) -> str:
-    """Decode by the byte order mark, the HTTP header or the page's own declaration, and otherwise as UTF-8."""
-    marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark)]
-    declared = [found[1].decode() for found in map(_CHARSET.search, (content_type.encode(), body[:1024])) if found]
-    for name in marked or declared:
+def _declared_encodings(body: bytes, content_type: str, is_html: bool) -> Iterator[str]:
+    """What the byte order mark, the HTTP header and a meta tag say, in this order of precedence.
+
+    HTML wants the tag within the first 1,024 bytes. One that can be read as ASCII is wrong if it names UTF-16 or 32.
+    """
+    yield from (name for mark, name in _BYTE_ORDER_MARKS.items() if body.startswith(mark))
+    if in_header := _CHARSET.search(content_type.encode()):
+        yield in_header[1].decode()
+    if is_html and (in_page := _META_CHARSET.search(body, endpos=1_024)):
+        yield "utf-8" if in_page[1].lower().startswith(b"utf") else in_page[1].decode()
+
+
+def _decode(body: bytes, content_type: str, is_html: bool) -> str:
+    """Decode by the first declared encoding that is known, and otherwise as UTF-8."""
+    for name in _declared_encodings(body, content_type, is_html):
         try:
-            return body.decode(name, errors="replace").encode(errors="replace").decode()
+            encoding = _SUPERSETS.get(codecs.lookup(name).name, name)
+            return body.decode(encoding, errors="replace").encode(errors="replace").decode()
         except (LookupError, UnicodeError):
             continue
     return body.decode(errors="replace")

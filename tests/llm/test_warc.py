@@ -7,6 +7,7 @@ import json
 import uuid
 import zlib
 from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PythonException
@@ -39,6 +40,11 @@ FETCHES = {
     9: (OK + "text/html\r\nContent-Encoding: deflate", zlib.compress(b"<p>headless", wbits=-15), "headless"),
     10: (OK + "text/html\r\nContent-Encoding: deflate, GZIP", gzip.compress(zlib.compress(b"<p>twice")), "twice"),
     11: (OK + "text/html\r\nContent-Encoding: unheard-of", b"<p>opaque", None),
+    12: (OK + "text/html; charset=latin1", b"<meta charset=utf-8><p>\x93quoted\x94 \x80", "“quoted” €"),
+    13: (OK + "text/html", "<meta http-equiv=content-type content='text/html;charset=GB2312'>镕".encode("gbk"), "镕"),
+    14: (OK + "text/html", '<meta charset="UTF-16"><p>é'.encode(), "é"),
+    15: (OK + "text/html", "<script charset=latin1></script>é".encode(), "é"),
+    16: (OK + "text/plain", "<meta charset=latin1> é".encode(), "<meta charset=latin1> é"),
     None: (None, b"bare", "bare"),
 }
 
@@ -117,6 +123,16 @@ def test_foreign_damaged_and_repeated_records(spark):
     assert derive_records(records.limit(0)).collect() == []
 
 
+def test_the_first_empty_line_ends_an_http_head_whatever_its_line_ends(spark):
+    ends, bodies = (b"\r\n", b"\n"), (b"", b"text", b"\none\n\ntwo", b"\r\none\r\n\r\ntwo")
+    cases = list(product(ends, ends, bodies))
+    blocks = (b"HTTP/1.0 200 \xff" + end + b"Content-Type: text/plain" + end + gap + body for end, gap, body in cases)
+    rows = [(number, "WARC/1.1\r\nWARC-Type: response", block) for number, block in enumerate(blocks)]
+    found = derive_records(table(spark, rows, "origin long, head string, block binary")).collect()
+    texts = {row.origin: row.block for row in found if fields(row)["WARC-Type"] == "conversion"}
+    assert texts == {number: body for number, (_, _, body) in enumerate(cases)}
+
+
 def test_an_address_cannot_add_a_field(spark):
     (record,) = archive(spark, [(1, "http://a.example/\r\nWARC-Type: other", WHEN, OK, b"")]).collect()
     assert fields(record)["WARC-Type"] == "response"
