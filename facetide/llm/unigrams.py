@@ -17,7 +17,9 @@ _END = b""
 
 _COUNTING_BYTES = 16 << 20
 _SCORING_BYTES = 8 << 20
-_LONGEST_BROADCAST_WORD = 32
+
+# A word takes one place in the broadcast for each so many bytes that it has begun.
+_BYTES_PER_PLACE = 32
 
 
 def count_tokens(docs: DataFrame) -> Stored:
@@ -39,14 +41,14 @@ def score_unigrams(docs: DataFrame, vocabulary: Stored, broadcast_words: int = 2
     ``c`` is a token's count in the vocabulary, ``N`` the sum of all counts and ``V`` their number. Returns, for each
     distinct ``row_key``, ``n_tokens``, ``n_known`` (those with ``c > 0``), ``train_tokens`` and ``base_score``.
 
-    The ``broadcast_words`` most frequent short words are looked up in place, which takes the skew and most of the
-    tokens away. All others are joined, so the vocabulary may have any size.
+    The ``broadcast_words`` most frequent words are looked up in place, which takes the skew and most of the tokens
+    away. A long word counts as several, so that their bytes are bounded too. All others are joined, so the vocabulary
+    may have any size.
 
     A null or empty text is just its end, and a very long one is read whole. Rows equal in id and text give one row,
     also if the id is null. With an empty vocabulary every score is 0. No rows give no rows.
     """
-    short = vocabulary.rows.where(F.length("token") <= _LONGEST_BROADCAST_WORD)
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(short, broadcast_words))
+    frequent = docs.sparkSession.sparkContext.broadcast(most_frequent(vocabulary.rows, broadcast_words))
     ends, total = vocabulary.totals["ends"] or 0, vocabulary.totals["tokens"] or 0
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +92,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), pc.list_parent_indices(split).to_numpy()[is_word]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most frequent tokens. A histogram of the counts gives the bar, which spares a sort."""
-    level = F.floor(8 * F.log2("count"))
-    histogram = counts.groupBy(level.alias("level")).agg(F.count("*").alias("tokens")).toArrow()
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The tokens that are most frequent for their size, as many as fit into ``limit`` places of 32 bytes.
+
+    A histogram gives the bar, which spares a sort.
+    """
+    places = F.greatest(F.ceil(F.octet_length("token") / _BYTES_PER_PLACE), F.lit(1))
+    level = F.floor(8 * F.log2(F.col("count") / places))
+    histogram = counts.groupBy(level.alias("level")).agg(F.sum(places).alias("places")).toArrow()
     histogram = histogram.sort_by([("level", "descending")])
-    beyond_limit = histogram["level"].to_numpy()[np.cumsum(histogram["tokens"].to_numpy()) > limit]
+    beyond_limit = histogram["level"].to_numpy()[np.cumsum(histogram["places"].to_numpy()) > limit]
     return counts.where(level > int(beyond_limit.max(initial=-1))).toArrow().combine_chunks()

@@ -9,7 +9,7 @@ import pytest
 from facetide.llm.bit_model import BOUNDARY, REFINING_RATE, STRETCH_BYTES, counter_places
 from facetide.llm.context_mixing import score_texts, train_model
 from facetide.llm.queries import language_model_scores
-from facetide.llm.unigrams import count_tokens, score_unigrams
+from facetide.llm.unigrams import count_tokens, most_frequent, score_unigrams
 from tests.llm.corpus import bag, documents, prose
 
 TRAINING = [(0, None), (1, ""), (None, "Ka ka"), (None, "Ka ka"), *((n, prose(n, 200)) for n in range(2, 30))]
@@ -103,3 +103,11 @@ def test_empty_tables(spark, model):
     assert score_unigrams(documents(spark, []), count_tokens(documents(spark, []))).collect() == []
     untrained = train_model(documents(spark, []), slot_bits=14)
     assert score_texts(documents(spark, [(1, "abc")]), untrained).first().bits_per_byte == pytest.approx(8)
+
+
+def test_a_long_word_of_many_documents_is_looked_up_in_place(spark):
+    # A made-up address that every document repeats, and a far longer word that only two have.
+    address, giant = "http://site.example/" + "a" * 70, "z" * 5_000
+    rows = [(n, f"{address} own{n} {giant * (n < 2)}") for n in range(60)]
+    frequent = most_frequent(count_tokens(documents(spark, rows)).rows, 10)
+    assert sorted(frequent["token"].to_pylist()) == [b"", address.encode()]
