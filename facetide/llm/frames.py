@@ -1,15 +1,16 @@
 """DataFrame helpers that the operators share: stored intermediate tables, lookups in them, and the identity of rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from facetide.operators.ordering import top_per_group
 from facetide.operators.skew import join_lookup
 from facetide.session import Limit, temporary_settings
-from facetide.sources.scratch import materialize
+from facetide.sources import files
+from facetide.sources.scratch import materialize, scratch_scope
 
 # A stored table of fixed-width rows is broadcast up to this many rows, and joined by shuffle beyond.
 BROADCAST_ROWS = Limit("spark.facetide.llm.broadcastRows", 500_000)
@@ -42,6 +43,22 @@ def store(rows: DataFrame, **totals: Column) -> Stored:
     return Stored(stored, seen.get["count"], seen.get)
 
 
+def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``path``. If it is missing, it is computed and appears whole or not at all.
+
+    The intermediate tables and shuffle files that led to it are freed as soon as it is written.
+    """
+
+    def write(draft: str) -> None:
+        rows = compute()
+        with temporary_settings(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(draft)
+
+    with scratch_scope():
+        files.write_once(spark, path, write)
+    return spark.read.parquet(path)
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
