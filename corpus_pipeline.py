@@ -5,18 +5,23 @@ those are called, and an empty table passes through them all. Texts of any lengt
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facetide.llm import queries
 from facetide.llm.exact_dedup import drop_copies
-from facetide.llm.frames import store
+from facetide.llm.frames import store_once
 from facetide.llm.language import keep_identified, train_filters
 from facetide.llm.mixing import mix
 from facetide.llm.packing import assemble_sequences, cut_pieces, pack
 from facetide.llm.simhash import drop_near_copies
 from facetide.llm.tokens import default_tokenizer_path
 from facetide.session import get_session
+from facetide.sources.scratch import scratch_folder
+
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # A text goes unless some language contains this share of its n-grams. Ordinary prose has over 0.9.
 MIN_LANGUAGE_SCORE = 0.65
@@ -74,29 +79,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder. Each result is written as Parquet and read again."""
-    return _apply(STAGES, spark, sf_dir)
-
+    return apply_stages(spark, sf_dir, STAGES)
 
-def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Like ``run``, but return the sequences themselves, with their token ids, in place of their layout."""
-    mixed, capacity = _apply(STAGES[:-1], spark, sf_dir), queries.SEQUENCE_TOKENS
-    pieces = cut_pieces(mixed, default_tokenizer_path(), capacity, queries.END_OF_DOCUMENT_ID)
-    return assemble_sequences(pack(pieces, capacity))
 
+def apply_stages(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]], work_dir: str | None = None
+) -> DataFrame:
+    """Write each stage's result to ``work_dir/<number>-<name>``, or to a scratch folder, and return the last.
 
-def _apply(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    A result appears whole or not at all, and one that is there is not computed again. So a run that was stopped goes
+    on from its last finished stage, and other documents or parameters need another ``work_dir``.
+    """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
     docs = queries.load_table(spark, sf_dir, "documents")
-    for _, stage in stages:
-        docs = store(stage(spark, docs, sf_dir)).rows
+    for number, (name, stage) in enumerate(stages, 1):
+        docs = store_once(spark, f"{work_dir}/{number}-{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
-def main() -> None:
+def training_sequences(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Like ``run``, but return the sequences themselves, with their token ids, in place of their layout."""
+    mixed, capacity = apply_stages(spark, sf_dir, STAGES[:-1], work_dir), queries.SEQUENCE_TOKENS
+    pieces = cut_pieces(mixed, default_tokenizer_path(), capacity, queries.END_OF_DOCUMENT_ID)
+    return assemble_sequences(pack(pieces, capacity))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the sequences")
-    options = parser.parse_args()
-    training_sequences(get_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+    parser.add_argument("output", help="a folder for the sequences; if it exists, nothing is done")
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result, from which a stopped run goes on")
+    options = parser.parse_args(arguments)
+    spark = get_session("corpus pipeline")
+    sequences = partial(training_sequences, spark, options.data_dir, options.work_dir)
+    print(f"{options.output} holds {store_once(spark, options.output, sequences).count()} sequences")
 
 
 if __name__ == "__main__":
