@@ -2,8 +2,12 @@ import random
 import string
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
-from facetide.sources.scratch import materialize
+from facetide.sources import files
+from facetide.sources.scratch import materialize, shared_root
 from tests.llm.corpus import prose, table, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,10 +43,32 @@ def test_an_empty_table_passes_through(spark):
     assert [result.count() for result in stage_results(spark, table(spark, [], SCHEMA))] == [0] * 5
 
 
-def test_run_packs_most_of_a_data_folder(spark, sample_data):
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, sample_data, tmp_path):
+    calls = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            calls.append(name)
+            return materialize(docs).where(condition)
+
+        return name, keep
+
+    even, scratch_before = stage("even", "doc_id % 2 = 0"), files.list_names(spark, shared_root(spark))
+    with pytest.raises(PySparkException, match="stopped"):
+        failing = stage("low", "assert_true(doc_id < 10, 'stopped') IS NULL")
+        corpus_pipeline.apply_stages(spark, sample_data, [even, failing], str(tmp_path))
+    assert files.list_names(spark, str(tmp_path)) == ["1-even"]
+
+    kept = corpus_pipeline.apply_stages(spark, sample_data, [even, stage("low", "doc_id IN (2, 3, 4)")], str(tmp_path))
+    assert (sorted(row.doc_id for row in kept.collect()), calls) == ([2, 4], ["even", "low", "low"])
+    assert files.list_names(spark, shared_root(spark)) == scratch_before
+
+
+def test_run_packs_most_of_a_data_folder(spark, sample_data, tmp_path):
     pieces = Counter((row.doc_id, row.length) for row in corpus_pipeline.run(spark, sample_data).collect())
     assert len({doc_id for doc_id, _ in pieces}) > spark.read.parquet(f"{sample_data}/documents.parquet").count() / 2
 
-    sequences = corpus_pipeline.training_sequences(spark, sample_data).collect()
+    corpus_pipeline.main([sample_data, f"{tmp_path}/sequences", "--work-dir", f"{tmp_path}/work"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
     assert Counter(piece for row in sequences for piece in zip(row.doc_ids, row.lengths)) == pieces
     assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 1_024 for row in sequences)
