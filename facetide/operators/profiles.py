@@ -92,7 +92,8 @@ def threshold_sweep(
     """The faces and distinct paths that each emotion would keep under every combination of the thresholds.
 
     The combinations that a face passes are the bits of one number, and a path passes the union of its faces' bits.
-    So there is one shuffled row per path, not one per face, emotion and combination.
+    So there is one shuffled row per path, not one per face, emotion and combination. The same aggregation counts the
+    faces of each pattern of bits, so the table is read once.
     """
     cells = list(product(confidence_percents, min_likelihoods))
     if len(cells) > 63:
@@ -107,20 +108,25 @@ def threshold_sweep(
         for emotion, column in LIKELIHOOD_OF.items()
     )
     candidates = face_events(images).where(at_least(F.col(CONFIDENCE), min(confidence_percents) / 100))
-    faces = candidates.select("file_path", *passed)
-    paths = faces.groupBy("file_path").agg(*(F.bit_or(emotion).alias(emotion) for emotion in EMOTIONS))
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        by_emotion = rows.unpivot([], list(EMOTIONS), "emotion", "bits")
-        return by_emotion.groupBy("emotion", "bits").agg(F.count("*").alias(name))
-
+    is_path = F.grouping("file_path") == 0
+    paths_and_patterns = (
+        candidates.select("file_path", *passed)
+        .groupingSets([["file_path"], list(EMOTIONS)], "file_path", *EMOTIONS)
+        .agg(
+            F.when(~is_path, F.count("*")).alias("faces"),
+            F.when(is_path, 1).alias("paths"),
+            F.struct(*(F.bit_or(emotion).alias(emotion) for emotion in EMOTIONS)).alias("passed"),
+        )
+    )
     every_cell = as_rows(
         {"confidence_percent": percent, "min_likelihood": code, "bit": bit} for bit, (percent, code) in enumerate(cells)
     )
     passes = F.bit_get("bits", "bit") == 1
     return (
-        tally(faces, "faces")
-        .unionByName(tally(paths, "paths"), allowMissingColumns=True)
+        paths_and_patterns.select("faces", "paths", "passed.*")
+        .unpivot(["faces", "paths"], list(EMOTIONS), "emotion", "bits")
+        .groupBy("emotion", "bits")
+        .agg(F.sum("faces").alias("faces"), F.sum("paths").alias("paths"))
         .unionByName(all_emotions(images.sparkSession), allowMissingColumns=True)
         .select("*", every_cell)
         .groupBy("confidence_percent", "min_likelihood", "emotion")
@@ -155,6 +161,8 @@ def sample_hits(
     Every hit gets an exponential waiting time from a hash of its content, and the earliest are drawn. Equal hits
     hash alike, so they are counted instead: of n copies, the k-th to come follows the one before it after an
     exponential time of rate n - k + 1. No more of them are timed than could be drawn.
+
+    Each emotion's total is counted in the same pass, and goes through the ranking as a row ahead of all its hits.
     """
     hit = ["emotion", "file_path", "upload_ts", "face_index", "likelihood"]
     entries = datable(images).select("file_path", "upload_ts", F.posexplode("faces_info").alias("face_index", "face"))
@@ -164,12 +172,14 @@ def sample_hits(
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *hit, copy), 12) + 0.5) / 2.0**52
         return elapsed - F.log(uniform) / (F.col("copies") - copy + 1)
 
+    drawable = F.when(F.col("is_total"), 1).otherwise(F.least("copies", F.lit(per_emotion)))
     timed = (
-        hits.groupBy(*hit)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(per_emotion)))))
+        hits.groupingSets([hit, ["emotion"]], *hit)
+        .agg(F.count("*").alias("copies"), (F.grouping("file_path") == 1).alias("is_total"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), drawable)))
         .withColumn("wait", F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), after_copy))
     )
-    populations = hits.groupBy("emotion").agg(F.count("*").alias("population"))
-    drawn = top_per_group(timed, ["emotion"], ["wait", *hit[1:]], per_emotion).join(populations, "emotion")
-    return drawn.select("emotion", F.col("place").alias("draw"), "population", *hit[1:])
+    ranked = top_per_group(timed, ["emotion"], [F.desc("is_total"), "wait", *hit[1:]], per_emotion + 1)
+    population = F.max("copies").over(Window.partitionBy("emotion"))
+    drawn = ranked.select("emotion", (F.col("place") - 1).alias("draw"), population.alias("population"), *hit[1:])
+    return drawn.where(F.col("draw") > 0)

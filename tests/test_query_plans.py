@@ -66,7 +66,14 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [trends.emotion_counts_by_window_size, trends.emotion_episodes, trends.emotion_timeline_filled]
+    "query",
+    [
+        profiles.sample_faces_for_review,
+        profiles.threshold_sweep,
+        trends.emotion_counts_by_window_size,
+        trends.emotion_episodes,
+        trends.emotion_timeline_filled,
+    ],
 )
 def test_steps_that_share_a_summary_do_not_each_scan_the_table(spark, plan_of, query):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
