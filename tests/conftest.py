@@ -47,6 +47,18 @@ def any_skew(request):
         request.getfixturevalue("heavy_keys")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query on a data folder that holds just the given rows."""
+
+    def on_tables(query, **tables):
+        for name, rows in tables.items():
+            write_rows(table_path(tmp_path, name), rows, TABLES[name])
+        return query(spark, str(tmp_path))
+
+    return on_tables
+
+
 def _data_folder(folder, tables):
     for name, schema in TABLES.items():
         write_rows(table_path(folder, name), tables.get(name, []), schema)

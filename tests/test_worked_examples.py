@@ -3,11 +3,8 @@
 from datetime import date
 from math import nan, sqrt
 
-import pytest
-
 from facetide.queries import hooks, monitoring, profiles, trends, upkeep
-from facetide.sources.dataset import TABLES, table_path
-from tests.made_up import START, at, face, hit, image, message, pane, response, upload, write_rows
+from tests.made_up import START, at, face, hit, image, message, pane, response, upload
 from tests.support import assert_same_rows
 
 A, B = "gs://a/1.jpg", "gs://b/2.jpg"
@@ -40,16 +37,6 @@ MESSAGES = [
 ]
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    def on_tables(query, **tables):
-        for name, rows in tables.items():
-            write_rows(table_path(tmp_path, name), rows, TABLES[name])
-        return query(spark, str(tmp_path))
-
-    return on_tables
-
-
 def test_rollup_turns_the_day_at_local_midnight(run):
     assert_same_rows(
         run(trends.emotion_rollup_local_time, stored_panes=PANES).where("emotion = 'joy'").drop("emotion"),
