@@ -2,11 +2,11 @@
 
 import math
 from collections import defaultdict
-from itertools import chain
+from itertools import accumulate, chain
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetide.functions.numbers import sum_or_zero
@@ -14,7 +14,7 @@ from facetide.functions.times import date_at, format_day
 from facetide.operators.messages import payload_bytes
 from facetide.schemas import MESSAGE
 from facetide.sources import files
-from facetide.sources.tables import read_table
+from facetide.sources.tables import read_table, write_loads
 
 # A day is compact if its files, but for one, have on average this share of the target size.
 _LEAST_FILL = 0.25
@@ -60,16 +60,22 @@ def _write_merged(spark: SparkSession, days: dict[str, dict[str, int]], pending:
     name = uuid4().hex
     replaced = sorted(set(chain.from_iterable(days.values())))
     parts = {day: math.ceil(sum(sizes.values()) / target_bytes) for day, sizes in days.items()}
+    first_tasks = dict(zip(parts, accumulate(parts.values(), initial=0), strict=False))
     day = format_day(F.col("publish_time"))
-    parts_of_day = F.create_map(*map(F.lit, chain.from_iterable(parts.items())))[day]
-    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), parts_of_day)
+    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), _look_up(parts, day))
+    # Each new file gets a task of its own. Hashing the loads' names would give some tasks several and others none.
+    task = (_look_up(first_tasks, day) + part).cast("int")
     messages = spark.read.schema(MESSAGE).parquet(*replaced, recursiveFileLookup=True)
-    loads = messages.withColumn("load", F.concat_ws("-", day, F.lit(name), part))
-    loads.repartition(sum(parts.values()), "load").write.partitionBy("load").parquet(f"{pending}/{name}")
+    loads = messages.withColumns({"load": F.concat_ws("-", day, F.lit(name), part), "task": task})
+    write_loads(loads.repartitionById(sum(parts.values()), "task").drop("task"), f"{pending}/{name}")
     files.write_note(spark, f"{pending}/{name}/_replaces", "\n".join(replaced))
     return f"{pending}/{name}"
 
 
+def _look_up(numbers: dict[str, int], key: Column) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(numbers.items())))[key]
+
+
 def _swap_in(spark: SparkSession, topic: str, merged: str) -> None:
     """Make whatever moves of a compaction are still to be made. One without its note was never complete."""
     loads = [name for name in files.list_names(spark, merged) if name.startswith("load=")]

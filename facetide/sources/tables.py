@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from facetide.schemas import HIT
+from facetide.session import temporary_settings
 from facetide.sources import files
 
 # Spark cuts a scan into tasks of between these sizes, however costly its rows are to process.
@@ -32,6 +33,9 @@ _LONG_LIST_OPTIONS = {
     "parquet.page.size.row.check.max": "100",
 }
 
+# Every open file buffers a compressed row group, so a task that reaches this many sorts the rest of its rows.
+_MAX_OPEN_LOADS = 16
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows a table's columns, order and types.
@@ -89,6 +93,15 @@ def append_unless_empty(rows: DataFrame, path: str, schema: StructType, load: st
     return read_table(spark, folder, schema) if files.exists(spark, folder) else None
 
 
+def write_loads(rows: DataFrame, path: str) -> None:
+    """Fill a new folder with loads, named by the ``load`` column of rows that were shuffled to a few loads per task.
+
+    The rows go straight to their files. By default Spark would first hold and sort all those of a task, uncompressed.
+    """
+    with temporary_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_LOADS)}):
+        table_writer(rows).partitionBy("load").parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a single Parquet file, or all of them in and below a folder.
 
